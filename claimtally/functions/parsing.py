@@ -31,8 +31,6 @@ def parse_amount(text: Column, decimal_type: str = "decimal(18,2)") -> Column:
 
 def parse_text(text: Column, sql_type: str) -> Column:
     """Read text as the given SQL type."""
-    if sql_type == "string":
-        return text
     if sql_type == "date":
         return parse_date(text)
     if sql_type.startswith("decimal"):

@@ -143,7 +143,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, target: str | None = N
     """Answer and store every saved dashboard question. The source tables are computed once for all of them."""
     folder, books = target_folder(spark, target), Books(spark, data_dir)
     current = (books.charges(), books.eobs.current(*books.eobs.bronze.fields))
-    claims, eobs = run_together(partial(materialize, rows) for rows in current)
+    claims, eobs = run_together(spark, [partial(materialize, rows) for rows in current])
     exceptions = materialize(gold.exception_pairs(claims, eobs, YEAR_END))
     tables = {"gold_claims": claims, "silver_eobs": eobs, "gold_exceptions": exceptions}
     layer = MetricLayer(folder, tables=tables.__getitem__)

@@ -30,12 +30,9 @@ def latest_per_key(
     any number of versions costs one row per input partition.
     """
     wanted = list(columns or versions.columns)
-    needed = narrowed(versions, keys, sequence_by, wanted)
-    winners = needed.groupBy(*keys).agg(F.max(F.struct(*_precedence(needed, keys, sequence_by))).alias("_latest"))
-    described = {field.name: field.metadata for field in versions.schema}
-    return winners.select(
-        *(name if name in keys else F.col("_latest")[name].alias(name, metadata=described[name]) for name in wanted)
-    )
+    compared = _precedence(narrowed(versions, keys, sequence_by, wanted), keys, sequence_by)
+    winners = versions.groupBy(*keys).agg(F.max(F.struct(*compared)).alias("_latest"))
+    return winners.selectExpr(*(f"`{name}`" if name in keys else f"_latest.`{name}`" for name in wanted))
 
 
 def merge_effect(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], sequence_by: str) -> DataFrame:

@@ -122,9 +122,10 @@ class GroupOrder:
             F.min_by("cut", F.hash(F.xxhash64("cut"))).alias("cut")
         )
         in_large_group = F.count("*").over(Window.partitionBy("cut.group")) > 1
-        cuts = drawn.select("cut", in_large_group.alias("needed")).where("needed").select("cut")
+        needed = drawn.select("cut", in_large_group.alias("needed")).where("needed")
+        cuts = needed.agg(F.sort_array(F.collect_list("cut")).alias("cuts"))
         collected = cuts.toArrow()
-        self._cut_count = collected.num_rows
+        self._cut_count = len(collected["cuts"][0])
         self._cuts = rows.sparkSession.createDataFrame(collected, cuts.schema)
 
     def annotate(self, rows: DataFrame, **columns: Running) -> DataFrame:
@@ -135,7 +136,7 @@ class GroupOrder:
                 {name: run.merge(run.across(run.value, whole), F.lit(None)) for name, run in columns.items()}
             )
 
-        sliced = rows.withColumn("_slice", self._slice_number())
+        sliced = self._sliced(rows)
         within = Window.partitionBy(*self._keys, "_slice").orderBy(*self._order)
         near = sliced.withColumns({name: run.across(run.value, within) for name, run in columns.items()})
         same_slice = self._group.eqNullSafe(F.col("_group")) & (F.col("_slice") == F.col("_into"))
@@ -143,19 +144,19 @@ class GroupOrder:
         merged = (run.merge(F.col(name), F.col("_far")[name]).alias(name) for name, run in columns.items())
         return joined.select(*rows.columns, *merged)
 
-    def _slice_number(self) -> Column:
-        """How many cuts lie at or before a row, found by binary search."""
-        cuts = self._cuts.agg(F.sort_array(F.collect_list("cut"))).scalar()
-        steps = F.lit([2**bit for bit in reversed(range(self._cut_count.bit_length()))])
-
-        def advance(passed: Column, step: Column) -> Column:
-            return F.when(F.try_element_at(cuts, passed + step) <= self._position, passed + step).otherwise(passed)
-
-        return F.aggregate(steps, F.lit(0), advance)
+    def _sliced(self, rows: DataFrame) -> DataFrame:
+        """Add ``_slice``, the number of cuts at or before each row, by a binary search with one projection a step."""
+        cuts, passed = self._cuts.scalar(), F.col("_slice")
+        rows = rows.withColumns({"_position": self._position, "_slice": F.lit(0)})
+        for bit in reversed(range(self._cut_count.bit_length())):
+            further = passed + 2**bit
+            is_passed = F.try_element_at(cuts, further) <= F.col("_position")
+            rows = rows.withColumn("_slice", F.when(is_passed, further).otherwise(passed))
+        return rows.drop("_position")
 
     def _carried(self, sliced: DataFrame, columns: dict[str, Running]) -> DataFrame:
         """What each slice of a cut group takes over from the others: at most two rows per cut."""
-        cut_groups = F.broadcast(self._cuts.select(F.col("cut.group").alias("_group")))
+        cut_groups = F.broadcast(self._cuts.select(F.explode("cuts.group").alias("_group")))
         summaries = (
             sliced.join(cut_groups, self._group.eqNullSafe(F.col("_group")), "left_semi")
             .groupBy(*self._keys, "_slice")

@@ -53,9 +53,8 @@ def claims_quarantine(spark: SparkSession, data_dir: str, target: str | None = N
     """Store accepted and rejected claim records apart, and return the rejected ones with the rules they broke."""
     folder, claims = target_folder(spark, target), Books(spark, data_dir).claims
     tables = {"claims_accepted": claims.valid, "claims_rejected": silver.rejected_records(claims.raw, claims.silver)}
-    _accepted, rejected = run_together(
-        partial(ReplacedTable(folder / name).replace, rows) for name, rows in tables.items()
-    )
+    writes = [partial(ReplacedTable(folder / name).replace, rows) for name, rows in tables.items()]
+    _accepted, rejected = run_together(spark, writes)
     return rejected
 
 
@@ -67,7 +66,7 @@ def eobs_quarantine(spark: SparkSession, data_dir: str, target: str | None = Non
 
 
 def _for_both_feeds(books: Books, job: Callable[[Feed], DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, run_together(partial(job, feed) for feed in books.feeds))
+    return reduce(DataFrame.unionByName, run_together(books.spark, [partial(job, feed) for feed in books.feeds]))
 
 
 def rules_record_mode(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

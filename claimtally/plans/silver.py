@@ -2,53 +2,50 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from claimtally.functions.parsing import parse_text
 from claimtally.operators.quality import names_where
 from claimtally.plans.definitions import SilverDefinition
 
 
-def _typed_columns(rows: DataFrame, table: SilverDefinition) -> dict[str, Column]:
-    present = dict(rows.dtypes)
-
-    def typed(name: str, sql_type: str) -> Column:
-        if name not in present:
-            return F.lit(None).cast(sql_type)
-        if present[name] == "string":
-            return parse_text(F.col(name), sql_type)
-        return F.col(name).try_cast(sql_type)
-
-    return {name: typed(name, column.type.lower()) for name, column in table.columns.items()}
+def _conversions(rows: DataFrame, table: SilverDefinition) -> dict[str, Column]:
+    """The typed value of each column that ``rows`` hold in another type than the declared one."""
+    types = ((name, held, table.columns[name].type.lower()) for name, held in rows.dtypes if name in table.columns)
+    return {
+        name: parse_text(F.col(name), declared) if held == "string" else F.col(name).try_cast(declared)
+        for name, held, declared in types
+        if held != declared
+    }
 
 
 def _unreadable(rows: DataFrame, table: SilverDefinition) -> dict[str, Column]:
     """Per column that changes type, whether a row's value is lost by that."""
-    typed = _typed_columns(rows, table)
-    converted = [name for name, held in rows.dtypes if name in typed and held != table.columns[name].type.lower()]
-    return {name: F.col(name).isNotNull() & typed[name].isNull() for name in converted}
+    return {name: F.col(name).isNotNull() & typed.isNull() for name, typed in _conversions(rows, table).items()}
+
+
+def _as_declared(rows: DataFrame, table: SilverDefinition) -> DataFrame:
+    schema = StructType.fromDDL(", ".join(f"`{name}` {column.type}" for name, column in table.columns.items()))
+    for field in schema:
+        field.metadata = {"comment": table.columns[field.name].comment}
+    return rows.to(schema)
 
 
 def conform(rows: DataFrame, table: SilverDefinition) -> DataFrame:
     """Give ``rows`` exactly the declared columns, types and comments. A column that they lack is null."""
-    typed = _typed_columns(rows, table)
+    typed = _conversions(rows, table)
     if table.strict_types:
         for name, lost in _unreadable(rows, table).items():
             complaint = F.raise_error(f"{table.name}.{name} holds a value that is not a {table.columns[name].type}")
             typed[name] = F.when(lost, complaint).otherwise(typed[name])
-    return _commented(rows, table, typed)
+    return _as_declared(rows.withColumns(typed), table)
 
 
 def require_values(rows: DataFrame, table: SilverDefinition) -> DataFrame:
     """Make a null in a ``required`` column fail whatever job reads it."""
-    checked = {
-        name: F.coalesce(name, F.raise_error(f"{table.name}.{name} is required")) if column.required else F.col(name)
-        for name, column in table.columns.items()
-    }
-    return _commented(rows, table, checked)
-
-
-def _commented(rows: DataFrame, table: SilverDefinition, values: dict[str, Column]) -> DataFrame:
-    return rows.select(*(values[name].alias(name, metadata={"comment": c.comment}) for name, c in table.columns.items()))
+    required = (name for name, column in table.columns.items() if column.required)
+    checked = {name: F.coalesce(name, F.raise_error(f"{table.name}.{name} is required")) for name in required}
+    return _as_declared(rows.withColumns(checked), table)
 
 
 def typed_versions(bronze: DataFrame, table: SilverDefinition) -> DataFrame:
@@ -58,8 +55,7 @@ def typed_versions(bronze: DataFrame, table: SilverDefinition) -> DataFrame:
 
 def rejected_records(bronze: DataFrame, table: SilverDefinition) -> DataFrame:
     """The records that break a rule once typed, as they were delivered, with their ``broken_rules``."""
-    typed = (value.alias(name) for name, value in _typed_columns(bronze, table).items())
-    judged = bronze.select(F.struct("*").alias("_delivered"), *typed)
+    judged = bronze.withColumn("_delivered", F.struct("*")).withColumns(_conversions(bronze, table))
     return judged.select("_delivered.*", table.quality.broken().alias("broken_rules")).where("broken_rules != ''")
 
 

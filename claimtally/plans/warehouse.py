@@ -126,10 +126,10 @@ class Warehouse:
 
     def _advance(self, generation: Folder, deliveries: Deliveries, as_of: date | None) -> None:
         feeds = self._layer(BronzeDefinition).values()
-        run_together(partial(self._advance_feed, generation, table, deliveries) for table in feeds)
+        run_together(self._spark, [partial(self._advance_feed, generation, table, deliveries) for table in feeds])
         order = self._gold_order()
         while ready := order.get_ready():
-            run_together(partial(self._replace_gold, generation, self.definitions[name], as_of) for name in ready)
+            run_together(self._spark, [partial(self._replace_gold, generation, name, as_of) for name in ready])
             order.done(*ready)
 
     def _advance_feed(self, generation: Folder, definition: BronzeDefinition, deliveries: Deliveries) -> None:
@@ -137,13 +137,13 @@ class Warehouse:
         bronze.ingest(deliveries.landing, deliveries.history.get(definition.name))
         readers = [table for table in self._layer(SilverDefinition).values() if table.source == definition.name]
         steps = [partial(self._follow, generation, table, bronze.stream()) for table in readers]
-        run_together([*steps, bronze.learn_new_fields] if definition.infer_new_fields else steps)
+        run_together(self._spark, [*steps, bronze.learn_new_fields] if definition.infer_new_fields else steps)
 
     def _follow(self, generation: Folder, table: SilverDefinition, bronze: DataFrame) -> None:
         versions = self._transforms[table.name](Inputs(self._spark, table, {table.source: bronze}))
         self._table(generation, table.name).follow(versions)
 
-    def _replace_gold(self, generation: Folder, table: GoldDefinition, as_of: date | None) -> None:
-        tables = {name: self._table(generation, name).read() for name in table.reads}
-        rows = self._transforms[table.name](Inputs(self._spark, table, tables, as_of))
-        self._table(generation, table.name).replace(rows)
+    def _replace_gold(self, generation: Folder, name: str, as_of: date | None) -> None:
+        table = self.definitions[name]
+        tables = {source: self._table(generation, source).read() for source in table.reads}
+        self._table(generation, name).replace(self._transforms[name](Inputs(self._spark, table, tables, as_of)))

@@ -1,6 +1,6 @@
 """Reconciliation per claim, in which a charge counts once against all its remittances."""
 
-from decimal import Decimal
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -122,7 +122,7 @@ def variance_as_billed(claim_versions: DataFrame, eobs: DataFrame) -> DataFrame:
     )
 
 
-def underpayments(claims: DataFrame, eobs: DataFrame, below: Decimal = Decimal("0.8")) -> DataFrame:
+def underpayments(claims: DataFrame, eobs: DataFrame, below: Fraction = Fraction(4, 5)) -> DataFrame:
     """The paid claims whose rate of payment is under ``below`` times the median for their payer and procedure."""
     peers = ["payer_id", "procedure_code"]
     comparable = claims.select("claim_id", *peers, "billed_amount").dropna(subset=peers)
@@ -130,5 +130,5 @@ def underpayments(claims: DataFrame, eobs: DataFrame, below: Decimal = Decimal("
     rated = materialize(paid.withColumn("paid_rate", percent(F.col("paid_total"), F.col("billed_amount"))))
     norms = exact_percentiles(rated, peers, "paid_rate", {"usual_rate": 50})
     compared = join_one_to_many(norms, rated, peers, ["claim_id"])
-    short = compared.where(F.col("paid_rate") < F.col("usual_rate") * below)
+    short = compared.where(F.col("paid_rate") * below.denominator < F.col("usual_rate") * below.numerator)
     return short.select(*rated.columns, "usual_rate", F.col("value_count").alias("peer_count"))

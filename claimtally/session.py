@@ -23,8 +23,8 @@ def build_session() -> SparkSession:
     return SparkSession.builder.appName("claimtally").config(map=SETTINGS).getOrCreate()
 
 
-def run_together[T](steps: Iterable[Callable[[], T]]) -> list[T]:
+def run_together[T](spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark jobs side by side. All of them end before the first failure is raised."""
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(step)) for step in steps]
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

@@ -1,6 +1,7 @@
 """The exception list, maintained from the claim and remittance streams without rebuilding it."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,12 +47,11 @@ class ExceptionList:
         return with_age(self.pairs.read().drop("is_exception", "_batch_id"), as_of)
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        claims, eobs = run_together(
-            [
-                lambda: self._claims.upsert(batch.where("claim IS NOT NULL").select("claim.*")),
-                lambda: self._eobs.upsert(batch.where("eob IS NOT NULL").select("eob.*")),
-            ]
-        )
+        upserts = [
+            partial(self._claims.upsert, batch.where("claim IS NOT NULL").select("claim.*")),
+            partial(self._eobs.upsert, batch.where("eob IS NOT NULL").select("eob.*")),
+        ]
+        claims, eobs = run_together(batch.sparkSession, upserts)
         if batch_id > 0:
             claims, eobs = self._touched(claims, eobs)
         pairs = judged_pairs(claims.select(*_CLAIM_COLUMNS), eobs).withColumn("_batch_id", F.lit(batch_id).cast("long"))

@@ -5,7 +5,7 @@ only what is new; without it, they go to a scratch folder.
 """
 
 from collections.abc import Callable
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,7 +59,8 @@ def bronze_schema_evolution(spark: SparkSession, data_dir: str, target: str | No
         table.learn_new_fields()
         return new_field_usage(table.read()).select(F.lit(table.definition.feed).alias("feed"), "*")
 
-    return reduce(DataFrame.union, run_together(partial(usage, name) for name in ("bronze_claims", "bronze_eobs")))
+    claims, eobs = run_together(spark, [partial(usage, "bronze_claims"), partial(usage, "bronze_eobs")])
+    return claims.union(eobs)
 
 
 def landing_schema_inference(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -99,7 +100,7 @@ def _table_and_delivery(feed: Feed, data_dir: str, folder: Folder) -> tuple[Silv
     steps: list[Callable] = [lambda: materialize(typed_versions(to_bronze(lines, feed.bronze), feed.silver))]
     if not table.rows.exists():
         steps.append(lambda: table.merge(feed.typed))
-    return table, run_together(steps)[0]
+    return table, run_together(folder.spark, steps)[0]
 
 
 def claims_change_feed(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

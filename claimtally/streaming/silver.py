@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from claimtally.plans.definitions import SilverDefinition
 from claimtally.plans.silver import conform, require_values
+from claimtally.session import run_together
 from claimtally.sources.folders import Folder
 from claimtally.sources.stored import AppendedTable, KeyedTable
 from claimtally.streaming.triggers import for_each_batch
@@ -35,9 +36,18 @@ class SilverTable:
         return self.rows.read() if self.rows.exists() else conform(self._folder.spark.range(0), self.definition)
 
     def _merge_typed(self, versions: DataFrame, batch_id: int | None = None) -> None:
-        # The rules come first, so a newer but invalid version never displaces a valid one.
         quality = self.definition.quality
-        if quality.rules:
+
+        def check() -> None:
             tally = quality.tally(versions).withColumn("checked_at", F.current_timestamp())
             quality.enforce(self.rule_counts.append(tally, batch_id))
-        self.rows.upsert(require_values(quality.kept(versions), self.definition))
+
+        def store() -> None:
+            # Rows are dropped before the merge, so a newer but invalid version never displaces a valid one.
+            self.rows.upsert(require_values(quality.kept(versions), self.definition))
+
+        if quality.mode == "fail":
+            check()
+            store()
+        else:
+            run_together(self._folder.spark, [check, store])
