@@ -1,21 +1,29 @@
 """Read dates and amounts from delivered text. Unreadable text becomes null, in any ANSI mode."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Spark's casts accept more than the feeds allow (control characters, non-ASCII digits, seven-digit years),
-# so only text of these shapes is handed to them.
+# Spark's casts accept more than the feeds allow (control characters, non-ASCII digits, seven-digit years), so only
+# text of these shapes is handed to them. Matching costs more than the cast itself, so the usual spellings are
+# recognised by plain comparisons first.
 _DATE = r"(?s)\A\s*+\d{4}(?:-\d\d?(?:-\d\d?(?:[T ].*+)?)?)?\s*+\z"
-_PLAIN_NUMBER = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)\s*+\z"
-_SCIENTIFIC_NUMBER = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)[eE][+-]?\d++\s*+\z"
+_NUMBER = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
 
 # Smaller than the last digit of any Spark decimal.
 _NEGLIGIBLE = 1e-40
 
 
+def _is_unpadded(text: Column) -> Column:
+    """Whether the text starts like a number and ends in a digit, which leaves a cast nothing to trim."""
+    return text.between("-", ":") & F.right(text, F.lit(1)).between("0", "9")
+
+
 def parse_date(text: Column) -> Column:
     """Read ``yyyy[-m[-d]]``, ignoring surrounding white space and any time after the day."""
-    return F.when(text.rlike(_DATE), text.try_cast("date"))
+    is_usual = _is_unpadded(text) & (F.instr(text, "-") == 5)
+    return F.when(is_usual | text.rlike(_DATE), text.try_cast("date"))
 
 
 def parse_amount(text: Column, decimal_type: str = "decimal(18,2)") -> Column:
@@ -23,16 +31,17 @@ def parse_amount(text: Column, decimal_type: str = "decimal(18,2)") -> Column:
 
     Vanishing values are settled as doubles first: rounding ``1e-999999999`` as a decimal would stall its task.
     """
-    exact = text.try_cast(decimal_type)
-    vanishes = F.abs(text.try_cast("double")) < _NEGLIGIBLE
-    scientific = F.when(vanishes, F.lit(0).cast(decimal_type)).otherwise(exact)
-    return F.when(text.rlike(_PLAIN_NUMBER), exact).when(text.rlike(_SCIENTIFIC_NUMBER), scientific)
+    is_ascii = F.length(text) == F.octet_length(text)
+    is_usual = _is_unpadded(text) & is_ascii & ~text.contains("e") & ~text.contains("E")
+    unusual = F.when(F.abs(text.try_cast("double")) < _NEGLIGIBLE, "0").otherwise(text)
+    return F.when(is_usual, text).when(text.rlike(_NUMBER), unusual).try_cast(decimal_type)
 
 
-def parse_text(text: Column, sql_type: str) -> Column:
-    """Read text as the given SQL type."""
+@cache
+def parse_column(name: str, sql_type: str) -> Column:
+    """Read the named text column as the given SQL type."""
     if sql_type == "date":
-        return parse_date(text)
+        return parse_date(F.col(name))
     if sql_type.startswith("decimal"):
-        return parse_amount(text, sql_type)
-    return text.try_cast(sql_type)
+        return parse_amount(F.col(name), sql_type)
+    return F.col(name).try_cast(sql_type)

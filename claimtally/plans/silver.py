@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from claimtally.functions.parsing import parse_text
+from claimtally.functions.parsing import parse_column
 from claimtally.operators.quality import names_where
 from claimtally.plans.definitions import SilverDefinition
 
@@ -13,7 +13,7 @@ def _conversions(rows: DataFrame, table: SilverDefinition) -> dict[str, Column]:
     """The typed value of each column that ``rows`` hold in another type than the declared one."""
     types = ((name, held, table.columns[name].type.lower()) for name, held in rows.dtypes if name in table.columns)
     return {
-        name: parse_text(F.col(name), declared) if held == "string" else F.col(name).try_cast(declared)
+        name: parse_column(name, declared) if held == "string" else F.col(name).try_cast(declared)
         for name, held, declared in types
         if held != declared
     }
