@@ -15,6 +15,9 @@ from claimtally.operators.skew import max_pieces, probe
 
 ROWS_PER_SLICE = 1_000
 
+# Cutting at every probed row would give slices of very uneven size.
+_PROBES_PER_SLICE = 8
+
 
 @dataclass(frozen=True)
 class Running:
@@ -52,7 +55,7 @@ def sum_before(value: Column) -> Running:
 
 def sum_overall(value: Column) -> Running:
     """The sum of ``value`` over the whole group, 0 if there is none."""
-    return _folded(value, F.sum, _add, last_row=Window.unboundedFollowing)
+    return _folded(value, F.sum, lambda near, far: F.coalesce(far, near, F.lit(0)), last_row=Window.unboundedFollowing)
 
 
 def count_before() -> Running:
@@ -116,14 +119,13 @@ class GroupOrder:
         self._group = F.struct(*keys)
         self._position = F.struct(self._group.alias("group"), F.struct(*order).alias("place"))
 
-        # One probed row per lot leaves at most ``max_pieces`` cuts, which bounds all that is collected or broadcast.
-        lots = probe(rows, identity or [*keys, *order], rows_per_slice).select(self._position.alias("cut"))
-        drawn = lots.groupBy(F.pmod(F.hash("cut"), F.lit(max_pieces(rows)))).agg(
-            F.min_by("cut", F.hash(F.xxhash64("cut"))).alias("cut")
-        )
-        in_large_group = F.count("*").over(Window.partitionBy("cut.group")) > 1
-        needed = drawn.select("cut", in_large_group.alias("needed")).where("needed")
-        cuts = needed.agg(F.sort_array(F.collect_list("cut")).alias("cuts"))
+        # One probed row per lot leaves at most ``max_pieces`` cuts, which bounds what is collected or broadcast.
+        probed = probe(rows, identity or [*keys, *order], rows_per_slice // _PROBES_PER_SLICE)
+        lot = F.pmod(F.hash(self._position), F.lit(max_pieces(rows) * _PROBES_PER_SLICE))
+        drawn = probed.groupBy(lot).agg(F.min_by(self._position, F.hash(F.xxhash64(self._position))).alias("cut"))
+        nth = F.row_number().over(Window.partitionBy("cut.group").orderBy("cut"))
+        spaced = drawn.withColumn("nth", nth).where(F.col("nth") % _PROBES_PER_SLICE == 0)
+        cuts = spaced.agg(F.sort_array(F.collect_list("cut")).alias("cuts"))
         collected = cuts.toArrow()
         self._cut_count = len(collected["cuts"][0])
         self._cuts = rows.sparkSession.createDataFrame(collected, cuts.schema)

@@ -29,8 +29,8 @@ def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, levels:
     """
     present = rows.where(F.col(value).isNotNull())
     histogram = present.groupBy(*keys, value).agg(F.count("*").alias("_times"))
-    times = F.col("_times")
-    running = GroupOrder(histogram, keys, [value]).annotate(histogram, _below=sum_before(times), _all=sum_overall(times))
+    times, order = F.col("_times"), GroupOrder(histogram, keys, [value])
+    running = order.annotate(histogram, _below=sum_before(times), _all=sum_overall(times))
     reached = (F.col("_below") + times) * 100
     percentiles = (
         F.min(F.when(reached >= F.col("_all") * level, F.col(value))).alias(name) for name, level in levels.items()
