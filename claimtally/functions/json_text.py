@@ -8,33 +8,46 @@ without leaving the JVM.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+TYPED_FIELDS = "map<string,variant>"
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
-_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
 _REWRITTEN_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++(?:[eE][+-]?\d++)?|[eE][+-]?\d++)|-0"
 _VALUE_END = r"(?=\s*+[,}])"
 
 # From the previous match, step over whole strings and other text up to a field whose number the parser would rewrite.
 _NEXT_REWRITTEN_NUMBER = (
-    rf'\G((?:[^":]++|"{_STRING_BODY}"|:(?!\s*+(?:{_REWRITTEN_NUMBER}){_VALUE_END}))*+:\s*+)'
-    rf"({_REWRITTEN_NUMBER}){_VALUE_END}"
+    rf'\G((?:[^":]++|{_STRING}|:(?!\s*+(?:{_REWRITTEN_NUMBER}){_VALUE_END}))*+:\s*+)({_REWRITTEN_NUMBER}){_VALUE_END}'
 )
 
-# Any string; its text is captured only if it names a field.
-_STRING_OR_NAME = rf'"(?:({_STRING_BODY})(?="\s*+:)|{_STRING_BODY})"'
+# How Spark's name for the type of a variant begins, and the name that the type has here.
+_VALUE_TYPES = {
+    "STRING": "string",
+    "BIGINT": "bigint",
+    "DECIMAL": "double",
+    "DOUBLE": "double",
+    "BOOLEAN": "boolean",
+    "ARRAY": "array",
+    "OBJECT": "struct",
+}
+
+
+def numbers_as_written(text: Column) -> Column:
+    """Put quotes around the numbers that parsing would spell differently. Malformed text stays malformed."""
+    return F.regexp_replace(text, _NEXT_REWRITTEN_NUMBER, '$1"$2"')
 
 
 def json_object(text: Column) -> Column:
     """An array holding the object's top-level fields as one ``map<string,string>``; empty if ``text`` is not
     exactly one well-formed JSON object.
 
-    Strings are unescaped, numbers and booleans are kept as written, and nested values stay JSON text. Exploding
-    the array parses each line once and drops the malformed ones in the same step.
+    Strings are unescaped and other values stay JSON text. Exploding the array parses each line once and drops the
+    malformed ones in the same step.
     """
     # The line is parsed as the middle of a list between two seals. Both survive only if the line is one value.
     seal = F.xxhash64(text).cast("string")
-    exact = F.regexp_replace(text, _NEXT_REWRITTEN_NUMBER, '$1"$2"')
-    sealed = F.concat(F.lit('{"items":[{"seal":'), seal, F.lit("},"), exact, F.lit(',{"seal":'), seal, F.lit("}]}"))
+    sealed = F.concat(F.lit('{"items":[{"seal":'), seal, F.lit("},"), text, F.lit(',{"seal":'), seal, F.lit("}]}"))
     parsed = F.from_json(sealed, "items array<map<string,string>>, broken string", _STRICT)
 
     def is_one_object(result: Column) -> Column:
@@ -45,22 +58,15 @@ def json_object(text: Column) -> Column:
     return F.transform(F.filter(F.array(parsed), is_one_object), lambda result: F.get(result["items"], 1))
 
 
-def json_field_types(text: Column) -> Column:
-    """Map each top-level field of a well-formed JSON object to the type of its value, null for JSON null.
+def typed_fields(text: Column) -> Column:
+    """The top-level fields of a well-formed JSON object as variants, which keep the type of each value.
 
-    The types are ``string``, ``bigint``, ``double``, ``boolean``, ``array`` and ``struct``.
+    A variant cannot hold an object that repeats a name. The fields of a record with such a value are kept as text.
     """
-    # With all string values emptied, text such as "true" or "[1]" cannot pass for another type.
-    outline = F.from_json(F.regexp_replace(text, _STRING_OR_NAME, '"$1"'), "map<string,string>")
-
-    def type_of(_name: Column, value: Column) -> Column:
-        return (
-            F.when(value == "", "string")
-            .when(value.startswith("["), "array")
-            .when(value.startswith("{"), "struct")
-            .when(value.isin("true", "false"), "boolean")
-            .when(value.rlike(r"\A-?\d+\z") & value.try_cast("bigint").isNotNull(), "bigint")
-            .when(value.isNotNull(), "double")
-        )
-
-    return F.transform_values(outline, type_of)
+    return F.coalesce(F.from_json(text, TYPED_FIELDS), F.from_json(text, "map<string,string>").cast(TYPED_FIELDS))
+
+
+def value_type(value: Column) -> Column:
+    """The type of a variant: ``string``, ``bigint``, ``double``, ``boolean``, ``array``, ``struct`` or null."""
+    kind = F.substring_index(F.substring_index(F.schema_of_variant(value), "<", 1), "(", 1)
+    return F.try_element_at(F.map_from_arrays(F.lit(list(_VALUE_TYPES)), F.lit(list(_VALUE_TYPES.values()))), kind)

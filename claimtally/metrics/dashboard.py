@@ -1,9 +1,8 @@
 """Answer a table of saved dashboard questions."""
 
 import logging
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial
 from itertools import batched
 
 from pyspark.sql import DataFrame, Row
@@ -13,14 +12,14 @@ from claimtally.functions.money import TOTAL_TYPE
 from claimtally.metrics.definitions import UnknownName
 from claimtally.metrics.layer import MetricLayer, one_row_per_measure
 from claimtally.metrics.questions import Question, one_of
-from claimtally.sources.scratch import materialize
+from claimtally.session import run_together
+from claimtally.sources.scratch import scratch_folder
 
 _log = logging.getLogger(__name__)
 
-# Questions in one Spark job run side by side, but the time to plan a job grows faster than their number.
-QUESTIONS_PER_JOB = 32
+_QUESTIONS_AT_ONCE = 12
 
-_ANSWER_TYPES = {"request_id": "bigint", "group_label": "string", "measure_name": "string", "measure_value": TOTAL_TYPE}
+_ANSWER_SCHEMA = f"request_id bigint, group_label string, measure_name string, measure_value {TOTAL_TYPE}"
 
 
 @dataclass(frozen=True)
@@ -36,20 +35,25 @@ def answer_requests(layer: MetricLayer, requests: DataFrame) -> Dashboard:
 
     A request has a ``request_id``, a ``metric_view``, lists of ``dimension_names`` and ``measure_names``, and an
     optional ``filter_dimension`` that must equal ``filter_value``. A group is labelled by its values, joined by '|'.
+
+    Each request is a job of its own, so it reads only its columns, pushes its filter into the scan, and uses a
+    pre-aggregate where one fits.
     """
-    rejected = {}
-
-    def valid_answers() -> Iterator[DataFrame]:
-        for request in requests.toLocalIterator():
-            try:
-                yield _answer(layer, request)
-            except (UnknownName, ValueError) as error:
-                _log.warning("request %s is not answered: %s", request.request_id, error)
-                rejected[request.request_id] = str(error)
-
-    parts = [materialize(reduce(DataFrame.union, some)) for some in batched(valid_answers(), QUESTIONS_PER_JOB)]
-    nothing = requests.limit(0).select(*(F.lit(None).cast(kind).alias(name) for name, kind in _ANSWER_TYPES.items()))
-    return Dashboard(reduce(DataFrame.union, parts, nothing), rejected)
+    spark, rejected = requests.sparkSession, {}
+    answers = scratch_folder(spark)
+
+    def store(request: Row) -> None:
+        try:
+            answer = _answer(layer, request)
+        except (UnknownName, ValueError) as error:
+            _log.warning("request %s is not answered: %s", request.request_id, error)
+            rejected[request.request_id] = str(error)
+        else:
+            answer.write.parquet((answers / str(request.request_id)).path)
+
+    for some in batched(requests.toLocalIterator(), _QUESTIONS_AT_ONCE):
+        run_together(spark, [partial(store, request) for request in some])
+    return Dashboard(spark.read.schema(_ANSWER_SCHEMA).parquet(answers.path, recursiveFileLookup=True), rejected)
 
 
 def _answer(layer: MetricLayer, request: Row) -> DataFrame:

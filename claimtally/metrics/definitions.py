@@ -150,7 +150,7 @@ def definition_files(*folders: Path | str) -> dict[str, Path]:
 
 def read_settings(path: Path, namespace: str) -> dict:
     """The contents of a definition file, with ``{namespace}`` filled in wherever it names a table."""
-    settings = yaml.safe_load(path.read_text(encoding="utf-8"))
+    settings = yaml.safe_load(path.read_text(encoding="utf-8")) or {}
     for table in (settings, *settings.get("joins", {}).values()):
         if "source" in table:
             table["source"] = table["source"].replace("{namespace}", namespace)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from claimtally.functions.json_text import json_object
 from claimtally.metrics.definitions import definition_files
 from claimtally.metrics.layer import MetricLayer
-from claimtally.operators.skew import join_one_to_many
+from claimtally.operators.skew import join_summary
 from claimtally.sources.folders import Folder
 from claimtally.sources.stored import AppendedTable, Published, ReplacedTable
 
@@ -68,7 +68,7 @@ def views_reached(assignments: DataFrame, tag_view_map: DataFrame) -> DataFrame:
     )
     links = tag_view_map.select("tag_key", "metric_view").distinct()
     return (
-        join_one_to_many(links, per_securable, ["tag_key"], ["tag_key", "securable_name"], "right")
+        join_summary(links, per_securable, ["tag_key"], ["tag_key", "securable_name"], "right")
         .groupBy("metric_view")
         .agg(
             F.sum("events").alias("event_count"),
@@ -103,7 +103,8 @@ class Governor:
         return reached
 
     def _report(self, unmapped_tags: DataFrame, unknown_views: DataFrame) -> None:
-        problems = unmapped_tags.select(F.lit("unmapped tag"), "*").union(unknown_views.select(F.lit("unknown view"), "*"))
+        tags = unmapped_tags.select(F.lit("unmapped tag"), "*")
+        problems = tags.union(unknown_views.select(F.lit("unknown view"), "*"))
         stored = self.findings.append(problems.toDF("problem", "name").withColumn("found_at", F.current_timestamp()))
         if count := stored.count():
             _log.warning("%d tags or views were not acted on; see %s", count, self.findings.folder.path)

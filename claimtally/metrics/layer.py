@@ -1,7 +1,8 @@
 """The metric views deployed to a namespace, with their stored pre-aggregates."""
 
 import json
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
+from functools import reduce
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
@@ -82,8 +83,11 @@ class MetricLayer:
             return answer_from_preaggregate(view, question, view.preaggregates[title], self._stored(view, title).read())
         return answer_from_source(view, question, source_rows(view, self._table))
 
-    def grand_totals(self, name: str) -> DataFrame:
-        """Every measure of a view over all its source rows, one per row."""
+    def grand_totals(self, names: Iterable[str]) -> DataFrame:
+        """Every measure of these views over all their source rows, one per row."""
+        return reduce(DataFrame.union, map(self._grand_totals, names))
+
+    def _grand_totals(self, name: str) -> DataFrame:
         measures = list(self.view(name).measures)
         totals = self.ask(name, Question([], measures), fresh=True)
         return totals.select(F.lit(name).alias("metric_view"), one_row_per_measure(measures))

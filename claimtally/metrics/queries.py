@@ -3,9 +3,9 @@
 Views, pre-aggregates and watermarks are kept below ``target`` if it is given, otherwise in a scratch folder.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import UTC, datetime
-from functools import cache, partial, reduce
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from claimtally.metrics.layer import DEFAULT_NAMESPACE, MetricLayer
 from claimtally.metrics.questions import Question, one_of
 from claimtally.plans import gold
 from claimtally.plans.books import YEAR_END, Books
+from claimtally.reports.balances import AMOUNTS
 from claimtally.session import run_together
 from claimtally.sources.inputs import read_table
 from claimtally.sources.scratch import materialize, target_folder
@@ -29,17 +30,31 @@ _DENIALS = "denial_rate_by_payer"
 _AGING = "recon_exception_aging"
 _RECEIVABLES = "ar_aging_by_provider"
 
+_FEED_TABLES = ("gold_claims", "silver_eobs")
+_STANDARD_SOURCES = (*_FEED_TABLES, "gold_exceptions")
 
-def _derived_tables(books: Books, reason: Sequence[str]) -> Callable[[str], DataFrame]:
-    """The views' source tables, derived on demand. The long denial ``reason`` columns are read only if named."""
-    eobs = books.eobs.current("payment_date", "paid_amount", "denied_amount", "adjusted_amount", "adjudication_status")
-    tables = {
-        "silver_eobs": lambda: eobs,
+
+def _source_tables(books: Books, reason: Sequence[str], stored: Collection[str]) -> Callable[[str], DataFrame]:
+    """The views' source tables by name, derived from the books.
+
+    The long denial ``reason`` columns are read only if named. The ``stored`` tables are computed now and once, for
+    jobs that read them several times.
+    """
+    derivations = {
         "gold_claims": books.charges,
-        "gold_eobs": lambda: gold.eob_variances(books.charges(), eobs),
-        "gold_exceptions": lambda: books.exceptions(YEAR_END, *reason),
+        "silver_eobs": lambda: books.eobs.current("payment_date", *AMOUNTS, "adjudication_status", *reason),
+        "gold_eobs": lambda: gold.eob_variances(*map(table, _FEED_TABLES)),
+        "gold_exceptions": lambda: gold.exception_pairs(*map(table, _FEED_TABLES), YEAR_END),
     }
-    return cache(lambda name: tables[name]())
+
+    @cache
+    def table(name: str) -> DataFrame:
+        rows = derivations[name]()
+        return materialize(rows) if name in stored else rows
+
+    for level in (_FEED_TABLES, derivations):
+        run_together(books.spark, [partial(table, name) for name in level if name in stored])
+    return table
 
 
 def _deployed(
@@ -48,8 +63,9 @@ def _deployed(
     target: str | None = None,
     namespace: str = DEFAULT_NAMESPACE,
     reason: Sequence[str] = (),
+    stored: Collection[str] = (),
 ) -> MetricLayer:
-    layer = MetricLayer(target_folder(spark, target), namespace, _derived_tables(Books(spark, data_dir), reason))
+    layer = MetricLayer(target_folder(spark, target), namespace, _source_tables(Books(spark, data_dir), reason, stored))
     layer.deploy(STANDARD_VIEWS)
     return layer
 
@@ -62,8 +78,8 @@ def metric_views_deploy(
     spark: SparkSession, data_dir: str, target: str | None = None, namespace: str = DEFAULT_NAMESPACE
 ) -> DataFrame:
     """Create or replace every standard view in ``namespace``, and prove each by the grand totals of its measures."""
-    layer = _deployed(spark, data_dir, target, namespace)
-    return reduce(DataFrame.union, map(layer.grand_totals, layer.views()))
+    layer = _deployed(spark, data_dir, target, namespace, stored=_STANDARD_SOURCES)
+    return layer.grand_totals(layer.views())
 
 
 def daily_variance_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -126,7 +142,7 @@ def preaggregate_rollup(spark: SparkSession, data_dir: str, target: str | None =
 
 def preaggregate_fallback(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The age of undecided exceptions by payer. The pre-aggregate lacks the status, so the source rows answer."""
-    layer = _deployed(spark, data_dir, target)
+    layer = _deployed(spark, data_dir, target, stored=["gold_exceptions"])
     layer.refresh(_AGING)
     undecided = {"adjudication_status": one_of("pending", "partial")}
     return layer.ask(_AGING, Question(["payer_name"], list(layer.view(_AGING).measures), undecided))
@@ -141,15 +157,9 @@ def added_metric_view(spark: SparkSession, data_dir: str, target: str | None = N
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Answer and store every saved dashboard question. The source tables are computed once for all of them."""
-    folder, books = target_folder(spark, target), Books(spark, data_dir)
-    current = (books.charges(), books.eobs.current(*books.eobs.bronze.fields))
-    claims, eobs = run_together(spark, [partial(materialize, rows) for rows in current])
-    exceptions = materialize(gold.exception_pairs(claims, eobs, YEAR_END))
-    tables = {"gold_claims": claims, "silver_eobs": eobs, "gold_exceptions": exceptions}
-    layer = MetricLayer(folder, tables=tables.__getitem__)
-    layer.deploy(STANDARD_VIEWS)
+    layer = _deployed(spark, data_dir, target, reason=gold.DENIAL_REASON, stored=_STANDARD_SOURCES)
     dashboard = answer_requests(layer, read_table(spark, data_dir, "metric_requests"))
-    return ReplacedTable(folder / "dashboard").replace(dashboard.answers)
+    return ReplacedTable(target_folder(spark, target) / "dashboard").replace(dashboard.answers)
 
 
 def audit_tag_poll(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -54,12 +54,11 @@ def payment_delay_model(spark: SparkSession, data_dir: str, target: str | None =
 def expected_payment_model(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Learn from closed claims what share of a charge gets paid, and value newer claims at their expected cash."""
     model = ClaimModel(target_folder(spark, target) / "expected_payment", PAID_SHARE)
-    is_closed = F.col("balance_state").isin("settled", "overpaid")
-    claims = _balances(Books(spark, data_dir), *CLAIM_INPUTS).withColumn("actual_share", F.when(is_closed, paid_share()))
-    cash = F.col("predicted_share").cast("decimal(19,18)") * F.col("billed_amount")
-    return _backtest(model, claims, "actual_share", "predicted_share").select(
-        "claim_id", "billed_amount", "actual_share", "predicted_share", cash.cast("decimal(18,2)").alias("expected_cash")
-    )
+    actual = F.when(F.col("balance_state").isin("settled", "overpaid"), paid_share())
+    claims = _balances(Books(spark, data_dir), *CLAIM_INPUTS).withColumn("actual_share", actual)
+    scored = _backtest(model, claims, "actual_share", "predicted_share")
+    cash = (F.col("predicted_share").cast("decimal(19,18)") * F.col("billed_amount")).cast("decimal(18,2)")
+    return scored.select("claim_id", "billed_amount", "actual_share", "predicted_share", cash.alias("expected_cash"))
 
 
 def cash_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

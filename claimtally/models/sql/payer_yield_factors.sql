@@ -19,4 +19,5 @@ WITH RECURSIVE fit AS (
 SELECT 'payer' AS factor_kind, payer_id AS factor_code, sum(n)::BIGINT AS claim_count, min(payer_factor) AS factor
 FROM fit WHERE sweep = 20 GROUP BY payer_id
 UNION ALL
-SELECT 'procedure', procedure_code, sum(n)::BIGINT, min(procedure_factor) FROM fit WHERE sweep = 20 GROUP BY procedure_code
+SELECT 'procedure', procedure_code, sum(n)::BIGINT, min(procedure_factor)
+FROM fit WHERE sweep = 20 GROUP BY procedure_code

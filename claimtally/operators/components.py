@@ -1,31 +1,65 @@
 """Connected components by alternating large-star and small-star steps.
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). It needs a number of
-steps that grows with the logarithm of the longest chain, and never adds edges.
+steps that grows with the logarithm of the longest chain, and never adds edges. Before each pair of steps, every
+task also collapses the chains among the edges that it happens to hold, which needs no shuffle.
 """
 
+from collections.abc import Iterator
+from itertools import batched
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from claimtally.operators.skew import join_one_to_many
 from claimtally.sources.scratch import materialize
 
+EDGES_IN_MEMORY = 200_000
+
 _EDGE = ["high", "low"]
 
 
-def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
+def connected_components(links: DataFrame, left: str, right: str, edges_in_memory: int = EDGES_IN_MEMORY) -> DataFrame:
     """Give each linked ``node`` the least node of its ``component``.
 
     The least nodes themselves, and nodes without a link to another, have no row.
     """
     edges = links.select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
     while True:
-        edges = materialize(edges.where("high != low").distinct())
+        edges = materialize(_collapsed(edges.where("high != low").distinct(), edges_in_memory))
         if _only_stars(edges):
             return edges.toDF("node", "component")
         edges = _small_star(materialize(_large_star(edges)))
 
 
+def _collapsed(edges: DataFrame, at_once: int) -> DataFrame:
+    """Replace every ``at_once`` consecutive edges by stars that connect the same nodes."""
+    schema = to_arrow_schema(edges.schema)
+
+    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parents = {}
+
+        def root(node):
+            while node in parents:
+                parents[node] = parents.get(parents[node], parents[node])
+                node = parents[node]
+            return node
+
+        pairs = (pair for batch in batches for pair in zip(*batch.to_pydict().values(), strict=True))
+        for some in batched(pairs, at_once):
+            parents.clear()
+            for pair in some:
+                low, high = sorted(map(root, pair))
+                if low != high:
+                    parents[high] = low
+            nodes = list(parents)
+            yield pa.record_batch([nodes, [root(node) for node in nodes]], schema=schema)
+
+    return edges.mapInArrow(collapse, edges.schema)
+
+
 def _least_neighbour(edges: DataFrame, node: str) -> DataFrame:
     return edges.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("least"))
 

@@ -5,18 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimtally.functions.json_text import value_type
 
-def field_occurrences(rows: DataFrame, types: Column, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per record and field, given a map from each record's field names to their types.
+
+def field_occurrences(rows: DataFrame, fields: Column, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per record and field, given a map from each record's field names to their values as variants.
 
     The columns are ``keep``, ``field_name``, ``inferred_type`` and ``filled_count``, which is 0 for a null value
     and 1 otherwise. Of two fields with the same name in a record, the first counts.
     """
-    records = rows.select(*keep, types.alias("_types"))
-    fields = records.select("*", F.explode(F.array_distinct(F.map_keys("_types"))).alias("field_name"))
-    field_type = F.try_element_at("_types", "field_name")
-    filled = field_type.isNotNull().cast("bigint")
-    return fields.select(*keep, "field_name", field_type.alias("inferred_type"), filled.alias("filled_count"))
+    records = rows.select(*keep, fields.alias("_fields"))
+    named = records.select("*", F.explode_outer(F.array_distinct(F.map_keys("_fields"))).alias("field_name"))
+    field_type = value_type(F.try_element_at("_fields", "field_name")).alias("inferred_type")
+    typed = named.where("field_name IS NOT NULL").select(*keep, "field_name", field_type)
+    return typed.withColumn("filled_count", F.col("inferred_type").isNotNull().cast("bigint"))
 
 
 def combine_fields(fields: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

@@ -1,4 +1,4 @@
-"""A one-to-many join that spreads busy keys over many tasks.
+"""One-to-many joins that never send all rows of a busy key to one task.
 
 A standing claim can own a third of all remittances. Adaptive execution splits such a partition only when both
 sides come straight from a shuffle and nothing downstream reuses the join's partitioning, and neither holds
@@ -13,12 +13,17 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimtally.sources.scratch import materialize_sized
+
+# The largest stored summary that is broadcast.
+MAX_BROADCAST_BYTES = 8 * 2**20
+
 # At most this many keys are salted, which bounds the broadcast. Any other key holds less than 1/MAX_BUSY_KEYS of the
 # rows and is joined as it is.
 MAX_BUSY_KEYS = 10_000
 
 # A key is never split into more pieces than this, however many shuffle partitions there are.
-MAX_PIECES = 100_000
+MAX_PIECES = 32_000
 
 _PIECES_PER_PARTITION = 16
 _ROWS_PER_PROBE = 100
@@ -77,3 +82,20 @@ def join_one_to_many(
         # A busy key has partners by definition, so a copy that met none is not an unmatched row.
         joined = joined.where(F.col("_pieces").isNull() | F.col("_matched").isNotNull())
     return joined.drop("_salt", "_pieces", "_matched")
+
+
+def join_summary(
+    summary: DataFrame,
+    many: DataFrame,
+    on: Sequence[str],
+    identity: Sequence[str],
+    how: Literal["inner", "right"] = "inner",
+) -> DataFrame:
+    """As :func:`join_one_to_many`, for a ``summary`` of groups that are usually few but need not be.
+
+    The summary is computed now and measured. If it is small it is broadcast, and ``many`` is not shuffled at all.
+    """
+    stored, size = materialize_sized(summary)
+    if size <= MAX_BROADCAST_BYTES:
+        return F.broadcast(stored).join(many, list(on), how)
+    return join_one_to_many(stored, many, on, identity, how)

@@ -12,6 +12,7 @@ from claimtally.operators.latest import latest_per_key
 from claimtally.plans import gold, silver
 from claimtally.plans.definitions import BronzeDefinition, SilverDefinition, standard_definitions
 from claimtally.sources.inputs import stream_parquet, table_path
+from claimtally.sources.landing import LandingArchive
 
 # The closes on which the ready-made queries report: the fiscal year end, the month before it and two months after.
 YEAR_END = date(2025, 6, 30)
@@ -81,6 +82,16 @@ class Books:
     def feeds(self) -> tuple[Feed, Feed]:
         return self.claims, self.eobs
 
+    @property
+    def raw_paths(self) -> dict[str, str]:
+        """Where the records of each bronze table lie."""
+        return {bronze: table_path(self.data_dir, raw) for bronze, raw in RAW_TABLES.items()}
+
+    @property
+    def landing(self) -> LandingArchive:
+        """The files that wait to be ingested. Their records are in neither feed yet."""
+        return LandingArchive(self.spark, table_path(self.data_dir, "landing_files"))
+
     def known_at(self, cut_off: datetime) -> Self:
         """The books as they stood just before ``cut_off``, without the records that were ingested since."""
         return replace(self, ingested_before=cut_off)
@@ -99,7 +110,7 @@ class Books:
     def _feed(self, table: str) -> Feed:
         silver_table = standard_definitions()[table]
         bronze_table = standard_definitions()[silver_table.source]
-        path = table_path(self.data_dir, RAW_TABLES[bronze_table.name])
+        path = self.raw_paths[bronze_table.name]
         if self.streaming:
             raw = stream_parquet(self.spark, path, bronze_table.schema)
         else:

@@ -97,7 +97,7 @@ def standard_definitions() -> Mapping[str, TableDefinition]:
 
 
 def _read(path: Path) -> dict:
-    return yaml.safe_load(path.read_text(encoding="utf-8"))
+    return yaml.safe_load(path.read_text(encoding="utf-8")) or {}
 
 
 def _merged(defaults: dict, settings: dict) -> dict:

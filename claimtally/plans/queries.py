@@ -14,28 +14,20 @@ from pyspark.sql import functions as F
 from claimtally.functions.money import TOTAL_TYPE
 from claimtally.operators.quality import RuleBreach
 from claimtally.plans import gold, silver
-from claimtally.plans.books import AUGUST_CLOSE, RAW_TABLES, YEAR_END, Books, Feed
+from claimtally.plans.books import AUGUST_CLOSE, YEAR_END, Books, Feed
 from claimtally.plans.warehouse import Deliveries, Warehouse
 from claimtally.session import run_together
-from claimtally.sources.inputs import table_path
-from claimtally.sources.landing import LandingArchive
 from claimtally.sources.scratch import target_folder
 from claimtally.sources.stored import AppendedTable, ReplacedTable
 from claimtally.streaming.silver import SilverTable
 
 
-def deliveries_in(spark: SparkSession, data_dir: str) -> Deliveries:
-    """A data folder's landing files, with its raw tables as the history of bronze."""
-    history = {bronze: table_path(data_dir, raw) for bronze, raw in RAW_TABLES.items()}
-    return Deliveries(LandingArchive(spark, table_path(data_dir, "landing_files")), history)
-
-
 def recon_full_refresh(
     spark: SparkSession, data_dir: str, target: str | None = None, as_of: date | None = AUGUST_CLOSE
 ) -> DataFrame:
     """Rebuild all bronze, silver and gold tables from every delivery, and report their control totals."""
-    warehouse = Warehouse(target_folder(spark, target))
-    warehouse.full_refresh(deliveries_in(spark, data_dir), as_of)
+    books, warehouse = Books(spark, data_dir), Warehouse(target_folder(spark, target))
+    warehouse.full_refresh(Deliveries(books.landing, books.raw_paths), as_of)
     return warehouse.control_totals()
 
 
@@ -69,6 +61,16 @@ def _for_both_feeds(books: Books, job: Callable[[Feed], DataFrame]) -> DataFrame
     return reduce(DataFrame.unionByName, run_together(books.spark, [partial(job, feed) for feed in books.feeds]))
 
 
+def feed_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing, empty, padded and unreadable values per feed, month and field, to notice when a sender changes."""
+
+    def profile(feed: Feed) -> DataFrame:
+        counts = silver.field_profile(feed.raw, feed.silver, feed.bronze.fields)
+        return counts.select(F.lit(feed.name).alias("feed"), "*")
+
+    return _for_both_feeds(Books(spark, data_dir), profile)
+
+
 def rules_record_mode(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Run the quality rules without dropping anything: store every typed record, and count each rule's breaches."""
     folder = target_folder(spark, target)

@@ -1,9 +1,12 @@
 """From delivered text to the typed versions that a silver table merges."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from claimtally.functions.dates import utc_date
 from claimtally.functions.parsing import parse_column
 from claimtally.operators.quality import names_where
 from claimtally.plans.definitions import SilverDefinition
@@ -72,3 +75,25 @@ def damaged_records(bronze: DataFrame, table: SilverDefinition) -> DataFrame:
         "is_dropped": names_where(missing) != "",
     }
     return bronze.withColumns(marks).where("bad_columns != ''")
+
+
+def field_profile(bronze: DataFrame, table: SilverDefinition, fields: Sequence[str]) -> DataFrame:
+    """Per UTC month of delivery and text field: how many records leave it out, empty, padded or unreadable.
+
+    Rules catch only what somebody thought of. A jump in one of these counts shows that a sender has changed.
+    """
+    unreadable = _unreadable(bronze, table)
+
+    def counts(name: str) -> Column:
+        text = F.col(name)
+        return F.struct(
+            F.lit(name).alias("field_name"),
+            F.count("*").alias("record_count"),
+            F.count_if(text.isNull()).alias("missing_count"),
+            F.count_if(text == "").alias("empty_count"),
+            F.count_if(text.startswith(" ") | text.endswith(" ")).alias("padded_count"),
+            F.count_if(unreadable.get(name, F.lit(False))).alias("unreadable_count"),
+        )
+
+    months = bronze.groupBy(F.trunc(utc_date("_source_ts"), "month").alias("month_start"))
+    return months.agg(F.array(*map(counts, fields)).alias("fields")).select("month_start", F.inline("fields"))

@@ -75,6 +75,19 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
+    def register_views(self) -> None:
+        """Let this session's SQL read every table by its name, as it stands now."""
+        for name in self.definitions:
+            table = self.table(name)
+            rows = table.read_widened() if isinstance(table, BronzeTable) else table.read()
+            rows.createOrReplaceTempView(name)
+
+    def superseded(self) -> list[Folder]:
+        """The folders of earlier full refreshes and of replaced silver and gold rows."""
+        silver = (self.table(name).rows for name in self._layer(SilverDefinition))
+        stores = (self._generations, *silver, *map(self.table, self._layer(GoldDefinition)))
+        return [folder for store in stores for folder in store.superseded()]
+
     def control_totals(self) -> DataFrame:
         """Per stored table: its rows, its distinct claims and the sum of its ``control_total`` column."""
         return reduce(DataFrame.unionByName, map(self._control_total, self.definitions.values()))

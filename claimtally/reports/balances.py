@@ -17,7 +17,7 @@ from claimtally.operators.ordered import (
     sum_before,
 )
 from claimtally.operators.ranking import exact_percentiles
-from claimtally.operators.skew import join_one_to_many
+from claimtally.operators.skew import join_summary
 from claimtally.plans.gold import EOB_KEY
 from claimtally.sources.scratch import materialize
 
@@ -59,7 +59,7 @@ def with_outcome(claims: DataFrame, eobs: DataFrame) -> DataFrame:
     """Add to each claim what became of it; all null if it has no remittance.
 
     ``was_denied`` is whether any remittance denied it, and ``first_pass`` whether its only remittance paid it.
-    ``days_to_pay`` runs from submission to the first payment, and is null where that is unknown or negative.
+    ``days_to_pay`` runs from submission to the day it was ``first_paid``, and is null if unknown or negative.
     """
     status = F.col("adjudication_status")
     outcomes = eobs.groupBy("claim_id").agg(
@@ -68,7 +68,7 @@ def with_outcome(claims: DataFrame, eobs: DataFrame) -> DataFrame:
         F.min(F.when(F.col("paid_amount") > 0, F.col("payment_date"))).alias("first_paid"),
     )
     days = F.datediff("first_paid", "submission_date")
-    return claims.join(outcomes, "claim_id", "left").withColumn("days_to_pay", F.when(days >= 0, days)).drop("first_paid")
+    return claims.join(outcomes, "claim_id", "left").withColumn("days_to_pay", F.when(days >= 0, days))
 
 
 def payment_ledger(claims: DataFrame, eobs: DataFrame) -> DataFrame:
@@ -129,6 +129,6 @@ def underpayments(claims: DataFrame, eobs: DataFrame, below: Fraction = Fraction
     paid = with_paid_total(comparable, eobs).where("paid_total > 0")
     rated = materialize(paid.withColumn("paid_rate", percent(F.col("paid_total"), F.col("billed_amount"))))
     norms = exact_percentiles(rated, peers, "paid_rate", {"usual_rate": 50})
-    compared = join_one_to_many(norms, rated, peers, ["claim_id"])
+    compared = join_summary(norms, rated, peers, ["claim_id"])
     short = compared.where(F.col("paid_rate") * below.denominator < F.col("usual_rate") * below.numerator)
     return short.select(*rated.columns, "usual_rate", F.col("value_count").alias("peer_count"))

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from fractions import Fraction
 from itertools import combinations
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -88,8 +89,8 @@ def frequent_denials(claims: DataFrame, eobs: DataFrame, min_share: Fraction = F
     reasons = eobs.where(_IS_DENIED).groupBy("claim_id", "denial_reason_code").count()
     denials = reasons.join(claims, "claim_id").groupBy("payer_id", "procedure_code", "denial_reason_code")
     counts = materialize(denials.agg(F.sum("count").alias("approx_count")))
-    with_total = counts.withColumn("total_denials", counts.agg(F.sum("approx_count")).scalar())
-    return with_total.where(F.col("approx_count") * min_share.denominator >= F.col("total_denials") * min_share.numerator)
+    is_frequent = F.col("approx_count") * min_share.denominator >= F.col("total_denials") * min_share.numerator
+    return counts.withColumn("total_denials", counts.agg(F.sum("approx_count")).scalar()).where(is_frequent)
 
 
 def denial_patterns(
@@ -106,22 +107,27 @@ def denial_patterns(
     of all denied claims, and a denied share of ``min_lift`` times that of all answered claims.
     """
     answered = outcomes.where("was_denied IS NOT NULL").groupBy(*attributes)
-    cells = materialize(answered.agg(F.count("*").alias("claims"), F.count_if("was_denied").alias("denied")))
+    cells = materialize(answered.agg(F.count("*").alias("claim_count"), F.count_if("was_denied").alias("denied_count")))
+    claims, denied = F.col("claim_count"), F.col("denied_count")
+    counts = (F.sum(claims).alias("claim_count"), F.sum(denied).alias("denied_count"))
+    all_claims, all_denied = (count or 0 for count in cells.agg(*counts).first())
+    is_common = denied >= max(min_denials, ceil(all_denied * min_support), 1)
+
+    # A value that is rare by itself is in no common pattern, so it is blanked before the cells are multiplied out.
+    # Each attribute has at most 1 / min_support common values.
+    values = cells.unpivot(denied, list(attributes), "attribute", "value").dropna().groupBy("attribute", "value")
+    common = values.agg(counts[1]).where(is_common).collect()
+    kept = {name: [row.value for row in common if row.attribute == name] for name in attributes}
+    pruned = cells.groupBy(*(F.when(F.col(name).isin(kept[name]), F.col(name)).alias(name) for name in attributes))
+
     subsets = [list(subset) for length in range(max_length) for subset in combinations(attributes, length + 1)]
-    patterns = cells.groupingSets(subsets, *attributes).agg(
-        F.sum("claims").alias("claim_count"),
-        F.sum("denied").alias("denied_count"),
-        F.bit_count(F.grouping_id()).alias("left_out"),
-    )
-    # A null that was not left out of the grouping is a missing value, which makes no pattern.
+    left_out = F.bit_count(F.grouping_id()).alias("left_out")
+    patterns = pruned.agg(*counts).groupingSets(subsets, *attributes).agg(*counts, left_out)
+    # A null that was not left out of the grouping is a missing or blanked value, which makes no pattern.
     complete = patterns.where(sum(F.col(name).isNull().cast("int") for name in attributes) == F.col("left_out"))
-    overall = cells.agg(F.struct(F.sum("claims").alias("claims"), F.sum("denied").alias("denied"))).scalar()
 
-    denied, claims = F.col("denied_count"), F.col("claim_count")
-    all_denied, all_claims = F.col("overall.denied"), F.col("overall.claims")
-    is_common = (denied >= min_denials) & (denied * min_support.denominator >= all_denied * min_support.numerator)
-    is_strong = _excess(denied, claims, all_denied, all_claims, min_lift) >= 0
+    is_strong = _excess(denied, claims, F.lit(all_denied), F.lit(all_claims), min_lift) >= 0
     confidence = share(denied, claims)
-    lift = F.try_divide(confidence, share(all_denied, all_claims))
-    rules = complete.withColumn("overall", overall).where(is_common & is_strong)
+    lift = F.try_divide(confidence, share(F.lit(all_denied), F.lit(all_claims)))
+    rules = complete.where(is_common & is_strong)
     return rules.select(*attributes, claims, denied, confidence.alias("confidence"), lift.alias("lift"))

@@ -1,11 +1,14 @@
 """Payers compared with each other, and providers gathered into the groups that they really are."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimtally.functions.dates import days_outstanding
 from claimtally.functions.money import share, total
 from claimtally.operators.components import connected_components
-from claimtally.operators.skew import join_one_to_many
+from claimtally.operators.skew import join_summary
 from claimtally.sources.scratch import materialize
 
 
@@ -40,6 +43,23 @@ def payer_scorecard(outcomes: DataFrame) -> DataFrame:
     )
 
 
+def unpaid_curves(outcomes: DataFrame, as_of: date | None) -> DataFrame:
+    """Per payer billed, the share of claims still unpaid after each number of days at which it paid any.
+
+    Percentiles over paid claims flatter a payer that leaves many unpaid. This is the Kaplan-Meier estimate, in which
+    a claim that is still waiting on ``as_of`` counts for as long as it has been watched.
+    """
+    watched, paid_after = days_outstanding("submission_date", as_of), F.datediff("first_paid", "submission_date")
+    waits = outcomes.groupBy("payer_id", F.least(watched, paid_after).alias("days_waited")).agg(
+        F.count("*").alias("claims"), F.count_if(paid_after <= watched).alias("paid_count")
+    )
+    payer = Window.partitionBy("payer_id")
+    waiting = F.sum("claims").over(payer.orderBy(F.desc("days_waited")))
+    pay_days = waits.where("days_waited >= 0").withColumn("waiting_count", waiting).where("paid_count > 0")
+    unpaid = F.product(1 - F.col("paid_count") / F.col("waiting_count")).over(payer.orderBy("days_waited"))
+    return pay_days.select("payer_id", "days_waited", "waiting_count", "paid_count", unpaid.alias("unpaid_share"))
+
+
 def provider_groups(judged_pairs: DataFrame) -> DataFrame:
     """Link provider numbers that billed under one organisation name, through chains of any length.
 
@@ -47,12 +67,13 @@ def provider_groups(judged_pairs: DataFrame) -> DataFrame:
     :func:`~claimtally.plans.gold.judged_pairs`, which holds every claim and marks the exceptions.
     """
     numbered = judged_pairs.where("provider_npi != ''").groupBy("provider_npi", "provider_organization")
-    billed_as = materialize(numbered.agg(F.sum(F.when(F.col("is_exception"), F.col("variance_amount"))).alias("net_ar")))
+    outstanding = F.when(F.col("is_exception"), F.col("variance_amount"))
+    billed_as = materialize(numbered.agg(F.sum(outstanding).alias("net_ar")))
 
     # Linking each number to the least one under the same name connects them all without forming their pairs.
     named = billed_as.where("provider_organization != ''")
     anchors = named.groupBy("provider_organization").agg(F.min("provider_npi").alias("anchor"))
-    links = join_one_to_many(anchors, named, ["provider_organization"], ["provider_npi", "provider_organization"])
+    links = join_summary(anchors, named, ["provider_organization"], ["provider_npi", "provider_organization"])
     components = connected_components(links, "provider_npi", "anchor").toDF("provider_npi", "group_npi")
 
     providers = billed_as.groupBy("provider_npi").agg(F.sum("net_ar").alias("net_ar"))
@@ -60,5 +81,5 @@ def provider_groups(judged_pairs: DataFrame) -> DataFrame:
         "group_npi", F.coalesce("group_npi", "provider_npi")
     )
     groups = members.groupBy("group_npi").agg(F.count("*").alias("group_size"), total("net_ar").alias("group_net_ar"))
-    grouped = join_one_to_many(groups, members, ["group_npi"], ["provider_npi"])
+    grouped = join_summary(groups, members, ["group_npi"], ["provider_npi"])
     return grouped.select("provider_npi", "group_npi", "group_size", "group_net_ar")

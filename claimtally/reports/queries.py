@@ -8,7 +8,17 @@ from pyspark.sql import functions as F
 
 from claimtally.plans import gold
 from claimtally.plans.books import MAY_CLOSE, MAY_CUT_OFF, YEAR_END, Books
-from claimtally.reports import balances, denials, duplicates, history, matching, parties, receivables, sketches, worklists
+from claimtally.reports import (
+    balances,
+    denials,
+    duplicates,
+    history,
+    matching,
+    parties,
+    receivables,
+    sketches,
+    worklists,
+)
 from claimtally.reports.balances import AMOUNTS
 from claimtally.sources.scratch import target_folder
 from claimtally.sources.stored import ReplacedTable
@@ -161,6 +171,18 @@ def ar_rollforward(spark: SparkSession, data_dir: str) -> DataFrame:
     return receivables.rollforward(claims, eobs, FIRST_MONTH, MONTHS)
 
 
+def days_in_receivables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each payer's receivables in days of charges, and its net collection rate, month by month."""
+    return receivables.collection_speed(ar_rollforward(spark, data_dir))
+
+
+def credit_balance_aging(spark: SparkSession, data_dir: str, as_of: date | None = YEAR_END) -> DataFrame:
+    """The overpaid claims, how long each has been so, and whether its refund is overdue."""
+    books = Books(spark, data_dir)
+    eobs = books.eobs.current("payment_date", "_source_ts", *AMOUNTS)
+    return receivables.credit_balances(books.claims.current("payer_id", "billed_amount"), eobs, as_of)
+
+
 def ar_month_end_aging(spark: SparkSession, data_dir: str) -> DataFrame:
     """The aged receivables at every month end of three fiscal years."""
     books = Books(spark, data_dir)
@@ -229,6 +251,13 @@ def payer_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return parties.payer_scorecard(balances.with_outcome(claims, books.eobs.current(*_OUTCOME_INPUTS)))
 
 
+def payer_unpaid_curves(spark: SparkSession, data_dir: str, as_of: date | None = YEAR_END) -> DataFrame:
+    """For each payer, the share of claims still unpaid by days since submission, counting those still waiting."""
+    books = Books(spark, data_dir)
+    claims = books.claims.current("payer_id", "submission_date")
+    return parties.unpaid_curves(balances.with_outcome(claims, books.eobs.current(*_OUTCOME_INPUTS)), as_of)
+
+
 def provider_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Receivables rolled up to groups of provider numbers that share organisation names."""
     books = Books(spark, data_dir)

@@ -9,8 +9,17 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimtally.functions.dates import aging_bucket, fiscal_year, month_number, utc_date
-from claimtally.functions.money import TOLERANCE, TOTAL_TYPE, applied_amount, as_total, percent, share, total
+from claimtally.functions.dates import aging_bucket, days_outstanding, fiscal_year, month_number, utc_date
+from claimtally.functions.money import (
+    TOLERANCE,
+    TOTAL_TYPE,
+    applied_amount,
+    as_total,
+    percent,
+    rounded_quotient,
+    share,
+    total,
+)
 from claimtally.reports.balances import AMOUNTS, TOTALS
 
 TRAILING_DAYS = 30
@@ -52,6 +61,43 @@ def rollforward(claims: DataFrame, eobs: DataFrame, first: date, months: int) ->
     )
 
 
+def collection_speed(balances: DataFrame, months: int = 3) -> DataFrame:
+    """Turn a :func:`rollforward` into the two usual measures of collection, over the last ``months`` months.
+
+    ``days_in_receivables`` is the closing balance in days of average charges. ``net_collection_rate`` is payments
+    as a percentage of the charges that were not written off as discounts.
+    """
+    recent = Window.partitionBy("payer_id").orderBy("month_start").rowsBetween(1 - months, 0)
+    billed, paid, adjusted = (F.sum(name).over(recent) for name in ("billed_total", "paid_total", "adjusted_total"))
+    days = F.sum(F.day(F.last_day("month_start"))).over(recent)
+    return balances.select(
+        "payer_id",
+        "month_start",
+        "closing_balance",
+        rounded_quotient(F.col("closing_balance") * days, billed, 2).cast(TOTAL_TYPE).alias("days_in_receivables"),
+        percent(paid, billed - adjusted).alias("net_collection_rate"),
+    )
+
+
+def credit_balances(claims: DataFrame, eobs: DataFrame, as_of: date | None, refund_days: int = 60) -> DataFrame:
+    """The claims that stand overpaid on ``as_of``, with the day since which they have been so without a break.
+
+    An overpayment must be returned in time; ``refund_overdue`` marks those older than ``refund_days``.
+    """
+    posted = eobs.where(days_outstanding(_posting_date(), as_of) >= 0)
+    daily = posted.groupBy("claim_id", _posting_date().alias("day")).agg(F.sum(applied_amount()).alias("applied"))
+    credit = F.sum("applied").over(Window.partitionBy("claim_id").orderBy("day")) - F.col("billed_amount")
+    running = daily.join(claims, "claim_id").withColumn("credit", credit)
+    enters_credit = (F.col("credit") > TOLERANCE) & (F.col("credit") - F.col("applied") <= TOLERANCE)
+    latest = running.groupBy("claim_id", "payer_id").agg(
+        F.max_by("credit", "day").cast(TOTAL_TYPE).alias("credit_amount"),
+        F.max(F.when(enters_credit, F.col("day"))).alias("in_credit_since"),
+    )
+    days = days_outstanding("in_credit_since", as_of)
+    overpaid = latest.where(F.col("credit_amount") > TOLERANCE)
+    return overpaid.withColumns({"days_in_credit": days, "refund_overdue": days > refund_days})
+
+
 def month_end_aging(claims: DataFrame, eobs: DataFrame, first: date, months: int) -> DataFrame:
     """The open claims and their balances by age bucket, at the end of each of ``months`` months from ``first``.
 
@@ -65,7 +111,9 @@ def month_end_aging(claims: DataFrame, eobs: DataFrame, first: date, months: int
     charges = claims.select("claim_id", month_of("service_date"), F.col("billed_amount").alias("net"), "service_date")
     credits = eobs.select("claim_id", month_of(_posting_date()), (-applied_amount()).alias("net"))
     movements = charges.unionByName(credits, allowMissingColumns=True).where(F.col("month") < months)
-    monthly = movements.groupBy("claim_id", "month").agg(F.sum("net").alias("net"), F.max("service_date").alias("served"))
+    monthly = movements.groupBy("claim_id", "month").agg(
+        F.sum("net").alias("net"), F.max("service_date").alias("served")
+    )
 
     so_far = Window.partitionBy("claim_id").orderBy("month")
     stretches = monthly.select(

@@ -9,5 +9,6 @@ outcomes AS (
     FROM first_denials d
 )
 SELECT denial_reason_code, count(*) AS denied_claims, count(paid_ts) AS overturned_claims,
-       count(paid_ts) / count(*) AS overturn_share, avg(@utc_date(paid_ts) - @utc_date(denied_ts)) AS avg_days_to_overturn
+       count(paid_ts) / count(*) AS overturn_share,
+       avg(@utc_date(paid_ts) - @utc_date(denied_ts)) AS avg_days_to_overturn
 FROM outcomes GROUP BY 1

@@ -24,6 +24,10 @@ class Folder:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def exists(self) -> bool:
+        file_system, path = self._locate()
+        return file_system.exists(path)
+
     def is_file(self) -> bool:
         file_system, path = self._locate()
         return file_system.isFile(path)
@@ -33,6 +37,12 @@ class Folder:
         file_system, path = self._locate()
         return file_system.getContentSummary(path).getLength()
 
+    def children(self) -> list["Folder"]:
+        """The subfolders, in name order."""
+        file_system, path = self._locate()
+        names = [status.getPath().getName() for status in file_system.listStatus(path) if status.isDirectory()]
+        return [self / name for name in sorted(names)]
+
     def children_with(self, file_name: str) -> list["Folder"]:
         """The subfolders that hold a file of this name, in name order."""
         file_system, pattern = (self / "*" / file_name)._locate()

@@ -24,10 +24,13 @@ def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> Data
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
+def as_pattern(location: Folder) -> str:
+    """A pattern that matches only ``location``. A file stream takes any pattern, but no path except a folder's."""
+    return f"{location.path.removesuffix(location.name)}{{{location.name}}}"
+
+
 def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream a Parquet table that is either a growing folder or a single file."""
     location = Folder(spark, path)
-    if location.is_file():
-        # A file stream needs a folder or a pattern, so the file is named by a pattern that matches only itself.
-        path = f"{path.removesuffix(location.name)}{{{location.name}}}"
-    return file_stream(spark, files_per_batch).schema(schema).parquet(path)
+    reader = file_stream(spark, files_per_batch).schema(schema)
+    return reader.parquet(as_pattern(location) if location.is_file() else path)

@@ -4,16 +4,21 @@ Both kinds give the same rows, one per non-blank line: ``feed``, ``file_path``,
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimtally.functions.json_text import json_field_types, json_object
+from claimtally.functions.json_text import json_object, typed_fields
 from claimtally.operators.inference import combine_fields, field_occurrences
-from claimtally.sources.inputs import file_stream, stream_parquet
+from claimtally.sources.folders import Folder
+from claimtally.sources.inputs import as_pattern, file_stream, stream_parquet
 
 ARCHIVE_SCHEMA = "file_path string, feed string, modified_at timestamp, content string"
 
+_LINE_SCHEMA = "feed string, file_path string, modified_at timestamp, line_text string"
+_TEXT = {"lineSep": "\n", "recursiveFileLookup": True}
+
 
 def _without_blanks(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line_text").rlike(r"[^ \t]"))
@@ -21,7 +26,10 @@ def _without_blanks(lines: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class LandingFolder:
-    """Files as delivered, in one subfolder per feed. Spark splits large files over tasks by itself."""
+    """Files as delivered, at any depth below one subfolder per feed. Spark splits large files over tasks by itself.
+
+    A feed that has sent nothing yet need not have its subfolder.
+    """
 
     spark: SparkSession
     path: str
@@ -29,20 +37,32 @@ class LandingFolder:
 
     def file_paths(self, feed: str) -> DataFrame:
         """The ``file_path`` of every file that the feed holds now."""
-        return self.spark.read.format("binaryFile").load(f"{self.path}/{feed}").select("_metadata.file_path")
+        if not (self._root / feed).exists():
+            return self.spark.createDataFrame([], "file_path string")
+        files = self.spark.read.load((self._root / feed).path, "binaryFile", recursiveFileLookup=True)
+        return files.select("_metadata.file_path")
 
     def lines(self) -> DataFrame:
         """The lines of all files of all feeds."""
-        return self._describe(self.spark.read.text(f"{self.path}/*/", lineSep="\n"))
+        feeds = (self._describe(self.spark.read.text(feed.path, **_TEXT), feed.name) for feed in self._root.children())
+        return reduce(DataFrame.union, feeds, self.spark.createDataFrame([], _LINE_SCHEMA))
 
     def stream_lines(self, feed: str) -> DataFrame:
         """The lines of one feed's files, as the files arrive."""
-        return self._describe(file_stream(self.spark, self.files_per_batch).text(f"{self.path}/{feed}", lineSep="\n"))
+        reader = file_stream(self.spark, self.files_per_batch)
+        return self._describe(reader.text(as_pattern(self._root / feed), **_TEXT), feed)
+
+    @property
+    def _root(self) -> Folder:
+        root = Folder(self.spark, self.path)
+        if not root.exists():
+            raise FileNotFoundError(f"there is no landing area at {self.path}")
+        return root
 
     @staticmethod
-    def _describe(text: DataFrame) -> DataFrame:
+    def _describe(text: DataFrame, feed: str) -> DataFrame:
         lines = text.select(
-            F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2)).alias("feed"),
+            F.lit(feed).alias("feed"),
             F.col("_metadata.file_path").alias("file_path", metadata={}),
             F.col("_metadata.file_modification_time").alias("modified_at", metadata={}),
             F.regexp_replace("value", r"\r\z", "").alias("line_text"),
@@ -76,7 +96,7 @@ class LandingArchive:
 
     @staticmethod
     def _split(files: DataFrame) -> DataFrame:
-        line = F.explode(F.split("content", r"\r?\n")).alias("line_text")
+        line = F.explode(F.split(F.replace("content", F.lit("\r\n"), F.lit("\n")), "\n")).alias("line_text")
         # A whole file is one value here. Dealing its lines out again keeps one huge file from being parsed by one task.
         return _without_blanks(files.select("feed", "file_path", "modified_at", line)).hint("rebalance")
 
@@ -96,5 +116,5 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
 
 def infer_schemas(lines: DataFrame) -> DataFrame:
     """Each feed's fields, with their type and the number of records in which they are not null."""
-    fields = field_occurrences(records(lines), json_field_types(F.col("line_text")), keep=["feed"])
+    fields = field_occurrences(records(lines), typed_fields(F.col("line_text")), keep=["feed"])
     return combine_fields(fields, ["feed"]).fillna({"inferred_type": "string"})

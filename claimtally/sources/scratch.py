@@ -35,6 +35,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts lineage and survives the loss of executors. Unlike a checkpoint, the Parquet copy also lets each
     reader prune columns and gives the optimizer a true size.
     """
-    path = (scratch_folder(rows.sparkSession) / "rows").path
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_folder(rows.sparkSession) / "rows")
+
+
+def materialize_sized(rows: DataFrame) -> tuple[DataFrame, int]:
+    """As :func:`materialize`, together with the bytes that the table takes."""
+    table = scratch_folder(rows.sparkSession) / "rows"
+    return _store(rows, table), table.size()
+
+
+def _store(rows: DataFrame, table: Folder) -> DataFrame:
+    rows.write.parquet(table.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(table.path)

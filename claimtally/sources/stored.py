@@ -51,6 +51,10 @@ class Published:
     def newest(self) -> Edition:
         return self._require(self.editions())[-1]
 
+    def superseded(self) -> list[Folder]:
+        """The folders that only readers of earlier editions still need. Removing them is left to the operator."""
+        return [edition.folder for edition in self.editions()[:-1]]
+
     @contextmanager
     def publishing(self, label: str, note: str = "") -> Iterator[Edition]:
         """Yield a new edition to fill, and publish it if the block ends without an error."""
@@ -123,6 +127,9 @@ class AppendedTable(_Table):
     def read(self) -> DataFrame:
         return self._scan(self.editions())
 
+    def superseded(self) -> list[Folder]:
+        return []
+
 
 class KeyedTable(_Table):
     """A table with one current row per key, chosen by :func:`~claimtally.operators.latest.latest_per_key`.
@@ -132,7 +139,7 @@ class KeyedTable(_Table):
     snapshot once they amount to ``COMPACT_AT_SHARE`` of it, which keeps the cost of writing in proportion to what
     arrives. Upserting rows again changes nothing.
 
-    With ``present``, the name of a boolean column, a version in which it is false deletes its key. A snapshot
+    With ``present``, a SQL condition, a version for which it is false deletes its key. A snapshot
     forgets deleted keys, so such a table must receive its versions in sequence.
     """
 
@@ -190,6 +197,10 @@ class KeyedTable(_Table):
         incoming = self._scan(later) if later else before.limit(0)
         return row_changes(merge_effect(before, incoming, self.keys, self.sequence_by), self.keys, columns)
 
+    def superseded(self) -> list[Folder]:
+        editions = self.editions()
+        return [edition.folder for edition in editions[: -len(self._live())]] if editions else []
+
     def _without_deleted(self, rows: DataFrame) -> DataFrame:
         return rows.where(self._present) if self._present else rows
 

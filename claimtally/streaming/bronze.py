@@ -5,7 +5,7 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimtally.functions.json_text import json_field_types
+from claimtally.functions.json_text import TYPED_FIELDS, numbers_as_written, typed_fields
 from claimtally.operators.inference import combine_fields, field_occurrences
 from claimtally.plans.definitions import BronzeDefinition
 from claimtally.sources.folders import Folder
@@ -25,8 +25,8 @@ _SCALAR_TYPES = ("bigint", "double", "boolean")
 class BronzeTable:
     """One feed's append-only table.
 
-    Fields that the definition does not list are stored in the map ``_new_fields``, by exact name, with their value
-    and JSON type. A sender can therefore add fields without stopping the stream or changing the files' schema.
+    Fields that the definition does not list are stored in the map ``_new_fields``, by exact name and as variants
+    of their JSON type. A sender can therefore add fields without stopping the stream or changing the files' schema.
     :meth:`learn_new_fields` records them, after which :meth:`read_widened` shows them as columns.
     """
 
@@ -35,7 +35,7 @@ class BronzeTable:
         self.learned_fields = ReplacedTable(folder / "learned_fields")
         self._folder = folder
         self._rows = folder / "rows"
-        self._schema = f"{definition.schema}, {NEW_FIELDS} map<string, struct<value: string, type: string>>"
+        self._schema = f"{definition.schema}, {NEW_FIELDS} {TYPED_FIELDS}"
 
     def ingest(self, landing: Landing, history: str | None = None) -> None:
         """Append the records of the files not seen before. Lines that are not records are passed over.
@@ -65,8 +65,8 @@ class BronzeTable:
                 occurrences = occurrences.unionByName(self.learned_fields.read())
             self.learned_fields.replace(combine_fields(occurrences), batch_id)
 
-        types = F.transform_values(NEW_FIELDS, lambda _name, field: field["type"])
-        for_each_batch(field_occurrences(self.stream(), types), self._folder / "learning_checkpoint", extend)
+        arriving = field_occurrences(self.stream(), F.col(NEW_FIELDS))
+        for_each_batch(arriving, self._folder / "learning_checkpoint", extend)
 
     def read_widened(self) -> DataFrame:
         """The rows with one more column per learned field, null in the rows without it.
@@ -94,23 +94,16 @@ class BronzeTable:
 
 
 def new_field(name: str) -> Column:
-    """The text of a field that the bronze definition does not list, for use in a silver transform."""
-    return F.try_element_at(NEW_FIELDS, F.lit(name))["value"]
+    """The variant in a field that the bronze definition does not list, for a silver transform to cast."""
+    return F.try_element_at(NEW_FIELDS, F.lit(name))
 
 
 def to_bronze(lines: DataFrame, definition: BronzeDefinition) -> DataFrame:
     """Turn landing lines, streamed or not, into bronze rows."""
-    known = list(definition.fields)
-    parsed = records(lines).withColumn("added", F.map_filter("fields", lambda name, _value: ~name.isin(known)))
-    has_added = F.size("added") > 0
-
-    def with_types(types: Column) -> Column:
-        return F.transform_values(
-            "added", lambda name, value: F.struct(value.alias("value"), F.try_element_at(types, name).alias("type"))
-        )
-
-    # Passing the types through a one-element array works them out once per record instead of once per field.
-    added = F.get(F.transform(F.array(json_field_types(F.col("line_text"))), with_types), 0)
+    known, line = list(definition.fields), F.col("line_text")
+    parsed = records(lines.withColumns({"delivered": line, "line_text": numbers_as_written(line)}))
+    has_added = F.exists(F.map_keys("fields"), lambda name: ~name.isin(known))
+    added = F.map_filter(typed_fields(F.col("delivered")), lambda name, _value: ~name.isin(known))
     return parsed.select(
         *(F.try_element_at("fields", F.lit(name)).alias(name) for name in known),
         F.current_timestamp().alias("_ingest_ts"),
@@ -129,7 +122,7 @@ def file_counts(bronze: DataFrame) -> DataFrame:
 
 def new_field_usage(bronze: DataFrame) -> DataFrame:
     """Per file and new field with a value in it: the records that fill the field, beside all the file's records."""
-    filled = F.array_distinct(F.map_keys(F.map_filter(NEW_FIELDS, lambda _name, field: field["value"].isNotNull())))
-    fields = bronze.select("_source_file", F.explode(filled).alias("field_name"))
+    filled = F.map_filter(NEW_FIELDS, lambda _name, value: value.isNotNull() & ~F.is_variant_null(value))
+    fields = bronze.select("_source_file", F.explode(F.array_distinct(F.map_keys(filled))).alias("field_name"))
     usage = fields.groupBy("_source_file", "field_name").agg(F.count("*").alias("value_count"))
     return usage.join(bronze.groupBy("_source_file").agg(F.count("*").alias("record_count")), "_source_file")

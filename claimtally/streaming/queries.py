@@ -16,8 +16,7 @@ from claimtally.plans.silver import typed_versions
 from claimtally.plans.warehouse import Warehouse
 from claimtally.session import run_together
 from claimtally.sources.folders import Folder
-from claimtally.sources.inputs import table_path
-from claimtally.sources.landing import LandingArchive, infer_schemas, malformed_lines
+from claimtally.sources.landing import infer_schemas, malformed_lines
 from claimtally.sources.scratch import materialize, target_folder
 from claimtally.sources.stored import AppendedTable, ReplacedTable
 from claimtally.streaming.bronze import NEW_FIELDS, BronzeTable, new_field_usage, to_bronze
@@ -30,13 +29,9 @@ from claimtally.streaming.responses import ResponseWatch
 from claimtally.streaming.silver import SilverTable
 
 
-def _landing(spark: SparkSession, data_dir: str) -> LandingArchive:
-    return LandingArchive(spark, table_path(data_dir, "landing_files"))
-
-
 def _ingested(name: str, data_dir: str, folder: Folder) -> BronzeTable:
     table = BronzeTable(folder / name, standard_definitions()[name])
-    table.ingest(_landing(folder.spark, data_dir))
+    table.ingest(Books(folder.spark, data_dir).landing)
     return table
 
 
@@ -66,13 +61,13 @@ def bronze_schema_evolution(spark: SparkSession, data_dir: str, target: str | No
 def landing_schema_inference(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Infer each feed's fields and types from all its landing files, and store them."""
     schemas = ReplacedTable(target_folder(spark, target) / "feed_schemas")
-    return schemas.replace(infer_schemas(_landing(spark, data_dir).lines()))
+    return schemas.replace(infer_schemas(Books(spark, data_dir).landing.lines()))
 
 
 def landing_malformed_quarantine(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Set aside the landing lines that are not records, so that senders can be asked for them again."""
     quarantine = ReplacedTable(target_folder(spark, target) / "malformed_lines")
-    return quarantine.replace(malformed_lines(_landing(spark, data_dir).lines()))
+    return quarantine.replace(malformed_lines(Books(spark, data_dir).landing.lines()))
 
 
 def silver_claims_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -96,7 +91,7 @@ def configured_provider_table(spark: SparkSession, data_dir: str, target: str |
 def _table_and_delivery(feed: Feed, data_dir: str, folder: Folder) -> tuple[SilverTable, DataFrame]:
     """A feed's silver table, loaded from its raw table if it is new, and the typed versions in its landing files."""
     table = SilverTable(folder / feed.silver.name, feed.silver)
-    lines = _landing(folder.spark, data_dir).lines().where(F.col("feed") == feed.name)
+    lines = Books(folder.spark, data_dir).landing.lines().where(F.col("feed") == feed.name)
     steps: list[Callable] = [lambda: materialize(typed_versions(to_bronze(lines, feed.bronze), feed.silver))]
     if not table.rows.exists():
         steps.append(lambda: table.merge(feed.typed))
@@ -125,7 +120,8 @@ def eobs_merge_outcomes(spark: SparkSession, data_dir: str, target: str | None =
 
 def stream_exception_maintenance(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Open, change and close exceptions as claims and remittances stream in."""
-    books, exceptions = Books(spark, data_dir, streaming=True), ExceptionList(target_folder(spark, target) / "exceptions")
+    books = Books(spark, data_dir, streaming=True)
+    exceptions = ExceptionList(target_folder(spark, target) / "exceptions")
     exceptions.follow(books.claims.valid, books.eobs.valid)
     amounts = ("billed_amount", "paid_amount", "denied_amount", "variance_amount")
     return exceptions.read(YEAR_END).select(

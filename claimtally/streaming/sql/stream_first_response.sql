@@ -1,4 +1,6 @@
-WITH clock AS (SELECT max(_source_ts) FROM (SELECT _source_ts FROM raw_claims UNION ALL SELECT _source_ts FROM raw_eobs))
+WITH clock AS (
+    SELECT max(_source_ts) FROM (SELECT _source_ts FROM raw_claims UNION ALL SELECT _source_ts FROM raw_eobs)
+)
 SELECT claim_id, first_seen_ts, first_response_ts,
        CASE WHEN first_response_ts <= first_seen_ts + INTERVAL 720 HOUR THEN 'on_time'
             WHEN first_response_ts IS NOT NULL THEN 'late'
