@@ -8,10 +8,9 @@ task also collapses the chains among the edges that it happens to hold, which ne
 from collections.abc import Iterator
 from itertools import batched
 
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from claimtally.operators.skew import join_one_to_many
 from claimtally.sources.scratch import materialize
@@ -36,9 +35,8 @@ def connected_components(links: DataFrame, left: str, right: str, edges_in_memor
 
 def _collapsed(edges: DataFrame, at_once: int) -> DataFrame:
     """Replace every ``at_once`` consecutive edges by stars that connect the same nodes."""
-    schema = to_arrow_schema(edges.schema)
 
-    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def collapse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         parents = {}
 
         def root(node):
@@ -47,17 +45,16 @@ def _collapsed(edges: DataFrame, at_once: int) -> DataFrame:
                 node = parents[node]
             return node
 
-        pairs = (pair for batch in batches for pair in zip(*batch.to_pydict().values(), strict=True))
+        pairs = (pair for batch in batches for pair in batch.itertuples(index=False, name=None))
         for some in batched(pairs, at_once):
             parents.clear()
             for pair in some:
                 low, high = sorted(map(root, pair))
                 if low != high:
                     parents[high] = low
-            nodes = list(parents)
-            yield pa.record_batch([nodes, [root(node) for node in nodes]], schema=schema)
+            yield pd.DataFrame([(node, root(node)) for node in parents], columns=_EDGE)
 
-    return edges.mapInArrow(collapse, edges.schema)
+    return edges.mapInPandas(collapse, edges.schema)
 
 
 def _least_neighbour(edges: DataFrame, node: str) -> DataFrame:

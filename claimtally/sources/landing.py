@@ -111,7 +111,8 @@ def records(lines: DataFrame) -> DataFrame:
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """The other lines, such as cut-off records and plain-text trailers."""
-    return lines.where(F.size(json_object(F.col("line_text"))) == 0)
+    parsed = lines.select("*", F.explode_outer(json_object(F.col("line_text"))).alias("fields"))
+    return parsed.where("fields IS NULL").drop("fields")
 
 
 def infer_schemas(lines: DataFrame) -> DataFrame:
