@@ -1,24 +1,45 @@
 """Every query whose result SQL can state returns what DuckDB computes from that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from claimtally.catalog import ready_made_queries
 from claimtally.crosscheck import sql_for
-from tests.support import assert_matches_sql, settings
+from tests.support import SCHEMAS, assert_matches_sql, deliver, rows, settings
 
-STATED = {name: query for name, query in ready_made_queries().items() if sql_for(query)}
+QUERIES = ready_made_queries()
+STATED = [name for name, query in QUERIES.items() if sql_for(query)]
 
 # Joins are planned as they would be for large tables, in a zone whose days differ from those of UTC.
 _ELSEWHERE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.session.timeZone": "Pacific/Auckland"}
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_sample_tables(spark, samples, name):
-    data_dir = str(samples / "sf0.01")
-    assert_matches_sql(STATED[name](spark, data_dir), STATED[name], data_dir)
+@pytest.fixture(scope="module")
+def empty_dir(tmp_path_factory):
+    return deliver(tmp_path_factory.mktemp("empty"), **{name: [] for name in SCHEMAS})
+
+
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def comparisons(request, spark, samples, awkward_dir, empty_dir):
+    """The comparison of each selected query. They run side by side, since a small query is mostly planning."""
+    data_dir = {"sample": str(samples / "sf0.01"), "awkward": awkward_dir, "empty": empty_dir}[request.param]
+    selected = (test.callspec.params["name"] for test in request.session.items if "comparisons" in test.fixturenames)
+
+    def compare(name):
+        assert_matches_sql(QUERIES[name](spark, data_dir), QUERIES[name], data_dir)
+
+    with settings(spark, _ELSEWHERE if request.param == "awkward" else {}), ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(compare, name) for name in dict.fromkeys(selected)}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_awkward_tables(spark, awkward_dir, name):
-    with settings(spark, _ELSEWHERE):
-        assert_matches_sql(STATED[name](spark, awkward_dir), STATED[name], awkward_dir)
+def test_result_matches_its_statement(comparisons, name):
+    comparisons[name].result()
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED])
+def test_other_queries_accept_empty_tables(spark, empty_dir, name):
+    published = [("claims", "published", 0, None), ("eob", "published", 0, None)]
+    assert rows(QUERIES[name](spark, empty_dir)) == (published if name == "rules_fail_mode" else [])
