@@ -36,12 +36,17 @@ def _metric_layer(spark: SparkSession, args: Namespace) -> MetricLayer:
 
 
 def update(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Bring bronze, silver and gold up to date with a landing area, and report control totals."""
+    """Bring bronze, silver and gold up to date with a landing area, and report on the quality rules."""
     landing = (LandingArchive if args.archive else LandingFolder)(spark, args.landing, args.files_per_batch)
     warehouse = _warehouse(spark, args)
     run = warehouse.full_refresh if args.full else warehouse.update
     run(Deliveries(landing, dict(args.history)), args.as_of)
-    return warehouse.control_totals()
+    return warehouse.rule_counts()
+
+
+def totals(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Read every table in full and report its rows, claims and money."""
+    return _warehouse(spark, args).control_totals()
 
 
 def sql(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -123,7 +128,7 @@ def _parser() -> ArgumentParser:
 
     stored = ArgumentParser(add_help=False, parents=[result])
     stored.add_argument("warehouse", help="folder that holds the tables")
-    stored.add_argument("--tables", action="append", default=[], metavar="FOLDER", help="more table definitions")
+    stored.add_argument("--tables", action="append", default=[], metavar="FOLDER", help="more or amended tables")
     stored.add_argument("--transforms", metavar="MODULE:NAME", help="a mapping of their transforms by table name")
 
     metrics = ArgumentParser(add_help=False, parents=[stored])
@@ -148,6 +153,7 @@ def _parser() -> ArgumentParser:
     add("--as-of", type=date.fromisoformat, help="day on which ages are measured; today by default")
     add("--full", action="store_true", help="rebuild every table from all deliveries")
 
+    command(totals, stored)
     command(sql, stored).add_argument("statement")
     command(superseded, stored)
     command(deploy, deploying)

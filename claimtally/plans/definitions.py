@@ -11,6 +11,7 @@ from claimtally.operators.quality import RuleSet
 
 STANDARD_TABLES = Path(__file__).with_name("tables")
 OPTIONAL_TABLES = Path(__file__).with_name("optional_tables")
+AMENDMENTS = Path(__file__).with_name("amendments")
 
 LINEAGE_SCHEMA = "_ingest_ts timestamp, _source_ts timestamp, _source_file string"
 
@@ -76,24 +77,29 @@ _LAYERS = {"bronze": BronzeDefinition, "silver": SilverDefinition, "gold": GoldD
 
 
 def load_definitions(*folders: Path | str) -> dict[str, TableDefinition]:
-    """Read the definitions in these folders, each named after its file. Later folders replace earlier tables.
+    """Read the definitions in these folders, each named after its file.
 
-    A folder's ``_defaults.yml`` changes the defaults for that folder and those after it.
+    A file with a ``layer`` defines a table anew; one without amends the table of its name from an earlier folder. A
+    folder's ``_defaults.yml`` changes the defaults for that folder and those after it.
     """
     defaults = _read(STANDARD_TABLES / _DEFAULTS_FILE)
-    definitions = {}
+    settings, definitions = {}, {}
     for folder in map(Path, folders):
         files = {path.name: path for path in sorted(folder.iterdir()) if path.suffix == ".yml"}
         if _DEFAULTS_FILE in files:
             defaults = _merged(defaults, _read(files.pop(_DEFAULTS_FILE)))
-        definitions |= {path.stem: _define(path, defaults) for path in files.values()}
+        for path in files.values():
+            own = _read(path)
+            inherited = defaults.get(own["layer"], {}) if "layer" in own else settings.get(path.stem, {})
+            settings[path.stem] = _merged(inherited, own)
+            definitions[path.stem] = _define(path, **settings[path.stem])
     return definitions
 
 
 @cache
-def standard_definitions() -> Mapping[str, TableDefinition]:
-    """The eight tables that ship with the library."""
-    return load_definitions(STANDARD_TABLES)
+def standard_definitions(*amendments: str) -> Mapping[str, TableDefinition]:
+    """The eight tables that ship with the library, with the named folders of ``AMENDMENTS`` applied."""
+    return load_definitions(STANDARD_TABLES, *(AMENDMENTS / name for name in amendments))
 
 
 def _read(path: Path) -> dict:
@@ -109,12 +115,9 @@ def _merged(defaults: dict, settings: dict) -> dict:
     return defaults | settings | nested
 
 
-def _define(path: Path, defaults: dict) -> TableDefinition:
-    own = _read(path)
-    layer = own.pop("layer", None)
+def _define(path: Path, /, layer: str | None = None, **settings) -> TableDefinition:
     if layer not in _LAYERS:
         raise ValueError(f"{path}: layer must be one of {', '.join(_LAYERS)}")
-    settings = _merged(defaults[layer], own)
     settings |= {key: [settings[key]] for key in ("keys", "cluster_by", "reads") if isinstance(settings.get(key), str)}
     try:
         if layer == "silver":

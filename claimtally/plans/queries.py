@@ -4,7 +4,6 @@ Those that store tables return them as stored: below ``target`` if it is given,
 """
 
 from collections.abc import Callable
-from dataclasses import replace
 from datetime import date
 from functools import partial, reduce
 
@@ -15,6 +14,7 @@ from claimtally.functions.money import TOTAL_TYPE
 from claimtally.operators.quality import RuleBreach
 from claimtally.plans import gold, silver
 from claimtally.plans.books import AUGUST_CLOSE, YEAR_END, Books, Feed
+from claimtally.plans.definitions import standard_definitions
 from claimtally.plans.warehouse import Deliveries, Warehouse
 from claimtally.session import run_together
 from claimtally.sources.scratch import target_folder
@@ -76,7 +76,7 @@ def rules_record_mode(spark: SparkSession, data_dir: str, target: str | None = N
     folder = target_folder(spark, target)
 
     def record(feed: Feed) -> DataFrame:
-        rules = replace(feed.silver.quality, mode="record")
+        rules = standard_definitions("record_breaches")[feed.silver.name].quality
         passed_on = ReplacedTable(folder / f"{feed.name}_checked").replace(rules.kept(feed.typed))
         counts = rules.tally(passed_on).select(F.lit(feed.name).alias("feed"), "*")
         return AppendedTable(folder / f"{feed.name}_rule_counts").append(counts)
@@ -89,7 +89,7 @@ def rules_fail_mode(spark: SparkSession, data_dir: str, target: str | None = Non
     folder = target_folder(spark, target)
 
     def attempt(feed: Feed) -> DataFrame:
-        strict = replace(feed.silver, quality=replace(feed.silver.quality, mode="fail"))
+        strict = standard_definitions("fail_on_breach")[feed.silver.name]
         table, broken_rule = SilverTable(folder / strict.name, strict), None
         try:
             table.merge(feed.typed)

@@ -88,6 +88,18 @@ class Warehouse:
         stores = (self._generations, *silver, *map(self.table, self._layer(GoldDefinition)))
         return [folder for store in stores for folder in store.superseded()]
 
+    def rule_counts(self) -> DataFrame:
+        """Per silver table and quality rule, the versions that have passed and failed it so far."""
+        stores = {name: self.table(name).rule_counts for name in self._layer(SilverDefinition)}
+        merges = (
+            store.read().select(F.lit(name), "rule_name", "passed_count", "failed_count")
+            for name, store in stores.items()
+            if store.exists()
+        )
+        none = self._spark.createDataFrame([], "table_name string, rule_name string, passed long, failed long")
+        rules = reduce(DataFrame.union, merges, none).groupBy("table_name", "rule_name")
+        return rules.agg(F.sum("passed").alias("passed_count"), F.sum("failed").alias("failed_count"))
+
     def control_totals(self) -> DataFrame:
         """Per stored table: its rows, its distinct claims and the sum of its ``control_total`` column."""
         return reduce(DataFrame.unionByName, map(self._control_total, self.definitions.values()))

@@ -1,11 +1,12 @@
 WITH RECURSIVE billed_as AS (SELECT DISTINCT provider_npi, provider_organization FROM claims WHERE provider_npi <> ''),
-links AS (
-    SELECT DISTINCT a.provider_npi AS here, b.provider_npi AS there
-    FROM billed_as a JOIN billed_as b USING (provider_organization) WHERE provider_organization <> ''
+anchored AS (
+    SELECT provider_npi, min(provider_npi) OVER (PARTITION BY provider_organization) AS anchor
+    FROM billed_as WHERE provider_organization <> ''
 ),
+links(here, there) AS (SELECT provider_npi, anchor FROM anchored UNION SELECT anchor, provider_npi FROM anchored),
 reach(provider_npi, reached) AS (
     SELECT provider_npi, provider_npi FROM billed_as
-    UNION SELECT provider_npi, there FROM reach JOIN links ON here = reached
+    UNION SELECT there, reached FROM reach JOIN links ON here = provider_npi WHERE reached < there
 )
 SELECT provider_npi, group_npi, count(*) OVER members AS group_size,
        ifnull(sum(net_ar) OVER members, 0) AS group_net_ar

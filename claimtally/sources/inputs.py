@@ -8,6 +8,9 @@ from claimtally.sources.folders import Folder
 # By default a file stream silently skips files a week older than the newest one seen. Stragglers are far older.
 _NEVER_TOO_OLD = "365000d"
 
+# A backlog is worked off in steps of this size, so that a stop loses the work of one step at most.
+_BYTES_PER_BATCH = 2**40
+
 
 def table_path(data_dir: str, table: str) -> str:
     """The file or folder of a named input table."""
@@ -19,9 +22,9 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
-    """A reader that takes every file once, however old; all waiting files form one batch unless limited."""
-    reader = spark.readStream.option("maxFileAge", _NEVER_TOO_OLD)
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    """A reader that takes every file once, however old, in batches of a bounded size or number of files."""
+    step = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": _BYTES_PER_BATCH}
+    return spark.readStream.options(maxFileAge=_NEVER_TOO_OLD, **step)
 
 
 def as_pattern(location: Folder) -> str:

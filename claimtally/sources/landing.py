@@ -20,8 +20,9 @@ _LINE_SCHEMA = "feed string, file_path string, modified_at timestamp, line_text
 _TEXT = {"lineSep": "\n", "recursiveFileLookup": True}
 
 
-def _without_blanks(lines: DataFrame) -> DataFrame:
-    return lines.where(F.col("line_text").rlike(r"[^ \t]"))
+def _evened_out(lines: DataFrame) -> DataFrame:
+    """The non-blank lines, dealt out again: a huge file is parsed by many tasks, and tiny ones are stored together."""
+    return lines.where(F.col("line_text").rlike(r"[^ \t]")).hint("rebalance")
 
 
 @dataclass(frozen=True)
@@ -67,7 +68,7 @@ class LandingFolder:
             F.col("_metadata.file_modification_time").alias("modified_at", metadata={}),
             F.regexp_replace("value", r"\r\z", "").alias("line_text"),
         )
-        return _without_blanks(lines)
+        return _evened_out(lines)
 
 
 @dataclass(frozen=True)
@@ -97,8 +98,7 @@ class LandingArchive:
     @staticmethod
     def _split(files: DataFrame) -> DataFrame:
         line = F.explode(F.split(F.replace("content", F.lit("\r\n"), F.lit("\n")), "\n")).alias("line_text")
-        # A whole file is one value here. Dealing its lines out again keeps one huge file from being parsed by one task.
-        return _without_blanks(files.select("feed", "file_path", "modified_at", line)).hint("rebalance")
+        return _evened_out(files.select("feed", "file_path", "modified_at", line))
 
 
 Landing = LandingFolder | LandingArchive

@@ -32,8 +32,9 @@ def test_from_landing_files_to_answers(run, tmp_path, awkward_dir):
     (tmp_path / "gold_payers.yml").write_text("{layer: gold, reads: gold_claims}")
     extended = ("--tables", tmp_path, "--transforms", f"{__name__}:MORE_TRANSFORMS")
 
-    totals = run("update", warehouse, landing, "--as-of", "2025-03-01", *extended)
-    assert ("gold_exceptions", 1, 1, Decimal("40.50")) in rows(totals)
+    rule_counts = run("update", warehouse, landing, "--as-of", "2025-03-01", *extended)
+    assert ("silver_claims", "billed_amount_positive", 1, 0) in rows(rule_counts)
+    assert ("gold_exceptions", 1, 1, Decimal("40.50")) in rows(run("totals", warehouse))
     assert rows(run("sql", warehouse, "SELECT * FROM gold_payers", *extended)) == [("Oak", 1)]
     assert run("superseded", warehouse).isEmpty()
 

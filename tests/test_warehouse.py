@@ -34,6 +34,13 @@ def test_settings_are_merged_over_the_defaults(tmp_path):
     assert payers.strict_types and not definitions["silver_claims"].strict_types
 
 
+def test_a_file_without_a_layer_amends_its_table(tmp_path):
+    (tmp_path / "silver_eobs.yml").write_text("quality: {rules: {dated: payment_date IS NOT NULL}}")
+    standard = standard_definitions()["silver_eobs"]
+    stricter = replace(standard.quality, rules={**standard.quality.rules, "dated": "payment_date IS NOT NULL"})
+    assert load_definitions(STANDARD_TABLES, tmp_path)["silver_eobs"] == replace(standard, quality=stricter)
+
+
 @pytest.mark.parametrize("text", ["layer: platinum", "{layer: gold, cluster: [a]}", "layer: silver", ""])
 def test_a_faulty_definition_is_refused_by_name(tmp_path, text):
     (tmp_path / "faulty.yml").write_text(text)
