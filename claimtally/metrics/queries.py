@@ -31,20 +31,19 @@ _AGING = "recon_exception_aging"
 _RECEIVABLES = "ar_aging_by_provider"
 
 _FEED_TABLES = ("gold_claims", "silver_eobs")
-_STANDARD_SOURCES = (*_FEED_TABLES, "gold_exceptions")
 
 
 def _source_tables(books: Books, reason: Sequence[str], stored: Collection[str]) -> Callable[[str], DataFrame]:
-    """The views' source tables by name, derived from the books.
+    """The views' source tables by name, derived from the books and cut down to what the shipped views use.
 
     The long denial ``reason`` columns are read only if named. The ``stored`` tables are computed now and once, for
     jobs that read them several times.
     """
     derivations = {
-        "gold_claims": books.charges,
+        "gold_claims": lambda: books.charges().drop("patient_id", "payer_id", "submission_date"),
         "silver_eobs": lambda: books.eobs.current("payment_date", *AMOUNTS, "adjudication_status", *reason),
         "gold_eobs": lambda: gold.eob_variances(*map(table, _FEED_TABLES)),
-        "gold_exceptions": lambda: gold.exception_pairs(*map(table, _FEED_TABLES), YEAR_END),
+        "gold_exceptions": lambda: gold.exception_pairs(*map(table, _FEED_TABLES), YEAR_END).drop("eob_id"),
     }
 
     @cache
@@ -78,7 +77,7 @@ def metric_views_deploy(
     spark: SparkSession, data_dir: str, target: str | None = None, namespace: str = DEFAULT_NAMESPACE
 ) -> DataFrame:
     """Create or replace every standard view in ``namespace``, and prove each by the grand totals of its measures."""
-    layer = _deployed(spark, data_dir, target, namespace, stored=_STANDARD_SOURCES)
+    layer = _deployed(spark, data_dir, target, namespace)
     return layer.grand_totals(layer.views())
 
 
@@ -157,7 +156,7 @@ def added_metric_view(spark: SparkSession, data_dir: str, target: str | None = N
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Answer and store every saved dashboard question. The source tables are computed once for all of them."""
-    layer = _deployed(spark, data_dir, target, reason=gold.DENIAL_REASON, stored=_STANDARD_SOURCES)
+    layer = _deployed(spark, data_dir, target, reason=gold.DENIAL_REASON, stored=[*_FEED_TABLES, "gold_exceptions"])
     dashboard = answer_requests(layer, read_table(spark, data_dir, "metric_requests"))
     return ReplacedTable(target_folder(spark, target) / "dashboard").replace(dashboard.answers)
 

@@ -31,7 +31,10 @@ def latest_per_key(
     """
     wanted = list(columns or versions.columns)
     compared = _precedence(narrowed(versions, keys, sequence_by, wanted), keys, sequence_by)
-    winners = versions.groupBy(*keys).agg(F.max(F.struct(*compared)).alias("_latest"))
+    # Spark sorts for this aggregate, which is slow while many rows share their first key. A hash in front avoids that.
+    # A single key goes without, so that a join on it can reuse the partitioning.
+    spread = [F.xxhash64(*keys)] if len(keys) > 1 else []
+    winners = versions.groupBy(*spread, *keys).agg(F.max(F.struct(*compared)).alias("_latest"))
     return winners.selectExpr(*(f"`{name}`" if name in keys else f"_latest.`{name}`" for name in wanted))
 
 

@@ -25,7 +25,10 @@ def _excess(part: Column, whole: Column, usual_part: Column, usual_whole: Column
 
 
 def reason_pareto(exceptions: DataFrame) -> DataFrame:
-    """Each payer's denial reasons ranked by money refused, with the cumulative share that they explain."""
+    """Each payer's denial reasons ranked by money refused, with the cumulative share that they explain.
+
+    The money is totalled first, so a payer's window holds one row per code in the list of reasons.
+    """
     refused = exceptions.where("denied_amount > 0")
     reasons = refused.groupBy("payer_name", "denial_reason_code").agg(total("denied_amount").alias("denied_total"))
     payer = Window.partitionBy("payer_name")
@@ -122,7 +125,9 @@ def denial_patterns(
 
     subsets = [list(subset) for length in range(max_length) for subset in combinations(attributes, length + 1)]
     left_out = F.bit_count(F.grouping_id()).alias("left_out")
-    patterns = pruned.agg(*counts).groupingSets(subsets, *attributes).agg(*counts, left_out)
+    # Adaptive execution would size the tasks for the few cells, not for the many rows that each becomes.
+    spread = pruned.agg(*counts).repartition(outcomes.sparkSession.sparkContext.defaultParallelism)
+    patterns = spread.groupingSets(subsets, *attributes).agg(*counts, left_out)
     # A null that was not left out of the grouping is a missing or blanked value, which makes no pattern.
     complete = patterns.where(sum(F.col(name).isNull().cast("int") for name in attributes) == F.col("left_out"))
 

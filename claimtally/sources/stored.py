@@ -9,9 +9,11 @@ import json
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimtally.operators.latest import latest_per_key, merge_effect, row_changes
@@ -145,6 +147,7 @@ class KeyedTable(_Table):
 
     COMPACT_AT_SHARE = 0.5
     COMPACT_AT_COUNT = 100
+    BROADCAST_UP_TO_BYTES = 32 * 2**20
 
     def __init__(
         self,
@@ -176,10 +179,19 @@ class KeyedTable(_Table):
             self._write(self.read(), "snapshot")
 
     def read(self, edition: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they stood at an earlier ``edition`` number."""
-        live = self._live(edition)
-        rows = self._scan(live)
-        return rows if len(live) == 1 else self._without_deleted(latest_per_key(rows, self.keys, self.sequence_by))
+        """The current rows, or the rows as they stood at an earlier ``edition`` number.
+
+        While the pending deliveries are small, their keys are broadcast and only the rows they touch are shuffled.
+        """
+        snapshot, *pending = live = self._live(edition)
+        if not pending:
+            return self._scan(live)
+        if _size(pending) > self.BROADCAST_UP_TO_BYTES:
+            return self._current(self._scan(live))
+        arrived, key = self._scan(pending), F.struct(*self.keys)
+        stored = self._scan([snapshot]).to(arrived.schema)
+        split = partial(stored.join, F.broadcast(arrived.select(key.alias("_key"))), key == F.col("_key"))
+        return split("left_anti").union(self._current(split("left_semi").union(arrived)))
 
     def versions(self) -> DataFrame:
         """The stored rows before latest-wins, for callers that narrow them to a few keys first."""
@@ -201,6 +213,9 @@ class KeyedTable(_Table):
         editions = self.editions()
         return [edition.folder for edition in editions[: -len(self._live())]] if editions else []
 
+    def _current(self, versions: DataFrame) -> DataFrame:
+        return self._without_deleted(latest_per_key(versions, self.keys, self.sequence_by))
+
     def _without_deleted(self, rows: DataFrame) -> DataFrame:
         return rows.where(self._present) if self._present else rows
 
@@ -212,7 +227,8 @@ class KeyedTable(_Table):
 
     def _needs_compaction(self) -> bool:
         snapshot, *pending = self._live()
-        if not pending:
-            return False
-        pending_size = sum(each.folder.size() for each in pending)
-        return len(pending) >= self.COMPACT_AT_COUNT or pending_size >= self.COMPACT_AT_SHARE * snapshot.folder.size()
+        return len(pending) >= self.COMPACT_AT_COUNT or _size(pending) >= self.COMPACT_AT_SHARE * _size([snapshot])
+
+
+def _size(editions: Sequence[Edition]) -> int:
+    return sum(edition.folder.size() for edition in editions)

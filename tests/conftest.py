@@ -13,7 +13,6 @@ from tests import awkward
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     local = {
-        "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",

@@ -37,7 +37,9 @@ def test_a_replayed_batch_is_appended_once(spark, folder):
     assert (rows(table.read()), table.last_batch()) == ([(0,), (1,)], 1)
 
 
-def test_a_small_upsert_writes_only_its_own_rows(spark, folder):
+@pytest.mark.parametrize("largest_broadcast", [0, KeyedTable.BROADCAST_UP_TO_BYTES])
+def test_a_small_upsert_writes_only_its_own_rows(spark, folder, monkeypatch, largest_broadcast):
+    monkeypatch.setattr(KeyedTable, "BROADCAST_UP_TO_BYTES", largest_broadcast)
     table = KeyedTable(folder, ["key"], "sent")
     table.upsert(spark.range(20_000).selectExpr("id AS key", "'old' AS value", "1L AS sent"))
     for _replay in range(2):
@@ -64,6 +66,16 @@ def test_a_version_that_is_not_present_deletes_its_key(spark, folder):
     assert rows(table.read()) == [(2, "b", 1)]
 
 
+def test_a_pending_delivery_replaces_or_deletes_a_null_key(spark, folder):
+    table = KeyedTable(folder, ["key"], "sent", present="value IS NOT NULL")
+    table.upsert(spark.range(20_000).selectExpr("nullif(id, 0) AS key", "'old' AS value", "1L AS sent"))
+    table.upsert(_versions(spark, (None, "new", 2)))
+    assert rows(table.read().where("key IS NULL")) == [(None, "new", 2)]
+    table.upsert(_versions(spark, (None, None, 3)))
+    assert table.newest().label == "delivery"
+    assert table.read().count() == 19_999
+
+
 def test_silver_files_cover_separate_ranges_and_keep_their_comments(spark, folder, awkward_dir):
     eobs = Books(spark, awkward_dir).eobs
     table = SilverTable(folder, eobs.silver)
