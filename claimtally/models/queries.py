@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from claimtally.models import anomalies, forecast, segments, yields
 from claimtally.models.outcomes import CLAIM_INPUTS, DAYS_TO_PAY, DENIAL_RISK, PAID_SHARE, ClaimModel, paid_share
 from claimtally.plans.books import Books
-from claimtally.reports.balances import AMOUNTS, claim_balances, with_outcome
+from claimtally.reports.balances import AMOUNTS, claim_balances, days_to_pay, first_paid, with_outcome
 from claimtally.sources.scratch import materialize, target_folder
 
 # Claims for care before this day train the models; the others are scored.
@@ -81,5 +81,5 @@ def billing_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every claim scored by how unusual its charge, timing and remittances are among similar claims."""
     books = Books(spark, data_dir)
     claims = books.claims.current(*CLAIM_INPUTS)
-    eobs = books.eobs.current("payment_date", *AMOUNTS, "adjudication_status")
-    return anomalies.anomaly_scores(with_outcome(claim_balances(claims, eobs), eobs))
+    balances = claim_balances(claims, books.eobs.current("payment_date", *AMOUNTS), first_paid())
+    return anomalies.anomaly_scores(balances.withColumn("days_to_pay", days_to_pay()))

@@ -77,7 +77,8 @@ def join_one_to_many(
     salt = F.pmod(F.hash(*identity), F.when(keyless, max_pieces(many)).otherwise(pieces))
     dealt = many.join(busy, keys, "left").withColumns({"_salt": salt, "_matched": F.lit(True)}).drop("_pieces")
 
-    joined = copies.join(dealt, [*keys, "_salt"], how)
+    # A left join could broadcast only ``many``, which would bring a busy key's pieces together again.
+    joined = copies.join(dealt.hint("merge") if how == "left" else dealt, [*keys, "_salt"], how)
     if how == "left":
         # A busy key has partners by definition, so a copy that met none is not an unmatched row.
         joined = joined.where(F.col("_pieces").isNull() | F.col("_matched").isNotNull())

@@ -2,7 +2,7 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimtally.functions.money import TOLERANCE, TOTAL_TYPE, applied_amount, as_total, percent, variance
@@ -25,13 +25,25 @@ AMOUNTS = ("paid_amount", "denied_amount", "adjusted_amount")
 TOTALS = ("paid_total", "denied_total", "adjusted_total")
 
 
-def claim_balances(claims: DataFrame, eobs: DataFrame) -> DataFrame:
+def first_paid() -> Column:
+    """Aggregate: the day of a claim's first payment."""
+    return F.min(F.when(F.col("paid_amount") > 0, F.col("payment_date"))).alias("first_paid")
+
+
+def days_to_pay() -> Column:
+    """The days from a claim's submission until it was :func:`first_paid`; null if unknown or negative."""
+    days = F.datediff("first_paid", "submission_date")
+    return F.when(days >= 0, days)
+
+
+def claim_balances(claims: DataFrame, eobs: DataFrame, *more: Column) -> DataFrame:
     """Add to each claim the totals of its remittances, the ``balance`` left, and its ``balance_state``.
 
     The state is ``unsubmitted`` without remittances; otherwise ``open``, ``overpaid`` or, within a cent, ``settled``.
+    ``more`` are further aggregates over a claim's remittances, taken in the same pass.
     """
     sums = (F.sum(amount).alias(name) for amount, name in zip(AMOUNTS, TOTALS, strict=True))
-    answers = eobs.groupBy("claim_id").agg(F.count("*").alias("eob_count"), *sums)
+    answers = eobs.groupBy("claim_id").agg(F.count("*").alias("eob_count"), *sums, *more)
     filled = {"eob_count": F.coalesce("eob_count", F.lit(0))} | {name: as_total(name) for name in TOTALS}
     unexplained = F.col("billed_amount") - F.col("paid_total") - F.col("denied_total")
     balance = unexplained - F.col("adjusted_total")
@@ -59,16 +71,15 @@ def with_outcome(claims: DataFrame, eobs: DataFrame) -> DataFrame:
     """Add to each claim what became of it; all null if it has no remittance.
 
     ``was_denied`` is whether any remittance denied it, and ``first_pass`` whether its only remittance paid it.
-    ``days_to_pay`` runs from submission to the day it was ``first_paid``, and is null if unknown or negative.
+    It also gains :func:`first_paid` and :func:`days_to_pay`.
     """
     status = F.col("adjudication_status")
     outcomes = eobs.groupBy("claim_id").agg(
         (F.count_if(status == "denied") > 0).alias("was_denied"),
         ((F.count("*") == 1) & (F.count_if(status == "paid") == 1)).alias("first_pass"),
-        F.min(F.when(F.col("paid_amount") > 0, F.col("payment_date"))).alias("first_paid"),
+        first_paid(),
     )
-    days = F.datediff("first_paid", "submission_date")
-    return claims.join(outcomes, "claim_id", "left").withColumn("days_to_pay", F.when(days >= 0, days))
+    return claims.join(outcomes, "claim_id", "left").withColumn("days_to_pay", days_to_pay())
 
 
 def payment_ledger(claims: DataFrame, eobs: DataFrame) -> DataFrame:

@@ -1,10 +1,14 @@
 """Paths on whatever file system Spark is configured for: local, HDFS or an object store."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_HADOOP_PATH = "org.apache.hadoop.fs.Path"
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -21,7 +25,7 @@ class Folder:
         return self.path.rstrip("/").rpartition("/")[2]
 
     def _locate(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path = getattr(self.spark._jvm, _HADOOP_PATH)(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def exists(self) -> bool:
@@ -76,3 +80,13 @@ class Folder:
             raise OSError(f"could not create a folder in {self.path}")
         file_system.deleteOnExit(path)
         return child
+
+    @contextmanager
+    def short_lived_child(self, prefix: str) -> Iterator["Folder"]:
+        """Make a :meth:`temporary_child` and remove it as soon as the block ends."""
+        child = self.temporary_child(prefix)
+        try:
+            yield child
+        finally:
+            file_system, path = child._locate()
+            file_system.delete(path, True)

@@ -1,6 +1,8 @@
 """Working space that every executor can reach, for results that must outlive any one of them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,6 +46,14 @@ def materialize_sized(rows: DataFrame) -> tuple[DataFrame, int]:
     return _store(rows, table), table.size()
 
 
+@contextmanager
+def briefly_materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """As :func:`materialize`, for one block only, so that a stream does not leave a table behind for every batch."""
+    spark = rows.sparkSession
+    with Folder(spark, _shared_root(spark)).short_lived_child("claimtally") as folder:
+        yield _store(rows, folder / "rows")
+
+
 def _store(rows: DataFrame, table: Folder) -> DataFrame:
     rows.write.parquet(table.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(table.path)

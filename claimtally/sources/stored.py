@@ -9,7 +9,7 @@ import json
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial
+from functools import lru_cache, partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -33,7 +33,13 @@ class Edition:
 
     def note(self) -> str:
         """The text that was published with it."""
-        return self.folder.read_text(_MARKER)
+        return _read_note(self.folder)
+
+
+@lru_cache
+def _read_note(edition: Folder) -> str:
+    # An edition's name is unique and its marker never changes.
+    return edition.read_text(_MARKER)
 
 
 class Published:
@@ -202,12 +208,15 @@ class KeyedTable(_Table):
         stored = self.versions() if self.exists() else versions.limit(0)
         return merge_effect(stored, versions, self.keys, self.sequence_by)
 
-    def changes(self, since: int, until: int, columns: Sequence[str]) -> DataFrame:
-        """The change feed from one edition number to a later one, over the keys and ``columns``."""
+    def effect_between(self, since: int, until: int) -> DataFrame:
+        """What the upserts from one edition number to a later one did, taken together."""
         before = self._scan(self._live(since))
         later = [each for each in self.editions() if since < each.number <= until and each.label == "delivery"]
-        incoming = self._scan(later) if later else before.limit(0)
-        return row_changes(merge_effect(before, incoming, self.keys, self.sequence_by), self.keys, columns)
+        return merge_effect(before, self._scan(later) if later else before.limit(0), self.keys, self.sequence_by)
+
+    def changes(self, since: int, until: int, columns: Sequence[str]) -> DataFrame:
+        """The change feed from one edition number to a later one, over the keys and ``columns``."""
+        return row_changes(self.effect_between(since, until), self.keys, columns)
 
     def superseded(self) -> list[Folder]:
         editions = self.editions()

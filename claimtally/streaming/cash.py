@@ -30,21 +30,27 @@ class DailyCash:
     def read(self) -> DataFrame:
         return self._totals.read()
 
-    def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        # The totals go first and only once per batch id: after the upsert, a replayed batch would show no effect.
-        movements = _movements(self._eobs.effect_of(batch))
-        if self._totals.exists():
-            movements = movements.unionByName(self._totals.read())
+    def _apply(self, batch: DataFrame, _batch_id: int) -> None:
+        # Totals are stored under the edition of the remittances that they cover, so no upsert is missed or doubled.
+        self._eobs.upsert(batch)
+        covered, newest = self._totals.last_batch(), self._eobs.newest().number
+        if covered is None:
+            movements = _movements(self._eobs.read().withColumn("sign", F.lit(1)))
+        else:
+            exchanged = _exchanged(self._eobs.effect_between(covered, newest))
+            movements = _movements(exchanged).unionByName(self._totals.read())
         totals = movements.groupBy(*_GROUP).agg(
             F.sum("eob_count").alias("eob_count"), *(total(name).alias(name) for name in _TOTALS)
         )
-        self._totals.replace(totals.where("eob_count > 0"), batch_id)
-        self._eobs.upsert(batch)
+        self._totals.replace(totals.where("eob_count > 0"), newest)
 
 
-def _movements(effect: DataFrame) -> DataFrame:
-    """Each touched key's version after the merge, and the negative of its version before."""
+def _exchanged(effect: DataFrame) -> DataFrame:
+    """Each touched key's version before the merge with the ``sign`` -1, and its version after with 1."""
     signed = F.explode(F.create_map(F.lit(-1), "before", F.lit(1), "after")).alias("sign", "version")
-    versions = effect.select(signed).where("version IS NOT NULL").select("sign", "version.*")
+    return effect.select(signed).where("version IS NOT NULL").select("sign", "version.*")
+
+
+def _movements(signed_versions: DataFrame) -> DataFrame:
     amounts = ((F.col("sign") * F.col(amount)).alias(name) for name, amount in _TOTALS.items())
-    return versions.select(*_GROUP, F.col("sign").alias("eob_count"), *amounts)
+    return signed_versions.select(*_GROUP, F.col("sign").alias("eob_count"), *amounts)

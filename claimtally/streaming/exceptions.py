@@ -11,7 +11,7 @@ from claimtally.operators.skew import join_one_to_many
 from claimtally.plans.gold import EOB_KEY, judged_pairs, with_age
 from claimtally.session import run_together
 from claimtally.sources.folders import Folder
-from claimtally.sources.scratch import materialize
+from claimtally.sources.scratch import briefly_materialized
 from claimtally.sources.stored import KeyedTable
 from claimtally.streaming.triggers import for_each_batch
 
@@ -52,10 +52,12 @@ class ExceptionList:
             partial(self._eobs.upsert, batch.where("eob IS NOT NULL").select("eob.*")),
         ]
         claims, eobs = run_together(batch.sparkSession, upserts)
-        if batch_id > 0:
-            claims, eobs = self._touched(claims, eobs)
-        pairs = judged_pairs(claims.select(*_CLAIM_COLUMNS), eobs).withColumn("_batch_id", F.lit(batch_id).cast("long"))
-        self.pairs.upsert(_closing_unanswered(pairs) if batch_id > 0 else pairs.where("is_exception"))
+        if batch_id == 0:
+            self.pairs.upsert(_pairs(claims, eobs, batch_id).where("is_exception"))
+            return
+        claims, eobs = self._touched(claims, eobs)
+        with briefly_materialized(eobs.select(*_EOB_COLUMNS)) as stored_eobs:
+            self.pairs.upsert(_closing_unanswered(_pairs(claims, stored_eobs, batch_id)))
 
     def _touched(self, new_claims: DataFrame, new_eobs: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The current versions of the claims and remittances whose pairs a batch can change."""
@@ -65,10 +67,11 @@ class ExceptionList:
         eobs = stored_eobs.join(new_eobs, list(EOB_KEY), "left_semi").unionByName(of_new_claims)
         concerned = claim_ids.union(new_eobs.select("claim_id")).distinct()
         claims = self._claims.versions().join(concerned, "claim_id", "left_semi")
-        return (
-            latest_per_key(claims, ["claim_id"], "_source_ts"),
-            materialize(latest_per_key(eobs, EOB_KEY, "_source_ts", _EOB_COLUMNS)),
-        )
+        return latest_per_key(claims, ["claim_id"], "_source_ts"), latest_per_key(eobs, EOB_KEY, "_source_ts")
+
+
+def _pairs(claims: DataFrame, eobs: DataFrame, batch_id: int) -> DataFrame:
+    return judged_pairs(claims.select(*_CLAIM_COLUMNS), eobs).withColumn("_batch_id", F.lit(batch_id).cast("long"))
 
 
 def _closing_unanswered(pairs: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimtally.sources.folders import Folder
-from claimtally.sources.scratch import materialize
+from claimtally.sources.scratch import briefly_materialized
 from claimtally.sources.stored import KeyedTable, Published, ReplacedTable
 from claimtally.streaming.triggers import for_each_batch
 
@@ -50,7 +50,10 @@ class ResponseWatch:
         return self._states.read().drop("_batch_id")
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        changed = materialize(batch)
+        with briefly_materialized(batch) as changed:
+            self._revise(changed, batch_id)
+
+    def _revise(self, changed: DataFrame, batch_id: int) -> None:
         now = self._advance_clock(changed)
         claims = changed.dropna(subset=["claim_id", "first_seen_ts"]).drop("_clock")
         if self._waiting.exists():
