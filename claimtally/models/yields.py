@@ -1,22 +1,26 @@
 """Separate how well each payer pays from the mix of procedures that it is billed for."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimtally.sources.scratch import materialize
+from claimtally.operators.skew import join_summary
+from claimtally.sources.scratch import materialize_sized
 
 _CODES = {"payer": "payer_id", "procedure": "procedure_code"}
 
 # Storing the cells now and then keeps the plan, and the work redone after a lost executor, short.
 _SWEEPS_PER_JOB = 5
 
+# While all the cells take no more than this, any one code's cells fit a task.
+MAX_WINDOWED_BYTES = 32 * 2**20
+
 
 def yield_factors(balances: DataFrame, sweeps: int = 20) -> DataFrame:
     """Fit ``cash = billed * payer factor * procedure factor`` to the settled claims by iterative proportional fitting.
 
     Each sweep scales the payers' factors, and then the procedures', so that their expected cash equals their actual
-    cash. The claims are read once: the sweeps run on one cell per payer and procedure, so a window holds one row
-    per code of the other kind, however many claims there are.
+    cash. The claims are read once: the sweeps run on one cell per payer and procedure. Cells are usually few
+    enough for windows, which need no job per sweep; otherwise the factors are aggregated and joined back.
     """
     settled = balances.where("balance_state = 'settled'").dropna(subset=list(_CODES.values()))
     cash = F.least(F.greatest("paid_total", F.lit(0)), "billed_amount")
@@ -28,8 +32,9 @@ def yield_factors(balances: DataFrame, sweeps: int = 20) -> DataFrame:
     )
     for sweep in range(sweeps):
         if sweep % _SWEEPS_PER_JOB == 0:
-            cells = materialize(cells)
-        cells = _refit(_refit(cells, "payer", given="procedure"), "procedure", given="payer")
+            cells, size = materialize_sized(cells)
+            refit = _refit_in_windows if size <= MAX_WINDOWED_BYTES else _refit_by_join
+        cells = refit(refit(cells, "payer", given="procedure"), "procedure", given="payer")
 
     both_kinds = (
         F.struct(F.lit(kind).alias("factor_kind"), F.col(code).alias("factor_code"), F.col(kind).alias("factor"))
@@ -39,7 +44,17 @@ def yield_factors(balances: DataFrame, sweeps: int = 20) -> DataFrame:
     return factors.agg(F.sum("claims").alias("claim_count"), F.max("factor").alias("factor"))
 
 
-def _refit(cells: DataFrame, kind: str, given: str) -> DataFrame:
+def _factor(cash: Column, expected: Column) -> Column:
+    return F.coalesce(F.try_divide(cash, expected), F.lit(0.0))
+
+
+def _refit_in_windows(cells: DataFrame, kind: str, given: str) -> DataFrame:
     same_code = Window.partitionBy(_CODES[kind])
-    factor = F.try_divide(F.sum("cash").over(same_code), F.sum(F.col("billed") * F.col(given)).over(same_code))
-    return cells.withColumn(kind, F.coalesce(factor, F.lit(0.0)))
+    expected = F.sum(F.col("billed") * F.col(given))
+    return cells.withColumn(kind, _factor(F.sum("cash").over(same_code), expected.over(same_code)))
+
+
+def _refit_by_join(cells: DataFrame, kind: str, given: str) -> DataFrame:
+    expected = F.sum(F.col("billed") * F.col(given))
+    factors = cells.groupBy(_CODES[kind]).agg(_factor(F.sum("cash"), expected).alias(kind))
+    return join_summary(factors, cells.drop(kind), [_CODES[kind]], list(_CODES.values()))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from claimtally.functions.dates import month_number, utc_date
 from claimtally.functions.money import share, total
-from claimtally.operators.ordered import nulls_last
+from claimtally.operators.ordered import GroupOrder, count_before, nulls_last, sum_before, sum_overall
 from claimtally.sources.scratch import materialize
 
 PATTERN_ATTRIBUTES = ("payer_id", "provider_npi", "procedure_code", "claim_type", "place_of_service")
@@ -25,16 +25,16 @@ def _excess(part: Column, whole: Column, usual_part: Column, usual_whole: Column
 
 
 def reason_pareto(exceptions: DataFrame) -> DataFrame:
-    """Each payer's denial reasons ranked by money refused, with the cumulative share that they explain.
-
-    The money is totalled first, so a payer's window holds one row per code in the list of reasons.
-    """
-    refused = exceptions.where("denied_amount > 0")
-    reasons = refused.groupBy("payer_name", "denial_reason_code").agg(total("denied_amount").alias("denied_total"))
-    payer = Window.partitionBy("payer_name")
-    ranked = payer.orderBy(F.desc("denied_total"), F.asc_nulls_last("denial_reason_code"))
-    cumulative = share(F.sum("denied_total").over(ranked), F.sum("denied_total").over(payer))
-    return reasons.withColumns({"reason_rank": F.row_number().over(ranked), "cumulative_share": cumulative})
+    """Each payer's denial reasons ranked by money refused, with the cumulative share that they explain."""
+    refused = exceptions.where("denied_amount > 0").groupBy("payer_name", "denial_reason_code")
+    reasons, amount = materialize(refused.agg(total("denied_amount").alias("denied_total"))), F.col("denied_total")
+    order = GroupOrder(reasons, ["payer_name"], [-amount, *nulls_last("denial_reason_code")])
+    ranked = order.annotate(reasons, better=count_before(), before=sum_before(amount), overall=sum_overall(amount))
+    return ranked.select(
+        *reasons.columns,
+        (F.col("better") + 1).cast("int").alias("reason_rank"),
+        share(F.col("before") + amount, F.col("overall")).alias("cumulative_share"),
+    )
 
 
 def overturns(eob_versions: DataFrame) -> DataFrame:

@@ -8,11 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimtally.crosscheck import statement
-from claimtally.models import queries
+from claimtally.models import queries, yields
 from claimtally.models.outcomes import DENIAL_RISK, ClaimModel
 from claimtally.plans.books import Books
 from tests import awkward
-from tests.support import claim, deliver, duckdb_over, eob, rows
+from tests.support import assert_matches_sql, claim, deliver, duckdb_over, eob, rows
 
 _TRAINING = f"service_date < DATE '{queries.SCORED_FROM}'"
 
@@ -135,6 +135,11 @@ def test_the_stored_model_scores_new_claims(spark, folder, tmp_path):
     assert [claim_id for _risk, claim_id in rows(scored, "risk", "claim_id")] == ["kind", "unseen", "harsh"]
 
 
+def test_yield_factors_are_the_same_when_the_cells_are_too_many_for_windows(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(yields, "MAX_WINDOWED_BYTES", 0)
+    assert_matches_sql(queries.payer_yield_factors(spark, awkward_dir), queries.payer_yield_factors, awkward_dir)
+
+
 def test_planted_anomalies_score_highest_for_the_right_reason(spark, tmp_path):
     def visit(claim_id, billed="100", paid="100", submitted="2025-01-04", paid_on="2025-02-01"):
         billing = claim(claim_id, billed_amount=billed, submission_date=submitted)
