@@ -9,7 +9,6 @@ from claimtally.functions.money import total, variance
 from claimtally.operators.ordered import GroupOrder, count_before, nulls_last
 from claimtally.operators.skew import join_one_to_many
 from claimtally.plans.gold import EOB_KEY, with_age
-from claimtally.sources.scratch import materialize
 
 
 def unanswered_claims(claims: DataFrame, eobs: DataFrame, as_of: date | None) -> DataFrame:
@@ -33,17 +32,19 @@ def _plain_id(claim_id: str) -> Column:
     return F.nullif(F.upper(F.regexp_replace(claim_id, "[^A-Za-z0-9]", "")), F.lit(""))
 
 
-def rematch_orphans(claims: DataFrame, orphans: DataFrame) -> DataFrame:
-    """Match each orphan remittance to the claim whose id differs only in case, spacing or punctuation.
+def rematch_orphans(claims: DataFrame, eobs: DataFrame) -> DataFrame:
+    """Match each remittance without a claim to the claim whose id differs only in case, spacing or punctuation.
 
     An id that fits several claims matches none of them; ``candidate_count`` shows how many it fits.
     """
     spellings = claims.groupBy(_plain_id("claim_id").alias("plain_id")).agg(
         F.count("*").alias("candidates"), F.max(F.struct("claim_id", "billed_amount")).alias("claim")
     )
-    unplaced = materialize(orphans.withColumn("plain_id", _plain_id("claim_id")))
+    ids = eobs.select("claim_id").distinct()
+    unknown = ids.join(claims, "claim_id", "left_anti").withColumn("plain_id", _plain_id("claim_id"))
+    looked_up = join_one_to_many(spellings, unknown, ["plain_id"], ["claim_id"], "right")
     is_match = F.col("candidates") == 1
-    return join_one_to_many(spellings, unplaced, ["plain_id"], EOB_KEY, "right").select(
+    return join_one_to_many(looked_up, eobs, ["claim_id"], EOB_KEY).select(
         *EOB_KEY,
         "paid_amount",
         F.coalesce("candidates", F.lit(0)).alias("candidate_count"),

@@ -76,8 +76,8 @@ def orphan_eobs(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_eob_rematch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orphan remittances matched to claims whose id differs only in spelling, to recover unapplied cash."""
     books = Books(spark, data_dir)
-    orphans = matching.orphan_remittances(books.claims.judged(), books.eobs.current("paid_amount", "denied_amount"))
-    return matching.rematch_orphans(books.claims.current("billed_amount"), orphans)
+    eobs = books.eobs.current("paid_amount", "denied_amount")
+    return matching.rematch_orphans(books.claims.current("billed_amount"), eobs)
 
 
 def payer_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -124,5 +124,6 @@ def new_field_usage(bronze: DataFrame) -> DataFrame:
     """Per file and new field with a value in it: the records that fill the field, beside all the file's records."""
     filled = F.map_filter(NEW_FIELDS, lambda _name, value: value.isNotNull() & ~F.is_variant_null(value))
     fields = bronze.select("_source_file", F.explode(F.array_distinct(F.map_keys(filled))).alias("field_name"))
-    usage = fields.groupBy("_source_file", "field_name").agg(F.count("*").alias("value_count"))
+    added = fields.where(~F.col("field_name").isin(bronze.drop(NEW_FIELDS).columns))
+    usage = added.groupBy("_source_file", "field_name").agg(F.count("*").alias("value_count"))
     return usage.join(bronze.groupBy("_source_file").agg(F.count("*").alias("record_count")), "_source_file")

@@ -131,7 +131,8 @@ def _landing_file(random: Random, number: int) -> dict:
         record = _eob(random) if feed == "eob" else _claim(random)
         fields = {name: value for name, value in record.items() if name[0] != "_" and random.random() < 0.95}
         added = {"units": 3, "Units": 0.5, "never": None, "mixed": random.choice(_NEW_VALUES)} if number % 3 else {}
-        return json.dumps(fields | added).replace('"100.00"', "100.00").replace('"1e2"', "1e2")
+        forged = {"_source_file": "elsewhere"} if number % 5 == 0 else {}
+        return json.dumps(fields | added | forged).replace('"100.00"', "100.00").replace('"1e2"', "1e2")
 
     ending = random.choice(["\n", "\r\n"])
     content = ending.join(line() for _ in range(random.randrange(25))) + random.choice(["", ending])
