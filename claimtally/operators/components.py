@@ -27,7 +27,11 @@ def connected_components(links: DataFrame, left: str, right: str, edges_in_memor
     """
     edges = links.select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
     while True:
-        edges = materialize(_collapsed(edges.where("high != low").distinct(), edges_in_memory))
+        edges = materialize(edges.where("high != low").distinct())
+
+        # The fuller a task, the more chains it collapses, so edges are not spread more thinly than memory demands.
+        tasks = edges.count() // edges_in_memory + 1
+        edges = materialize(_collapsed(edges.coalesce(tasks), edges_in_memory))
         if _only_stars(edges):
             return edges.toDF("node", "component")
         edges = _small_star(materialize(_large_star(edges)))

@@ -62,11 +62,14 @@ class Folder:
             stream.close()
 
     def write_text(self, file_name: str, text: str) -> None:
+        self.write_bytes(file_name, text.encode())
+
+    def write_bytes(self, file_name: str, content: bytes) -> None:
         """Create a small file. It appears under its name only once it is complete."""
         file_system, draft = (self / f"_draft-{uuid4().hex}")._locate()
         stream = file_system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if not file_system.rename(draft, (self / file_name)._locate()[1]):
