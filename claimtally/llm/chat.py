@@ -33,10 +33,10 @@ def format_chats(turns: DataFrame, tools: Mapping[str, Mapping], turns_per_part:
     conversation goes on in the next ``part``. ``piece`` is 0 unless dozens of messages crowd one turn, which are then
     dealt over several rows.
 
-    Repeated rows count once. Different rows with one turn number are ordered by a hash of role and text. Turns without a
-    number form a part without one, and those without a ``conv_id`` a conversation. A null text is empty, and a null role
-    is ``unknown``. A call or result that cannot be read stays a plain message. Other columns are ignored, and an empty
-    table gives an empty result.
+    Repeated rows count once. Different rows with one turn number are ordered by a hash of role and text. Turns without
+    a number form a part without one, and those without a ``conv_id`` a conversation. A null text is empty, and a null
+    role is ``unknown``. A call or result that cannot be read stays a plain message. Other columns are ignored, and an
+    empty table gives an empty result.
     """
     read = materialize(_read(turns.select("conv_id", "turn", "role", "text").distinct(), tools))
     ledger = materialize(_ledger(read))
@@ -125,7 +125,7 @@ def _normalised(call: Column) -> Column:
 
 
 def _topological(calls: Column) -> Column:
-    """Kahn's sort: the calls that are ``done``, wave by wave in their given order, and those left ``waiting`` on a cycle."""
+    """Kahn's sort: the calls ``done``, wave by wave in their given order, and those left ``waiting`` on a cycle."""
 
     def next_wave(state: Column, _: Column) -> Column:
         def is_blocked(call: Column) -> Column:

@@ -91,8 +91,8 @@ def train_license_model(
 ) -> LicenseModel:
     """Learn the families of ``notices``, by default the standard ones, from copies with a tenth of their words dropped.
 
-    One paragraph each of at most ``sample_size`` of the ``docs`` shows what text without a licence looks like, unless it
-    matches a template. ``docs`` may be empty.
+    One paragraph each of at most ``sample_size`` of the ``docs`` shows what text without a licence looks like, unless
+    it matches a template. ``docs`` may be empty.
     """
     spark, notices = docs.sparkSession, [*(notices or standard_notices()), Notice(UNKNOWN, "")]
     if sum(len(notice.text.encode()) for notice in notices) > MAX_NOTICE_BYTES:
@@ -140,7 +140,8 @@ def _background(docs: DataFrame, templates: DataFrame, size: int) -> DataFrame:
     )
     every_template = templates.agg(F.flatten(F.collect_list("templates"))).scalar()
     compared = sample.withColumn("templates", every_template).where(F.col("grams").isNotNull())
-    return compared.where(_closest(F.col("templates"), F.col("grams"))["similarity"] < _MIN_SIMILARITY).drop("templates")
+    similarity = _closest(F.col("templates"), F.col("grams"))["similarity"]
+    return compared.where(similarity < _MIN_SIMILARITY).drop("templates")
 
 
 def _calibration(predicted: DataFrame) -> tuple[float, float]:

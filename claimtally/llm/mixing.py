@@ -1,10 +1,12 @@
 """Mix a corpus to target weights, by budgeting tokens down a tree such as domain, language and source.
 
 A node shares its budget among its children by their weights. A child that cannot supply its share gives what it has,
-and its siblings make up the rest. Only what a whole family lacks is made up by the parent's siblings, and so on upwards.
-Each leaf then spends its budget on whole epochs of its documents, and on a prefix of one more in a seeded order.
+and its siblings make up the rest. Only what a whole family lacks is made up by the parent's siblings, and so on
+upwards. Each leaf then spends its budget on whole epochs of its documents, and on a prefix of one more in a seeded
+order.
 
-Only token counts are shuffled. The texts meet their leaf's cut-off in a join, which is a broadcast if the leaves are few.
+Only token counts are shuffled. The texts meet their leaf's cut-off in a join, which is a broadcast if the leaves are
+few.
 """
 
 from collections.abc import Mapping, Sequence
@@ -67,7 +69,7 @@ def leaf_budgets(supply: DataFrame, recipe: Recipe) -> DataFrame:
     if total is None:
         total = round(recipe.share * (supply.agg(F.sum("available")).first()[0] or 0))
 
-    budgets = supply.sparkSession.sql("SELECT CAST(array() AS array<string>) AS node").withColumn("budget", F.lit(total))
+    budgets = supply.sparkSession.range(0, 1, 1, 1).select(F.array().cast("array<string>"), F.lit(total))
     for depth, (path, weight) in enumerate(zip(paths, weights, strict=True)):
         nodes = usable.groupBy(F.slice("leaf", 1, depth).alias("parent"), path.alias("node")).agg(
             F.max(weight).alias("weight"), (F.sum("available") * recipe.max_epochs).alias("capacity")
@@ -104,8 +106,8 @@ def mix_sources(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -
 
     ``tokens`` counts a document's tokens, by default as the words of its whole text. Documents are never cut, so a leaf
     ends with the one that reaches its budget. Those with no tokens, such as null and empty texts, are left out. A null
-    name is a node like any other. Rows of a leaf with the same ``doc_id``, or with none, tie in the seeded order and are
-    taken or left together. An empty table gives an empty mix.
+    name is a node like any other. Rows of a leaf with the same ``doc_id``, or with none, tie in the seeded order and
+    are taken or left together. An empty table gives an empty mix.
     """
     counted = docs.select(
         "doc_id",

@@ -32,7 +32,8 @@ def text_features(text: str, bits: int) -> np.ndarray:
     pairs = np.sort(words[:-1] << 32 | words[1:])
     repeats = np.array([np.count_nonzero(run[1:] == run[:-1]) for run in (words, pairs)], np.float32)
     shapes = ngram_counts(np.frombuffer(raw.translate(_SHAPES), np.uint8), 3, _SHAPE_BITS)
-    return np.concatenate([root_shares(ngram_counts(words, 2, bits)), root_shares(shapes), repeats / max(len(words), 1)])
+    wording = ngram_counts(words, 2, bits)
+    return np.concatenate([root_shares(wording), root_shares(shapes), repeats / max(len(words), 1)])
 
 
 @dataclass(frozen=True)

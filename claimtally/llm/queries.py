@@ -1,7 +1,7 @@
 """Each operator with its production settings, applied to a folder of tables.
 
-The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic), ``benchmark`` (item_id,
-text) and ``embeddings`` (vec_id, embedding), each as ``NAME.parquet``.
+The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic), ``benchmark``
+(item_id, text) and ``embeddings`` (vec_id, embedding), each as ``NAME.parquet``.
 """
 
 import os
@@ -45,11 +45,12 @@ NEAREST_EMBEDDINGS_SQL = """
         WHERE len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
     ), scores AS (
         SELECT q.vec_id AS query_id, c.vec_id,
-            coalesce(list_sum(list_transform(list_zip(q.weights, c.weights), lambda p: p[1] * p[2])), 0)::BIGINT AS score
+            coalesce(list_sum(list_transform(list_zip(q.weights, c.weights), lambda p: p[1] * p[2])), 0) AS score
         FROM vectors q JOIN vectors c ON q.vec_id <> c.vec_id
         WHERE q.vec_id % 20 = 0
     )
-    SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
+    SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id,
+        score::BIGINT AS score
     FROM scores QUALIFY rank <= 20
 """
 

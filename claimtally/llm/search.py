@@ -1,8 +1,9 @@
 """Exact top-k search by integer inner product, accumulated one term at a time.
 
 Queries and candidates are each cut into blocks of a bounded number of postings. For every pair of blocks, a task
-inverts the candidates into posting lists, scatters each query's weighted lists into a dense array of scores, and selects
-the k best. Spark then merges the blocks' selections. Nothing is broadcast or collected, so both sides may be large.
+inverts the candidates into posting lists, scatters each query's weighted lists into a dense array of scores, and
+selects the k best. Spark then merges the blocks' selections. Nothing is broadcast or collected, so both sides may be
+large.
 """
 
 from functools import partial

@@ -137,7 +137,8 @@ def count_tokens(
     A text of any length is counted whole, and a null text is empty. The three sizes decide only how much has to be
     encoded, never a count. A tokenizer that is not plain byte-level BPE encodes each text in one piece instead.
     """
-    vocabulary = Vocabulary.read(tokenizer)
-    frequent = frequent_lengths(docs, vocabulary, table_size, probe_documents) if vocabulary.sums_over_pre_tokens else {}
+    vocabulary, frequent = Vocabulary.read(tokenizer), {}
+    if vocabulary.sums_over_pre_tokens:
+        frequent = frequent_lengths(docs, vocabulary, table_size, probe_documents)
     sized = docs.withColumn("n_bytes", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long"))
     return with_text_columns(sized, TokenCounter(vocabulary, frequent, cache_size), "n_tokens long")

@@ -59,7 +59,10 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that hold no item of the folder's benchmark, null and empty texts and repeated rows included."""
+    """Keep the documents that hold no item of the folder's benchmark.
+
+    Null and empty texts stay, and repeated rows share one fate.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 

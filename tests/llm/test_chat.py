@@ -130,6 +130,6 @@ def test_the_samples_survive_a_round_trip_without_python(spark, samples):
     turns = spark.read.parquet(str(samples / "sf0.01" / "conversations.parquet"))
     formatted = format_chats(turns, TOOLS)
     parts = rows(formatted, "conv_id", "part", "transcript")
-    messages = [(number, each["role"], each["content"]) for number, _, text in parts for each in json.loads(text)["messages"]]
+    messages = [(n, each["role"], each["content"]) for n, _, text in parts for each in json.loads(text)["messages"]]
     assert messages == [(number, role, text) for number, _, role, text in rows(turns)]
     assert "Python" not in formatted._jdf.queryExecution().executedPlan().toString()

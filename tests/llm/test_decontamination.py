@@ -53,7 +53,8 @@ def test_recall_is_reached_at_the_full_edit_budget():
 
 
 def test_a_higher_recall_takes_more_walks_and_an_exact_search_only_one():
-    assert len(walks_for_recall(30, 0, 0.99)) == 1 < len(walks_for_recall(30, 6, 0.5)) < len(walks_for_recall(30, 6, 0.99))
+    assert len(walks_for_recall(30, 0, 0.99)) == 1
+    assert 1 < len(walks_for_recall(30, 6, 0.5)) < len(walks_for_recall(30, 6, 0.99))
 
 
 def test_spans_distances_and_near_misses(spark):

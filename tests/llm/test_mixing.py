@@ -63,7 +63,8 @@ def test_budgets_match_repeated_sharing(spark, tokens):
 @pytest.mark.parametrize("broadcast_bytes", [skew.MAX_BROADCAST_BYTES, 0])
 def test_each_leaf_takes_whole_epochs_and_then_a_seeded_prefix(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_bytes)
-    docs = spark.range(30_000).selectExpr("id AS doc_id", "if(id < 1000, 'small', 'hot') AS source", "id % 9 + 1 AS size")
+    source = "if(id < 1000, 'small', 'hot') AS source"
+    docs = spark.range(30_000).selectExpr("id AS doc_id", source, "id % 9 + 1 AS size")
     recipe = Recipe([Level("source")], tokens=24_000, max_epochs=3, seed=7)
     every_use = docs.withColumn("epoch", F.explode(F.lit([0, 1, 2])))
     expected, spent = [], defaultdict(int)
@@ -75,7 +76,8 @@ def test_each_leaf_takes_whole_epochs_and_then_a_seeded_prefix(spark, monkeypatc
 
 
 def test_odd_rows(spark):
-    table = [(1, None, "a"), (2, " ", "a"), (3, "w " * 200_000, None), (4, "x y", "a"), (4, "x y", "a"), (None, "z", "a")]
+    table = [(1, None, "a"), (2, " ", "a"), (3, "w " * 200_000, None)]
+    table += [(4, "x y", "a"), (4, "x y", "a"), (None, "z", "a")]
     docs = spark.createDataFrame(table, "doc_id long, text string, source string")
     docs = with_columns(docs, "epoch", "leaf", "row", "tokens")
     mixed = mix_sources(docs, Recipe([Level("source")]))

@@ -20,14 +20,16 @@ def _stated(table):
 
 
 def test_the_samples_match_sql(spark, samples):
-    assert rows(nearest_embeddings(spark, str(samples / "sf0.01"))) == _stated(samples / "sf0.01" / "embeddings.parquet")
+    data_dir = samples / "sf0.01"
+    assert rows(nearest_embeddings(spark, str(data_dir))) == _stated(data_dir / "embeddings.parquet")
 
 
 def test_odd_embeddings_match_sql(spark, tmp_path):
-    odd = [None, [], [0.0, 0.0], [None, 1.0], [float("nan"), 1.0], [float("-inf")], [-0.001, 0.5], [0.5, 0.5, 3e4], [0.5]]
+    odd = [None, [], [0.0, 0.0], [None, 1.0], [float("nan"), 1.0], [float("-inf")]]
+    odd += [[-0.001, 0.5], [0.5, 0.5, 3e4], [0.5]]
     table = [(20 * n - 40 + shift, vector) for n, vector in enumerate(odd) for shift in (0, 1)]
-    embeddings = with_columns(spark.createDataFrame(table, "vec_id long, embedding array<float>"), "id", "terms", "score")
-    embeddings.write.parquet(str(tmp_path / "embeddings.parquet"))
+    embeddings = spark.createDataFrame(table, "vec_id long, embedding array<float>")
+    with_columns(embeddings, "id", "terms", "score").write.parquet(str(tmp_path / "embeddings.parquet"))
     found = rows(nearest_embeddings(spark, str(tmp_path)))
     assert found == _stated(tmp_path / "embeddings.parquet" / "*.parquet")
     assert len(found) == 5 * 9
@@ -36,7 +38,8 @@ def test_odd_embeddings_match_sql(spark, tmp_path):
 @pytest.mark.parametrize(("k", "scale", "postings"), [(5, 1, 2**20), (5, 1, 150), (500, 10**6, 400)])
 def test_sparse_vectors_with_ties_match_brute_force(spark, k, scale, postings):
     choose = random.Random(k)
-    table = [(n, [(int(choose.paretovariate(0.4)), scale * choose.randint(-2, 2)) for _ in range(5)]) for n in range(120)]
+    entries = [(int(choose.paretovariate(0.4)), scale * choose.randint(-2, 2)) for _ in range(600)]
+    table = [(n, entries[5 * n : 5 * n + 5]) for n in range(120)]
     expected = []
     for query, asked in table[:40]:
         scores = [(-sum(w * v for t, w in asked for u, v in held if t == u), n) for n, held in table if n != query]
