@@ -5,40 +5,35 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimtally.functions.money import as_total
+from claimtally.functions.money import as_total, total
 
-# Weekly cash is a slowly moving level under heavy noise from a few large claims, so the forecast is the mean of the
-# recent weeks without the highest and lowest tenth.
-LOOKBACK_WEEKS = 39
-TRIMMED_SHARE = 0.1
+HALF_LIFE_WEEKS = 26
 
 
-def weekly_cash_forecast(eobs: DataFrame, history_start: date, first_week: date, weeks: int) -> DataFrame:
+def weekly_cash_forecast(
+    eobs: DataFrame, history_start: date, first_week: date, weeks: int, half_life: float = HALF_LIFE_WEEKS
+) -> DataFrame:
     """Forecast ``weeks`` weeks from ``first_week`` for each payer with history, beside the cash that really came.
 
-    Only remittances dated from ``history_start`` to the day before ``first_week`` enter the forecast. An empty
-    week counts as 0 once the payer has had its first remittance.
+    Every week from ``history_start`` to the day before ``first_week`` enters the forecast, with a weight that halves
+    every ``half_life`` weeks back. An empty week counts as 0 once the payer has had its first remittance. A few large
+    claims make weekly cash very noisy, so the mean is taken over its signed square root and squared again.
     """
-    week = F.floor(F.datediff("payment_date", F.lit(first_week)) / 7).cast("int")
-    dated = eobs.where(F.col("payer_id").isNotNull() & (F.col("payment_date") >= history_start) & (week < weeks))
-    # Older weeks only show that the payer has history, so they are gathered into one; that bounds each payer's map.
-    weekly = dated.groupBy("payer_id", F.greatest(week, F.lit(-LOOKBACK_WEEKS - 1)).alias("week")).agg(
-        F.sum("paid_amount").alias("paid")
-    )
+    week_number = F.floor(F.datediff("payment_date", F.lit(first_week)) / 7).cast("int")
+    dated = eobs.where(F.col("payer_id").isNotNull() & (F.col("payment_date") >= history_start) & (week_number < weeks))
+    weekly = dated.groupBy("payer_id", week_number.alias("week")).agg(total("paid_amount").alias("paid"))
+
+    week, paid, decay = F.col("week"), F.col("paid"), 0.5 ** (1 / half_life)
+    weighted_roots = F.sum(F.when(week < 0, F.pow(decay, -1 - week) * F.signum(paid) * F.sqrt(F.abs(paid))))
+    all_weights = (1 - F.pow(decay, -F.min(F.when(week < 0, week)))) / (1 - decay)
     payers = weekly.groupBy("payer_id").agg(
-        F.min("week").alias("since"), F.map_from_entries(F.collect_list(F.struct("week", "paid"))).alias("cash")
+        (weighted_roots / all_weights).alias("root"),
+        F.map_from_entries(F.collect_list(F.when(week >= 0, F.struct(week, paid)))).alias("actual"),
     )
-
-    recent_weeks = F.sequence(F.greatest("since", F.lit(-LOOKBACK_WEEKS)), F.lit(-1))
-    recent = F.sort_array(F.transform(recent_weeks, lambda past: as_total(F.try_element_at("cash", past))))
-    cut = F.floor(F.size(recent_weeks) * TRIMMED_SHARE).cast("int")
-    kept = F.size(recent_weeks) - 2 * cut
-    level = F.aggregate(F.slice(recent, cut + 1, kept), F.lit(0.0), lambda so_far, paid: so_far + paid) / kept
-
-    levels = payers.where("since < 0").withColumn("forecast_paid", level)
-    return levels.withColumn("week", F.explode(F.sequence(F.lit(0), F.lit(weeks - 1)))).select(
+    ahead = payers.where("root IS NOT NULL").withColumn("week", F.explode(F.sequence(F.lit(0), F.lit(weeks - 1))))
+    return ahead.select(
         "payer_id",
-        F.date_add(F.lit(first_week), F.col("week") * 7).alias("week_start"),
-        as_total(F.try_element_at("cash", "week")).alias("actual_paid"),
-        "forecast_paid",
+        F.date_add(F.lit(first_week), week * 7).alias("week_start"),
+        as_total(F.try_element_at("actual", "week")).alias("actual_paid"),
+        (F.col("root") * F.abs("root")).alias("forecast_paid"),
     )

@@ -6,7 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimtally.models import anomalies, forecast, segments, yields
-from claimtally.models.outcomes import CLAIM_INPUTS, DAYS_TO_PAY, DENIAL_RISK, PAID_SHARE, ClaimModel, paid_share
+from claimtally.models.outcomes import (
+    CLAIM_INPUTS,
+    DAYS_TO_PAY,
+    DENIAL_RISK,
+    HASH_BITS,
+    PAID_SHARE,
+    ClaimModel,
+    paid_share,
+)
 from claimtally.plans.books import Books
 from claimtally.reports.balances import AMOUNTS, claim_balances, days_to_pay, first_paid, with_outcome
 from claimtally.sources.scratch import materialize, target_folder
@@ -29,42 +37,70 @@ def _outcomes(books: Books) -> DataFrame:
     return with_outcome(books.claims.current(*CLAIM_INPUTS), eobs)
 
 
-def _backtest(model: ClaimModel, claims: DataFrame, observed: str, prediction: str) -> DataFrame:
+def _backtest(
+    model: ClaimModel, claims: DataFrame, observed: str, prediction: str, scored_from: date, hash_bits: int
+) -> DataFrame:
     """Train on the older claims and score the newer ones."""
     stored = materialize(claims.select("claim_id", *CLAIM_INPUTS, observed))
-    is_scored = F.col("service_date") >= SCORED_FROM
-    model.train(stored.where(~is_scored), observed)
+    is_scored = F.col("service_date") >= scored_from
+    model.train(stored.where(~is_scored), observed, hash_bits)
     return model.score(stored.where(is_scored), prediction)
 
 
-def denial_risk_model(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def denial_risk_model(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    scored_from: date = SCORED_FROM,
+    hash_bits: int = HASH_BITS,
+) -> DataFrame:
     """Learn from past decisions which claims get denied, and give each newer claim its probability."""
     model = ClaimModel(target_folder(spark, target) / "denial_risk", DENIAL_RISK)
-    scored = _backtest(model, _outcomes(Books(spark, data_dir)), "was_denied", "denial_probability")
+    claims = _outcomes(Books(spark, data_dir))
+    scored = _backtest(model, claims, "was_denied", "denial_probability", scored_from, hash_bits)
     return scored.select("claim_id", "was_denied", "denial_probability")
 
 
-def payment_delay_model(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def payment_delay_model(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    scored_from: date = SCORED_FROM,
+    hash_bits: int = HASH_BITS,
+) -> DataFrame:
     """Learn how many days claims take to be paid, so that follow-up starts when one is really overdue."""
     model = ClaimModel(target_folder(spark, target) / "payment_delay", DAYS_TO_PAY)
-    scored = _backtest(model, _outcomes(Books(spark, data_dir)), "days_to_pay", "predicted_days")
+    claims = _outcomes(Books(spark, data_dir))
+    scored = _backtest(model, claims, "days_to_pay", "predicted_days", scored_from, hash_bits)
     return scored.select("claim_id", F.col("days_to_pay").alias("actual_days"), "predicted_days")
 
 
-def expected_payment_model(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def expected_payment_model(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    scored_from: date = SCORED_FROM,
+    hash_bits: int = HASH_BITS,
+) -> DataFrame:
     """Learn from closed claims what share of a charge gets paid, and value newer claims at their expected cash."""
     model = ClaimModel(target_folder(spark, target) / "expected_payment", PAID_SHARE)
     actual = F.when(F.col("balance_state").isin("settled", "overpaid"), paid_share())
     claims = _balances(Books(spark, data_dir), *CLAIM_INPUTS).withColumn("actual_share", actual)
-    scored = _backtest(model, claims, "actual_share", "predicted_share")
+    scored = _backtest(model, claims, "actual_share", "predicted_share", scored_from, hash_bits)
     cash = (F.col("predicted_share").cast("decimal(19,18)") * F.col("billed_amount")).cast("decimal(18,2)")
     return scored.select("claim_id", "billed_amount", "actual_share", "predicted_share", cash.alias("expected_cash"))
 
 
-def cash_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each payer's forecast cash for eight weeks, beside what came."""
+def cash_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    history_start: date = HISTORY_START,
+    first_week: date = FORECAST_START,
+    weeks: int = FORECAST_WEEKS,
+) -> DataFrame:
+    """Each payer's forecast cash for the coming weeks, beside what came."""
     eobs = Books(spark, data_dir).eobs.current("payer_id", "payment_date", "paid_amount")
-    return forecast.weekly_cash_forecast(eobs, HISTORY_START, FORECAST_START, FORECAST_WEEKS)
+    return forecast.weekly_cash_forecast(eobs, history_start, first_week, weeks)
 
 
 def provider_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The models beat simple guesses on held-out claims, and cope with odd or missing training data."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 from statistics import mean, median
 
 import numpy as np
@@ -49,6 +49,18 @@ def test_payment_delay_beats_the_training_median(spark, data_dir):
     assert error <= 0.7 * median(abs(actual - usual) for actual, _predicted in scored)
 
 
+def test_a_very_slow_payer_is_predicted_in_full_and_mistyped_years_are_resisted(spark, tmp_path):
+    waits = [("slow", 295 + n % 11) for n in range(100)]
+    waits += [("fast", 25 + n % 11 if n % 10 else 36_500) for n in range(100)]
+    sent = {"service_date": "2023-01-01", "submission_date": "2023-01-01"}
+    claims = [claim(str(n), payer_id=payer, **sent) for n, (payer, _) in enumerate(waits)]
+    claims += [claim(payer, payer_id=payer, service_date="2023-01-02") for payer in ("fast", "slow")]
+    eobs = [eob(str(n), payment_date=str(date(2023, 1, 1) + timedelta(days))) for n, (_, days) in enumerate(waits)]
+    data_dir = deliver(tmp_path, raw_claims=claims, raw_eobs=eobs)
+    scored = queries.payment_delay_model(spark, data_dir, scored_from=date(2023, 1, 2), hash_bits=8)
+    assert dict(rows(scored, "claim_id", "predicted_days")) == pytest.approx({"fast": 30, "slow": 300}, rel=0.1)
+
+
 def test_expected_payment_beats_the_training_mean(spark, data_dir):
     closed = f"FROM balances WHERE {_TRAINING} AND balance_state IN ('settled', 'overpaid')"
     [(usual,)] = _select(data_dir, f"SELECT avg(least(greatest(paid_total / billed_amount, 0), 1)) {closed}")
@@ -104,11 +116,23 @@ def test_cash_forecast_learns_from_history_alone(spark, tmp_path):
     assert rows(forecast, "payer_id", "forecast_paid") == [("gone", 0.0)] * 8 + [("steady", 100.0)] * 8
 
 
+def test_every_week_of_history_moves_the_forecast_and_recent_ones_most(spark, tmp_path):
+    paid_on = {"oldest": "2022-07-04", "recent": "2025-03-30", "too old": "2022-07-03"}
+    payments = [eob(payer, payer_id=payer, payment_date=when) for payer, when in paid_on.items()]
+    payments += [eob(payer, "E0", payer_id=payer, payment_date="2022-07-04", paid_amount="0") for payer in paid_on]
+    forecast = queries.cash_forecast(spark, deliver(tmp_path, raw_eobs=payments), weeks=1)
+    [(_, oldest), (_, recent), (_, too_old)] = rows(forecast, "payer_id", "forecast_paid")
+    assert too_old == 0 < oldest < recent
+
+
 @pytest.mark.parametrize(("query", "prediction", "highest"), PREDICTIONS)
 def test_remittances_of_scored_claims_change_no_prediction(spark, awkward_dir, tmp_path, query, prediction, highest):
     predicted = dict(rows(query(spark, awkward_dir), "claim_id", prediction))
     newer = _select(awkward_dir, f"SELECT claim_id FROM claims WHERE NOT {_TRAINING}")
     assert predicted.keys() == {claim_id for (claim_id,) in newer}
+    if query is queries.payment_delay_model:
+        # A third of these waits last over a year, so only the longest of them bounds a prediction.
+        [(highest,)] = _select(awkward_dir, f"SELECT max(days_to_pay) FROM balances WHERE {_TRAINING}")
     assert all(0 <= value <= highest for value in predicted.values())
 
     tables = awkward.tables()
