@@ -119,11 +119,11 @@ def variance_as_billed(claim_versions: DataFrame, eobs: DataFrame) -> DataFrame:
     charges = latest_per_key(claim_versions, instant, "_source_ts", [*instant, "billed_amount"])
     postings = eobs.select(*EOB_KEY, "_source_ts", "paid_amount", "denied_amount")
     # A version has no eob_id, so it sorts before the remittances of the same instant.
-    order = GroupOrder(postings, ["claim_id"], ["_source_ts", "eob_id"], identity=EOB_KEY)
+    events = charges.unionByName(postings, allowMissingColumns=True)
+    positions = claim_versions.select(*instant).unionByName(postings, allowMissingColumns=True)
+    order = GroupOrder(positions, ["claim_id"], ["_source_ts", "eob_id"])
     version = F.when(F.col("eob_id").isNull(), F.struct("_source_ts", "billed_amount"))
-    timeline = order.annotate(
-        charges.unionByName(postings, allowMissingColumns=True), then=max_before(version), now=max_overall(version)
-    )
+    timeline = order.annotate(events, then=max_before(version), now=max_overall(version))
     return timeline.where(F.col("eob_id").isNotNull() & F.col("now").isNotNull()).select(
         *EOB_KEY,
         variance("now.billed_amount").alias("variance_amount"),

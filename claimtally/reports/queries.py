@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimtally.plans import gold
-from claimtally.plans.books import MAY_CLOSE, MAY_CUT_OFF, YEAR_END, Books
+from claimtally.plans.books import MAY_CLOSE, MAY_CUT_OFF, YEAR_END, Books, Feed
 from claimtally.reports import (
     balances,
     denials,
@@ -17,15 +17,17 @@ from claimtally.reports import (
     parties,
     receivables,
     sketches,
+    timelines,
     worklists,
 )
 from claimtally.reports.balances import AMOUNTS
 from claimtally.sources.scratch import target_folder
 from claimtally.sources.stored import ReplacedTable
 
-# The three fiscal years that the monthly reports cover.
+# The three fiscal years that the monthly reports cover by default. The first two have had a year in which to be paid.
 FIRST_MONTH = date(2022, 7, 1)
 MONTHS = 36
+MATURED_MONTHS = 24
 
 _OUTCOME_INPUTS = ("payment_date", "paid_amount", "adjudication_status")
 
@@ -157,23 +159,50 @@ def exceptions_point_in_time(
     )
 
 
-def exception_bucket_migration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How claims moved between age buckets from the May close to the year end, and how many opened or resolved."""
+def exception_bucket_migration(
+    spark: SparkSession,
+    data_dir: str,
+    cut_off: datetime = MAY_CUT_OFF,
+    earlier_close: date = MAY_CLOSE,
+    as_of: date | None = YEAR_END,
+) -> DataFrame:
+    """How claims moved between age buckets since an earlier close, and how many opened or resolved."""
+    books = Books(spark, data_dir)
+    return worklists.bucket_migration(books.known_at(cut_off).exceptions(earlier_close), books.exceptions(as_of))
+
+
+def exception_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each claim became an exception, was resolved and reopened."""
+    books = Books(spark, data_dir)
+    return timelines.exception_episodes(books.claims.valid, books.eobs.valid)
+
+
+def closed_month_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each month's charges and cash changed from close to close, as late and corrected records came in."""
+
+    def restated(feed: Feed, day: str) -> DataFrame:
+        changes = timelines.restatements(feed.valid, feed.silver.keys, day, feed.silver.control_total)
+        return changes.select(F.lit(feed.name).alias("feed"), "*")
+
     books = Books(spark, data_dir)
-    return worklists.bucket_migration(books.known_at(MAY_CUT_OFF).exceptions(MAY_CLOSE), books.exceptions(YEAR_END))
+    return restated(books.claims, "service_date").union(restated(books.eobs, "payment_date"))
 
 
-def ar_rollforward(spark: SparkSession, data_dir: str) -> DataFrame:
+def ar_rollforward(
+    spark: SparkSession, data_dir: str, first_month: date = FIRST_MONTH, months: int = MONTHS
+) -> DataFrame:
     """Receivables by payer and month: opening balance, charges, payments, denials, adjustments, closing balance."""
     books = Books(spark, data_dir)
     claims = books.claims.current("payer_id", "service_date", "billed_amount")
     eobs = books.eobs.current("payment_date", "_source_ts", *AMOUNTS)
-    return receivables.rollforward(claims, eobs, FIRST_MONTH, MONTHS)
+    return receivables.rollforward(claims, eobs, first_month, months)
 
 
-def days_in_receivables(spark: SparkSession, data_dir: str) -> DataFrame:
+def days_in_receivables(
+    spark: SparkSession, data_dir: str, first_month: date = FIRST_MONTH, months: int = MONTHS
+) -> DataFrame:
     """Each payer's receivables in days of charges, and its net collection rate, month by month."""
-    return receivables.collection_speed(ar_rollforward(spark, data_dir))
+    return receivables.collection_speed(ar_rollforward(spark, data_dir, first_month, months))
 
 
 def credit_balance_aging(spark: SparkSession, data_dir: str, as_of: date | None = YEAR_END) -> DataFrame:
@@ -183,12 +212,28 @@ def credit_balance_aging(spark: SparkSession, data_dir: str, as_of: date | None
     return receivables.credit_balances(books.claims.current("payer_id", "billed_amount"), eobs, as_of)
 
 
-def ar_month_end_aging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The aged receivables at every month end of three fiscal years."""
+def ar_month_end_aging(
+    spark: SparkSession, data_dir: str, first_month: date = FIRST_MONTH, months: int = MONTHS
+) -> DataFrame:
+    """The aged receivables at every month end, by default of three fiscal years."""
     books = Books(spark, data_dir)
     claims = books.claims.current("service_date", "billed_amount")
     eobs = books.eobs.current("payment_date", "_source_ts", *AMOUNTS)
-    return receivables.month_end_aging(claims, eobs, FIRST_MONTH, MONTHS)
+    return receivables.month_end_aging(claims, eobs, first_month, months)
+
+
+def receivables_allowance(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = YEAR_END,
+    first_month: date = FIRST_MONTH,
+    months: int = MATURED_MONTHS,
+) -> DataFrame:
+    """The allowance for receivables that will not be paid, from what became of each payer's equally old balances."""
+    books = Books(spark, data_dir)
+    claims = books.claims.current("payer_id", "service_date", "billed_amount")
+    eobs = books.eobs.current("payment_date", "_source_ts", *AMOUNTS)
+    return receivables.allowance(claims, eobs, as_of, first_month, months)
 
 
 def daily_cash_calendar(spark: SparkSession, data_dir: str) -> DataFrame:

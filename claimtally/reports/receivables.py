@@ -4,6 +4,7 @@ Remittances are summed per claim and month before they meet their claim, and eve
 months that have already been totalled. So no join key or window holds more rows than the calendar allows.
 """
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,6 +24,7 @@ from claimtally.functions.money import (
 from claimtally.reports.balances import AMOUNTS, TOTALS
 
 TRAILING_DAYS = 30
+RECOVERY_DAYS = 365
 
 
 def _posting_date() -> Column:
@@ -135,6 +137,51 @@ def month_end_aging(claims: DataFrame, eobs: DataFrame, first: date, months: int
     )
 
 
+def allowance(claims: DataFrame, eobs: DataFrame, closing: date, first: date, months: int) -> DataFrame:
+    """Per payer and age bucket, the balances owed on ``closing`` and the part of them that will not turn into cash.
+
+    That part is learned from the balances of the same payer and age at the end of each of ``months`` months from
+    ``first``: whatever of such a balance was not paid within ``RECOVERY_DAYS`` counts as lost.
+    """
+    month_ends = F.transform(
+        F.sequence(F.lit(0), F.lit(months - 1)), lambda month: F.last_day(F.add_months(F.lit(first), month))
+    )
+
+    # Earlier postings are gathered on one day and later ones cannot matter, so the calendar bounds a claim's list.
+    day = F.greatest(_posting_date(), F.lit(min(first, closing))).alias("day")
+    relevant = eobs.where(day <= F.greatest(F.date_add(F.array_max(month_ends), RECOVERY_DAYS), F.lit(closing)))
+    daily = relevant.groupBy("claim_id", day).agg(
+        total(applied_amount()).alias("applied"), total("paid_amount").alias("paid")
+    )
+    postings = daily.groupBy("claim_id").agg(F.collect_list(F.struct("day", "applied", "paid")).alias("postings"))
+
+    def posted(amount: str, is_counted: Callable[[Column], Column]) -> Column:
+        """The total of the claim's postings that are counted, given their number of days after the close."""
+        counted = F.filter("postings", lambda posting: is_counted(F.datediff(posting["day"], "close")))
+        zero = F.lit(0).cast(TOTAL_TYPE)
+        return as_total(F.aggregate(counted, zero, lambda so_far, posting: so_far + posting[amount]))
+
+    closes = F.posexplode(F.array_prepend(month_ends, F.lit(closing))).alias("number", "close")
+    balance, is_past = F.col("balance"), F.col("number") > 0
+    cases = (
+        claims.join(postings, "claim_id", "left")
+        .select("*", closes)
+        .where("service_date <= close")
+        .withColumn("balance", F.col("billed_amount") - posted("applied", lambda days: days <= 0))
+        .where(balance > TOLERANCE)
+    )
+    recovery = F.least(F.greatest(posted("paid", lambda days: days.between(1, RECOVERY_DAYS)), F.lit(0)), balance)
+    buckets = cases.groupBy("payer_id", aging_bucket(F.datediff("close", "service_date")).alias("ar_aging_bucket")).agg(
+        F.count_if(~is_past).alias("open_claim_count"),
+        total(F.when(~is_past, balance)).alias("open_balance"),
+        total(F.when(is_past, balance)).alias("history_balance"),
+        total(F.when(is_past, recovery)).alias("history_recovered"),
+    )
+    lost = share(F.col("history_balance") - F.col("history_recovered"), F.col("history_balance"))
+    figures = {"loss_share": lost, "allowance": F.col("open_balance") * lost}
+    return buckets.where("open_claim_count > 0").withColumns(figures)
+
+
 def cash_calendar(calendar: DataFrame, eobs: DataFrame) -> DataFrame:
     """Posted cash for every day of the fiscal calendar, with its trailing 30-day and fiscal year-to-date totals."""
     posted = eobs.groupBy(F.col("payment_date").alias("calendar_date")).agg(

@@ -18,6 +18,12 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(scratch / "catalog"),
         "spark.checkpoint.dir": str(scratch / "shared"),
+        # Some tests count rows in the event log. Long plan texts would swell it.
+        "spark.eventLog.enabled": "true",
+        "spark.eventLog.dir": str(scratch),
+        "spark.eventLog.compress": "false",
+        "spark.eventLog.rolling.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
     }
     session = SparkSession.builder.master("local[*]").config(map=SETTINGS | local).getOrCreate()
     session.sparkContext.setLogLevel("OFF")
@@ -32,6 +38,8 @@ def folder(spark, tmp_path) -> Folder:
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds the sample tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

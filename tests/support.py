@@ -1,5 +1,6 @@
 """Builders for small inputs, and comparisons of whole results. All people, providers and payers are made up."""
 
+import json
 import os
 from collections import Counter
 from collections.abc import Callable, Iterator
@@ -138,6 +139,26 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+def task_metrics(spark: SparkSession, job: Callable[[], object]) -> list[dict]:
+    """What Spark's event log records of each task that ``job`` runs."""
+    context = spark.sparkContext
+    listeners = context._jsc.sc().listenerBus()
+    with Path(context.getConf().get("spark.eventLog.dir"), f"{context.applicationId}.inprogress").open() as log:
+        listeners.waitUntilEmpty()
+        log.seek(0, os.SEEK_END)
+        job()
+        listeners.waitUntilEmpty()
+        ends = [json.loads(line) for line in log if line.startswith('{"Event":"SparkListenerTaskEnd"')]
+    return [end["Task Metrics"] for end in ends if "Task Metrics" in end]
+
+
+def work_done(spark: SparkSession, job: Callable[[], object]) -> tuple[int, int]:
+    """The rows that ``job`` reads from files, and the rows that it shuffles."""
+    tasks = task_metrics(spark, job)
+    read = sum(task["Input Metrics"]["Records Read"] for task in tasks)
+    return read, sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+
+
 class Stopped(Exception):
     """Stands for the end of the process."""
 

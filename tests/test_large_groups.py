@@ -5,7 +5,7 @@ from random import Random
 import pytest
 
 from claimtally.reports import queries
-from tests.support import assert_matches_sql, claim, day, deliver, eob
+from tests.support import assert_matches_sql, claim, day, deliver, eob, rows, settings, task_metrics
 
 _GROUP_SIZE = 6_000
 
@@ -34,9 +34,21 @@ def data_dir(tmp_path_factory):
         queries.out_of_order_arrivals,
         queries.eob_variance_as_billed,
         queries.payment_reversal_matching,
+        queries.exception_episodes,
     ],
 )
 def test_result_matches_its_statement(spark, data_dir, query):
     result = query(spark, data_dir)
     assert not result.isEmpty()
     assert_matches_sql(result, query, data_dir)
+
+
+def test_a_claim_with_very_many_versions_and_few_remittances_is_spread_over_tasks(spark, tmp_path):
+    versions, found = 200_000, []
+    claims = [claim("A", number / 1000, billed_amount=str(number + 1)) for number in range(versions)]
+    data_dir = deliver(tmp_path, raw_claims=claims, raw_eobs=[eob("A", f"E{sent}", sent) for sent in (-1, 100, 300)])
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        variances = queries.eob_variance_as_billed(spark, data_dir)
+        tasks = task_metrics(spark, lambda: found.extend(rows(variances, "billed_then", "restated_amount")))
+    assert found == [(None, None), (100_001, 99_999), (200_000, 0)]
+    assert max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) < versions / 4
