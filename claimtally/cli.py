@@ -6,16 +6,18 @@ import pkgutil
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimtally.catalog import ready_made_queries
-from claimtally.metrics.dashboard import answer_requests
+from claimtally.metrics.dashboard import answer_requests, update_semantic_layer
 from claimtally.metrics.definitions import STANDARD_VIEWS
 from claimtally.metrics.governance import Governor
-from claimtally.metrics.layer import DEFAULT_NAMESPACE, MetricLayer
+from claimtally.metrics.layer import MetricLayer
 from claimtally.metrics.questions import Question, one_of
-from claimtally.plans.definitions import STANDARD_TABLES, load_definitions
+from claimtally.plans.definitions import DEFAULT_NAMESPACE, STANDARD_TABLES, load_definitions
+from claimtally.plans.publishing import data_dictionary
 from claimtally.plans.transforms import TRANSFORMS
 from claimtally.plans.warehouse import Deliveries, Warehouse
 from claimtally.session import build_session
@@ -28,7 +30,8 @@ _PREVIEW_ROWS = 50
 
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     transforms = {**TRANSFORMS, **(pkgutil.resolve_name(args.transforms) if args.transforms else {})}
-    return Warehouse(Folder(spark, args.warehouse), load_definitions(STANDARD_TABLES, *args.tables), transforms)
+    definitions = load_definitions(STANDARD_TABLES, *args.tables)
+    return Warehouse(Folder(spark, args.warehouse), definitions, transforms, args.namespace)
 
 
 def _metric_layer(spark: SparkSession, args: Namespace) -> MetricLayer:
@@ -37,7 +40,8 @@ def _metric_layer(spark: SparkSession, args: Namespace) -> MetricLayer:
 
 def update(spark: SparkSession, args: Namespace) -> DataFrame:
     """Bring bronze, silver and gold up to date with a landing area, and report on the quality rules."""
-    landing = (LandingArchive if args.archive else LandingFolder)(spark, args.landing, args.files_per_batch)
+    kind = LandingArchive if args.archive else LandingFolder
+    landing = kind(spark, args.landing, args.files_per_batch) if args.landing else None
     warehouse = _warehouse(spark, args)
     run = warehouse.full_refresh if args.full else warehouse.update
     run(Deliveries(landing, dict(args.history)), args.as_of)
@@ -49,6 +53,13 @@ def totals(spark: SparkSession, args: Namespace) -> DataFrame:
     return _warehouse(spark, args).control_totals()
 
 
+def publish(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Enter every table in Spark's catalog as NAMESPACE.TABLE, and report their data dictionary."""
+    warehouse = _warehouse(spark, args)
+    warehouse.publish()
+    return data_dictionary(spark, [f"{args.namespace}.{name}" for name in warehouse.definitions])
+
+
 def sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a SQL query over the warehouse's tables."""
     _warehouse(spark, args).register_views()
@@ -83,6 +94,13 @@ def dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
     return ReplacedTable(Folder(spark, args.warehouse) / "dashboard").replace(answers)
 
 
+def refresh(spark: SparkSession, args: Namespace) -> DataFrame:
+    """After an update: deploy the metric views, refresh their pre-aggregates, then answer and store the dashboard."""
+    layer, requests = _metric_layer(spark, args), spark.read.parquet(args.requests)
+    answers = update_semantic_layer(layer, requests, STANDARD_VIEWS, *args.views).answers
+    return ReplacedTable(Folder(spark, args.warehouse) / "dashboard").replace(answers)
+
+
 def govern(spark: SparkSession, args: Namespace) -> DataFrame:
     """Redeploy the views whose semantic tags the audit log shows as newly assigned."""
     governor = Governor(Folder(spark, args.warehouse) / "governance", _metric_layer(spark, args), args.since)
@@ -90,10 +108,23 @@ def govern(spark: SparkSession, args: Namespace) -> DataFrame:
     return governor.redeploy(audit_log, tag_map, STANDARD_VIEWS, *args.views)
 
 
-def query(spark: SparkSession, args: Namespace) -> DataFrame:
+def query(spark: SparkSession, args: Namespace) -> DataFrame | None:
     """Run a ready-made report, stream or model over a folder of input tables."""
+    function = ready_made_queries()[args.name]
     options = {name: getattr(args, name) for name in _QUERY_OPTIONS if getattr(args, name, None) is not None}
-    return ready_made_queries()[args.name](spark, args.data, **options)
+    if "deliver" not in inspect.signature(function).parameters:
+        return function(spark, args.data, **options)
+
+    # This job records its progress, which it may do only once its result is out.
+    function(spark, args.data, deliver=partial(_put_out, output=args.output), **options)
+    return None
+
+
+def _put_out(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(_PREVIEW_ROWS, truncate=False)
 
 
 def _assignment(text: str) -> tuple[str, str]:
@@ -113,8 +144,16 @@ _QUERY_OPTIONS = {
     "target": (str, "folder in which tables, checkpoints and models are kept between runs"),
     "as_of": (date.fromisoformat, "day on which ages are measured"),
     "cut_off": (_instant, "use only the records ingested before this time (UTC)"),
+    "earlier_close": (date.fromisoformat, "day of the close to compare with"),
+    "first_month": (date.fromisoformat, "a day in the first month to cover"),
+    "months": (int, "number of months to cover"),
+    "history_start": (date.fromisoformat, "first day of the cash to learn from"),
+    "first_week": (date.fromisoformat, "day on which the first forecast week begins"),
+    "weeks": (int, "number of weeks to forecast"),
+    "scored_from": (date.fromisoformat, "claims for care before this day train the model; the others are scored"),
+    "hash_bits": (int, "the model has 2 to this power weights; allow a few per provider"),
     "seed": (int, "seed of the draw"),
-    "namespace": (str, "namespace of the metric views"),
+    "namespace": (str, "namespace of the tables and metric views"),
 }
 
 
@@ -130,11 +169,9 @@ def _parser() -> ArgumentParser:
     stored.add_argument("warehouse", help="folder that holds the tables")
     stored.add_argument("--tables", action="append", default=[], metavar="FOLDER", help="more or amended tables")
     stored.add_argument("--transforms", metavar="MODULE:NAME", help="a mapping of their transforms by table name")
+    stored.add_argument("--namespace", default=DEFAULT_NAMESPACE, help="namespace of the tables and metric views")
 
-    metrics = ArgumentParser(add_help=False, parents=[stored])
-    metrics.add_argument("--namespace", default=DEFAULT_NAMESPACE, help="namespace of the metric views")
-
-    deploying = ArgumentParser(add_help=False, parents=[metrics])
+    deploying = ArgumentParser(add_help=False, parents=[stored])
     deploying.add_argument("--views", action="append", default=[], metavar="FOLDER", help="more view definitions")
 
     parser = ArgumentParser(prog="claimtally", description="Reconcile medical claims with payer remittances.")
@@ -146,7 +183,7 @@ def _parser() -> ArgumentParser:
         return added
 
     add = command(update, stored).add_argument
-    add("landing", help="folder with one subfolder of JSON-lines files per feed")
+    add("landing", nargs="?", help="folder with a subfolder of JSON-lines files per feed that has no path of its own")
     add("--archive", action="store_true", help="the landing area is a Parquet table with one row per file")
     add("--history", action="append", default=[], type=_assignment, metavar="TABLE=PATH", help="earlier bronze records")
     add("--files-per-batch", type=int, help="take in at most this many files per micro-batch")
@@ -154,11 +191,12 @@ def _parser() -> ArgumentParser:
     add("--full", action="store_true", help="rebuild every table from all deliveries")
 
     command(totals, stored)
+    command(publish, stored)
     command(sql, stored).add_argument("statement")
     command(superseded, stored)
     command(deploy, deploying)
 
-    add = command(ask, metrics).add_argument
+    add = command(ask, stored).add_argument
     add("view")
     add("--by", nargs="+", default=[], metavar="DIMENSION", help="none gives the grand total")
     add("--measures", nargs="+", metavar="MEASURE", help="all by default")
@@ -166,7 +204,8 @@ def _parser() -> ArgumentParser:
     add("--subtotals", choices=["cube", "rollup"])
     add("--fresh", action="store_true", help="read the source rows even where a pre-aggregate could answer")
 
-    command(dashboard, metrics).add_argument("requests", help="Parquet table of saved questions")
+    command(dashboard, stored).add_argument("requests", help="Parquet table of saved questions")
+    command(refresh, deploying).add_argument("requests", help="Parquet table of saved questions")
 
     add = command(govern, deploying).add_argument
     add("audit_log", help="Parquet table of audit events")
@@ -187,8 +226,5 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     """Run one subcommand, in ``spark`` if it is given."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    result = args.run(spark or build_session(), args)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(_PREVIEW_ROWS, truncate=False)
+    if (result := args.run(spark or build_session(), args)) is not None:
+        _put_out(result, args.output)

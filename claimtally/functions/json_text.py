@@ -21,6 +21,12 @@ _NEXT_REWRITTEN_NUMBER = (
     rf'\G((?:[^":]++|{_STRING}|:(?!\s*+(?:{_REWRITTEN_NUMBER}){_VALUE_END}))*+:\s*+)({_REWRITTEN_NUMBER}){_VALUE_END}'
 )
 
+# Likewise, step up to and over the opening quote of the next field whose value is a string.
+_NEXT_STRING_VALUE = rf'\G((?:[^":]++|{_STRING}|:(?!\s*+"))*+:\s*+")((?:[^"\\]++|\\.)*+")'
+
+# The only field of the object that stands in for a value which no variant can hold.
+_VERBATIM = "_verbatim_json"
+
 # How Spark's name for the type of a variant begins, and the name that the type has here.
 _VALUE_TYPES = {
     "STRING": "string",
@@ -61,9 +67,28 @@ def json_object(text: Column) -> Column:
 def typed_fields(text: Column) -> Column:
     """The top-level fields of a well-formed JSON object as variants, which keep the type of each value.
 
-    A variant cannot hold an object that repeats a name. The fields of a record with such a value are kept as text.
+    A variant cannot hold an object that repeats a name. Such a value is replaced by an object or array, as the case
+    may be, that holds its text for :func:`verbatim`. The record's other fields are not affected.
     """
-    return F.coalesce(F.from_json(text, TYPED_FIELDS), F.from_json(text, "map<string,string>").cast(TYPED_FIELDS))
+
+    def typed(field: Column, marked: Column) -> Column:
+        value, stand_in = field["value"], F.struct(field["value"].alias(_VERBATIM))
+        unheld = F.when(value.startswith("["), F.to_json(F.array(stand_in))).otherwise(F.to_json(stand_in))
+        parsed = F.when(value.isNotNull(), F.coalesce(F.try_parse_json(value), F.parse_json(unheld)))
+        return field.withField("value", F.when(marked.startswith("s"), value.cast("variant")).otherwise(parsed))
+
+    # Read as text, the string "4" looks like the number 4, so a second reading has an s in front of every string.
+    plain = F.from_json(text, "map<string,string>")
+    with_marks = F.from_json(F.regexp_replace(text, _NEXT_STRING_VALUE, "$1s$2"), "map<string,string>")
+    fields = F.zip_with(F.map_entries(plain), F.map_values(with_marks), typed)
+    firsts = F.filter(fields, lambda field, number: F.array_position(F.map_keys(plain), field["key"]) == number + 1)
+    return F.coalesce(F.from_json(text, TYPED_FIELDS), F.map_from_entries(firsts))
+
+
+def verbatim(value: Column) -> Column:
+    """A value of :func:`typed_fields` as it is or, if it only stands in for one, the text of that."""
+    texts = (F.try_variant_get(value, f"${place}.{_VERBATIM}", "variant") for place in ("", "[0]"))
+    return F.coalesce(*texts, value)
 
 
 def value_type(value: Column) -> Column:

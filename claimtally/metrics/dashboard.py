@@ -1,15 +1,18 @@
-"""Answer a table of saved dashboard questions."""
+"""Answer a table of saved dashboard questions, alone or as the last step of updating the metric layer."""
 
 import logging
+from contextlib import suppress
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import batched
+from pathlib import Path
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from claimtally.functions.money import TOTAL_TYPE
-from claimtally.metrics.definitions import UnknownName
 from claimtally.metrics.layer import MetricLayer, one_row_per_measure
 from claimtally.metrics.questions import Question, one_of
 from claimtally.session import run_together
@@ -17,7 +20,8 @@ from claimtally.sources.scratch import scratch_folder
 
 _log = logging.getLogger(__name__)
 
-_QUESTIONS_AT_ONCE = 12
+# This many requests are fetched at a time, and share their source rows.
+_REQUESTS_AT_ONCE = 1_000
 
 _ANSWER_SCHEMA = f"request_id bigint, group_label string, measure_name string, measure_value {TOTAL_TYPE}"
 
@@ -30,35 +34,58 @@ class Dashboard:
     rejected: dict[int, str]
 
 
+def update_semantic_layer(layer: MetricLayer, requests: DataFrame, *folders: Path | str) -> Dashboard:
+    """After a data update: deploy the views in ``folders``, replace their pre-aggregates, and answer ``requests``.
+
+    The answers end with a row for the ``control_total`` of each stored pre-aggregate that names one, without a request
+    id and labelled ``preaggregate``. If a view is invalid, nothing is refreshed or answered.
+    """
+    names, controls = layer.deploy(*folders), []
+    refreshed = run_together(requests.sparkSession, [partial(layer.refresh, name) for name in names])
+    for name, stored in zip(names, refreshed, strict=True):
+        for title, preaggregate in layer.view(name).preaggregates.items():
+            if measure := preaggregate.control_total:
+                labels = map(F.lit, (None, "preaggregate", measure))
+                controls.append(stored[title].select(*labels, F.sum(measure).cast(TOTAL_TYPE)))
+    dashboard = answer_requests(layer, requests)
+    return Dashboard(reduce(DataFrame.union, controls, dashboard.answers), dashboard.rejected)
+
+
 def answer_requests(layer: MetricLayer, requests: DataFrame) -> Dashboard:
-    """Answer each saved request from the deployed views. An invalid request is reported and stops no other.
+    """Answer each saved request from the deployed views. One that is invalid or fails is reported and stops no other.
 
     A request has a ``request_id``, a ``metric_view``, lists of ``dimension_names`` and ``measure_names``, and an
     optional ``filter_dimension`` that must equal ``filter_value``. A group is labelled by its values, joined by '|'.
 
-    Each request is a job of its own, so it reads only its columns, pushes its filter into the scan, and uses a
-    pre-aggregate where one fits.
+    A request uses a pre-aggregate where an up-to-date one fits. The others share one join of their view's sources.
     """
     spark, rejected = requests.sparkSession, {}
     answers = scratch_folder(spark)
 
-    def store(request: Row) -> None:
+    def store(prepared: MetricLayer, request: Row) -> None:
         try:
-            answer = _answer(layer, request)
-        except (UnknownName, ValueError) as error:
-            _log.warning("request %s is not answered: %s", request.request_id, error)
+            _answer(prepared, request).write.parquet((answers / str(request.request_id)).path)
+        except (LookupError, ValueError, PySparkException, Py4JJavaError) as error:
             rejected[request.request_id] = str(error)
-        else:
-            answer.write.parquet((answers / str(request.request_id)).path)
-
-    for some in batched(requests.toLocalIterator(), _QUESTIONS_AT_ONCE):
-        run_together(spark, [partial(store, request) for request in some])
+            _log.warning("request %s is not answered: %.500s", request.request_id, error)
+
+    for some in batched(requests.toLocalIterator(), _REQUESTS_AT_ONCE):
+        questions = []
+        for request in some:
+            with suppress(ValueError):
+                questions.append((request.metric_view, _question(request)))
+        prepared = layer.prepared_for(questions)
+        run_together(spark, [partial(store, prepared, request) for request in some])
     return Dashboard(spark.read.schema(_ANSWER_SCHEMA).parquet(answers.path, recursiveFileLookup=True), rejected)
 
 
-def _answer(layer: MetricLayer, request: Row) -> DataFrame:
+def _question(request: Row) -> Question:
     filters = {} if request.filter_dimension is None else {request.filter_dimension: one_of(request.filter_value)}
-    groups = layer.ask(request.metric_view, Question(request.dimension_names, request.measure_names, filters))
+    return Question(request.dimension_names, request.measure_names, filters)
+
+
+def _answer(layer: MetricLayer, request: Row) -> DataFrame:
+    groups = layer.ask(request.metric_view, _question(request))
     values = (F.coalesce(F.col(name).cast("string"), F.lit("(null)")) for name in request.dimension_names)
     return groups.select(
         F.lit(request.request_id).cast("bigint").alias("request_id"),

@@ -4,7 +4,6 @@ import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from graphlib import CycleError, TopologicalSorter
-from hashlib import sha256
 from pathlib import Path
 from typing import Self
 
@@ -81,8 +80,15 @@ class Join:
 
 @dataclass(frozen=True, kw_only=True)
 class Preaggregate:
+    """``control_total`` names the measure that is summed to prove a refresh."""
+
     dimensions: Sequence[str]
     measures: Sequence[str]
+    control_total: str | None = None
+
+    def __post_init__(self):
+        if self.control_total not in (None, *self.measures):
+            raise ValueError(f"the control total {self.control_total} is not among the pre-aggregate's measures")
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -131,9 +137,14 @@ class MetricView:
         if unknown:
             raise UnknownName(f"{self.name} has no {', no '.join(unknown)}")
 
-    def fingerprint(self) -> str:
-        """A short hash that changes whenever the definition does."""
-        return sha256(repr(self).encode()).hexdigest()[:12]
+    @property
+    def tables(self) -> list[str]:
+        return [self.source, *(join.source for join in self.joins.values())]
+
+    @property
+    def row_source(self) -> str:
+        """A text that is equal for views with the same source rows."""
+        return repr((self.source, self.joins))
 
     def measure_order(self) -> list[str]:
         """All measures, each after those it is computed from."""

@@ -40,10 +40,13 @@ def tag_assignments(audit_log: DataFrame, after: datetime, prefix: str = SEMANTI
 
 
 class TagPoller:
-    """Polls the audit log from a stored watermark, which is ``start`` until the first events are delivered."""
+    """Polls the audit log from a stored watermark, which is ``start`` until the first events are delivered.
+
+    ``events`` keeps what every poll found, so a reader that missed a delivery can still catch up.
+    """
 
     def __init__(self, folder: Folder, start: datetime):
-        self._events = ReplacedTable(folder / "last_poll")
+        self.events = AppendedTable(folder / "events")
         self._watermarks = Published(folder / "watermark")
         self._start = start
 
@@ -53,12 +56,13 @@ class TagPoller:
 
     @contextmanager
     def poll(self, audit_log: DataFrame) -> Iterator[DataFrame]:
-        """Yield the new assignments. The watermark passes them only if the block ends without an error."""
-        events = self._events.replace(tag_assignments(audit_log, self.watermark()))
+        """Yield the new assignments. If the block fails, the watermark stays and the next poll yields them again."""
+        watermark, finished_polls = self.watermark(), len(self._watermarks.editions())
+        events = self.events.append(tag_assignments(audit_log, watermark), batch_id=finished_polls)
         yield events
-        newest = events.agg(F.max(F.unix_micros("event_time"))).first()[0]
-        if newest is not None:
-            self._watermarks.publish_note("time", (_EPOCH + timedelta(microseconds=newest)).isoformat())
+        if (newest := events.agg(F.max(F.unix_micros("event_time"))).first()[0]) is not None:
+            watermark = _EPOCH + timedelta(microseconds=newest)
+        self._watermarks.publish_note("time", watermark.isoformat())
 
 
 def views_reached(assignments: DataFrame, tag_view_map: DataFrame) -> DataFrame:

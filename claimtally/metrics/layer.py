@@ -1,49 +1,73 @@
 """The metric views deployed to a namespace, with their stored pre-aggregates."""
 
 import json
+from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Sequence
-from functools import reduce
+from contextlib import suppress
+from copy import copy
+from functools import cache, partial, reduce
+from hashlib import sha256
 from pathlib import Path
+from typing import Self
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimtally.functions.money import TOTAL_TYPE
 from claimtally.metrics.definitions import MetricView, UnknownName, definition_files, read_settings
-from claimtally.metrics.questions import Question, answer_from_preaggregate, answer_from_source, can_answer, source_rows
+from claimtally.metrics.questions import (
+    Question,
+    answer_from_preaggregate,
+    answer_from_source,
+    can_answer,
+    columns_named,
+    projected,
+    source_rows,
+    sql_used,
+)
+from claimtally.metrics.sources import DerivedTables
+from claimtally.plans.definitions import DEFAULT_NAMESPACE
+from claimtally.plans.warehouse import Warehouse
+from claimtally.session import run_together
 from claimtally.sources.folders import Folder
+from claimtally.sources.scratch import materialize
 from claimtally.sources.stored import Published, ReplacedTable
 
-DEFAULT_NAMESPACE = "recon"
+Tables = Callable[[str], DataFrame]
 
 
 class MetricLayer:
     """Deploys views below ``folder`` and answers questions to them, in this session or any later one.
 
-    ``tables`` opens the namespace's tables by their bare name, as :meth:`Warehouse.read` does. Tables of other
-    namespaces, and all tables if it is not given, are looked up in Spark's catalog.
+    ``tables`` opens the namespace's tables by their bare name, as :meth:`Warehouse.read` does. By default they are
+    those of the data folder on which the views were deployed, or of the warehouse in ``folder``. All other tables are
+    looked up in Spark's catalog.
     """
 
-    def __init__(
-        self, folder: Folder, namespace: str = DEFAULT_NAMESPACE, tables: Callable[[str], DataFrame] | None = None
-    ):
+    def __init__(self, folder: Folder, namespace: str = DEFAULT_NAMESPACE, tables: Tables | None = None):
         self.namespace = namespace
         self._folder = folder / "metrics" / namespace
         self._deployments = Published(self._folder / "views")
-        self._tables = tables
+        self._bindings = Published(self._folder / "data_folder")
+        self._tables = tables or self._recorded_tables(folder)
+        self._shared_rows: dict[str, DataFrame] = {}
 
     def deploy(self, *folders: Path | str, only: Collection[str] | None = None) -> list[str]:
         """Create or replace the views defined in these folders, or ``only`` some of them, and return their names.
 
-        One invalid definition stops the whole deployment. Other deployed views stay as they are.
+        Each view is analysed against its tables, if they exist yet. One invalid definition stops the whole deployment.
+        Other deployed views stay as they are.
         """
         files = {name: path for name, path in definition_files(*folders).items() if only is None or name in only}
         incoming = {name: read_settings(path, self.namespace) for name, path in files.items()}
-        for name, settings in incoming.items():
-            MetricView.from_settings(name, settings)
-        deployed = self._deployed()
-        if deployed | incoming != deployed:
-            self._deployments.publish_note("views", json.dumps(deployed | incoming, indent=1))
+        views, shape = [MetricView.from_settings(*entry) for entry in incoming.items()], cache(self._shape)
+        for view in views:
+            if all(map(self._can_open, view.tables)):
+                _analyse(view, shape)
+        if isinstance(self._tables, DerivedTables):
+            _note_if_changed(self._bindings, self._tables.note())
+        _note_if_changed(self._deployments, json.dumps(self._deployed() | incoming, indent=1))
         return list(incoming)
 
     def views(self) -> dict[str, MetricView]:
@@ -57,35 +81,64 @@ class MetricLayer:
     def refresh(self, name: str) -> dict[str, DataFrame]:
         """Replace each of a view's pre-aggregates from its source rows, and return them by name."""
         view = self.view(name)
-        rows = source_rows(view, self._table)
+        tables = self._preaggregate_tables(view)
         return {
-            title: self._stored(view, title).replace(
-                answer_from_source(view, Question(stored.dimensions, stored.measures), rows)
-            )
+            title: tables[title].replace(self._from_source(view, Question(stored.dimensions, stored.measures)))
             for title, stored in view.preaggregates.items()
         }
 
     def preaggregate_for(self, name: str, question: Question) -> str | None:
-        """The coarsest stored pre-aggregate that can answer the question, if there is one."""
+        """The coarsest pre-aggregate that can answer the question and is up to date, if there is one."""
         view = self.view(name)
         by_size = sorted(view.preaggregates.items(), key=lambda entry: len(entry[1].dimensions))
-        able = (title for title, stored in by_size if can_answer(view, question, stored))
-        return next((title for title in able if self._stored(view, title).exists()), None)
+        able = [title for title, stored in by_size if can_answer(view, question, stored)]
+        if not able or not (self._folder / "preaggregates" / name).exists():
+            return None
+        tables = self._preaggregate_tables(view)
+        return next((title for title in able if tables[title].exists()), None)
 
     def ask(self, name: str, question: Question, fresh: bool = False) -> DataFrame:
-        """Answer from a pre-aggregate, as of its last refresh, where one can; otherwise from the source rows.
+        """Answer from a pre-aggregate where that gives just what the source rows would; otherwise from those.
 
         ``fresh`` always reads the source rows.
         """
         view = self.view(name)
         view.check_names(question.dimensions_used, question.measures)
         if not fresh and (title := self.preaggregate_for(name, question)):
-            return answer_from_preaggregate(view, question, view.preaggregates[title], self._stored(view, title).read())
-        return answer_from_source(view, question, source_rows(view, self._table))
+            rows = self._preaggregate_tables(view)[title].read()
+            return answer_from_preaggregate(view, question, view.preaggregates[title], rows)
+        return self._from_source(view, question)
+
+    def prepared_for(self, questions: Iterable[tuple[str, Question]]) -> Self:
+        """A layer for answering just these questions, each given with its view's name.
+
+        Source rows that several of them need, and that take work to compute, are computed now and once, cut down to
+        the columns in use. A question that cannot be answered is passed over here and fails when it is asked.
+        """
+        by_rows = defaultdict(list)
+        for name, question in questions:
+            with suppress(LookupError, AnalysisException):
+                view = self.view(name)
+                view.check_names(question.dimensions_used, question.measures)
+                takes_work = view.joins or isinstance(self._tables, DerivedTables)
+                if takes_work and not self.preaggregate_for(name, question):
+                    by_rows[view.row_source].append((view, question))
+        prepared = copy(self)
+        prepared._shared_rows = {}
+
+        def share(asked: list[tuple[MetricView, Question]]) -> None:
+            view, sql = asked[0][0], sql_used(asked)
+            if len(asked) > 1 and columns_named(sql) is not None:
+                with suppress(LookupError, AnalysisException):
+                    prepared._shared_rows[view.row_source] = materialize(projected(view, self._rows(view, sql), sql))
+
+        run_together(self._folder.spark, [partial(share, asked) for asked in by_rows.values()])
+        return prepared
 
     def grand_totals(self, names: Iterable[str]) -> DataFrame:
         """Every measure of these views over all their source rows, one per row."""
-        return reduce(DataFrame.union, map(self._grand_totals, names))
+        totals = run_together(self._folder.spark, [partial(self._grand_totals, name) for name in names])
+        return reduce(DataFrame.union, totals)
 
     def _grand_totals(self, name: str) -> DataFrame:
         measures = list(self.view(name).measures)
@@ -96,15 +149,62 @@ class MetricLayer:
         editions = self._deployments.editions()
         return json.loads(editions[-1].note()) if editions else {}
 
-    def _stored(self, view: MetricView, title: str) -> ReplacedTable:
-        # The fingerprint keeps a changed view from answering with figures that its former definition produced.
-        return ReplacedTable(self._folder / "preaggregates" / view.name / f"{title}_{view.fingerprint()}")
-
-    def _table(self, name: str) -> DataFrame:
-        namespace, _, bare_name = name.rpartition(".")
-        if self._tables and namespace == self.namespace:
-            return self._tables(bare_name)
-        return self._folder.spark.table(name)
+    def _recorded_tables(self, folder: Folder) -> Tables | None:
+        if self._bindings.exists():
+            return DerivedTables.from_note(folder.spark, self._bindings.newest().note())
+        warehouse = Warehouse(folder, namespace=self.namespace)
+        return warehouse.read if warehouse.exists() else None
+
+    def _from_source(self, view: MetricView, question: Question) -> DataFrame:
+        if (rows := self._shared_rows.get(view.row_source)) is None:
+            rows = self._rows(view, sql_used([(view, question)]))
+        return answer_from_source(view, question, rows)
+
+    def _rows(self, view: MetricView, sql: str) -> DataFrame:
+        return source_rows(view, partial(self._table, columns=columns_named(sql)))
+
+    def _preaggregate_tables(self, view: MetricView) -> dict[str, ReplacedTable]:
+        """Where the view's pre-aggregates belong. That changes with its definition and with its sources' files, so a
+        stale one is never found."""
+        stamp = sha256(repr((view, [self._version(name) for name in view.tables])).encode()).hexdigest()[:16]
+        folder = self._folder / "preaggregates" / view.name
+        return {title: ReplacedTable(folder / f"{title}_{stamp}") for title in view.preaggregates}
+
+    def _version(self, name: str) -> str | list[str]:
+        if self._is_own(name) and isinstance(self._tables, DerivedTables):
+            return self._tables.note()
+        return sorted(self._table(name).inputFiles())
+
+    def _is_own(self, name: str) -> bool:
+        return self._tables is not None and name.rpartition(".")[0] == self.namespace
+
+    def _can_open(self, name: str) -> bool:
+        try:
+            return self._is_own(name) or self._folder.spark.catalog.tableExists(name)
+        except AnalysisException:
+            return False
+
+    def _table(self, name: str, columns: frozenset[str] | None = None) -> DataFrame:
+        if not self._is_own(name):
+            return self._folder.spark.table(name)
+        tables = self._tables.needing(columns) if isinstance(self._tables, DerivedTables) else self._tables
+        return tables(name.rpartition(".")[2])
+
+    def _shape(self, name: str) -> DataFrame:
+        """The table's columns without its plan, which is all that analysis needs."""
+        return self._folder.spark.read.schema(self._table(name).schema).parquet()
+
+
+def _analyse(view: MetricView, table: Tables) -> None:
+    try:
+        answer_from_source(view, Question(list(view.dimensions), list(view.measures)), source_rows(view, table))
+    except (AnalysisException, LookupError) as error:
+        raise ValueError(f"{view.name} does not fit its tables: {error}") from error
+
+
+def _note_if_changed(notes: Published, note: str) -> None:
+    if not notes.exists() or notes.newest().note() != note:
+        notes.publish_note(notes.folder.name, note)
 
 
 def one_row_per_measure(measures: Sequence[str]) -> Column:

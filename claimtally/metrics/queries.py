@@ -3,24 +3,23 @@
 Views, pre-aggregates and watermarks are kept below ``target`` if it is given, otherwise in a scratch folder.
 """
 
-from collections.abc import Callable, Collection, Sequence
-from datetime import UTC, datetime
-from functools import cache, partial
+from collections.abc import Callable
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimtally.metrics.dashboard import answer_requests
-from claimtally.metrics.definitions import OPTIONAL_VIEWS, STANDARD_VIEWS
+from claimtally.metrics.definitions import OPTIONAL_VIEWS, STANDARD_VIEWS, definition_files
 from claimtally.metrics.governance import Governor, TagPoller
-from claimtally.metrics.layer import DEFAULT_NAMESPACE, MetricLayer
+from claimtally.metrics.layer import MetricLayer
 from claimtally.metrics.questions import Question, one_of
+from claimtally.metrics.sources import DerivedTables
 from claimtally.plans import gold
 from claimtally.plans.books import YEAR_END, Books
-from claimtally.reports.balances import AMOUNTS
-from claimtally.session import run_together
+from claimtally.plans.definitions import DEFAULT_NAMESPACE
 from claimtally.sources.inputs import read_table
-from claimtally.sources.scratch import materialize, target_folder
+from claimtally.sources.scratch import target_folder
 from claimtally.sources.stored import ReplacedTable
 
 FIRST_WATERMARK = datetime(2025, 1, 1, tzinfo=UTC)
@@ -30,42 +29,21 @@ _DENIALS = "denial_rate_by_payer"
 _AGING = "recon_exception_aging"
 _RECEIVABLES = "ar_aging_by_provider"
 
-_FEED_TABLES = ("gold_claims", "silver_eobs")
-
-
-def _source_tables(books: Books, reason: Sequence[str], stored: Collection[str]) -> Callable[[str], DataFrame]:
-    """The views' source tables by name, derived from the books and cut down to what the shipped views use.
-
-    The long denial ``reason`` columns are read only if named. The ``stored`` tables are computed now and once, for
-    jobs that read them several times.
-    """
-    derivations = {
-        "gold_claims": lambda: books.charges().drop("patient_id", "payer_id", "submission_date"),
-        "silver_eobs": lambda: books.eobs.current("payment_date", *AMOUNTS, "adjudication_status", *reason),
-        "gold_eobs": lambda: gold.eob_variances(*map(table, _FEED_TABLES)),
-        "gold_exceptions": lambda: gold.exception_pairs(*map(table, _FEED_TABLES), YEAR_END).drop("eob_id"),
-    }
-
-    @cache
-    def table(name: str) -> DataFrame:
-        rows = derivations[name]()
-        return materialize(rows) if name in stored else rows
-
-    for level in (_FEED_TABLES, derivations):
-        run_together(books.spark, [partial(table, name) for name in level if name in stored])
-    return table
-
 
 def _deployed(
     spark: SparkSession,
     data_dir: str,
+    view: str | None,
     target: str | None = None,
+    as_of: date = YEAR_END,
     namespace: str = DEFAULT_NAMESPACE,
-    reason: Sequence[str] = (),
-    stored: Collection[str] = (),
 ) -> MetricLayer:
-    layer = MetricLayer(target_folder(spark, target), namespace, _source_tables(Books(spark, data_dir), reason, stored))
-    layer.deploy(STANDARD_VIEWS)
+    """A layer over the data folder with one ``view`` deployed, or with all standard views."""
+    layer = MetricLayer(target_folder(spark, target), namespace, DerivedTables(Books(spark, data_dir), as_of))
+    if view:
+        layer.deploy(STANDARD_VIEWS, OPTIONAL_VIEWS, only=[view])
+    else:
+        layer.deploy(STANDARD_VIEWS)
     return layer
 
 
@@ -74,58 +52,65 @@ def _all_measures(layer: MetricLayer, view: str, *dimensions: str, subtotals: st
 
 
 def metric_views_deploy(
-    spark: SparkSession, data_dir: str, target: str | None = None, namespace: str = DEFAULT_NAMESPACE
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    namespace: str = DEFAULT_NAMESPACE,
+    as_of: date = YEAR_END,
 ) -> DataFrame:
     """Create or replace every standard view in ``namespace``, and prove each by the grand totals of its measures."""
-    layer = _deployed(spark, data_dir, target, namespace)
-    return layer.grand_totals(layer.views())
+    layer = _deployed(spark, data_dir, None, target, as_of, namespace)
+    return layer.grand_totals(definition_files(STANDARD_VIEWS))
 
 
 def daily_variance_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Refresh the pre-aggregate of billed, paid and variance by day of service, payer and claim type."""
-    return _deployed(spark, data_dir, target).refresh(_VARIANCE)["daily_variance"]
+    return _deployed(spark, data_dir, _VARIANCE, target).refresh(_VARIANCE)["daily_variance"]
 
 
 def daily_denial_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Refresh the pre-aggregate of denials by payer, fiscal period and claim type."""
-    return _deployed(spark, data_dir, target).refresh(_DENIALS)["daily_denial_by_payer"]
+    return _deployed(spark, data_dir, _DENIALS, target).refresh(_DENIALS)["daily_denial_by_payer"]
 
 
-def daily_aging_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def daily_aging_refresh(
+    spark: SparkSession, data_dir: str, target: str | None = None, as_of: date = YEAR_END
+) -> DataFrame:
     """Refresh the pre-aggregate of open exceptions by age bucket, payer and fiscal year."""
-    return _deployed(spark, data_dir, target).refresh(_AGING)["daily_aging"]
+    return _deployed(spark, data_dir, _AGING, target, as_of).refresh(_AGING)["daily_aging"]
 
 
-def daily_provider_ar_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def daily_provider_ar_refresh(
+    spark: SparkSession, data_dir: str, target: str | None = None, as_of: date = YEAR_END
+) -> DataFrame:
     """Refresh the pre-aggregate of receivables by provider organisation, age bucket and fiscal year."""
-    return _deployed(spark, data_dir, target).refresh(_RECEIVABLES)["daily_ar_by_provider"]
+    return _deployed(spark, data_dir, _RECEIVABLES, target, as_of).refresh(_RECEIVABLES)["daily_ar_by_provider"]
 
 
 def variance_by_payer_provider(spark: SparkSession, data_dir: str) -> DataFrame:
     """Billed, paid and denied money by payer and provider organisation."""
-    return _all_measures(_deployed(spark, data_dir), _VARIANCE, "payer_name", "provider_organization")
+    return _all_measures(_deployed(spark, data_dir, _VARIANCE), _VARIANCE, "payer_name", "provider_organization")
 
 
 def variance_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payment variance by fiscal year and the remittance's status; unanswered claims have a null status."""
-    return _all_measures(_deployed(spark, data_dir), _VARIANCE, "fiscal_year", "adjudication_status")
+    return _all_measures(_deployed(spark, data_dir, _VARIANCE), _VARIANCE, "fiscal_year", "adjudication_status")
 
 
 def denial_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payer's denials by reason code and full description."""
-    layer = _deployed(spark, data_dir, reason=gold.DENIAL_REASON)
-    return _all_measures(layer, _DENIALS, "payer_name", *gold.DENIAL_REASON)
+    return _all_measures(_deployed(spark, data_dir, _DENIALS), _DENIALS, "payer_name", *gold.DENIAL_REASON)
 
 
-def exception_aging_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def exception_aging_cube(spark: SparkSession, data_dir: str, as_of: date = YEAR_END) -> DataFrame:
     """The aging measures for every combination of age bucket, payer and status, for drilling down."""
     dimensions = ("ar_aging_bucket", "payer_name", "adjudication_status")
-    return _all_measures(_deployed(spark, data_dir), _AGING, *dimensions, subtotals="cube")
+    return _all_measures(_deployed(spark, data_dir, _AGING, as_of=as_of), _AGING, *dimensions, subtotals="cube")
 
 
-def provider_ar_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+def provider_ar_subtotals(spark: SparkSession, data_dir: str, as_of: date = YEAR_END) -> DataFrame:
     """Receivables per provider number, with a subtotal per organisation and a grand total."""
-    layer = _deployed(spark, data_dir)
+    layer = _deployed(spark, data_dir, _RECEIVABLES, as_of=as_of)
     levels = _all_measures(layer, _RECEIVABLES, "provider_organization", "provider_npi", subtotals="rollup")
     row_level = F.get(F.lit(["npi", "organization", "total"]), F.bit_count("rolled_up"))
     return levels.select(row_level.alias("row_level"), *levels.drop("rolled_up").columns)
@@ -133,7 +118,7 @@ def provider_ar_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preaggregate_rollup(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Variance by payer and fiscal year, which the daily pre-aggregate answers without the claims being read again."""
-    layer = _deployed(spark, data_dir, target)
+    layer = _deployed(spark, data_dir, _VARIANCE, target)
     layer.refresh(_VARIANCE)
     measures = ["total_billed", "total_paid", "total_variance", "variance_rate"]
     return layer.ask(_VARIANCE, Question(["payer_name", "fiscal_year"], measures))
@@ -141,7 +126,7 @@ def preaggregate_rollup(spark: SparkSession, data_dir: str, target: str | None =
 
 def preaggregate_fallback(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The age of undecided exceptions by payer. The pre-aggregate lacks the status, so the source rows answer."""
-    layer = _deployed(spark, data_dir, target, stored=["gold_exceptions"])
+    layer = _deployed(spark, data_dir, _AGING, target)
     layer.refresh(_AGING)
     undecided = {"adjudication_status": one_of("pending", "partial")}
     return layer.ask(_AGING, Question(["payer_name"], list(layer.view(_AGING).measures), undecided))
@@ -149,23 +134,31 @@ def preaggregate_fallback(spark: SparkSession, data_dir: str, target: str | None
 
 def added_metric_view(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Remittance yield by payer and month, from a view that consists of nothing but its definition file."""
-    layer = _deployed(spark, data_dir, target)
-    layer.deploy(OPTIONAL_VIEWS)
+    layer = _deployed(spark, data_dir, "remittance_yield", target)
     return _all_measures(layer, "remittance_yield", "payer_name", "payment_month")
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Answer and store every saved dashboard question. The source tables are computed once for all of them."""
-    layer = _deployed(spark, data_dir, target, reason=gold.DENIAL_REASON, stored=[*_FEED_TABLES, "gold_exceptions"])
+def dashboard_refresh(
+    spark: SparkSession, data_dir: str, target: str | None = None, as_of: date = YEAR_END
+) -> DataFrame:
+    """Answer and store every saved dashboard question. The source rows are computed once for all of them."""
+    layer = _deployed(spark, data_dir, None, target, as_of)
     dashboard = answer_requests(layer, read_table(spark, data_dir, "metric_requests"))
     return ReplacedTable(target_folder(spark, target) / "dashboard").replace(dashboard.answers)
 
 
-def audit_tag_poll(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """The semantic tag assignments in the audit log since the stored watermark, which then moves past them."""
+def audit_tag_poll(
+    spark: SparkSession, data_dir: str, target: str | None = None, deliver: Callable[[DataFrame], object] | None = None
+) -> DataFrame:
+    """The semantic tag assignments in the audit log since the stored watermark.
+
+    They are appended to a lasting table and passed to ``deliver``, and only then does the watermark move past them.
+    """
     poller = TagPoller(target_folder(spark, target) / "tag_poll", FIRST_WATERMARK)
     with poller.poll(read_table(spark, data_dir, "audit_log")) as assignments:
-        return assignments
+        if deliver:
+            deliver(assignments)
+    return assignments
 
 
 def governed_views_redeploy(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

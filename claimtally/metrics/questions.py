@@ -1,6 +1,7 @@
 """Answer a question to a metric view, from its source rows or from a pre-aggregate."""
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+import re
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Literal
 
@@ -15,6 +16,9 @@ Condition = Callable[[Column], Column]
 
 _ROLL_UP = {"sum": F.sum, "count": lambda name: F.coalesce(F.sum(name), F.lit(0)), "min": F.min, "max": F.max}
 
+_COUNT_OF_ROWS = re.compile(r"count\(\s*\*\s*\)")
+_ALL_COLUMNS = re.compile(r"([(,.]|distinct)\s*\*")
+
 
 @dataclass(frozen=True)
 class Question:
@@ -55,6 +59,38 @@ def source_rows(view: MetricView, table: Callable[[str], DataFrame]) -> DataFram
     return rows
 
 
+def sql_used(asked: Iterable[tuple[MetricView, Question]]) -> str:
+    """All the SQL, in lower case, that answering these questions from source rows evaluates."""
+    parts = []
+    for view, question in asked:
+        measures = [view.measures[name] for name in _measures_needed(view, question, ())]
+        parts += [view.dimensions[name].sql for name in question.dimensions_used]
+        parts += [f"{measure.sql} {measure.per or ''}" for measure in measures]
+        parts += [join.condition or " ".join(join.using) for join in view.joins.values()]
+    return " ".join(parts).lower()
+
+
+def columns_named(sql: str) -> frozenset[str] | None:
+    """Every word of :func:`sql_used` that may be a column; None if it may use columns that are no such word."""
+    if "`" in sql or _ALL_COLUMNS.search(_COUNT_OF_ROWS.sub("", sql)):
+        return None
+    return frozenset(re.findall(r"\w+", sql))
+
+
+def projected(view: MetricView, rows: DataFrame, sql: str) -> DataFrame:
+    """Just the columns of :func:`source_rows` that ``sql`` names, in a form that can be stored.
+
+    A stored table loses its aliases, so a column that is named as ``alias.column`` goes into a struct called ``alias``.
+    """
+    held = [name.lower() for name in rows.columns]
+    bare = sorted(name for name in columns_named(sql) if held.count(name) == 1)
+    qualified = {
+        alias: sorted(set(re.findall(rf"\b{alias.lower()}\s*\.\s*(\w+)", sql))) for alias in ("source", *view.joins)
+    }
+    structs = (F.struct(*(f"{alias}.{n}" for n in names)).alias(alias) for alias, names in qualified.items() if names)
+    return rows.select(F.lit(True).alias("_present"), *bare, *structs)
+
+
 def answer_from_source(view: MetricView, question: Question, rows: DataFrame) -> DataFrame:
     """Answer from the view's :func:`source_rows`."""
     dimensions = {name: F.expr(view.dimensions[name].sql) for name in question.dimensions_used}

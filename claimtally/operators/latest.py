@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from claimtally.operators.sieve import near_keys
+
 
 def _precedence(versions: DataFrame, keys: Sequence[str], sequence_by: str) -> list[str]:
     return [sequence_by, *(name for name in versions.columns if name not in (*keys, sequence_by))]
@@ -31,11 +33,33 @@ def latest_per_key(
     """
     wanted = list(columns or versions.columns)
     compared = _precedence(narrowed(versions, keys, sequence_by, wanted), keys, sequence_by)
+    winners = _by_key(versions, keys).agg(F.max(F.struct(*compared)).alias("_latest"))
+    return winners.selectExpr(*_unpacked(wanted, keys))
+
+
+def latest_with_counts(
+    versions: DataFrame, keys: Sequence[str], sequence_by: str, eligible: Column, counted: Sequence[Column]
+) -> DataFrame:
+    """As :func:`latest_per_key` among the ``eligible`` versions, counting all versions in the same pass.
+
+    ``_counts`` holds the number of a key's versions that meet each of the ``counted`` conditions. A key with no
+    eligible version keeps a row of nulls, in which ``_has_winner`` is false.
+    """
+    version = F.when(eligible, F.struct(*_precedence(versions, keys, sequence_by)))
+    counts = F.array(*map(F.count_if, counted)).alias("_counts")
+    winners = _by_key(versions, keys).agg(F.max(version).alias("_latest"), counts)
+    return winners.selectExpr(*_unpacked(versions.columns, keys), "_counts", "_latest IS NOT NULL AS _has_winner")
+
+
+def _by_key(versions: DataFrame, keys: Sequence[str]) -> GroupedData:
     # Spark sorts for this aggregate, which is slow while many rows share their first key. A hash in front avoids that.
     # A single key goes without, so that a join on it can reuse the partitioning.
     spread = [F.xxhash64(*keys)] if len(keys) > 1 else []
-    winners = versions.groupBy(*spread, *keys).agg(F.max(F.struct(*compared)).alias("_latest"))
-    return winners.selectExpr(*(f"`{name}`" if name in keys else f"_latest.`{name}`" for name in wanted))
+    return versions.groupBy(*spread, *keys)
+
+
+def _unpacked(columns: Sequence[str], keys: Sequence[str]) -> list[str]:
+    return [f"`{name}`" if name in keys else f"_latest.`{name}`" for name in columns]
 
 
 def merge_effect(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], sequence_by: str) -> DataFrame:
@@ -46,7 +70,7 @@ def merge_effect(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], se
     """
     version = F.struct(*_precedence(stored, keys, sequence_by))
     arrivals = incoming.groupBy(*keys).agg(F.count("*").alias("incoming_count"), F.max(version).alias("incoming"))
-    touched = stored.join(arrivals, list(keys), "left_semi").groupBy(*keys).agg(F.max(version).alias("before"))
+    touched = near_keys(stored, incoming.select(*keys)).groupBy(*keys).agg(F.max(version).alias("before"))
     return arrivals.join(touched, list(keys), "left").withColumn("after", F.greatest("before", "incoming"))
 
 

@@ -46,24 +46,32 @@ class RuleSet:
         """The names of the rules that a row breaks, separated by commas; empty if there is none."""
         return names_where({name: ~F.expr(rule).eqNullSafe(True) for name, rule in self.rules.items()})
 
-    def _keeps(self) -> Column:
+    def keeps(self) -> Column:
+        """True for the rows that this mode passes on."""
         return self.passes() if self.mode == "drop" else F.lit(True)
 
     def kept(self, rows: DataFrame) -> DataFrame:
         """The rows that this mode passes on."""
-        return rows.where(self._keeps())
+        return rows.where(self.keeps())
+
+    def counted(self) -> list[Column]:
+        """The conditions that a tally counts rows by: every row, those kept, and those that pass each rule."""
+        return [F.lit(True), self.keeps(), *map(F.expr, self.rules.values())]
 
     def tally(self, rows: DataFrame) -> DataFrame:
         """One row per rule with ``passed_count``, ``failed_count`` and the ``kept_count`` of the whole set."""
-        passed = F.array(*(F.count_if(F.expr(rule)) for rule in self.rules.values())).cast("array<bigint>")
-        counts = rows.agg(
-            F.map_from_arrays(F.lit(list(self.rules)).cast("array<string>"), passed).alias("passed"),
-            F.count("*").alias("row_count"),
-            F.count_if(self._keeps()).alias("kept_count"),
+        return self.tally_of(rows.agg(F.array(*map(F.count_if, self.counted())).alias("counts")))
+
+    def tally_of(self, totals: DataFrame) -> DataFrame:
+        """The :meth:`tally`, from one row whose array ``counts`` has the totals of :meth:`counted`."""
+        counts, names = F.col("counts"), F.lit(list(self.rules)).cast("array<string>")
+        passed = counts[F.col("number") + 2]
+        return totals.select(counts, F.posexplode(names).alias("number", "rule_name")).select(
+            "rule_name",
+            passed.alias("passed_count"),
+            (counts[0] - passed).alias("failed_count"),
+            counts[1].alias("kept_count"),
         )
-        per_rule = counts.select(F.explode("passed").alias("rule_name", "passed_count"), "row_count", "kept_count")
-        failed = F.col("row_count") - F.col("passed_count")
-        return per_rule.select("rule_name", "passed_count", failed.alias("failed_count"), "kept_count")
 
     def enforce(self, tally: DataFrame) -> None:
         """In ``fail`` mode, raise :class:`RuleBreach` if the :meth:`tally` shows a broken rule."""

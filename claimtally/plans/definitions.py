@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cache
 from pathlib import Path
+from typing import ClassVar
 
 import yaml
 
@@ -13,6 +14,9 @@ STANDARD_TABLES = Path(__file__).with_name("tables")
 OPTIONAL_TABLES = Path(__file__).with_name("optional_tables")
 AMENDMENTS = Path(__file__).with_name("amendments")
 
+DEFAULT_NAMESPACE = "recon"
+FILE_FORMATS = ("json", "csv", "parquet")
+
 LINEAGE_SCHEMA = "_ingest_ts timestamp, _source_ts timestamp, _source_file string"
 
 _DEFAULTS_FILE = "_defaults.yml"
@@ -29,6 +33,8 @@ class ColumnDefinition:
 class TableDefinition:
     """``control_total`` names the amount that is summed to prove a refresh."""
 
+    layer: ClassVar[str]
+
     name: str
     description: str = ""
     control_total: str | None = None
@@ -36,17 +42,37 @@ class TableDefinition:
 
 @dataclass(frozen=True, kw_only=True)
 class BronzeDefinition(TableDefinition):
-    """An append-only copy of one feed. ``fields`` are the fields known beforehand, all kept as text."""
+    """An append-only copy of one feed. ``fields`` are the fields known beforehand, all kept as text.
+
+    The feed's files are JSON lines in the landing area, unless it has a ``path`` of its own, in which ``{namespace}``
+    is filled in. Files there may have any ``format``, and ``options`` go to Spark's CSV or Parquet reader.
+    """
+
+    layer = "bronze"
 
     feed: str
     fields: Sequence[str]
     include_existing_files: bool
     infer_new_fields: bool
+    path: str | None
+    format: str
+    options: Mapping[str, str | bool]
+
+    def __post_init__(self):
+        if self.format not in FILE_FORMATS:
+            raise ValueError(f"format must be one of {', '.join(FILE_FORMATS)}")
+        if self.format != "json" and not self.path:
+            raise ValueError(f"a feed of {self.format} files needs a path of its own")
+
+    @property
+    def field_schema(self) -> str:
+        """The known fields, as DDL."""
+        return ", ".join(f"`{name}` string" for name in self.fields)
 
     @property
     def schema(self) -> str:
         """The known fields and the lineage columns, as DDL."""
-        return ", ".join([*(f"`{name}` string" for name in self.fields), LINEAGE_SCHEMA])
+        return f"{self.field_schema}, {LINEAGE_SCHEMA}"
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -56,6 +82,8 @@ class SilverDefinition(TableDefinition):
     With ``strict_types``, a value that cannot be read as its column's type is an error instead of null.
     """
 
+    layer = "silver"
+
     source: str
     keys: Sequence[str]
     sequence_by: str
@@ -69,11 +97,13 @@ class SilverDefinition(TableDefinition):
 class GoldDefinition(TableDefinition):
     """A table computed from the tables in ``reads`` and replaced on every refresh."""
 
+    layer = "gold"
+
     reads: Sequence[str]
     cluster_by: Sequence[str]
 
 
-_LAYERS = {"bronze": BronzeDefinition, "silver": SilverDefinition, "gold": GoldDefinition}
+_LAYERS = {kind.layer: kind for kind in (BronzeDefinition, SilverDefinition, GoldDefinition)}
 
 
 def load_definitions(*folders: Path | str) -> dict[str, TableDefinition]:

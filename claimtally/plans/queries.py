@@ -14,7 +14,8 @@ from claimtally.functions.money import TOTAL_TYPE
 from claimtally.operators.quality import RuleBreach
 from claimtally.plans import gold, silver
 from claimtally.plans.books import AUGUST_CLOSE, YEAR_END, Books, Feed
-from claimtally.plans.definitions import standard_definitions
+from claimtally.plans.definitions import DEFAULT_NAMESPACE, standard_definitions
+from claimtally.plans.publishing import data_dictionary
 from claimtally.plans.warehouse import Deliveries, Warehouse
 from claimtally.session import run_together
 from claimtally.sources.scratch import target_folder
@@ -31,6 +32,20 @@ def recon_full_refresh(
     return warehouse.control_totals()
 
 
+def namespace_publish(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    namespace: str = DEFAULT_NAMESPACE,
+    as_of: date | None = YEAR_END,
+) -> DataFrame:
+    """Build all tables from the raw records, publish them to SQL under ``namespace``, and return their dictionary."""
+    warehouse = Warehouse(target_folder(spark, target) / namespace, namespace=namespace)
+    warehouse.full_refresh(Deliveries(history=Books(spark, data_dir).raw_paths), as_of)
+    warehouse.publish()
+    return data_dictionary(spark, [f"{namespace}.{name}" for name in warehouse.definitions])
+
+
 def claims_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every claim record that has an id, with its dates and amount typed; unreadable values become null."""
     return Books(spark, data_dir).claims.typed

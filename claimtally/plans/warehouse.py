@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from claimtally.functions.money import TOTAL_TYPE
 from claimtally.plans.definitions import (
+    DEFAULT_NAMESPACE,
     BronzeDefinition,
     GoldDefinition,
     SilverDefinition,
     TableDefinition,
     standard_definitions,
 )
+from claimtally.plans.publishing import create_namespace, publish_table
 from claimtally.plans.transforms import TRANSFORMS, Inputs, Transform
 from claimtally.session import run_together
 from claimtally.sources.folders import Folder
@@ -30,23 +32,27 @@ from claimtally.streaming.silver import SilverTable
 class Deliveries:
     """Where records come from: a landing area and, per bronze table, a Parquet table of records ingested elsewhere.
 
-    Every update of a warehouse must name the same places. To change them, run a full refresh.
+    A table with a path of its own needs neither. Every update of a warehouse must name the same places. To change
+    them, run a full refresh.
     """
 
-    landing: Landing
+    landing: Landing | None = None
     history: Mapping[str, str] = field(default_factory=dict)
 
 
 class Warehouse:
-    """All defined tables, stored below one folder."""
+    """All defined tables of a ``namespace``, stored below one folder."""
 
     def __init__(
         self,
         folder: Folder,
         definitions: Mapping[str, TableDefinition] | None = None,
         transforms: Mapping[str, Transform] = TRANSFORMS,
+        namespace: str = DEFAULT_NAMESPACE,
     ):
+        self.namespace = namespace
         self.definitions = standard_definitions() if definitions is None else definitions
+        self._folder = folder
         self._spark = folder.spark
         self._transforms = transforms
         self._generations = Published(folder / "tables")
@@ -69,12 +75,24 @@ class Warehouse:
         self._follow(self._current_generation(), self.definitions[name], bronze)
         return self.read(name)
 
+    def exists(self) -> bool:
+        return self._generations.exists()
+
     def table(self, name: str) -> BronzeTable | SilverTable | ReplacedTable:
         return self._table(self._generations.newest().folder, name)
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
+    def publish(self) -> None:
+        """Enter every table in Spark's catalog as ``namespace.table``, with its comments and layer.
+
+        Silver and gold are published as they stand, so call this again after an update.
+        """
+        create_namespace(self.namespace, self._folder / "catalog" / self.namespace)
+        publish, tables = partial(publish_table, self.namespace), self.definitions.values()
+        run_together(self._spark, [partial(publish, table, self.table(table.name)) for table in tables])
+
     def register_views(self) -> None:
         """Let this session's SQL read every table by its name, as it stands now."""
         for name in self.definitions:
@@ -143,7 +161,8 @@ class Warehouse:
     def _table(self, generation: Folder, name: str) -> BronzeTable | SilverTable | ReplacedTable:
         match self.definitions[name]:
             case BronzeDefinition() as table:
-                return BronzeTable(generation / name, table)
+                # The backlog outlives a full refresh, which would otherwise take every ingested file for part of it.
+                return BronzeTable(generation / name, table, self.namespace, self._folder / "backlog" / name)
             case SilverDefinition() as table:
                 return SilverTable(generation / name, table)
             case table:
@@ -163,6 +182,7 @@ class Warehouse:
         readers = [table for table in self._layer(SilverDefinition).values() if table.source == definition.name]
         steps = [partial(self._follow, generation, table, bronze.stream()) for table in readers]
         run_together(self._spark, [*steps, bronze.learn_new_fields] if definition.infer_new_fields else steps)
+        run_together(self._spark, [self._table(generation, table.name).rows.settle for table in readers])
 
     def _follow(self, generation: Folder, table: SilverDefinition, bronze: DataFrame) -> None:
         versions = self._transforms[table.name](Inputs(self._spark, table, {table.source: bronze}))

@@ -16,6 +16,9 @@ from claimtally.sources.inputs import as_pattern, file_stream, stream_parquet
 
 ARCHIVE_SCHEMA = "file_path string, feed string, modified_at timestamp, content string"
 
+# Up to this many excluded files are named in a filter, which a file source applies to its listing without opening them.
+MAX_NAMED_FILES = 100_000
+
 _LINE_SCHEMA = "feed string, file_path string, modified_at timestamp, line_text string"
 _TEXT = {"lineSep": "\n", "recursiveFileLookup": True}
 
@@ -25,6 +28,43 @@ def _evened_out(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line_text").rlike(r"[^ \t]")).hint("rebalance")
 
 
+def files_below(folder: Folder) -> DataFrame:
+    """The ``file_path`` of every file that a folder holds now, at any depth; none if it does not exist."""
+    if not folder.exists():
+        return folder.spark.createDataFrame([], "file_path string")
+    return folder.spark.read.load(folder.path, "binaryFile", recursiveFileLookup=True).select("_metadata.file_path")
+
+
+def with_file(rows: DataFrame) -> DataFrame:
+    """Add the ``file_path`` and ``modified_at`` of the file from which each row was read."""
+    return rows.select(
+        "*",
+        F.col("_metadata.file_path").alias("file_path", metadata={}),
+        F.col("_metadata.file_modification_time").alias("modified_at", metadata={}),
+    )
+
+
+def without_files(rows: DataFrame, excluded: DataFrame | None) -> DataFrame:
+    """The rows whose ``file_path`` is not in ``excluded``."""
+    if excluded is None or not (count := excluded.count()):
+        return rows
+    if count > MAX_NAMED_FILES:
+        return rows.join(excluded, "file_path", "left_anti")
+    digests = ", ".join(f"'{digest}'" for (digest,) in excluded.select(F.sha1("file_path")).collect())
+    return rows.where(f"sha1(file_path) NOT IN ({digests})")
+
+
+def stream_folder_lines(folder: Folder, excluded: DataFrame | None, files_per_batch: int | None = None) -> DataFrame:
+    """The lines of the files below a folder, as they arrive, under the folder's name as their feed."""
+    text = file_stream(folder.spark, files_per_batch).text(as_pattern(folder), **_TEXT)
+    return _as_lines(without_files(with_file(text), excluded), folder.name)
+
+
+def _as_lines(text: DataFrame, feed: str) -> DataFrame:
+    line = F.regexp_replace("value", r"\r\z", "").alias("line_text")
+    return _evened_out(text.select(F.lit(feed).alias("feed"), "file_path", "modified_at", line))
+
+
 @dataclass(frozen=True)
 class LandingFolder:
     """Files as delivered, at any depth below one subfolder per feed. Spark splits large files over tasks by itself.
@@ -38,20 +78,17 @@ class LandingFolder:
 
     def file_paths(self, feed: str) -> DataFrame:
         """The ``file_path`` of every file that the feed holds now."""
-        if not (self._root / feed).exists():
-            return self.spark.createDataFrame([], "file_path string")
-        files = self.spark.read.load((self._root / feed).path, "binaryFile", recursiveFileLookup=True)
-        return files.select("_metadata.file_path")
+        return files_below(self._root / feed)
 
     def lines(self) -> DataFrame:
         """The lines of all files of all feeds."""
-        feeds = (self._describe(self.spark.read.text(feed.path, **_TEXT), feed.name) for feed in self._root.children())
+        texts = {feed.name: self.spark.read.text(feed.path, **_TEXT) for feed in self._root.children()}
+        feeds = (_as_lines(with_file(text), feed) for feed, text in texts.items())
         return reduce(DataFrame.union, feeds, self.spark.createDataFrame([], _LINE_SCHEMA))
 
-    def stream_lines(self, feed: str) -> DataFrame:
-        """The lines of one feed's files, as the files arrive."""
-        reader = file_stream(self.spark, self.files_per_batch)
-        return self._describe(reader.text(as_pattern(self._root / feed), **_TEXT), feed)
+    def stream_lines(self, feed: str, excluded: DataFrame | None = None) -> DataFrame:
+        """The lines of one feed's files, as the files arrive, except those whose ``file_path`` is ``excluded``."""
+        return stream_folder_lines(self._root / feed, excluded, self.files_per_batch)
 
     @property
     def _root(self) -> Folder:
@@ -60,16 +97,6 @@ class LandingFolder:
             raise FileNotFoundError(f"there is no landing area at {self.path}")
         return root
 
-    @staticmethod
-    def _describe(text: DataFrame, feed: str) -> DataFrame:
-        lines = text.select(
-            F.lit(feed).alias("feed"),
-            F.col("_metadata.file_path").alias("file_path", metadata={}),
-            F.col("_metadata.file_modification_time").alias("modified_at", metadata={}),
-            F.regexp_replace("value", r"\r\z", "").alias("line_text"),
-        )
-        return _evened_out(lines)
-
 
 @dataclass(frozen=True)
 class LandingArchive:
@@ -87,10 +114,10 @@ class LandingArchive:
         """The lines of all files of all feeds."""
         return self._split(self._files())
 
-    def stream_lines(self, feed: str) -> DataFrame:
-        """The lines of one feed's files, as the files arrive."""
+    def stream_lines(self, feed: str, excluded: DataFrame | None = None) -> DataFrame:
+        """The lines of one feed's files, as the files arrive, except those whose ``file_path`` is ``excluded``."""
         files = stream_parquet(self.spark, self.path, ARCHIVE_SCHEMA, self.files_per_batch)
-        return self._split(files.where(F.col("feed") == feed))
+        return self._split(without_files(files.where(F.col("feed") == feed), excluded))
 
     def _files(self) -> DataFrame:
         return self.spark.read.schema(ARCHIVE_SCHEMA).parquet(self.path)

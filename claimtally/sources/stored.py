@@ -6,13 +6,13 @@ has one writer at a time.
 """
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import lru_cache, partial
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,6 +22,8 @@ from claimtally.sources.folders import Folder
 _MARKER = "_PUBLISHED"
 _BATCH = "batch"
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Edition:
@@ -96,13 +98,23 @@ class _Table(Published):
         labels = (edition.label for edition in self.editions())
         return max((int(label.removeprefix(_BATCH)) for label in labels if label.startswith(_BATCH)), default=None)
 
-    def _write(self, rows: DataFrame, label: str) -> Edition:
+    def _write(self, rows: DataFrame, label: str, last_step: Step = lambda rows: rows) -> Edition:
         if self._cluster_by:
-            rows = rows.repartitionByRange(*self._cluster_by).sortWithinPartitions(*self._cluster_by)
+            ranges = rows.repartitionByRange(*self._cluster_by, *self._tie_break())
+            rows = ranges.sortWithinPartitions(*self._cluster_by)
+        rows = last_step(rows)
         with self.publishing(label, rows.schema.json()) as edition:
             rows.write.parquet(edition.folder.path)
         return edition
 
+    def _tie_break(self) -> list[Column | str]:
+        """What lets a range boundary fall inside a very common cluster value.
+
+        Rows without a key may be equal in every column, so each task's rows take that task's number, which a retry
+        repeats.
+        """
+        return [F.spark_partition_id()]
+
     def _write_once(self, rows: DataFrame, batch_id: int | None) -> DataFrame:
         if batch_id is None:
             return self._scan([self._write(rows, "rows")])
@@ -124,6 +136,10 @@ class ReplacedTable(_Table):
     def read(self) -> DataFrame:
         return self._scan([self.newest()])
 
+    def location(self) -> Folder:
+        """A Parquet table that holds just the current rows."""
+        return self.newest().folder
+
 
 class AppendedTable(_Table):
     """A table that only grows."""
@@ -163,18 +179,20 @@ class KeyedTable(_Table):
         cluster_by: Sequence[str] = (),
         present: str | None = None,
     ):
-        # Ending the layout with the keys lets a range boundary fall inside a very common cluster value.
-        super().__init__(folder, list(dict.fromkeys([*cluster_by, *keys])) if cluster_by else ())
+        super().__init__(folder, cluster_by)
         self.keys = list(keys)
         self.sequence_by = sequence_by
         self._present = present
 
     def upsert(self, versions: DataFrame) -> DataFrame:
         """Merge ``versions`` into the table, and return the best of them for each key."""
-        delivery = latest_per_key(versions, self.keys, self.sequence_by)
+        return self.deliver(latest_per_key(versions, self.keys, self.sequence_by))
+
+    def deliver(self, winners: DataFrame, last_step: Step = lambda rows: rows) -> DataFrame:
+        """As :meth:`upsert`, for one row per key. ``last_step`` is applied in the tasks that write them."""
         if not self.exists():
-            return self._scan([self._write(self._without_deleted(delivery), "snapshot")])
-        written = self._write(delivery, "delivery")
+            return self._scan([self._write(self._without_deleted(winners), "snapshot", last_step)])
+        written = self._write(winners, "delivery", last_step)
         if self._needs_compaction():
             self.compact()
         return self._scan([written])
@@ -184,6 +202,11 @@ class KeyedTable(_Table):
         if len(self._live()) > 1:
             self._write(self.read(), "snapshot")
 
+    def settle(self) -> None:
+        """Compact if reading would shuffle the whole table, so that this is done once and not by every reader."""
+        if self.exists() and _size(self._live()[1:]) > self.BROADCAST_UP_TO_BYTES:
+            self.compact()
+
     def read(self, edition: int | None = None) -> DataFrame:
         """The current rows, or the rows as they stood at an earlier ``edition`` number.
 
@@ -222,6 +245,9 @@ class KeyedTable(_Table):
         editions = self.editions()
         return [edition.folder for edition in editions[: -len(self._live())]] if editions else []
 
+    def _tie_break(self) -> list[Column | str]:
+        return [key for key in self.keys if key not in self._cluster_by]
+
     def _current(self, versions: DataFrame) -> DataFrame:
         return self._without_deleted(latest_per_key(versions, self.keys, self.sequence_by))
 

@@ -1,26 +1,32 @@
 """Bronze: every delivered record exactly once, as text, with its lineage."""
 
 from collections import Counter
+from collections.abc import Collection
+from functools import partial, reduce
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimtally.functions.json_text import TYPED_FIELDS, numbers_as_written, typed_fields
+from claimtally.functions.json_text import TYPED_FIELDS, numbers_as_written, typed_fields, verbatim
 from claimtally.operators.inference import combine_fields, field_occurrences
-from claimtally.plans.definitions import BronzeDefinition
+from claimtally.plans.definitions import DEFAULT_NAMESPACE, BronzeDefinition
 from claimtally.sources.folders import Folder
-from claimtally.sources.inputs import stream_parquet
-from claimtally.sources.landing import Landing, records
+from claimtally.sources.inputs import as_pattern, file_stream, stream_parquet
+from claimtally.sources.landing import Landing, files_below, records, stream_folder_lines, with_file, without_files
 from claimtally.sources.stored import ReplacedTable
 from claimtally.streaming.triggers import for_each_batch, run_available
 
 NEW_FIELDS = "_new_fields"
 
-# A sender that uses ids as field names must not widen the table without end. Rarer fields stay in ``_new_fields``.
-MAX_NEW_COLUMNS = 500
+# A sender that uses ids as field names would widen the table without end, so beyond this the fields must be named.
+MAX_NEW_COLUMNS = 5_000
 
 _SCALAR_TYPES = ("bigint", "double", "boolean")
 
+# CSV as in RFC 4180, with a header that must list the table's fields. No text means null, so only a missing value does.
+_CSV = {"header": True, "enforceSchema": False, "multiLine": True, "escape": '"', "nullValue": uuid4().hex}
+
 
 class BronzeTable:
     """One feed's append-only table.
@@ -28,29 +34,45 @@ class BronzeTable:
     Fields that the definition does not list are stored in the map ``_new_fields``, by exact name and as variants
     of their JSON type. A sender can therefore add fields without stopping the stream or changing the files' schema.
     :meth:`learn_new_fields` records them, after which :meth:`read_widened` shows them as columns.
+
+    A table that leaves out existing files lists them at its first start, in ``backlog`` if that is to outlive it.
     """
 
-    def __init__(self, folder: Folder, definition: BronzeDefinition):
+    def __init__(
+        self,
+        folder: Folder,
+        definition: BronzeDefinition,
+        namespace: str = DEFAULT_NAMESPACE,
+        backlog: Folder | None = None,
+    ):
         self.definition = definition
         self.learned_fields = ReplacedTable(folder / "learned_fields")
         self._folder = folder
         self._rows = folder / "rows"
         self._schema = f"{definition.schema}, {NEW_FIELDS} {TYPED_FIELDS}"
+        self._backlog = ReplacedTable(backlog or folder / "backlog")
+        self._own_source = definition.path and Folder(folder.spark, definition.path.replace("{namespace}", namespace))
 
-    def ingest(self, landing: Landing, history: str | None = None) -> None:
+    def ingest(self, landing: Landing | None = None, history: str | None = None) -> None:
         """Append the records of the files not seen before. Lines that are not records are passed over.
 
-        ``history`` is a Parquet table of records that were ingested elsewhere and carry their lineage already.
+        The files are those in the definition's own path or else in ``landing``. ``history`` is a Parquet table of
+        records that were ingested elsewhere and carry their lineage already.
         """
-        lines = landing.stream_lines(self.definition.feed)
-        if not self.definition.include_existing_files:
-            lines = lines.join(self._backlog(landing), "file_path", "left_anti")
-        rows = to_bronze(lines, self.definition)
+        streams = [self._arriving(landing)] if self._own_source or landing else []
         if history:
-            earlier = stream_parquet(self._folder.spark, history, self.definition.schema)
-            rows = rows.unionByName(earlier, allowMissingColumns=True)
+            streams.append(stream_parquet(self._folder.spark, history, self.definition.schema))
+        if not streams:
+            raise ValueError(f"{self.definition.name} has no path of its own, so it needs a landing area or a history")
+        rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), streams)
+        if NEW_FIELDS not in rows.columns:
+            rows = rows.withColumn(NEW_FIELDS, F.lit(None).cast(TYPED_FIELDS))
         run_available(rows.writeStream.format("parquet").option("path", self._rows.path), self._folder / "checkpoint")
 
+    def location(self) -> Folder:
+        """A Parquet table that holds just these rows."""
+        return self._rows
+
     def read(self) -> DataFrame:
         return self._folder.spark.read.schema(self._schema).parquet(self._rows.path)
 
@@ -68,17 +90,21 @@ class BronzeTable:
         arriving = field_occurrences(self.stream(), F.col(NEW_FIELDS))
         for_each_batch(arriving, self._folder / "learning_checkpoint", extend)
 
-    def read_widened(self) -> DataFrame:
-        """The rows with one more column per learned field, null in the rows without it.
+    def read_widened(self, fields: Collection[str] | None = None) -> DataFrame:
+        """The rows with one more column for each learned field, or for those among ``fields``; null where it is absent.
 
         Arrays and objects are JSON text. Names that differ from another only by case are left in the map, since
-        Spark could not tell such columns apart.
+        Spark could not tell such columns apart. More than ``MAX_NEW_COLUMNS`` fields raise ValueError.
         """
         rows = self.read()
         if not self.learned_fields.exists():
             return rows
-        commonest = self.learned_fields.read().orderBy(F.desc("filled_count"), "field_name").take(MAX_NEW_COLUMNS)
-        types = {field.field_name: field.inferred_type for field in commonest}
+        learned = self.learned_fields.read()
+        if fields is not None:
+            learned = learned.where(F.col("field_name").isin(*fields))
+        types = dict(learned.select("field_name", "inferred_type").take(MAX_NEW_COLUMNS + 1))
+        if len(types) > MAX_NEW_COLUMNS:
+            raise ValueError(f"{self.definition.name} has over {MAX_NEW_COLUMNS} new fields; name those that you need")
         spellings = Counter(name.lower() for name in (*rows.columns, *types))
         added = (
             new_field(name).try_cast(types[name] if types[name] in _SCALAR_TYPES else "string").alias(name)
@@ -87,15 +113,38 @@ class BronzeTable:
         )
         return rows.select("*", *added)
 
-    def _backlog(self, landing: Landing) -> DataFrame:
-        """The files that were there at the very first start."""
-        backlog = ReplacedTable(self._folder / "backlog")
-        return backlog.read() if backlog.exists() else backlog.replace(landing.file_paths(self.definition.feed))
+    def _arriving(self, landing: Landing | None) -> DataFrame:
+        table, excluded = self.definition, self._excluded_files(landing)
+        if not self._own_source:
+            return to_bronze(landing.stream_lines(table.feed, excluded), table)
+        if table.format == "json":
+            return to_bronze(stream_folder_lines(self._own_source, excluded), table)
+        options = {"recursiveFileLookup": True, **(_CSV if table.format == "csv" else {}), **table.options}
+        rows = file_stream(self._folder.spark).load(
+            as_pattern(self._own_source), table.format, table.field_schema, **options
+        )
+        return without_files(with_file(rows), excluded).select(*table.fields, *_lineage())
+
+    def _excluded_files(self, landing: Landing | None) -> DataFrame | None:
+        if self.definition.include_existing_files:
+            return None
+        if not self._backlog.exists():
+            own = self._own_source
+            self._backlog.replace(files_below(own) if own else landing.file_paths(self.definition.feed))
+        return self._backlog.read()
 
 
 def new_field(name: str) -> Column:
     """The variant in a field that the bronze definition does not list, for a silver transform to cast."""
-    return F.try_element_at(NEW_FIELDS, F.lit(name))
+    return verbatim(F.try_element_at(NEW_FIELDS, F.lit(name)))
+
+
+def _lineage() -> list[Column]:
+    return [
+        F.current_timestamp().alias("_ingest_ts"),
+        F.col("modified_at").alias("_source_ts"),
+        F.col("file_path").alias("_source_file"),
+    ]
 
 
 def to_bronze(lines: DataFrame, definition: BronzeDefinition) -> DataFrame:
@@ -106,9 +155,7 @@ def to_bronze(lines: DataFrame, definition: BronzeDefinition) -> DataFrame:
     added = F.map_filter(typed_fields(F.col("delivered")), lambda name, _value: ~name.isin(known))
     return parsed.select(
         *(F.try_element_at("fields", F.lit(name)).alias(name) for name in known),
-        F.current_timestamp().alias("_ingest_ts"),
-        F.col("modified_at").alias("_source_ts"),
-        F.col("file_path").alias("_source_file"),
+        *_lineage(),
         F.when(has_added, added).alias(NEW_FIELDS),
     )
 

@@ -24,13 +24,19 @@ class ChangeFeed:
         self._start = start
 
     def publish(self) -> None:
-        """Append the net changes since the last publication."""
+        """Append the net changes since the last publication, as one change set."""
         published, newest = self._changes.last_batch() or self._start, self._table.newest().number
-        self._changes.append(self._table.changes(published, newest, self._columns), batch_id=newest)
+        changes = self._table.changes(published, newest, self._columns)
+        self._changes.append(changes.withColumn("edition", F.lit(newest)), batch_id=newest)
 
-    def read(self) -> DataFrame:
-        """All published changes."""
-        return self._changes.read()
+    def read(self, since: int = 0) -> DataFrame:
+        """The change sets that lead beyond edition ``since``, to be applied in the order of their ``edition``."""
+        return self._changes.read().where(F.col("edition") > since)
+
+    def latest(self) -> DataFrame:
+        """The last change set that changed anything. It holds each key and ``change_type`` once at most."""
+        edition = self.read().agg(F.max("edition")).first()[0]
+        return self.read().where(F.col("edition") == edition).drop("edition")
 
 
 def remittance_outcomes(effect: DataFrame, compared: Sequence[str]) -> DataFrame:

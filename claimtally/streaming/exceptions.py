@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimtally.operators.latest import latest_per_key, narrowed
-from claimtally.operators.skew import join_one_to_many
+from claimtally.operators.sieve import near_keys
 from claimtally.plans.gold import EOB_KEY, judged_pairs, with_age
 from claimtally.session import run_together
 from claimtally.sources.folders import Folder
@@ -47,27 +47,27 @@ class ExceptionList:
         return with_age(self.pairs.read().drop("is_exception", "_batch_id"), as_of)
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        upserts = [
-            partial(self._claims.upsert, batch.where("claim IS NOT NULL").select("claim.*")),
-            partial(self._eobs.upsert, batch.where("eob IS NOT NULL").select("eob.*")),
-        ]
-        claims, eobs = run_together(batch.sparkSession, upserts)
+        with briefly_materialized(batch) as typed:
+            upserts = [
+                partial(self._claims.upsert, typed.where("claim IS NOT NULL").select("claim.*")),
+                partial(self._eobs.upsert, typed.where("eob IS NOT NULL").select("eob.*")),
+            ]
+            claims, eobs = run_together(batch.sparkSession, upserts)
         if batch_id == 0:
             self.pairs.upsert(_pairs(claims, eobs, batch_id).where("is_exception"))
-            return
-        claims, eobs = self._touched(claims, eobs)
-        with briefly_materialized(eobs.select(*_EOB_COLUMNS)) as stored_eobs:
-            self.pairs.upsert(_closing_unanswered(_pairs(claims, stored_eobs, batch_id)))
-
-    def _touched(self, new_claims: DataFrame, new_eobs: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The current versions of the claims and remittances whose pairs a batch can change."""
-        claim_ids = new_claims.select("claim_id")
-        stored_eobs = self._eobs.versions()
-        of_new_claims = join_one_to_many(claim_ids, stored_eobs, ["claim_id"], EOB_KEY)
-        eobs = stored_eobs.join(new_eobs, list(EOB_KEY), "left_semi").unionByName(of_new_claims)
-        concerned = claim_ids.union(new_eobs.select("claim_id")).distinct()
-        claims = self._claims.versions().join(concerned, "claim_id", "left_semi")
-        return latest_per_key(claims, ["claim_id"], "_source_ts"), latest_per_key(eobs, EOB_KEY, "_source_ts")
+        else:
+            self._revise(claims.select("claim_id"), eobs.select(*EOB_KEY), batch_id)
+
+    def _revise(self, claim_ids: DataFrame, eob_keys: DataFrame, batch_id: int) -> None:
+        """Judge anew the pairs of these claims and remittances. Each stored table is scanned once, through a sieve."""
+        concerned = claim_ids.union(eob_keys.select("claim_id")).distinct()
+        claims = near_keys(self._claims.versions(), concerned).join(concerned, "claim_id")
+        near = near_keys(self._eobs.versions(), claim_ids, eob_keys)
+
+        # A remittance that passed the sieve by chance is current too, so judging it again does no harm.
+        with briefly_materialized(latest_per_key(near, EOB_KEY, "_source_ts", _EOB_COLUMNS)) as eobs:
+            pairs = _pairs(latest_per_key(claims, ["claim_id"], "_source_ts"), eobs, batch_id)
+            self.pairs.upsert(_closing_unanswered(pairs))
 
 
 def _pairs(claims: DataFrame, eobs: DataFrame, batch_id: int) -> DataFrame:

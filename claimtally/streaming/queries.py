@@ -105,7 +105,7 @@ def claims_change_feed(spark: SparkSession, data_dir: str, target: str | None =
     table.merge(delivery)
     changes = ChangeFeed(folder / "claim_changes", table.rows, [*claims.content_columns, "_source_ts"])
     changes.publish()
-    return changes.read()
+    return changes.latest()
 
 
 def eobs_merge_outcomes(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

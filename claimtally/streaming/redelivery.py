@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimtally.operators.sieve import near_keys
 from claimtally.sources.folders import Folder
+from claimtally.sources.scratch import briefly_materialized
 from claimtally.sources.stored import AppendedTable
 from claimtally.streaming.triggers import for_each_batch
 
@@ -32,6 +34,9 @@ class DistinctRecords:
 
     def _append(self, batch: DataFrame, batch_id: int) -> None:
         fresh = batch.distinct().withColumn("_digest", F.unhex(F.sha2(F.to_json(F.struct(*self._columns)), 256)))
-        if self._records.exists():
-            fresh = fresh.join(self._records.read(), "_digest", "left_anti").select(*fresh.columns)
-        self._records.append(fresh, batch_id)
+        if not self._records.exists():
+            self._records.append(fresh, batch_id)
+            return
+        with briefly_materialized(fresh) as arrived:
+            seen = near_keys(self._records.read().select("_digest"), arrived.select("_digest"))
+            self._records.append(arrived.join(seen, "_digest", "left_anti").select(*arrived.columns), batch_id)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from claimtally.sources.folders import Folder
 from claimtally.sources.scratch import briefly_materialized
 from claimtally.sources.stored import KeyedTable, Published, ReplacedTable
-from claimtally.streaming.triggers import for_each_batch
+from claimtally.streaming.triggers import for_each_batch, state_off_heap
 
 RESPONSE_TIME = timedelta(hours=720)
 
@@ -19,9 +19,9 @@ class ResponseWatch:
     An answered claim is ``on_time`` or ``late``. An unanswered one is ``waiting`` until stream time, the greatest
     ``_source_ts`` of any record, passes its deadline, and ``overdue`` from then on.
 
-    The two earliest times per claim are a streaming aggregate, which keeps one small state row per claim where a
-    join of the streams would keep every record. The claims still waiting are also kept in a table of their own, so
-    that passing time re-examines only them.
+    The two earliest times per claim are a streaming aggregate, which keeps one small row per claim in RocksDB
+    where a join of the streams would keep every record. The claims still waiting are also kept in a table of their
+    own, so that passing time re-examines only them.
     """
 
     def __init__(self, folder: Folder, response_time: timedelta = RESPONSE_TIME):
@@ -44,7 +44,8 @@ class ResponseWatch:
             F.min("answered").alias("first_response_ts"),
             F.max(F.unix_micros("_source_ts")).alias("_clock"),
         )
-        for_each_batch(firsts, self._checkpoint, self._apply, "update")
+        with state_off_heap(firsts.sparkSession):
+            for_each_batch(firsts, self._checkpoint, self._apply, "update")
 
     def read(self) -> DataFrame:
         return self._states.read().drop("_batch_id")

@@ -1,11 +1,11 @@
 """Silver: one typed, validated row per key, kept current batch by batch."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from claimtally.operators.latest import latest_with_counts
 from claimtally.plans.definitions import SilverDefinition
 from claimtally.plans.silver import conform, require_values
-from claimtally.session import run_together
 from claimtally.sources.folders import Folder
 from claimtally.sources.stored import AppendedTable, KeyedTable
 from claimtally.streaming.triggers import for_each_batch
@@ -35,19 +35,32 @@ class SilverTable:
         """The current rows; none before the first merge."""
         return self.rows.read() if self.rows.exists() else conform(self._folder.spark.range(0), self.definition)
 
+    def location(self) -> Folder:
+        """A Parquet table that holds just the current rows, for which pending deliveries are folded in."""
+        self.rows.compact()
+        return self.rows.newest().folder
+
     def _merge_typed(self, versions: DataFrame, batch_id: int | None = None) -> None:
-        quality = self.definition.quality
+        """Merge and count in one pass. Only ``fail`` mode has to count first, since a breach must leave no trace."""
+        table, quality = self.definition, self.definition.quality
+        if quality.mode == "fail":
+            quality.enforce(self._record(quality.tally(versions), batch_id))
+            self.rows.upsert(require_values(versions, table))
+            return
 
-        def check() -> None:
-            tally = quality.tally(versions).withColumn("checked_at", F.current_timestamp())
-            quality.enforce(self.rule_counts.append(tally, batch_id))
+        # The counts are observed in the writing tasks, the only ones that Spark counts once however often they run.
+        counted, observation = quality.counted(), Observation()
+        totals = (F.sum(F.col("_counts")[number]).alias(str(number)) for number in range(len(counted)))
 
-        def store() -> None:
-            # Rows are dropped before the merge, so a newer but invalid version never displaces a valid one.
-            self.rows.upsert(require_values(quality.kept(versions), self.definition))
+        def observed(winners: DataFrame) -> DataFrame:
+            return require_values(winners.observe(observation, *totals).where("_has_winner"), table)
 
-        if quality.mode == "fail":
-            check()
-            store()
-        else:
-            run_together(self._folder.spark, [check, store])
+        # Rows are dropped before the merge, so a newer but invalid version never displaces a valid one.
+        winners = latest_with_counts(versions, table.keys, table.sequence_by, quality.keeps(), counted)
+        self.rows.deliver(winners, observed)
+        counts = F.lit([observation.get[str(number)] or 0 for number in range(len(counted))]).cast("array<bigint>")
+        one_row = self._folder.spark.range(1, numPartitions=1)
+        self._record(quality.tally_of(one_row.withColumn("counts", counts)), batch_id)
+
+    def _record(self, tally: DataFrame, batch_id: int | None) -> DataFrame:
+        return self.rule_counts.append(tally.withColumn("checked_at", F.current_timestamp()), batch_id)

@@ -1,14 +1,28 @@
 """Run a stream over what has arrived so far."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from claimtally.session import SETTINGS, STATE_STORE
 from claimtally.sources.folders import Folder
 
 
+@contextmanager
+def state_off_heap(spark: SparkSession) -> Iterator[None]:
+    """Give new streams RocksDB instead of Spark's default store, which holds all state on the executors' heaps."""
+    chosen = spark.conf.get(STATE_STORE)
+    if chosen.endswith(".HDFSBackedStateStoreProvider"):
+        spark.conf.set(STATE_STORE, SETTINGS[STATE_STORE])
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_STORE, chosen)
+
+
 def run_available(writer: DataStreamWriter, checkpoint: Folder) -> None:
     """Process everything that is new since ``checkpoint``, then stop."""
     query = writer.option("checkpointLocation", checkpoint.path).trigger(availableNow=True).start()

@@ -1,14 +1,17 @@
 """Ingestion from real files: each file once, whatever its age, and new fields without a stop."""
 
+import json
 from dataclasses import replace
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from claimtally.plans.definitions import standard_definitions
+from claimtally.plans.books import Books
+from claimtally.plans.definitions import load_definitions, standard_definitions
 from claimtally.sources.landing import LandingFolder, infer_schemas, malformed_lines
 from claimtally.streaming.bronze import BronzeTable
-from tests.support import day, land, rows
+from tests.support import day, deliver, land, rows
 
 
 @pytest.fixture
@@ -95,3 +98,70 @@ def test_repeated_names_lose_neither_the_record_nor_its_new_fields(spark, folder
     _table(folder).learn_new_fields()
     assert rows(_table(folder).read_widened(), "claim_id", "extra") == [("A", "1"), ("B", '{"a":1,"a":2}')]
     assert rows(_table(folder).learned_fields.read()) == [("extra", "string", 2)]
+
+
+def test_a_name_repeated_in_a_nested_object_changes_no_type(spark, folder, area):
+    twice = '{"a":"x","a":2}'
+    scalars = r'"units":4,"ok":false,"rate":1.5,"code": "4","code":"5","say\":":"\":\"","none":null'
+    land(area, "claims/1.json", f'{{{scalars},"meta":{twice},"list":[{twice}]}}')
+    assert dict(rows(infer_schemas(LandingFolder(spark, str(area)).lines()), "field_name", "inferred_type")) == {
+        **{"units": "bigint", "ok": "boolean", "rate": "double", "meta": "struct", "list": "array"},
+        **dict.fromkeys(["code", 'say":', "none"], "string"),
+    }
+    _table(folder).ingest(LandingFolder(spark, str(area)))
+    _table(folder).learn_new_fields()
+    assert rows(_table(folder).read_widened(), "units", "code", "meta", "list") == [(4, "4", twice, f"[{twice}]")]
+
+
+def test_every_new_field_is_a_column_or_widening_fails(spark, folder, area, monkeypatch):
+    fields = {f"field{number}": number for number in range(600)}
+    land(area, "claims/1.json", json.dumps(fields))
+    _table(folder).ingest(LandingFolder(spark, str(area)))
+    _table(folder).learn_new_fields()
+    assert rows(_table(folder).read_widened(), *fields) == [tuple(fields.values())]
+
+    monkeypatch.setattr("claimtally.streaming.bronze.MAX_NEW_COLUMNS", 599)
+    with pytest.raises(ValueError, match="name those that you need"):
+        _table(folder).read_widened()
+    assert rows(_table(folder).read_widened(["field599"]), "field599") == [(599,)]
+
+
+@pytest.mark.parametrize("most_named", [0, 10])
+def test_the_backlog_of_an_archive_is_left_out_however_long(spark, folder, tmp_path, monkeypatch, most_named):
+    monkeypatch.setattr("claimtally.sources.landing.MAX_NAMED_FILES", most_named)
+    for name in ("backlog", "new"):
+        file = {"file_path": name, "feed": "claims", "modified_at": day(0), "content": json.dumps({"claim_id": name})}
+        landing = Books(spark, deliver(tmp_path, landing_files=[file])).landing
+        _table(folder, include_existing_files=False).ingest(landing)
+    assert rows(_table(folder).read(), "claim_id") == [("new",)]
+
+
+def test_a_file_of_the_backlog_is_never_opened(spark, folder, area):
+    # Deliberately corrupt: reading this file would fail.
+    land(area, "claims/old.json.gz", "not compressed")
+    for name in ("eob/other.json", "claims/new.json"):
+        land(area, name, '{"claim_id":"A"}')
+        _table(folder, include_existing_files=False).ingest(LandingFolder(spark, str(area)))
+    assert rows(_table(folder).read(), "claim_id") == [("A",)]
+
+
+@pytest.mark.parametrize("file_format", ["json", "csv", "parquet"])
+def test_a_table_reads_its_own_path_and_format_exactly_once(spark, folder, tmp_path, file_format):
+    source = {"format": file_format, "path": str(tmp_path / "{namespace}" / "in")}
+    definition = {"layer": "bronze", "feed": "notes", "fields": ["id", "note"], **source}
+    (tmp_path / "bronze_notes.yml").write_text(json.dumps(definition))
+    table = BronzeTable(folder, load_definitions(tmp_path)["bronze_notes"], namespace="east")
+    records = [(None, ""), ("007", None), ("x", ' a,"b"\\\nc ')]
+    exact = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    for record in records:
+        delivery = spark.createDataFrame([record], "id string, note string").coalesce(1)
+        delivery.write.save(str(tmp_path / "east" / "in"), file_format, "append", **exact)
+        table.ingest()
+    table.ingest()
+    assert rows(table.read().dropna(subset=["_ingest_ts", "_source_ts", "_source_file"]), "id", "note") == records
+
+
+def test_a_csv_file_with_other_columns_is_refused(folder, area):
+    land(area, "1.csv", "note,id\na,1\n")
+    with pytest.raises(StreamingQueryException):
+        _table(folder, fields=["id", "note"], path=str(area), format="csv").ingest()

@@ -5,6 +5,7 @@ from decimal import Decimal
 from itertools import count
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from claimtally.cli import main
 from tests.support import land, rows
@@ -46,6 +47,14 @@ def test_from_landing_files_to_answers(run, tmp_path, awkward_dir):
     assert run("deploy", warehouse).count() == 20
     assert (1, "", "claim_count", 1) in rows(run("dashboard", warehouse, f"{awkward_dir}/metric_requests.parquet"))
 
+    land(landing, "claims/2.json", json.dumps(billed | {"claim_id": "B"}))
+    run("update", warehouse, landing)
+    assert rows(run("ask", warehouse, "claim_payment_variance", "--measures", "total_billed")) == [(201,)]
+    answers = rows(run("refresh", warehouse, f"{awkward_dir}/metric_requests.parquet"))
+    assert (1, "", "claim_count", 2) in answers and (None, "preaggregate", "net_ar", 141) in answers
+    dictionary = run("publish", warehouse, "--namespace", "north")
+    assert ("north.gold_claims", 2) in rows(dictionary, "qualified_name", "row_count")
+
 
 def test_a_ready_made_query_takes_only_its_own_options(run, awkward_dir):
     assert set(rows(run("query", "unsubmitted_claims", awkward_dir, "--as-of", "2040-01-01"), "ar_aging_bucket")) == {
@@ -53,3 +62,16 @@ def test_a_ready_made_query_takes_only_its_own_options(run, awkward_dir):
     }
     with pytest.raises(SystemExit):
         run("query", "claim_balances", awkward_dir, "--seed", "1")
+
+
+def test_a_report_covers_the_months_asked_for(run, awkward_dir):
+    months = run("query", "ar_rollforward", awkward_dir, "--first-month", "2031-05-01", "--months", "2")
+    assert {str(month) for (month,) in rows(months, "month_start")} == {"2031-05-01", "2031-06-01"}
+
+
+def test_events_whose_output_failed_are_delivered_by_the_next_poll(spark, run, tmp_path, awkward_dir):
+    poll = ("query", "audit_tag_poll", awkward_dir, "--target", str(tmp_path / "target"))
+    with pytest.raises(AnalysisException, match="already exists"):
+        main([*poll, "--output", str(tmp_path)], spark)
+    assert rows(run(*poll)) == rows(run(*poll[:3])) != []
+    assert rows(run(*poll)) == []

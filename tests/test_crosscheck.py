@@ -42,4 +42,8 @@ def test_result_matches_its_statement(comparisons, name):
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED])
 def test_other_queries_accept_empty_tables(spark, empty_dir, name):
     published = [("claims", "published", 0, None), ("eob", "published", 0, None)]
-    assert rows(QUERIES[name](spark, empty_dir)) == (published if name == "rules_fail_mode" else [])
+    result = QUERIES[name](spark, empty_dir)
+    if name == "namespace_publish":
+        assert rows(result, "row_count", "filled_count") == [(0, 0)] * 129
+    else:
+        assert rows(result) == (published if name == "rules_fail_mode" else [])

@@ -5,6 +5,7 @@ from functools import cache
 import pytest
 import yaml
 
+from claimtally.metrics import queries
 from claimtally.metrics.dashboard import answer_requests
 from claimtally.metrics.definitions import OPTIONAL_VIEWS, STANDARD_VIEWS, UnknownName
 from claimtally.metrics.layer import MetricLayer
@@ -14,7 +15,7 @@ from claimtally.plans.books import YEAR_END, Books
 from claimtally.sources.folders import Folder
 from claimtally.sources.inputs import read_table
 from claimtally.sources.scratch import materialize
-from tests.support import assert_same_rows, rows
+from tests.support import assert_same_rows, claim, deliver, eob, rows, work_done
 
 VARIANCE, AGING = "claim_payment_variance", "recon_exception_aging"
 _AGING_GRAIN = ["ar_aging_bucket", "payer_name", "fiscal_year"]
@@ -44,6 +45,10 @@ def _define(tmp_path, **settings):
     return tmp_path
 
 
+def _request(number, view, dimensions, measure):
+    return {"request_id": number, "metric_view": view, "dimension_names": dimensions, "measure_names": [measure]}
+
+
 @pytest.mark.parametrize(
     ("view", "question"),
     [
@@ -140,3 +145,55 @@ def test_a_view_can_join_catalog_tables_on_any_condition(spark, folder, tmp_path
     layer = MetricLayer(folder, "global_temp")
     layer.deploy(_define(tmp_path, joins=joins, dimensions={"kind": None}, measures={"sum": {"sql": "sum(source.id)"}}))
     assert rows(layer.ask("visits", Question(["kind"], ["sum"]))) == [(None, 2), ("odd", 4)]
+
+
+def test_views_deployed_on_a_data_folder_answer_everything_after_reopening(spark, layer, folder, awkward_dir):
+    queries.metric_views_deploy(spark, awkward_dir, folder.path)
+    for view in layer.views().values():
+        question = Question(list(view.dimensions), list(view.measures))
+        assert_same_rows(MetricLayer(folder).ask(view.name, question), layer.ask(view.name, question))
+
+
+def test_a_new_view_may_use_any_column_of_its_table_but_no_other(spark, folder, tmp_path):
+    data_dir = deliver(tmp_path, raw_claims=[claim("A", procedure_code="X1")], raw_eobs=[eob("A", payer_id="P2")])
+    queries.metric_views_deploy(spark, data_dir, folder.path)
+
+    def answer(table, dimension, measure):
+        fields = {"dimensions": {dimension: None}, "measures": {"value": {"sql": measure}}}
+        MetricLayer(folder).deploy(_define(tmp_path, source=f"{{namespace}}.{table}", **fields))
+        return rows(MetricLayer(folder).ask("visits", Question([dimension], ["value"])))
+
+    assert answer("gold_eobs", "payer_id", "count(*)") == [("P2", 1)]
+    assert answer("gold_claims", "Procedure_Code", "max(source._source_file)") == [("X1", "day0.json")]
+    assert answer("gold_claims", "claim_id", "max(to_json(struct(*)) LIKE '%X1%')") == [("A", True)]
+    with pytest.raises(ValueError, match="no_such_column"):
+        answer("gold_claims", "payer_id", "sum(no_such_column)")
+    with pytest.raises(ValueError, match="no table gold_visits"):
+        answer("gold_visits", "payer_id", "count(*)")
+
+
+def test_a_dashboard_passes_over_a_stale_preaggregate(spark, folder, tmp_path):
+    requests = [_request(len(by), VARIANCE, by, "total_billed") for by in ([], ["provider_organization"])]
+    data_dir = deliver(tmp_path, raw_claims=[claim("A")], raw_eobs=[], metric_requests=requests)
+    queries.daily_variance_refresh(spark, data_dir, folder.path)
+    assert MetricLayer(folder).preaggregate_for(VARIANCE, Question([], ["total_billed"])) == "daily_variance"
+    deliver(tmp_path, raw_claims=[claim("B")])
+    assert rows(queries.dashboard_refresh(spark, data_dir, folder.path), "measure_value") == [(200,), (200,)]
+
+
+def test_requests_to_one_view_share_one_join(spark, tmp_path):
+    ids = [f"C{number}" for number in range(1_000)]
+    requests = [_request(number, VARIANCE, ["payer_name"], "total_paid") for number in range(6)]
+    claims, eobs = list(map(claim, ids)), list(map(eob, ids))
+    data_dir = deliver(tmp_path, raw_claims=claims, raw_eobs=eobs, metric_requests=requests)
+    _read, shuffled = work_done(spark, lambda: queries.dashboard_refresh(spark, data_dir))
+    assert shuffled < 5 * len(ids)
+
+
+def test_a_request_that_fails_stops_no_other(spark, folder, tmp_path):
+    measures = {"fine": "count(*)", "unresolved": "sum(gone)", "raising": "max(raise_error('bad row'))"}
+    MetricLayer(folder).deploy(_define(tmp_path, measures={name: {"sql": sql} for name, sql in measures.items()}))
+    deliver(tmp_path, metric_requests=[_request(number, "visits", [], name) for number, name in enumerate(measures)])
+    layer = MetricLayer(folder, tables=lambda _name: spark.range(4))
+    dashboard = answer_requests(layer, read_table(spark, str(tmp_path), "metric_requests"))
+    assert rows(dashboard.answers) == [(0, "", "fine", 4)] and sorted(dashboard.rejected) == [1, 2]

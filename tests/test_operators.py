@@ -12,6 +12,7 @@ from claimtally.operators import ordered, skew
 from claimtally.operators.components import connected_components
 from claimtally.operators.latest import latest_per_key, merge_effect, row_changes
 from claimtally.operators.ranking import exact_percentiles
+from claimtally.operators.sieve import near_keys
 from claimtally.operators.skew import join_one_to_many, join_summary
 from tests.support import assert_same_rows, rows, settings
 
@@ -123,3 +124,9 @@ def test_components_follow_long_chains(spark, edges_in_memory):
     expected = sorted((node, min(group)) for node, group in groups.items() if node != min(group))
     found = connected_components(spark.createDataFrame(links, "a int, b int"), "a", "b", edges_in_memory)
     assert rows(found) == expected
+
+
+def test_a_sieve_passes_every_match_and_few_other_rows(spark, skewed):
+    keys, ids = spark.createDataFrame([(1,), (None,)], "key long"), spark.range(0, _SKEWED_ROWS, 7)
+    matches, passed = skewed.where("key = 1 OR key IS NULL OR id % 7 = 0"), near_keys(skewed, keys, ids)
+    assert matches.exceptAll(passed).isEmpty() and passed.count() < matches.count() + 50

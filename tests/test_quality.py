@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from claimtally.operators.quality import RuleBreach, RuleSet
 from claimtally.plans.books import Books
@@ -12,7 +13,7 @@ from claimtally.plans.definitions import standard_definitions
 from claimtally.plans.queries import claims_quarantine, rules_fail_mode
 from claimtally.sources.stored import ReplacedTable
 from claimtally.streaming.silver import SilverTable
-from tests.support import claim, deliver, eob, rows
+from tests.support import claim, deliver, eob, rows, run_with_stops
 
 RULES = {"positive": "amount > 0", "small": "amount < 10"}
 
@@ -45,6 +46,25 @@ def test_a_newer_invalid_version_leaves_the_valid_one_current(spark, folder, tmp
     assert rows(breaches, "rule_name", "failed_count") == [("billed_amount_positive", 1)]
 
 
+@pytest.mark.parametrize(("mode", "kept"), [("drop", 2), ("record", 4)])
+def test_a_batch_is_read_once_and_counted_once_despite_replays(spark, folder, tmp_path, mode, kept):
+    reads = spark.sparkContext.accumulator(0)
+    counting = F.udf(lambda claim_id: reads.add(1) or claim_id).asNondeterministic()
+    records = [claim("A"), claim("A"), claim("A", sent=1, billed_amount="0"), claim("B", billed_amount=None)]
+    typed = Books(spark, deliver(tmp_path, raw_claims=records), streaming=True).claims.typed
+
+    _claims_table(folder / "once", mode).follow(typed.withColumn("claim_id", counting("claim_id")))
+    assert reads.value == len(records)
+
+    table = _claims_table(folder / "stopped", mode)
+    assert run_with_stops(lambda: table.follow(typed)) > 1
+    assert rows(table.rule_counts.read().drop("checked_at")) == [
+        ("billed_amount_positive", 2, 2, kept),
+        ("claim_id_not_null", 4, 0, kept),
+        ("service_date_not_null", 4, 0, kept),
+    ]
+
+
 def test_a_breach_in_fail_mode_publishes_nothing_even_after_a_restart(spark, folder, tmp_path):
     table, books = _claims_table(folder, "fail"), Books(spark, deliver(tmp_path, raw_claims=[claim("A")]), True)
     table.follow(books.claims.typed)

@@ -1,11 +1,15 @@
 """The streaming jobs end with the batch result, however the rows are split and wherever the job is stopped."""
 
+import json
+
 import pytest
 
+from claimtally.session import STATE_STORE
 from claimtally.streaming import queries
+from claimtally.streaming.changes import ChangeFeed
 from claimtally.streaming.exceptions import ExceptionList
 from tests import awkward
-from tests.support import assert_matches_sql, claim, deliver, eob, rows, run_with_stops
+from tests.support import assert_matches_sql, claim, day, deliver, eob, rows, run_with_stops, settings, work_done
 
 _BATCHES = 3
 
@@ -69,3 +73,38 @@ def test_merging_the_same_remittances_again_changes_none(spark, folder, awkward_
     queries.eobs_merge_outcomes(spark, awkward_dir, folder.path)
     again = queries.eobs_merge_outcomes(spark, awkward_dir, folder.path)
     assert set(rows(again, "outcome", "paid_delta")) == {("stale", 0), ("unchanged", 0)}
+
+
+def test_each_delivery_gives_a_change_set_of_its_own(spark, folder, tmp_path):
+    deliver(tmp_path, raw_claims=[claim("A")])
+    for sent, (before, after) in enumerate([(100, 200), (200, 300)], 1):
+        record = json.dumps({"claim_id": "A", "service_date": "2025-01-01", "billed_amount": after})
+        file = {"file_path": str(sent), "feed": "claims", "modified_at": day(sent), "content": record}
+        changes = queries.claims_change_feed(spark, deliver(tmp_path, landing_files=[file]), folder.path)
+        images = rows(changes, "billed_amount", "change_type")
+        assert images == [(before, "update_preimage"), (after, "update_postimage")]
+
+    feed = ChangeFeed(folder / "claim_changes", table=None, columns=[])
+    assert [amount for _, amount in rows(feed.read(), "edition", "billed_amount")] == [100, 200, 200, 300]
+    assert rows(feed.read(since=rows(feed.read(), "edition")[0][0]), "billed_amount") == [(200,), (300,)]
+
+
+@pytest.mark.parametrize(
+    ("query", "state_tables"),
+    [(queries.stream_exception_maintenance, 2), (queries.stream_daily_cash, 1), (queries.stream_redelivery_dedup, 1)],
+)
+def test_a_small_batch_scans_the_state_once_and_hardly_shuffles(spark, folder, tmp_path, query, state_tables):
+    ids = [f"C{number}" for number in range(20_000)]
+    query(spark, deliver(tmp_path, raw_claims=list(map(claim, ids)), raw_eobs=list(map(eob, ids))), folder.path)
+    deliver(tmp_path, raw_eobs=[eob("C7", sent=1, paid_amount="5")])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        read, shuffled = work_done(spark, lambda: query(spark, str(tmp_path), folder.path))
+    assert read < state_tables * len(ids) + 100 and shuffled < 100
+
+
+def test_response_state_stays_off_the_heap_in_a_plain_session(spark, folder, tmp_path):
+    default = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    with settings(spark, {STATE_STORE: default}):
+        queries.stream_first_response(spark, deliver(tmp_path, raw_claims=[claim("A")], raw_eobs=[]), folder.path)
+        assert spark.conf.get(STATE_STORE) == default
+    assert "RocksDB" in (folder / "responses/checkpoint/offsets").read_text("0")

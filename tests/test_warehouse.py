@@ -14,6 +14,7 @@ from claimtally.plans.queries import recon_full_refresh
 from claimtally.plans.transforms import TRANSFORMS
 from claimtally.plans.warehouse import Deliveries, Warehouse
 from claimtally.sources.landing import LandingFolder
+from claimtally.sources.stored import KeyedTable
 from tests import awkward
 from tests.support import Stopped, assert_matches_sql, assert_same_rows, deliver, land, rows, run_with_stops
 
@@ -89,3 +90,24 @@ def test_a_feed_may_be_silent_and_a_failed_rebuild_shows_nothing(spark, folder,
     with pytest.raises(Stopped):
         Warehouse(folder, transforms={**TRANSFORMS, "gold_eobs": stop}).full_refresh(deliveries)
     assert rows(Warehouse(folder).read("gold_exceptions"), "claim_id", "days_outstanding") == [("A", 30)]
+
+
+def test_a_full_refresh_keeps_the_files_that_followed_the_backlog(spark, folder, tmp_path):
+    warehouse = Warehouse(folder, standard_definitions("new_files_only"))
+    deliveries = Deliveries(LandingFolder(spark, str(tmp_path / "landing")))
+    for name in ("backlog", "new"):
+        land(tmp_path, f"landing/claims/{name}.json", _claim_line(name))
+        warehouse.update(deliveries)
+    warehouse.full_refresh(deliveries)
+    assert rows(warehouse.read("gold_claims"), "claim_id") == [("new",)]
+
+
+def test_a_large_delivery_is_merged_once_and_not_by_every_reader(spark, folder, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(KeyedTable, "BROADCAST_UP_TO_BYTES", 0)
+    monkeypatch.setattr(KeyedTable, "COMPACT_AT_SHARE", 100)
+    for name in "AB":
+        land(tmp_path, f"landing/claims/{name}.json", _claim_line(name))
+        Warehouse(folder).update(Deliveries(LandingFolder(spark, str(tmp_path / "landing"))))
+    Warehouse(folder).read("silver_claims").explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert rows(Warehouse(folder).read("gold_claims"), "claim_id") == [("A",), ("B",)]
