@@ -3,8 +3,12 @@
 Items are grouped by length, and a window of each group's width starts at every word of a document. Windows and items
 are embedded and hashed by :mod:`~claimtally.llm.edit_lsh`. Where signatures collide, the exact edit distance between
 the whole item and the text around the window decides. Documents are searched where they are read, without a shuffle.
+
+The embedding's distortion grows with the square of the edits, so a long item is indexed in pieces. If the item is
+within its share of edits, then so is at least one piece.
 """
 
+import math
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
@@ -17,12 +21,15 @@ from pyspark.sql import functions as F
 
 from claimtally.llm.edit_lsh import closest_passage, walks_for_recall
 from claimtally.llm.workers import per_text
+from claimtally.operators.skew import join_summary
+from claimtally.sources.scratch import materialize
 
 # Kana and the common Chinese characters are written without spaces, so each counts as a word.
 _WORD = re.compile(r"[^\W_\u3040-\u9fff]+|[\u3040-\u9fff]")
 
 _MATCHES = "array<struct<item_id: long, distance: int, start: int, end: int>>"
 _OTHER_WORD = 1
+_WIDEST_PIECE = 64
 _WIDTH_STEP = 1.2
 _CELLS_AT_ONCE = 2**18
 
@@ -42,16 +49,16 @@ def _variety(windows: np.ndarray) -> np.ndarray:
 
 
 class _WidthGroup:
-    """The signatures of the items that are at least ``width`` words long, and less than a fifth longer."""
+    """The signatures of some numbered pieces that are at least ``width`` words long, and less than a fifth longer."""
 
-    def __init__(self, items: dict[int, np.ndarray], edit_share: float, recall: float):
-        self.width = min(map(len, items.values()))
-        self._edits = int(edit_share * max(map(len, items.values())))
+    def __init__(self, pieces: dict[int, np.ndarray], edit_share: float, recall: float):
+        self.width = min(map(len, pieces.values()))
+        self._edits = int(edit_share * max(map(len, pieces.values())))
         self._walks = walks_for_recall(self.width, self._edits, recall)
-        windows = np.array([words[: self.width] for words in items.values()])
+        windows = np.array([words[: self.width] for words in pieces.values()], np.int64)
         signatures = self._walks.signatures(windows).ravel()
         order = signatures.argsort()
-        self._signatures, self._owners = signatures[order], np.array(list(items), np.int32)[order % len(items)]
+        self._signatures, self._owners = signatures[order], np.array(list(pieces), np.int32)[order % len(pieces)]
         self._least_variety = _variety(windows).min() - self._edits
         self._has_pair = np.zeros(2 ** (32 * windows.size).bit_length(), bool)
         self._has_pair[_pair_hashes(windows) & (len(self._has_pair) - 1)] = True
@@ -68,7 +75,7 @@ class _WidthGroup:
         return starts[known.searchsorted(starts + self.width - 1) - known.searchsorted(starts) >= needed]
 
     def collisions(self, words: np.ndarray, pairs: np.ndarray, count: int) -> Iterator[tuple[int, int]]:
-        """Each item and window start with a signature in common, for the windows that start at ``count`` words.
+        """Each piece and window start with a signature in common, for the windows that start at ``count`` words.
 
         Windows that are provably too far from every item, by their word pairs or their variety, are not embedded.
         """
@@ -90,12 +97,17 @@ class BenchmarkIndex:
     """The index of some benchmark items. Called with a text, it returns the items found there."""
 
     def __init__(self, items: Iterable[tuple[int | None, str]], edit_share: float, recall: float):
-        self._edit_share, self._numbers, self._items = edit_share, {}, []
+        self._edit_share, self._numbers, self._items, self._pieces = edit_share, {}, [], []
         by_width = defaultdict(dict)
         for item_id, text in items:
-            if words := [self._numbers.setdefault(word, len(self._numbers) + 2) for word in _words(text)]:
-                by_width[int(np.log(len(words)) / np.log(_WIDTH_STEP))][len(self._items)] = np.array(words)
-                self._items.append((item_id, np.array(words, np.int32)))
+            if not (numbers := [self._numbers.setdefault(word, len(self._numbers) + 2) for word in _words(text)]):
+                continue
+            words, offset = np.array(numbers, np.int32), 0
+            for piece in np.array_split(words, math.ceil(len(words) / _WIDEST_PIECE)):
+                by_width[int(math.log(len(piece), _WIDTH_STEP))][len(self._pieces)] = piece
+                self._pieces.append((len(self._items), offset))
+                offset += len(piece)
+            self._items.append((item_id, words))
         self._groups = [_WidthGroup(group, edit_share, recall) for group in by_width.values()]
         self._padding = [""] * max((group.width for group in self._groups), default=0)
 
@@ -104,8 +116,9 @@ class BenchmarkIndex:
         words = np.fromiter(map(self._numbers.get, spelled + self._padding, repeat(_OTHER_WORD)), np.int64)
         pairs, candidates = _pair_hashes(words), defaultdict(set)
         for group in self._groups:
-            for item, start in group.collisions(words, pairs, len(spelled)):
-                candidates[item].add(start)
+            for piece, start in group.collisions(words, pairs, len(spelled)):
+                item, offset = self._pieces[piece]
+                candidates[item].add(start - offset)
 
         matches = []
         for item, starts in candidates.items():
@@ -137,7 +150,8 @@ def find_contamination(
     is reported falsely. Of equally close passages, the first is given. A text of any length is searched whole. Null
     and wordless texts or items match nothing, nor does an empty benchmark, and a repeated item is reported once.
 
-    The benchmark is measured, and indexed and broadcast in shards of about ``shard_bytes`` of text.
+    The benchmark is measured, and no more than about ``shard_bytes`` of its text are indexed and broadcast at a time. A
+    larger one takes a pass over the documents for each such shard.
     """
     if not (0 <= edit_share <= 1 / 3 and 0 < recall < 1):
         raise ValueError("edit_share must be from 0 to 1/3, and recall between 0 and 1")
@@ -145,8 +159,15 @@ def find_contamination(
     shards = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // shard_bytes + 1
     shard_of_item = F.pmod(F.xxhash64("item_id", "text"), F.lit(shards))
     indexes = (BenchmarkIndex(items.where(shard_of_item == n).collect(), edit_share, recall) for n in range(shards))
-    found = reduce(F.concat, (per_text(docs.sparkSession, index, _MATCHES) for index in indexes))
-    return docs.withColumn("matches", F.sort_array(found))
+    searches = (per_text(docs.sparkSession, index, _MATCHES) for index in indexes)
+    if shards == 1:
+        return docs.withColumn("matches", F.sort_array(next(searches)))
+
+    keyed = docs.select("doc_id", "text", F.sha1("text").alias("digest"), F.struct("*").alias("row"))
+    passes = (materialize(keyed.select("digest", F.explode(search).alias("match"))) for search in searches)
+    found = reduce(DataFrame.union, passes).groupBy("digest").agg(F.collect_set("match").alias("matches"))
+    matched = F.col("row").withField("matches", F.sort_array(F.coalesce("matches", F.array())))
+    return join_summary(found, keyed, ["digest"], ["doc_id"], "right").select(matched.alias("row")).select("row.*")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: float) -> DataFrame:

@@ -11,7 +11,7 @@ from claimtally.llm.queries import benchmark_contamination
 from tests.llm.corpus import column, documents, prose, with_columns
 from tests.support import rows
 
-ITEMS = [prose(1000 + n, words) for n, words in enumerate([5, 9, 12, 15, 20, 23, 30, 34, 45, 60, 90])]
+ITEMS = [prose(1000 + n, words) for n, words in enumerate([5, 9, 12, 15, 20, 23, 30, 34, 45, 60, 90, 700])]
 
 
 def _benchmark(spark, items):
@@ -74,8 +74,8 @@ def test_spans_distances_and_near_misses(spark):
 
 
 def test_shards_of_the_benchmark_find_the_same(spark):
-    docs, benchmark = documents(spark, [" and ".join(ITEMS), prose(5)]), _benchmark(spark, list(enumerate(ITEMS)))
-    sharded = column(find_contamination(docs, benchmark, shard_bytes=900), "matches.item_id")
+    docs, benchmark = documents(spark, [" and ".join(ITEMS), None]), _benchmark(spark, list(enumerate(ITEMS)))
+    sharded = column(find_contamination(docs, benchmark, shard_bytes=2_500), "matches.item_id")
     assert sharded == column(find_contamination(docs, benchmark), "matches.item_id") == [list(range(len(ITEMS))), []]
 
 
