@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimtally.llm.tool_schemas import violations
+from claimtally.operators.skew import join_summary
 from claimtally.sources.scratch import materialize
 
 _CALL = "struct<id: string, name: string, arguments: variant, depends_on: array<string>>"
@@ -40,6 +41,8 @@ def format_chats(turns: DataFrame, tools: Mapping[str, Mapping], turns_per_part:
     """
     read = materialize(_read(turns.select("conv_id", "turn", "role", "text").distinct(), tools))
     ledger = materialize(_ledger(read))
+
+    # The hashed side has one row per identifier. Adaptive execution splits one that very many results answer.
     same_call = ["conversation", "call_id"]
     made = ledger.select(*same_call, "made_at").hint("shuffle_hash")
     results = read.where("call_id IS NOT NULL").join(made, same_call)
@@ -184,4 +187,5 @@ def _with_pieces(entries: DataFrame) -> DataFrame:
     keyed = entries.withColumn("turn", F.col("place.turn")).withColumn("key", F.struct("conversation", "turn"))
     crowded = keyed.groupBy("key").agg(F.ceil(F.count("message") / _MESSAGES_PER_CROWDED_TURN).alias("pieces"))
     dealt = F.when(F.col("message").isNotNull(), F.pmod(F.xxhash64("message", "logged_at"), "pieces"))
-    return keyed.join(crowded.where("pieces > 1"), "key", "left").withColumn("piece", F.coalesce(dealt, F.lit(0)))
+    marked = join_summary(crowded.where("pieces > 1"), keyed, ["key"], ["message", "logged_at"], "right")
+    return marked.withColumn("piece", F.coalesce(dealt, F.lit(0)))
