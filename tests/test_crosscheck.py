@@ -42,8 +42,8 @@ def test_result_matches_its_statement(comparisons, name):
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED])
 def test_other_queries_accept_empty_tables(spark, empty_dir, name):
     published = [("claims", "published", 0, None), ("eob", "published", 0, None)]
-    result = QUERIES[name](spark, empty_dir)
+    result, calendar_days = QUERIES[name](spark, empty_dir), 3652
     if name == "namespace_publish":
-        assert rows(result, "row_count", "filled_count") == [(0, 0)] * 129
+        assert rows(result, "row_count", "filled_count") == [(0, 0)] * 119 + [(calendar_days, calendar_days)] * 10
     else:
         assert rows(result) == (published if name == "rules_fail_mode" else [])
