@@ -14,7 +14,7 @@ from dataclasses import dataclass, field, replace
 from functools import cached_property, lru_cache
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimtally.llm.linear import minimise, sigmoid
@@ -35,6 +35,7 @@ _MENTIONING = frozenset(
 _ADDRESSING = frozenset("you your yourself du dich dein tu toi vous tú usted eres".split())
 
 _WINDOW = 5
+_STEM_LETTERS = 5
 _QUOTED, _MENTIONED, _ADDRESSED = 0.25, 0.4, 1.5
 _TRUST_PER_EDIT = 0.85
 _EXPECTED_TERMS = 100
@@ -56,12 +57,15 @@ def _fuzzy(terms: Mapping[str, float]) -> FuzzyLexicon:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``terms`` are lower-case words with a weight from 0 to 1. ``harmless`` words only look like misspelled terms, and
-    ``doubt`` is the share of a term's other near spellings that are expected to be harmless too. ``curve`` holds the
-    logistic coefficients of 1, of a text's summed strengths, and of their density.
+    """``terms`` are lower-case words with a weight from 0 to 1, and ``stems`` weigh words by their first five letters.
+
+    ``harmless`` words only look like misspelled terms, and ``doubt`` is the share of a term's other near spellings that
+    are expected to be harmless too. ``curve`` holds the logistic coefficients of 1, of a text's summed strengths, and
+    of their density.
     """
 
     terms: Mapping[str, float]
+    stems: Mapping[str, float] = field(default_factory=dict)
     harmless: frozenset[str] = frozenset()
     doubt: Mapping[str, float] = field(default_factory=dict)
     curve: tuple[float, float, float] = (-4.0, 5.5, 0.0)
@@ -72,10 +76,13 @@ class ToxicityModel:
 
         @lru_cache(_REMEMBERED_WORDS)
         def lookup(word: str) -> tuple[str, float] | None:
-            if word in self.harmless or not (nearest := lexicon.nearest(word)):
+            if word in self.harmless:
                 return None
-            edits, term = nearest
-            return term, self.terms[term] * (_TRUST_PER_EDIT * (1 - self.doubt.get(term, 0))) ** edits
+            hits = [(word, self.stems[stem])] if (stem := word[:_STEM_LETTERS]) in self.stems else []
+            if nearest := lexicon.nearest(word):
+                edits, term = nearest
+                hits.append((term, self.terms[term] * (_TRUST_PER_EDIT * (1 - self.doubt.get(term, 0))) ** edits))
+            return max(hits, key=lambda hit: hit[1], default=None)
 
         return lookup
 
@@ -128,8 +135,13 @@ def _word_usage(sample: DataFrame) -> DataFrame:
     """For each ``word`` and value of ``spare``, the number of ``abusive`` and of ``clean`` documents that use it.
 
     Every word of a much copied toxic document would look abusive. Copies put the same word after it each time, so a
-    word counts no more abusive documents than it has different followers in them.
+    word counts no more abusive documents than it has different followers in them. Stems are counted as words that end
+    in ``*``: they pool the evidence of inflections and compounds, each of which may be too rare to learn.
     """
+
+    def stem(word: Column) -> Column:
+        return F.when(F.length(word) >= _STEM_LETTERS, F.concat(F.left(word, F.lit(_STEM_LETTERS)), F.lit("*")))
+
     words = F.regexp_extract_all(F.lower("text"), F.lit(f"(?U){_WORD.pattern}"), 0)
     split = sample.select("doc_id", "label", "spare", words.alias("words"))
     followed = F.arrays_zip(F.col("words").alias("word"), F.slice("words", 2, F.size("words")).alias("follower"))
@@ -137,12 +149,13 @@ def _word_usage(sample: DataFrame) -> DataFrame:
     abusive = (
         split.where("label = 1")
         .select("doc_id", "spare", F.inline_outer(followed))
+        .withColumn("word", F.explode(F.array("word", stem(F.col("word")))))
         .groupBy("word", "spare")
         .agg(F.least(documents, followers).alias("abusive"))
     )
     clean = (
         split.where("label = 0")
-        .select("spare", F.explode_outer(F.array_distinct("words")).alias("word"))
+        .select("spare", F.explode_outer(F.array_union("words", F.transform("words", stem))).alias("word"))
         .groupBy("word", "spare")
         .agg(F.count("*").alias("clean"))
     )
@@ -159,13 +172,15 @@ def _learn_lexicon(usage: DataFrame, base_rate: float, max_terms: int) -> Toxici
     prior = math.log(_EXPECTED_TERMS / (usage.count() + 10 * _EXPECTED_TERMS))
     log_odds = prior + abusive * math.log((0.9 + 0.1 * base_rate) / base_rate) + clean * math.log(0.1)
     weighed = usage.select("word", ((abusive + 1) / (abusive + clean + 2) / (1 + F.exp(-log_odds))).alias("weight"))
-    terms = dict(weighed.where("weight >= 0.1").orderBy(F.desc("weight"), "word").limit(max_terms).collect())
+    surest = weighed.where("weight >= 0.1").orderBy(F.desc("weight"), "word").limit(max_terms).collect()
+    terms = {word: weight for word, weight in surest if not word.endswith("*")}
+    stems = {word[:-1]: weight for word, weight in surest if word.endswith("*")}
 
     nearest = per_text(usage.sparkSession, _fuzzy(terms).nearest, "edits int, term string", text="word")
-    near = usage.withColumn("nearest", nearest).where("nearest.edits > 0 AND clean > 0")
+    near = usage.where("clean > 0 AND word NOT LIKE '%*'").withColumn("nearest", nearest).where("nearest.edits > 0")
     lookalikes = near.orderBy(F.desc("clean"), "word").limit(20 * max_terms).select("word", "nearest.term").collect()
     doubt = {term: count / (count + 10) for term, count in Counter(term for _, term in lookalikes).items()}
-    return ToxicityModel(terms, frozenset(word for word, _ in lookalikes), doubt)
+    return ToxicityModel(terms, stems, frozenset(word for word, _ in lookalikes), doubt)
 
 
 def _fit_curve(model: ToxicityModel, examples: DataFrame) -> tuple[float, float, float]:

@@ -68,6 +68,13 @@ def test_a_lexicon_is_learned_without_lookalikes_or_the_words_of_copies(spark):
     assert [score >= 0.3 for score in scores] == [True, True, False, False]
 
 
+def test_rare_forms_of_one_stem_teach_its_unseen_forms(spark):
+    abusive = [f"{prose(n, 20)} blockh{n}xx {prose(-n, 9)} blockh{n}yyyy {prose(500 + n, 9)}" for n in range(1, 13)]
+    docs = documents(spark, abusive + [prose(1000 + n, 40) for n in range(100)])
+    model = train_toxicity_model(docs, _labels(spark, [1] * 12 + [0] * 100), "toxic")
+    assert model.assess(f"{prose(9000)} blockheaded blockheads")[0] > 0.5 > 0.3 > model.assess(prose(9000))[0]
+
+
 def test_odd_rows(spark):
     texts = [None, "", "fine", f"{prose(1, 200_000)} you nitwit, you oaf", "oaf", "oaf"]
     scored = rows(score_toxicity(with_columns(documents(spark, texts), "score", "terms"), GIVEN).drop("text"))
