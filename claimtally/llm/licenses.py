@@ -6,9 +6,9 @@ comparing the paragraph with the family's notices, which serve as templates.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
-from itertools import product
+from itertools import groupby, product
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
@@ -29,13 +29,30 @@ _PARAGRAPH_BREAK = r"\n(?:(?<=[.!?]\r?\n)\s*|\s*\n)"
 # English words too common to say anything about a licence.
 _STOP_WORDS = "a an and are as at be by for has in is it of on or the this to with".split()
 
+_LETTER, _GAP = r"[\p{L}\p{N}]", r"[^\p{L}\p{N}]"
+
 _VARIANTS_PER_NOTICE = 8
 _MIN_SIMILARITY = 0.7
 _EXAMPLES_PER_TASK = 20_000
 
 
 def _words(text: Column | str) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
+    return F.regexp_extract_all(F.lower(text), F.lit(f"{_LETTER}+"), 0)
+
+
+def _any_of(words: Iterable[str]) -> str:
+    """A pattern for any of the words, nested by their beginnings so that a mismatch shows after a few steps."""
+    if len(words := sorted(set(words))) < 2:
+        return words[0] if words else "(?!)"
+    by_first = groupby(words, lambda word: word[:1])
+    return f"(?:{'|'.join(first + _any_of(word[1:] for word in group) for first, group in by_first)})"
+
+
+def _runs_of(words: Sequence[str], text: str) -> Column:
+    """The stretches of the text that start with one of ``words`` and hold nothing but those and stop words."""
+    first, following = (f"{_any_of(allowed)}(?!{_LETTER})" for allowed in (words, [*words, *_STOP_WORDS]))
+    skipped = f"{_GAP}*+(?:(?!{first}){_LETTER}++{_GAP}*+)*+"
+    return F.regexp_extract_all(F.lower(text), F.lit(rf"\G{skipped}({first}(?:{_GAP}++{following})*+)"), 1)
 
 
 def _grams(words: Column) -> Column:
@@ -165,10 +182,10 @@ def license_paragraphs(docs: DataFrame, model: LicenseModel, min_similarity: flo
     """
     paragraphs = docs.select("doc_id", F.posexplode(F.split("text", _PARAGRAPH_BREAK)).alias("paragraph", "text"))
 
-    # A paragraph without any of the model's words has no features, which makes it unknown.
-    featured = paragraphs.where(F.exists(_words("text"), lambda word: word.isin(model.words)))
-    keyed = featured.select("doc_id", "paragraph", F.xxhash64("text").alias("wording"), "text")
-    grams = keyed.withColumn("gram", F.explode(_grams(_words("text")))).drop("text")
+    # Every n-gram with a weight lies in a run of the model's words. A paragraph without such a run is unknown.
+    runs = F.explode(_runs_of(model.words, "text")).alias("run")
+    keyed = paragraphs.select("doc_id", "paragraph", F.xxhash64("text").alias("wording"), "text").select("*", runs)
+    grams = keyed.select("doc_id", "paragraph", "wording", F.explode(_grams(_words("run"))).alias("gram"))
 
     # Decimal sums do not depend on the order of their terms.
     sums = (F.sum(F.col("weights")[n].cast("decimal(8, 4)")) + bias for n, bias in enumerate(model.intercepts))

@@ -55,6 +55,12 @@ def test_each_paragraph_is_judged_alone(spark, model):
     assert rows(scan_licenses(docs, model), "families") == [(["mit", "proprietary"],)]
 
 
+def test_pairs_of_words_reach_over_stop_words_but_not_over_other_words(spark, model):
+    texts = ["ALL, of the rights -- reserved", "All rights zebra reserved", "Tall rights reserved", "rights " * 50_000]
+    found = license_paragraphs(documents(spark, texts), model).where("confirmed")
+    assert rows(found, "doc_id", "family", "similarity") == [(0, "proprietary", 5 / 5), (1, "proprietary", 4 / 5)]
+
+
 def test_odd_rows(spark, model):
     table = [(1, None), (2, ""), (3, f"{prose(1, 100_000)} {MIT}"), (4, MIT), (4, MIT), (5, MIT), (None, MIT)]
     docs = with_columns(spark.createDataFrame(table, "doc_id long, text string"), "family", "paragraph", "gram")
