@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from claimtally.operators.skew import join_summary
 from claimtally.sources.scratch import materialize
 
-# A leaf's order is cut into 4,096 stretches, and only the one in which its budget runs out is sorted.
-_STRETCH_BITS = 12
+# A leaf's order is cut into 256 stretches. Only the one in which its budget runs out is cut again, or at last sorted.
+_STRETCH_BITS = 8
 
 
 @dataclass(frozen=True)
@@ -56,6 +56,10 @@ class Recipe:
     max_epochs: int = 1
     seed: int = 0
 
+    def __post_init__(self):
+        if not self.levels:
+            raise ValueError("a recipe needs at least one level")
+
 
 def leaf_budgets(supply: DataFrame, recipe: Recipe) -> DataFrame:
     """Add its ``budget`` of tokens to each ``leaf``, an array of names, given the tokens that are ``available`` in it.
@@ -69,12 +73,15 @@ def leaf_budgets(supply: DataFrame, recipe: Recipe) -> DataFrame:
     if total is None:
         total = round(recipe.share * (supply.agg(F.sum("available")).first()[0] or 0))
 
-    budgets = supply.sparkSession.range(0, 1, 1, 1).select(F.array().cast("array<string>"), F.lit(total))
+    budgets = None
     for depth, (path, weight) in enumerate(zip(paths, weights, strict=True)):
         nodes = usable.groupBy(F.slice("leaf", 1, depth).alias("parent"), path.alias("node")).agg(
             F.max(weight).alias("weight"), (F.sum("available") * recipe.max_epochs).alias("capacity")
         )
-        budgets = _share_out(nodes.join(budgets.toDF("parent", "inherited"), "parent"))
+        if budgets is None:
+            budgets = _share_out(nodes.withColumn("inherited", F.lit(total)))
+        else:
+            budgets = _share_out(nodes.join(budgets.toDF("parent", "inherited"), "parent"))
     return supply.join(budgets.toDF("leaf", "budget"), "leaf", "left").fillna({"budget": 0})
 
 
@@ -116,15 +123,13 @@ def mix_sources(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -
         F.struct("*").alias("row"),
     )
     sizes = materialize(counted.drop("row")).where("tokens > 0")
-    supply = materialize(sizes.groupBy("leaf").agg(F.sum("tokens").alias("available")))
+    supply = materialize(sizes.groupBy("leaf").agg(F.sum("tokens").alias("available"), F.count("*").alias("documents")))
     spending = ["leaf", "CAST(budget DIV available AS int) AS whole_epochs", "budget % available AS rest"]
     leaves = materialize(leaf_budgets(supply, recipe).where("budget > 0").selectExpr(*spending))
 
     place = F.xxhash64(F.lit(recipe.seed), "whole_epochs", "doc_id")
     placed = join_summary(leaves, sizes, ["leaf"], ["doc_id"]).select("leaf", "tokens", "rest", place.alias("place"))
-    placed = placed.withColumn("stretch", F.shiftright("place", 64 - _STRETCH_BITS))
-    last_stretch = join_summary(_running_out(placed, "stretch"), placed.drop("rest"), ["leaf", "stretch"], ["place"])
-    cuts = _running_out(last_stretch, "place").select("leaf", F.col("place").alias("last_place"))
+    cuts = _last_places(placed, supply.agg(F.max("documents")).first()[0] or 0)
 
     uses = F.col("whole_epochs") + F.when(place <= F.col("last_place"), 1).otherwise(0)
     taken = join_summary(leaves.join(cuts, "leaf", "left"), counted, ["leaf"], ["doc_id"])
@@ -133,6 +138,15 @@ def mix_sources(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -
     return taken.select("row", "tokens", F.explode(epochs).alias("epoch")).select(used.alias("row")).select("row.*")
 
 
+def _last_places(placed: DataFrame, most_documents: int) -> DataFrame:
+    """Each leaf's ``last_place``. The search narrows until about 256 documents are left of even the largest leaf."""
+    for bits in range(_STRETCH_BITS, most_documents.bit_length(), _STRETCH_BITS):
+        placed = placed.withColumn("stretch", F.shiftright("place", 64 - bits))
+        placed = join_summary(_running_out(placed, "stretch"), placed.drop("rest"), ["leaf", "stretch"], ["place"])
+        placed = materialize(placed)
+    return _running_out(placed, "place").select("leaf", F.col("place").alias("last_place"))
+
+
 def _running_out(placed: DataFrame, step: str) -> DataFrame:
     """For each leaf, the value of ``step`` at which its ``rest`` of tokens runs out, and the rest on getting there."""
     totals = placed.groupBy("leaf", "rest", step).agg(F.sum("tokens").alias("tokens"))

@@ -5,6 +5,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
+from claimtally.llm import mixing
 from claimtally.llm.mixing import Level, Recipe, leaf_budgets, mix_sources
 from claimtally.llm.queries import source_mix
 from claimtally.operators import skew
@@ -60,9 +61,10 @@ def test_budgets_match_repeated_sharing(spark, tokens):
     assert all(abs(budgets[leaf] - exact[leaf]) < len(levels) for leaf in supply)
 
 
-@pytest.mark.parametrize("broadcast_bytes", [skew.MAX_BROADCAST_BYTES, 0])
-def test_each_leaf_takes_whole_epochs_and_then_a_seeded_prefix(spark, monkeypatch, broadcast_bytes):
+@pytest.mark.parametrize("broadcast_bytes, bits", [(skew.MAX_BROADCAST_BYTES, 8), (0, 8), (2**20, 4)])
+def test_each_leaf_takes_whole_epochs_and_then_a_seeded_prefix(spark, monkeypatch, broadcast_bytes, bits):
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(mixing, "_STRETCH_BITS", bits)
     source = "if(id < 1000, 'small', 'hot') AS source"
     docs = spark.range(30_000).selectExpr("id AS doc_id", source, "id % 9 + 1 AS size")
     recipe = Recipe([Level("source")], tokens=24_000, max_epochs=3, seed=7)
