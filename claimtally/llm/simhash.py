@@ -71,12 +71,18 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """Of each group of :func:`near_duplicate_groups`, the document with the least ``doc_id``, with all its columns.
 
-    Of several rows with that ``doc_id``, one with the least text stays. Rows without a ``doc_id`` all stay.
+    Of several rows with that ``doc_id``, one with the least text stays. Rows without a ``doc_id`` all stay. The texts
+    meet only the ids that have a row to lose, and are not shuffled as long as those measure small enough to broadcast.
     """
-    leaders = near_duplicate_groups(docs, shingle_words, max_distance).where("doc_id = component_id").select("doc_id")
-    named = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.struct("*").alias("row"))
-    kept = top_per_group(named, ["doc_id"], ["row.text"], 1, "nth").join(leaders.distinct(), "doc_id", "left_semi")
-    return kept.select("row.*").union(docs.where(F.col("doc_id").isNull()))
+    ids = near_duplicate_groups(docs, shingle_words, max_distance).dropna(subset="doc_id").groupBy("doc_id")
+    tallied = ids.agg(F.count("*").alias("rows"), F.bool_or(F.col("doc_id") == F.col("component_id")).alias("leads"))
+    surplus = materialize(tallied.where("rows > 1 OR NOT leads").drop("rows"))
+    packed = docs.select("doc_id", F.hash("text").alias("wording"), F.struct("*").alias("row"))
+    marked = join_summary(surplus, packed, ["doc_id"], ["doc_id", "wording"], "right")
+    kept = marked.where("leads IS NULL").select("row.*")
+    if surplus.where("leads").isEmpty():
+        return kept
+    return kept.union(top_per_group(marked.where("leads"), ["doc_id"], ["row.text"], 1, "nth").select("row.*"))
 
 
 def fingerprint_links(distinct: DataFrame, max_distance: int, block_size: int = BLOCK_SIZE) -> DataFrame:

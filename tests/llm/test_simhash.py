@@ -9,6 +9,7 @@ from xxhash import xxh64_intdigest
 
 from claimtally.llm.queries import document_near_duplicates
 from claimtally.llm.simhash import drop_near_duplicates, fingerprint, fingerprint_links, near_duplicate_groups
+from claimtally.operators import skew
 from tests.llm.corpus import documents, prose, with_columns
 from tests.support import rows
 
@@ -76,3 +77,14 @@ def test_an_empty_table(spark):
 def test_a_large_group_of_copies_keeps_one(spark):
     docs = spark.range(30_000).selectExpr("id AS doc_id", "if(id % 3 = 0, 'the same text', string(id)) AS text")
     assert drop_near_duplicates(docs).count() == 20_001
+
+
+def test_texts_are_shuffled_only_if_the_surplus_is_too_large_to_broadcast(spark, monkeypatch):
+    table = [(1, prose(1)), (2, prose(1)), (3, prose(2)), (None, prose(2))]
+    docs = spark.createDataFrame(table, "doc_id long, text string")
+    kept = drop_near_duplicates(docs)
+    assert rows(kept, "doc_id") == [(None,), (1,), (3,)]
+    assert "hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    assert rows(drop_near_duplicates(docs.union(docs)), "doc_id") == [(None,), (None,), (1,), (3,)]
