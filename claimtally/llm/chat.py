@@ -10,6 +10,8 @@ A turn has a ``conv_id``, a ``turn`` number, a ``role`` and a ``text``. Two role
 
 Calls made together are put in topological order. Results are joined to their calls by identifier and moved up to follow
 them in that order. Arguments are validated against their tool's schema. Nothing is dropped: faults are reported.
+
+The text of an ordinary turn is shuffled once, into its transcript. Repeated rows fall away in that same aggregate.
 """
 
 from collections.abc import Mapping
@@ -39,7 +41,7 @@ def format_chats(turns: DataFrame, tools: Mapping[str, Mapping], turns_per_part:
     role is ``unknown``. A call or result that cannot be read stays a plain message. Other columns are ignored, and an
     empty table gives an empty result.
     """
-    read = materialize(_read(turns.select("conv_id", "turn", "role", "text").distinct(), tools))
+    read = materialize(_read(turns.select("conv_id", "turn", "role", "text"), tools))
     ledger = materialize(_ledger(read))
 
     # The hashed side has one row per identifier. Adaptive execution splits one that very many results answer.
@@ -50,17 +52,27 @@ def format_chats(turns: DataFrame, tools: Mapping[str, Mapping], turns_per_part:
         results.withColumn("place", F.coalesce("made_at", "place")).drop("made_at")
     )
     entries = messages.unionByName(_link_problems(ledger), allowMissingColumns=True)
+    return _transcripts(_with_pieces(entries), turns_per_part)
+
 
-    ordered = F.sort_array(F.collect_list(F.when(F.col("message").isNotNull(), F.struct("place", "message"))))
-    parts = _with_pieces(entries).groupBy(
+def _transcripts(entries: DataFrame, turns_per_part: int) -> DataFrame:
+    entry = F.struct("place", "message", "logged_at", F.coalesce(F.array_size("calls"), F.lit(0)).alias("n_calls"))
+    gathered = entries.groupBy(
         F.col("conversation.conv_id").alias("conv_id"), F.floor(F.col("turn") / turns_per_part).alias("part"), "piece"
-    )
-    return parts.agg(
-        F.concat(F.lit('{"messages":['), F.array_join(ordered["message"], ","), F.lit("]}")).alias("transcript"),
-        F.count("message").alias("n_messages"),
-        F.coalesce(F.sum(F.array_size("calls")), F.lit(0)).alias("n_calls"),
+    ).agg(
+        F.sort_array(F.collect_set(F.when(F.col("message").isNotNull(), entry))).alias("entries"),
         F.sort_array(F.array_distinct(F.flatten(F.collect_set("problems")))).alias("problems"),
-    ).withColumn("valid", F.size("problems") == 0)
+    )
+    return gathered.select(
+        "conv_id",
+        "part",
+        "piece",
+        F.concat(F.lit('{"messages":['), F.array_join("entries.message", ","), F.lit("]}")).alias("transcript"),
+        F.size("entries").cast("long").alias("n_messages"),
+        F.aggregate("entries.n_calls", F.lit(0).cast("long"), lambda total, calls: total + calls).alias("n_calls"),
+        "problems",
+        (F.size("problems") == 0).alias("valid"),
+    )
 
 
 def _canonical(**fields: Column) -> Column:
@@ -99,10 +111,11 @@ def _read(turns: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
         dependency_cycle=F.size("sorted.waiting") > 0,
     )
     argument_problems = F.flatten(F.transform(calls, lambda call: _argument_problems(call, tools)))
+    place = F.struct("turn", F.xxhash64(role, "text").alias("tie"), F.lit(0).alias("step"))
     return parsed.select(
         F.struct("conv_id").alias("conversation"),
-        F.struct("turn", F.xxhash64(role, "text").alias("tie"), F.lit(0).alias("step")).alias("place"),
-        F.col("turn").alias("logged_at"),
+        place.alias("place"),
+        place.alias("logged_at"),
         message.alias("message"),
         F.transform(calls, lambda call: call.dropFields("arguments", "name")).alias("calls"),
         "call_id",
@@ -148,7 +161,8 @@ def _argument_problems(call: Column, tools: Mapping[str, Mapping]) -> Column:
 
 
 def _ledger(read: DataFrame) -> DataFrame:
-    """One row per conversation and ``call_id``: how often and where first it was made, answered and needed."""
+    """One row per conversation and ``call_id``: where it was first made, answered and needed, and whether it was made
+    or answered again in another place."""
 
     def mention(kind: str, call_id: Column, place: Column) -> Column:
         return F.struct(F.lit(kind).alias("kind"), call_id.alias("call_id"), place.alias("place"))
@@ -159,24 +173,26 @@ def _ledger(read: DataFrame) -> DataFrame:
     needed = F.transform(elsewhere, lambda call_id: mention("needed", call_id, place))
     answered = F.when(F.col("call_id").isNotNull(), F.array(mention("answered", F.col("call_id"), place)))
     mentions = read.select("conversation", F.inline(F.coalesce(F.concat(made, needed), answered)))
+    places = {name: F.when(kind == name, place) for name in ("made", "answered", "needed")}
     return mentions.groupBy("conversation", "call_id").agg(
-        *(F.count_if(kind == name).alias(name) for name in ("made", "answered")),
-        *(F.min(F.when(kind == name, place)).alias(f"{name}_at") for name in ("made", "answered", "needed")),
+        *(F.min(at).alias(f"{name}_at") for name, at in places.items()),
+        *((F.min(places[name]) < F.max(places[name])).alias(f"{name}_again") for name in ("made", "answered")),
     )
 
 
 def _link_problems(ledger: DataFrame) -> DataFrame:
-    made, answered, made_at = F.col("made"), F.col("answered"), F.col("made_at")
+    """What is wrong with each identifier. The results of one that was given to several calls cannot be told apart."""
+    made_at, answered_at = F.col("made_at"), F.col("answered_at")
     problems = _flags(
-        missing_result=(made > 0) & (answered == 0),
-        orphan_result=(made == 0) & (answered > 0),
-        repeated_call_id=made > 1,
-        repeated_result=answered > F.greatest(made, F.lit(1)),
-        result_before_call=F.col("answered_at.turn") < made_at["turn"],
+        missing_result=made_at.isNotNull() & answered_at.isNull(),
+        orphan_result=made_at.isNull() & answered_at.isNotNull(),
+        repeated_call_id=F.col("made_again"),
+        repeated_result=F.col("answered_again") & ~F.col("made_again").eqNullSafe(True),
+        result_before_call=answered_at["turn"] < made_at["turn"],
     )
     unmet = _flags(unmet_dependency=F.col("needed_at").isNotNull() & ~(made_at < F.col("needed_at")).eqNullSafe(True))
     reports = F.array(
-        F.struct(F.coalesce(made_at, "answered_at").alias("place"), problems.alias("problems")),
+        F.struct(F.coalesce(made_at, answered_at).alias("place"), problems.alias("problems")),
         F.struct(F.col("needed_at").alias("place"), unmet.alias("problems")),
     )
     return ledger.select("conversation", F.inline(reports)).where(F.size("problems") > 0)
@@ -185,7 +201,8 @@ def _link_problems(ledger: DataFrame) -> DataFrame:
 def _with_pieces(entries: DataFrame) -> DataFrame:
     """Add ``turn`` and ``piece``, so that no number of messages in one turn can make a transcript unbounded."""
     keyed = entries.withColumn("turn", F.col("place.turn")).withColumn("key", F.struct("conversation", "turn"))
-    crowded = keyed.groupBy("key").agg(F.ceil(F.count("message") / _MESSAGES_PER_CROWDED_TURN).alias("pieces"))
-    dealt = F.when(F.col("message").isNotNull(), F.pmod(F.xxhash64("message", "logged_at"), "pieces"))
-    marked = join_summary(crowded.where("pieces > 1"), keyed, ["key"], ["message", "logged_at"], "right")
+    pieces = F.ceil(F.count_distinct("logged_at") / _MESSAGES_PER_CROWDED_TURN)
+    crowded = keyed.groupBy("key").agg(pieces.alias("pieces")).where("pieces > 1")
+    dealt = F.when(F.col("message").isNotNull(), F.pmod(F.xxhash64("logged_at"), "pieces"))
+    marked = join_summary(crowded, keyed, ["key"], ["logged_at"], "right")
     return marked.withColumn("piece", F.coalesce(dealt, F.lit(0)))

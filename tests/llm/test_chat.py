@@ -119,6 +119,15 @@ def test_odd_rows(spark):
     assert rows(format_chats(turns.limit(0), TOOLS)) == []
 
 
+def test_rows_repeated_across_partitions_change_nothing(spark):
+    turns = [("user", "Add."), _calls(_call("b", "a"), _call("a")), _result("b"), _result("a"), ("assistant", "Done.")]
+    once = _table(spark, [(1, n, *turn) for n, turn in enumerate(turns)])
+    repeated = once.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(500)))).repartition(5, "copy")
+    [formatted] = format_chats(repeated, TOOLS).collect()
+    assert [formatted] == format_chats(once, TOOLS).collect()
+    assert (formatted.piece, formatted.n_messages, formatted.n_calls, formatted.valid) == (0, 5, 2, True)
+
+
 @pytest.mark.parametrize("turn", ["id", "0L", "CAST(NULL AS long)"])
 def test_a_huge_conversation_is_split_and_stays_whole(spark, turn):
     turns = spark.range(20_000).selectExpr("1L AS conv_id", f"{turn} AS turn", "'user' AS role", "string(id) AS text")
