@@ -7,11 +7,13 @@ its differing bits verifies it.
 A single index would have only 2,048 lists, each with a 256th of the corpus, so it is sharded. One half of two linked
 fingerprints differs in at most ``d // 2`` bytes. Every choice of the other bytes of a half therefore names a shard, no
 link is lost, and a shard indexes just the positions that its name leaves open. At three bits, that puts each
-fingerprint into 8 of 134 million shards. Near copies can still crowd one, which is then cut into blocks, and each pair
-of blocks is indexed separately.
+fingerprint into 8 of 134 million shards. Over four billion fingerprints would crowd them all, and go into 14 of 60
+billion shards instead, which give the same links. Near copies can still crowd a shard, which is then cut into blocks,
+and each pair of blocks is indexed separately.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import combinations, islice, repeat
 
@@ -29,6 +31,8 @@ from claimtally.sources.scratch import materialize
 
 BLOCK_SIZE = 256
 
+Layout = tuple[int, ...]
+
 _SEED = 42
 _PAIRS_AT_ONCE = 2**18
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(float)
@@ -85,16 +89,39 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     return kept.union(top_per_group(marked.where("leads"), ["doc_id"], ["row.text"], 1, "nth").select("row.*"))
 
 
-def fingerprint_links(distinct: DataFrame, max_distance: int, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Links from ``node`` to ``other`` that connect just what all pairs within ``max_distance`` bits would connect.
+def shard_layouts(count: int, max_distance: int, block_size: int = BLOCK_SIZE) -> list[Layout]:
+    """Sets of byte positions that name shards. Two linked fingerprints agree on every position of at least one set.
 
-    ``distinct`` has one ``node`` for each value of ``bits``. A task indexes about ``2 * block_size`` of a shard's
-    fingerprints at a time, and returns at most one link for each.
+    Larger sets make smaller shards, but more sets are needed. The choice is the one that shuffles ``count`` evenly
+    spread fingerprints the fewest times, and always leaves the count filter a shared byte to find.
     """
     if not 0 <= max_distance <= 6:
         raise ValueError("the count filter needs a distance of 0 to 6 bits")
-    halves = (range(4), range(4, 8))
-    layouts = [fixed for half in halves for fixed in combinations(half, 4 - max_distance // 2)]
+    size = 4 - max_distance // 2
+    by_halves = [fixed for half in (range(4), range(4, 8)) for fixed in combinations(half, size)]
+    choices = [by_halves, *(_covering(larger, 8 - max_distance) for larger in range(size + 1, 8 - max_distance))]
+    return min(choices, key=lambda layouts: len(layouts) * math.ceil(count / 256 ** len(layouts[0]) / block_size))
+
+
+def _covering(size: int, shared: int) -> list[Layout]:
+    """A few sets of ``size`` positions, picked greedily, of which any ``shared`` positions include one."""
+    layouts, uncovered = [], [set(positions) for positions in combinations(range(8), shared)]
+    while uncovered:
+        layouts.append(max(combinations(range(8), size), key=lambda fixed: sum(map(set(fixed).issubset, uncovered))))
+        uncovered = [positions for positions in uncovered if not positions.issuperset(layouts[-1])]
+    return layouts
+
+
+def fingerprint_links(
+    distinct: DataFrame, max_distance: int, block_size: int = BLOCK_SIZE, layouts: Sequence[Layout] | None = None
+) -> DataFrame:
+    """Links from ``node`` to ``other`` that connect just what all pairs within ``max_distance`` bits would connect.
+
+    ``distinct`` has one ``node`` for each value of ``bits``. A task indexes about ``2 * block_size`` of a shard's
+    fingerprints at a time, and returns at most one link for each. The ``layouts``, by default those that
+    :func:`shard_layouts` picks for this many fingerprints, change only the cost.
+    """
+    layouts = layouts or shard_layouts(distinct.count(), max_distance, block_size)
     masks = (bytes(255 * (position in fixed) for position in range(8)) for fixed in layouts)
     names = F.array(*(F.col("bits").bitwiseAND(int.from_bytes(mask, "little", signed=True)) for mask in masks))
     entries, shard = distinct.select("bits", "node", F.posexplode(names).alias("layout", "name")), ["layout", "name"]

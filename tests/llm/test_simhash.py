@@ -1,6 +1,7 @@
 import random
 import re
 import string
+from itertools import combinations
 
 import pytest
 from hypothesis import given
@@ -8,7 +9,13 @@ from hypothesis import strategies as st
 from xxhash import xxh64_intdigest
 
 from claimtally.llm.queries import document_near_duplicates
-from claimtally.llm.simhash import drop_near_duplicates, fingerprint, fingerprint_links, near_duplicate_groups
+from claimtally.llm.simhash import (
+    drop_near_duplicates,
+    fingerprint,
+    fingerprint_links,
+    near_duplicate_groups,
+    shard_layouts,
+)
 from claimtally.operators import skew
 from tests.llm.corpus import documents, prose, with_columns
 from tests.support import rows
@@ -49,8 +56,22 @@ def test_links_connect_what_all_pairs_would(spark, distance, block_size):
         values.append(choose.choice(values) ^ sum(1 << bit for bit in choose.sample(range(64), choose.randint(1, 7))))
     prints = dict(enumerate(set(values)))
     signed = [(node, value - (value >> 63 << 64)) for node, value in prints.items()]
-    links = fingerprint_links(spark.createDataFrame(signed, "node long, bits long"), distance, block_size).collect()
-    assert _least_reachable(prints, links) == _brute_force(prints, distance)
+    distinct = spark.createDataFrame(signed, "node long, bits long")
+    for layouts in (None, shard_layouts(10**13, distance)):
+        links = fingerprint_links(distinct, distance, block_size, layouts).collect()
+        assert _least_reachable(prints, links) == _brute_force(prints, distance)
+
+
+@pytest.mark.parametrize("count", [0, 10**6, 5 * 10**10, 10**15])
+def test_linked_fingerprints_share_a_shard_at_every_size(count):
+    for distance in range(7):
+        layouts = shard_layouts(count, distance)
+        assert all(any(map(set(differing).isdisjoint, layouts)) for differing in combinations(range(8), distance))
+
+
+def test_tens_of_billions_of_fingerprints_get_finer_shards():
+    assert [len(fixed) for fixed in shard_layouts(10**9, 3)] == [3] * 8
+    assert [len(fixed) for fixed in shard_layouts(5 * 10**10, 3)] == [4] * 14
 
 
 def test_the_samples_match_brute_force(spark, samples):
