@@ -153,6 +153,7 @@ _QUERY_OPTIONS = {
     "scored_from": (date.fromisoformat, "claims for care before this day train the model; the others are scored"),
     "hash_bits": (int, "the model has 2 to this power weights; allow a few per provider"),
     "seed": (int, "seed of the draw"),
+    "gap_days": (int, "most days between two services of one spell of care"),
     "namespace": (str, "namespace of the tables and metric views"),
 }
 

@@ -27,6 +27,24 @@ def orphan_remittances(claim_records: DataFrame, eobs: DataFrame) -> DataFrame:
     return joined.where("is_current IS NOT TRUE").select(*eobs.columns, reason.alias("orphan_reason"))
 
 
+def advice_deposits(claims: DataFrame, eobs: DataFrame) -> DataFrame:
+    """Per remitting payer and remittance advice, the deposit to look for at the bank, and its part without a claim.
+
+    ``claims`` may hold several versions of a claim.
+    """
+    known = claims.select("claim_id").distinct().withColumn("is_known", F.lit(True))
+    lines = join_one_to_many(known, eobs, ["claim_id"], EOB_KEY, "right")
+    paid, is_orphan = F.col("paid_amount"), F.col("is_known").isNull()
+    return lines.groupBy("payer_id", "eob_id").agg(
+        F.max("payment_date").alias("last_payment_date"),
+        F.count("*").alias("line_count"),
+        F.count_if(is_orphan).alias("orphan_count"),
+        total(F.when(paid < 0, -paid)).alias("taken_back_total"),
+        total(paid).alias("deposit_amount"),
+        total(F.when(is_orphan, paid)).alias("unapplied_amount"),
+    )
+
+
 def _plain_id(claim_id: str) -> Column:
     """An id's ASCII letters and digits in upper case; null if it has none."""
     return F.nullif(F.upper(F.regexp_replace(claim_id, "[^A-Za-z0-9]", "")), F.lit(""))

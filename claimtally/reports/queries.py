@@ -10,6 +10,7 @@ from claimtally.plans import gold
 from claimtally.plans.books import MAY_CLOSE, MAY_CUT_OFF, YEAR_END, Books, Feed
 from claimtally.reports import (
     balances,
+    billing,
     denials,
     duplicates,
     history,
@@ -82,6 +83,12 @@ def orphan_eob_rematch(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.rematch_orphans(books.claims.current("billed_amount"), eobs)
 
 
+def remittance_deposits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each remittance advice should have put in the bank, and how much of that no claim has received."""
+    books = Books(spark, data_dir)
+    return matching.advice_deposits(books.claims.valid, books.eobs.current("payer_id", "payment_date", "paid_amount"))
+
+
 def payer_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much was answered by a payer other than the one billed."""
     books = Books(spark, data_dir)
@@ -253,6 +260,32 @@ def fiscal_year_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return receivables.year_over_year(Books(spark, data_dir).charges())
 
 
+def charge_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each payer's charges changed from one fiscal year to the next: volume, prices or the mix of procedures."""
+    claims = Books(spark, data_dir).claims.current("payer_id", "procedure_code", "service_date", "billed_amount")
+    return billing.charge_bridge(claims)
+
+
+def filing_lag_denials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each payer's denials by how long after the service a claim was submitted, to show what late filing costs."""
+    books = Books(spark, data_dir)
+    claims = books.claims.current("payer_id", "service_date", "submission_date", "billed_amount")
+    return billing.filing_lags(claims, books.eobs.current("adjudication_status", *AMOUNTS))
+
+
+def claim_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fields each provider organisation corrects after billing, and how that changes its charges."""
+    claims = Books(spark, data_dir).claims
+    return billing.corrections(claims.valid, claims.content_columns)
+
+
+def patient_care_spells(spark: SparkSession, data_dir: str, gap_days: int = 30) -> DataFrame:
+    """Each patient's claims gathered into spells of care, with one balance to put on a statement."""
+    books = Books(spark, data_dir)
+    claims = books.claims.current("patient_id", "service_date", "billed_amount")
+    return billing.care_spells(claims, books.eobs.current(*AMOUNTS), gap_days)
+
+
 def collection_lag_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fast each month's charges turn into cash."""
     books = Books(spark, data_dir)

@@ -186,3 +186,52 @@ def test_the_allowance_counts_cash_up_to_a_year_after_the_month_end(report):
         ("P1", "0-30", 1, 100, 200, 150, 0.25, 25.0),
         ("P1", "120+", 1, 100, 0, 0, None, None),
     ]
+
+
+def test_a_deposit_is_net_of_what_was_taken_back_and_shows_its_unapplied_part(report):
+    claims = [claim("A"), claim("A", 1), claim("B"), claim("dropped", billed_amount="0")]
+    eobs = [eob("A", paid_amount="1"), eob("A", sent=1), eob("B", paid_amount="-30", payment_date="2025-02-03")]
+    eobs += [eob("dropped", paid_amount="7"), eob("unknown", paid_amount=None), eob("A", "E2", payer_id="P2")]
+    assert rows(report(queries.remittance_deposits, claims, eobs)) == [
+        ("P1", "E1", date(2025, 2, 3), 4, 2, 30, 77, 7),
+        ("P2", "E2", date(2025, 2, 1), 1, 0, 0, 100, 0),
+    ]
+
+
+def test_filing_lags_change_band_after_thirty_days_and_count_a_denied_claim_once(report):
+    submitted = {"A": "2025-01-01", "B": "2025-01-31", "C": "2025-02-01", "D": "2024-12-31", "E": None}
+    claims = [claim(name, submission_date=when) for name, when in submitted.items()]
+    eobs = [_denial("B", denied_amount="60"), _denial("B", "E2", denied_amount="40"), eob("C")]
+    assert rows(report(queries.filing_lag_denials, claims, eobs).drop("payer_id")) == [
+        ("0-30", 2, 1, 200, 100, 50),
+        ("31-60", 1, 0, 100, 0, 0),
+        ("unknown", 2, 0, 200, 0, 0),
+    ]
+
+
+def test_corrections_pass_over_resent_invalid_and_outvoted_versions(report):
+    claims = [claim("A"), claim("A", 1), claim("A", 2, billed_amount="0"), claim("A", 3, billed_amount="110")]
+    claims += [claim("A", 3, billed_amount="120"), claim("A", 4, billed_amount="115", procedure_code="X"), claim("B")]
+    assert rows(report(queries.claim_corrections, claims).drop("provider_organization")) == [
+        ("billed_amount", 2, 15),
+        ("procedure_code", 1, -5),
+    ]
+
+
+def test_a_spell_of_care_survives_a_gap_of_thirty_days_but_no_more(report):
+    served = {"A": "2025-01-01", "B": "2025-01-01", "C": "2025-01-31", "D": "2025-03-03"}
+    claims = [claim(name, patient_id="X", service_date=when) for name, when in served.items()] + [claim("nobody")]
+    assert rows(report(queries.patient_care_spells, claims, [eob("A", paid_amount="70", adjusted_amount="20")])) == [
+        ("X", 1, date(2025, 1, 1), date(2025, 1, 31), 3, 300, 70, 210),
+        ("X", 2, date(2025, 3, 3), date(2025, 3, 3), 1, 100, 0, 100),
+    ]
+
+
+def test_the_charge_bridge_tells_price_volume_and_mix_apart(report):
+    earlier = [("2024-06-30", "visit", "100"), ("2024-06-30", "scan", "300")]
+    later = [("2024-07-01", "visit", "110"), ("2024-07-01", "visit", "120"), ("2024-07-01", "test", "50")]
+    claims = [
+        claim(str(number), service_date=when, procedure_code=code, billed_amount=amount)
+        for number, (when, code, amount) in enumerate(earlier + later)
+    ]
+    assert rows(report(queries.charge_bridge, claims)) == [("P1", 2025, 2, 3, 400, 280, 30, 200, -350)]
