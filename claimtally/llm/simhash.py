@@ -1,40 +1,25 @@
-"""Group near duplicates by SimHash (Charikar, 2002), through a byte-position inverted index with a count filter.
+"""Group near duplicates by SimHash (Charikar, 2002).
 
-Fingerprints that differ in at most ``d`` bits agree in at least ``8 - d`` of their eight bytes. The index lists, for
-each position and byte, the fingerprints that have it. A pair that meets in ``8 - d`` lists is a candidate, and counting
-its differing bits verifies it.
-
-A single index would have only 2,048 lists, each with a 256th of the corpus, so it is sharded. One half of two linked
-fingerprints differs in at most ``d // 2`` bytes. Every choice of the other bytes of a half therefore names a shard, no
-link is lost, and a shard indexes just the positions that its name leaves open. At three bits, that puts each
-fingerprint into 8 of 134 million shards. Over four billion fingerprints would crowd them all, and go into 14 of 60
-billion shards instead, which give the same links. Near copies can still crowd a shard, which is then cut into blocks,
-and each pair of blocks is indexed separately.
+Texts are fingerprinted where they are read. Only the distinct fingerprints are linked, through the byte-position index
+of :mod:`~claimtally.llm.byte_index`, and the connected components of those links are the groups.
 """
 
-import math
-from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import combinations, islice, repeat
+from itertools import islice, repeat
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from claimtally.llm.workers import per_text, ship_library
+from claimtally.llm.byte_index import fingerprint_links
+from claimtally.llm.workers import per_text
 from claimtally.operators.components import connected_components
 from claimtally.operators.ranking import top_per_group
 from claimtally.operators.skew import join_one_to_many, join_summary
 from claimtally.sources.scratch import materialize
 
-BLOCK_SIZE = 256
-
-Layout = tuple[int, ...]
-
 _SEED = 42
-_PAIRS_AT_ONCE = 2**18
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(float)
 _LIST_STARTS = np.arange(8, dtype=np.uint16) * 256
 
@@ -87,104 +72,3 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     if surplus.where("leads").isEmpty():
         return kept
     return kept.union(top_per_group(marked.where("leads"), ["doc_id"], ["row.text"], 1, "nth").select("row.*"))
-
-
-def shard_layouts(count: int, max_distance: int, block_size: int = BLOCK_SIZE) -> list[Layout]:
-    """Sets of byte positions that name shards. Two linked fingerprints agree on every position of at least one set.
-
-    Larger sets make smaller shards, but more sets are needed. The choice is the one that shuffles ``count`` evenly
-    spread fingerprints the fewest times, and always leaves the count filter a shared byte to find.
-    """
-    if not 0 <= max_distance <= 6:
-        raise ValueError("the count filter needs a distance of 0 to 6 bits")
-    size = 4 - max_distance // 2
-    by_halves = [fixed for half in (range(4), range(4, 8)) for fixed in combinations(half, size)]
-    choices = [by_halves, *(_covering(larger, 8 - max_distance) for larger in range(size + 1, 8 - max_distance))]
-    return min(choices, key=lambda layouts: len(layouts) * math.ceil(count / 256 ** len(layouts[0]) / block_size))
-
-
-def _covering(size: int, shared: int) -> list[Layout]:
-    """A few sets of ``size`` positions, picked greedily, of which any ``shared`` positions include one."""
-    layouts, uncovered = [], [set(positions) for positions in combinations(range(8), shared)]
-    while uncovered:
-        layouts.append(max(combinations(range(8), size), key=lambda fixed: sum(map(set(fixed).issubset, uncovered))))
-        uncovered = [positions for positions in uncovered if not positions.issuperset(layouts[-1])]
-    return layouts
-
-
-def fingerprint_links(
-    distinct: DataFrame, max_distance: int, block_size: int = BLOCK_SIZE, layouts: Sequence[Layout] | None = None
-) -> DataFrame:
-    """Links from ``node`` to ``other`` that connect just what all pairs within ``max_distance`` bits would connect.
-
-    ``distinct`` has one ``node`` for each value of ``bits``. A task indexes about ``2 * block_size`` of a shard's
-    fingerprints at a time, and returns at most one link for each. The ``layouts``, by default those that
-    :func:`shard_layouts` picks for this many fingerprints, change only the cost.
-    """
-    layouts = layouts or shard_layouts(distinct.count(), max_distance, block_size)
-    masks = (bytes(255 * (position in fixed) for position in range(8)) for fixed in layouts)
-    names = F.array(*(F.col("bits").bitwiseAND(int.from_bytes(mask, "little", signed=True)) for mask in masks))
-    entries, shard = distinct.select("bits", "node", F.posexplode(names).alias("layout", "name")), ["layout", "name"]
-
-    crowded = entries.groupBy(*shard).agg(F.ceil(F.count("*") / block_size).alias("blocks")).where("blocks > 1")
-    blocks = F.coalesce("blocks", F.lit(1))
-    own = F.pmod(F.xxhash64("bits"), blocks)
-    tiles = (
-        join_summary(crowded, entries, shard, ["bits"], "right")
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .groupBy(*shard, F.least(own, "partner"), F.greatest(own, "partner"))
-        .agg(F.collect_list(F.struct("bits", "node")).alias("members"))
-        .where(F.size("members") > 1)
-    )
-    ship_library(distinct.sparkSession)
-    open_positions = np.array([[position for position in range(8) if position not in fixed] for fixed in layouts])
-    search = partial(_search_tiles, open_positions=open_positions, max_distance=max_distance)
-    return tiles.select("layout", "members").mapInArrow(search, "node long, other long")
-
-
-def _search_tiles(
-    batches: Iterator[pa.RecordBatch], open_positions: np.ndarray, max_distance: int
-) -> Iterator[pa.RecordBatch]:
-    for tiles in _bounded_runs(batches):
-        members, tile = tiles["members"].flatten(), tiles["members"].value_parent_indices().to_numpy()
-        bits, nodes = members.field("bits").to_numpy().view("<u8"), members.field("node").to_numpy()
-        positions = open_positions[tiles["layout"].to_numpy()[tile]]
-        open_bytes = np.take_along_axis(bits.view(np.uint8).reshape(-1, 8), positions, axis=1)
-
-        meetings = np.concatenate([_pairs_in_lists(tile * 256 + column) for column in open_bytes.T])
-        pairs, tallies = np.unique(meetings, return_counts=True)
-        shared_bytes = tallies + 8 - open_bytes.shape[1]
-        left, right = np.divmod(pairs[shared_bytes >= 8 - max_distance], len(bits))
-        verified = np.bitwise_count(bits[left] ^ bits[right]) <= max_distance
-
-        roots = _roots(len(bits), left[verified], right[verified])
-        linked = roots != np.arange(len(bits))
-        yield pa.record_batch({"node": nodes[linked], "other": nodes[roots[linked]]})
-
-
-def _bounded_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Consecutive tiles that together hold about ``_PAIRS_AT_ONCE`` pairs at most."""
-    for batch in batches:
-        sizes = batch["members"].value_lengths().to_numpy().astype(np.int64)
-        runs = np.cumsum(sizes**2 // 2) // _PAIRS_AT_ONCE
-        _, starts, lengths = np.unique(runs, return_index=True, return_counts=True)
-        yield from map(batch.slice, starts, lengths)
-
-
-def _pairs_in_lists(lists: np.ndarray) -> np.ndarray:
-    """``i * len(lists) + j`` for all ``i < j`` that are posted to the same list."""
-    order, places = np.argsort(lists, kind="stable"), np.arange(len(lists))
-    later = np.searchsorted(lists[order], lists[order], side="right") - places - 1
-    first = np.repeat(places, later)
-    second = first + 1 + np.arange(len(first)) - np.repeat(np.cumsum(later) - later, later)
-    return order[first] * len(lists) + order[second]
-
-
-def _roots(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For each of ``count`` members, the least member that the links connect it to."""
-    roots = np.arange(count)
-    while (roots[left] != roots[right]).any():
-        np.minimum.at(roots, np.maximum(roots[left], roots[right]), np.minimum(roots[left], roots[right]))
-        while (roots[roots] != roots).any():
-            roots = roots[roots]
-    return roots

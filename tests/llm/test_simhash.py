@@ -3,19 +3,15 @@ import re
 import string
 from itertools import combinations
 
+import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from xxhash import xxh64_intdigest
 
+from claimtally.llm.byte_index import SHARD_SIZE, fingerprint_links, narrower_masks, shard_entries, shard_masks
 from claimtally.llm.queries import document_near_duplicates
-from claimtally.llm.simhash import (
-    drop_near_duplicates,
-    fingerprint,
-    fingerprint_links,
-    near_duplicate_groups,
-    shard_layouts,
-)
+from claimtally.llm.simhash import drop_near_duplicates, fingerprint, near_duplicate_groups
 from claimtally.operators import skew
 from tests.llm.corpus import documents, prose, with_columns
 from tests.support import rows
@@ -43,35 +39,64 @@ def _brute_force(prints, distance):
     return _least_reachable(prints, close)
 
 
+def _table(spark, prints):
+    signed = [(node, value - (value >> 63 << 64)) for node, value in prints.items()]
+    return spark.createDataFrame(signed, "node long, bits long")
+
+
+def _near_copies(count):
+    """The distinct fingerprints of edited copies of one text. An edit flips the bits whose votes were close."""
+    noise = np.random.default_rng(0).normal
+    votes = noise(0, 10, 64) + noise(0, 3.5, (count, 64))
+    return dict(enumerate(np.unique(np.packbits(votes > 0).view(np.uint64)).tolist()))
+
+
 @given(st.text(alphabet="aAbÉé \t\n\x0b\x1c\xa0", max_size=30))
 def test_fingerprints_follow_their_definition(text):
     assert fingerprint(text) % 2**64 == _plain_fingerprint(text)
 
 
-@pytest.mark.parametrize(("distance", "block_size"), [(3, 256), (3, 8), (1, 256), (6, 32)])
-def test_links_connect_what_all_pairs_would(spark, distance, block_size):
+@pytest.mark.parametrize(("distance", "shard_size"), [(3, 256), (3, 8), (1, 256), (6, 32), (0, 1), (4, SHARD_SIZE)])
+def test_links_connect_what_all_pairs_would(spark, distance, shard_size):
     choose = random.Random(distance)
     values = [choose.getrandbits(64) for _ in range(4)] + [0, 2**64 - 1]
     for _ in range(700):
         values.append(choose.choice(values) ^ sum(1 << bit for bit in choose.sample(range(64), choose.randint(1, 7))))
     prints = dict(enumerate(set(values)))
-    signed = [(node, value - (value >> 63 << 64)) for node, value in prints.items()]
-    distinct = spark.createDataFrame(signed, "node long, bits long")
-    for layouts in (None, shard_layouts(10**13, distance)):
-        links = fingerprint_links(distinct, distance, block_size, layouts).collect()
-        assert _least_reachable(prints, links) == _brute_force(prints, distance)
+    links = fingerprint_links(_table(spark, prints), distance, shard_size).collect()
+    assert _least_reachable(prints, links) == _brute_force(prints, distance)
+
+
+@pytest.mark.parametrize("shard_size", [SHARD_SIZE, 200])
+def test_a_crowd_of_near_copies_is_split_and_loses_no_link(spark, shard_size):
+    prints = _near_copies(4_000)
+    distinct = _table(spark, prints)
+    sizes = shard_entries(distinct, 3, shard_size).groupBy("mask", "name").count()
+    assert sizes.where(f"count > {shard_size}").isEmpty()
+    assert _least_reachable(prints, fingerprint_links(distinct, 3, shard_size).collect()) == _brute_force(prints, 3)
+
+
+def test_a_crowd_yields_no_more_links_than_shard_entries(spark):
+    prints = _near_copies(40_000)
+    assert fingerprint_links(_table(spark, prints), 3).count() < len(shard_masks(3)) * len(prints)
 
 
-@pytest.mark.parametrize("count", [0, 10**6, 5 * 10**10, 10**15])
-def test_linked_fingerprints_share_a_shard_at_every_size(count):
-    for distance in range(7):
-        layouts = shard_layouts(count, distance)
-        assert all(any(map(set(differing).isdisjoint, layouts)) for differing in combinations(range(8), distance))
+@pytest.mark.parametrize("distance", range(7))
+def test_linked_fingerprints_share_a_first_shard(distance):
+    for positions in combinations(range(8), distance):
+        differing = sum(255 << 8 * position for position in positions)
+        assert any(not differing & ~mask for mask in shard_masks(distance))
 
 
-def test_tens_of_billions_of_fingerprints_get_finer_shards():
-    assert [len(fixed) for fixed in shard_layouts(10**9, 3)] == [3] * 8
-    assert [len(fixed) for fixed in shard_layouts(5 * 10**10, 3)] == [4] * 14
+@given(st.sets(st.integers(0, 63), max_size=6))
+def test_linked_fingerprints_share_a_shard_however_often_it_is_split(places):
+    distance, differing = len(places), sum(1 << place for place in places)
+    masks, width = shard_masks(distance), 64
+    while width > distance:
+        mask = next(mask for mask in masks if not differing & ~mask)
+        assert (mask % 2**64).bit_count() < width
+        if (width := (mask % 2**64).bit_count()) > distance:
+            masks = narrower_masks(mask, distance)
 
 
 def test_the_samples_match_brute_force(spark, samples):
