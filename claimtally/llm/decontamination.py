@@ -13,7 +13,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import reduce
-from itertools import islice, repeat
+from itertools import islice, pairwise, repeat
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -31,6 +31,7 @@ _MATCHES = "array<struct<item_id: long, distance: int, start: int, end: int>>"
 _OTHER_WORD = 1
 _WIDEST_PIECE = 64
 _WIDTH_STEP = 1.2
+_LONGEST_GRAM = 4
 _CELLS_AT_ONCE = 2**18
 
 
@@ -40,9 +41,15 @@ def _words(text: str) -> list[str]:
 
 
 def _pair_hashes(words: np.ndarray) -> np.ndarray:
+    """A hash of every two neighbours. Given the hashes of n-grams, it gives those of the next longer ones."""
     return (words[..., :-1] * 0x9E3779B1 + words[..., 1:]) * 0x2545F4914F6CDD1D >> 32
 
 
+def _intact_grams(words: int, length: int, edits: int) -> int:
+    """How many n-grams of so many words are sure to outlast the edits, each of which spoils ``length`` at most."""
+    return words - length + 1 - length * edits
+
+
 def _variety(windows: np.ndarray) -> np.ndarray:
     """The number of different words in each window. An edit lowers it by one at most."""
     return 1 + np.count_nonzero(np.diff(np.sort(windows)), axis=1)
@@ -60,24 +67,30 @@ class _WidthGroup:
         order = signatures.argsort()
         self._signatures, self._owners = signatures[order], np.array(list(pieces), np.int32)[order % len(pieces)]
         self._least_variety = _variety(windows).min() - self._edits
-        self._has_pair = np.zeros(2 ** (32 * windows.size).bit_length(), bool)
-        self._has_pair[_pair_hashes(windows) & (len(self._has_pair) - 1)] = True
+        self._gram_tables, grams = {}, windows
+        for length in range(2, _LONGEST_GRAM + 1):
+            if _intact_grams(self.width, length, self._edits) > 0:
+                grams = _pair_hashes(grams)
+                table = self._gram_tables[length] = np.zeros(2 ** (16 * windows.size).bit_length(), bool)
+                table[grams & (len(table) - 1)] = True
 
     def _viable_starts(self, pairs: np.ndarray, count: int) -> np.ndarray:
-        """An edit spoils at most two of an item's word pairs, so a window that lacks more cannot be a match."""
-        if (needed := self.width - 1 - 2 * self._edits) < 1:
-            return np.arange(count)
-        (known,) = self._has_pair[pairs & (len(self._has_pair) - 1)].nonzero()
-        lasts = known[needed - 1 :]
-        if not (lasts - known[: len(lasts)] < self.width - 1).any():
-            return known[:0]
-        starts = np.arange(count)
-        return starts[known.searchsorted(starts + self.width - 1) - known.searchsorted(starts) >= needed]
+        """The starts of the windows that hold, of each length, as many of the pieces' n-grams as a match must."""
+        starts, grams = np.arange(count), pairs
+        for length, table in self._gram_tables.items():
+            inside, needed = self.width - length + 1, _intact_grams(self.width, length, self._edits)
+            (known,) = table[grams & (len(table) - 1)].nonzero()
+            lasts = known[needed - 1 :]
+            if not (lasts - known[: len(lasts)] < inside).any():
+                return starts[:0]
+            starts = starts[known.searchsorted(starts + inside) - known.searchsorted(starts) >= needed]
+            grams = _pair_hashes(grams)
+        return starts
 
     def collisions(self, words: np.ndarray, pairs: np.ndarray, count: int) -> Iterator[tuple[int, int]]:
         """Each piece and window start with a signature in common, for the windows that start at ``count`` words.
 
-        Windows that are provably too far from every item, by their word pairs or their variety, are not embedded.
+        Windows that are provably too far from every item, by their n-grams or their variety, are not embedded.
         """
         viable, at_once = self._viable_starts(pairs, count), 1 + _CELLS_AT_ONCE // (self.width + len(self._walks))
         for first in range(0, len(viable), at_once):
@@ -124,19 +137,26 @@ class BenchmarkIndex:
         for item, starts in candidates.items():
             item_id, wanted = self._items[item]
             edits = int(self._edit_share * len(wanted))
-            distance, first, end = min(_passages(wanted, words[: len(spelled)], sorted(starts), edits))
-            if distance <= edits:
+            if passages := list(_passages(wanted, words[: len(spelled)], sorted(starts), edits)):
+                distance, first, end = min(passages)
                 passage = list(islice(_WORD.finditer(text), first, end))
                 matches.append((item_id, distance, passage[0].start(), passage[-1].end()))
         return matches
 
 
 def _passages(item: np.ndarray, words: np.ndarray, starts: list[int], edits: int) -> Iterator[tuple[int, int, int]]:
-    """The closest passage to ``item`` around each cluster of window starts."""
-    for cluster in np.split(starts, np.flatnonzero(np.diff(starts) > len(item)) + 1):
-        offset = max(int(cluster[0]) - len(item), 0)
-        distance, first, end = closest_passage(item, words[offset : cluster[-1] + 2 * len(item) + edits])
-        yield distance, offset + first, offset + end
+    """The closest passage to ``item`` around each cluster of window starts, if it is within ``edits`` of it.
+
+    Most collisions are by chance. Their surroundings lack too many of the item's words to be worth aligning.
+    """
+    gaps = [n for n in range(1, len(starts)) if starts[n] - starts[n - 1] > len(item)]
+    for low, high in pairwise([0, *gaps, len(starts)]):
+        offset = max(starts[low] - len(item), 0)
+        around = words[offset : starts[high - 1] + 2 * len(item) + edits]
+        if len(set(item.tolist()).difference(around.tolist())) <= edits:
+            distance, first, end = closest_passage(item, around)
+            if distance <= edits:
+                yield distance, offset + first, offset + end
 
 
 def find_contamination(

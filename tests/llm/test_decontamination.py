@@ -5,6 +5,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from claimtally.llm import decontamination
 from claimtally.llm.decontamination import BenchmarkIndex, drop_contaminated, find_contamination
 from claimtally.llm.edit_lsh import closest_passage, walks_for_recall
 from claimtally.llm.queries import benchmark_contamination
@@ -52,6 +53,22 @@ def test_recall_is_reached_at_the_full_edit_budget():
     assert np.mean(found) >= 0.97
 
 
+def test_a_large_benchmark_of_common_words_keeps_its_recall_and_aligns_little_in_vain(monkeypatch):
+    choose, aligned = random.Random(0), []
+    monkeypatch.setattr(decontamination, "closest_passage", lambda *pair: aligned.append(1) or closest_passage(*pair))
+
+    def common_words(count):
+        return " ".join(f"w{int(2_000 ** choose.random())}" for _ in range(count))
+
+    items = [common_words(choose.randint(15, 60)) for _ in range(8_000)]
+    index, found = BenchmarkIndex(enumerate(items), 0.2, 0.99), []
+    for number, item in enumerate(items[:200]):
+        text = f"{common_words(200)} {_edited(item, len(item.split()) // 5, choose)} {common_words(200)}"
+        found.append([match[0] for match in index(text)] == [number])
+    assert np.mean(found) >= 0.97
+    assert len(aligned) < 1.5 * len(found)
+
+
 def test_a_higher_recall_takes_more_walks_and_an_exact_search_only_one():
     assert len(walks_for_recall(30, 0, 0.99)) == 1
     assert 1 < len(walks_for_recall(30, 6, 0.5)) < len(walks_for_recall(30, 6, 0.99))
