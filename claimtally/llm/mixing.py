@@ -21,6 +21,10 @@ from claimtally.sources.scratch import materialize
 # A leaf's order is cut into 256 stretches. Only the one in which its budget runs out is cut again, or at last sorted.
 _STRETCH_BITS = 8
 
+# Siblings may be as many as the hosts of a crawl, so their shares are added up in lots, and without rounding errors.
+_LOTS = 2**12
+_EXACT = "decimal(30, 12)"
+
 
 @dataclass(frozen=True)
 class Level:
@@ -78,34 +82,44 @@ def leaf_budgets(supply: DataFrame, recipe: Recipe) -> DataFrame:
         nodes = usable.groupBy(F.slice("leaf", 1, depth).alias("parent"), path.alias("node")).agg(
             F.max(weight).alias("weight"), (F.sum("available") * recipe.max_epochs).alias("capacity")
         )
+        kinds = nodes.groupBy("parent", "weight", "capacity").count()
         if budgets is None:
-            budgets = _share_out(nodes.withColumn("inherited", F.lit(total)))
+            rates = _rates(kinds.withColumn("inherited", F.lit(total)))
         else:
-            budgets = _share_out(nodes.join(budgets.toDF("parent", "inherited"), "parent"))
+            rates = _rates(kinds.join(budgets.toDF("parent", "inherited"), "parent"))
+        share = F.least("capacity", F.col("rate") * F.col("weight")).cast(_EXACT)
+        budgets = _rounded(join_summary(rates, nodes, ["parent"], ["node"]).withColumn("share", share))
     return supply.join(budgets.toDF("leaf", "budget"), "leaf", "left").fillna({"budget": 0})
 
 
-def _share_out(nodes: DataFrame) -> DataFrame:
-    """Each ``node``'s ``budget``: its weight times one rate for all siblings, but no more than its capacity.
+def _rates(kinds: DataFrame) -> DataFrame:
+    """Each ``parent``'s ``rate`` of tokens per weight, at which its children take all that it ``inherited``.
 
     Siblings run dry in the order of capacity per weight. Supposing that those before a node do gives a lower bound on
-    the rate, and the greatest of these bounds is the rate.
+    the rate, and the greatest of these bounds is the rate. Siblings of one weight and capacity come as one row with
+    their ``count``, so the rows of a family grow only with the square root of its tokens.
     """
-    family = Window.partitionBy("parent").orderBy(F.col("capacity") / F.col("weight"), "node")
-    before = family.rowsBetween(Window.unboundedPreceding, -1)
-    so_far = family.rowsBetween(Window.unboundedPreceding, 0)
-    everyone = family.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    def earlier(name: str) -> Column:
-        return F.coalesce(F.sum(name).over(before), F.lit(0))
-
-    bound = F.try_divide(F.col("inherited") - earlier("capacity"), F.sum("weight").over(everyone) - earlier("weight"))
-    return (
-        nodes.withColumn("bound", bound)
-        .withColumn("share", F.least("capacity", F.max("bound").over(everyone) * F.col("weight")))
-        .withColumn("reached", F.round(F.sum("share").over(so_far)).cast("long"))
-        .select("node", F.least("capacity", F.col("reached") - F.lag("reached", 1, 0).over(family)).alias("budget"))
-    )
+    family = Window.partitionBy("parent").orderBy(F.col("capacity") / F.col("weight"), "weight", "capacity")
+    dry = F.sum(F.col("capacity") * F.col("count")).over(family.rowsBetween(Window.unboundedPreceding, -1))
+    weights = F.sum(F.col("weight") * F.col("count"))
+    everyone = weights.over(family.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    others = everyone - F.zeroifnull(weights.over(family.rowsBetween(Window.unboundedPreceding, -1)))
+    bounds = kinds.withColumn("bound", F.try_divide(F.col("inherited") - F.zeroifnull(dry), others))
+    return bounds.groupBy("parent").agg(F.max("bound").alias("rate"))
+
+
+def _rounded(shares: DataFrame) -> DataFrame:
+    """Each ``node``'s ``share`` as a whole ``budget``. Rounding the running sum keeps the total of every family."""
+    dealt = shares.withColumn("lot", F.pmod(F.xxhash64("node"), F.lit(_LOTS)))
+    lots = dealt.groupBy("parent", "lot").agg(F.sum("share").cast(_EXACT).alias("share"))
+
+    def earlier(group: list[str], order: str) -> Column:
+        return F.sum("share").over(Window.partitionBy(*group).orderBy(order)).cast(_EXACT) - F.col("share")
+
+    carried = lots.select("parent", "lot", earlier(["parent"], "lot").alias("carried"))
+    start = F.col("carried") + earlier(["parent", "lot"], "node")
+    budget = F.round(start + F.col("share")) - F.round(start)
+    return dealt.join(carried, ["parent", "lot"]).select("node", budget.cast("long").alias("budget"))
 
 
 def mix_sources(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -> DataFrame:

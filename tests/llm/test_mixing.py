@@ -61,6 +61,12 @@ def test_budgets_match_repeated_sharing(spark, tokens):
     assert all(abs(budgets[leaf] - exact[leaf]) < len(levels) for leaf in supply)
 
 
+def test_very_many_siblings_share_their_parents_budget_to_the_token(spark):
+    supply = spark.range(60_000).selectExpr("array('web', string(id)) AS leaf", "if(id % 3 = 0, 5, 99 + id) available")
+    budgets = leaf_budgets(supply, Recipe([Level("domain"), Level("source")], 20_000 * 5 + 40_000 * 70 + 12_345))
+    assert rows(budgets.groupBy("budget").count()) == [(5, 20_000), (70, 40_000 - 12_345), (71, 12_345)]
+
+
 @pytest.mark.parametrize("broadcast_bytes, bits", [(skew.MAX_BROADCAST_BYTES, 8), (0, 8), (2**20, 4)])
 def test_each_leaf_takes_whole_epochs_and_then_a_seeded_prefix(spark, monkeypatch, broadcast_bytes, bits):
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_bytes)
