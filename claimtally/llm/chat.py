@@ -95,8 +95,9 @@ def _read(turns: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
         turns.withColumn("value", F.when(role.isin("tool_call", "tool"), F.try_parse_json("text")))
         .withColumn("call_id", F.when(role == "tool", F.try_variant_get(value, "$.tool_call_id", "string")))
         .withColumn("calls", F.when(role == "tool_call", listed))
-        .withColumn("sorted", F.when(complete, _topological(F.transform(calls, _normalised))))
-        .withColumn("calls", F.concat("sorted.done", "sorted.waiting"))
+        .withColumn("calls", F.when(complete, F.transform(calls, _normalised)))
+        .withColumn("sorted", F.when(calls.isNotNull(), _topological(calls)))
+        .withColumn("calls", F.concat("sorted.done", "sorted.waiting.call"))
     )
     message = (
         F.when(calls.isNotNull(), _canonical(role=F.lit("assistant"), tool_calls=calls))
@@ -141,18 +142,30 @@ def _normalised(call: Column) -> Column:
 
 
 def _topological(calls: Column) -> Column:
-    """Kahn's sort: the calls ``done``, wave by wave in their given order, and those left ``waiting`` on a cycle."""
+    """Kahn's sort: the calls ``done``, wave by wave in their given order, and those left ``waiting`` on a cycle.
+
+    A waiting ``call`` comes with the ids that it still ``needs``, and each wave strikes out those that it has settled.
+    """
+
+    def waiting(call: Column, needs: Column) -> Column:
+        return F.struct(call.alias("call"), needs.alias("needs"))
+
+    def is_blocked(entry: Column) -> Column:
+        return (F.array_size(entry["needs"]) > 0).eqNullSafe(True)
 
     def next_wave(state: Column, _: Column) -> Column:
-        def is_blocked(call: Column) -> Column:
-            return F.arrays_overlap(call["depends_on"], state["waiting"]["id"]).eqNullSafe(True)
+        blocked = F.filter(state["waiting"], is_blocked)
+        ready = F.filter(state["waiting"], lambda entry: ~is_blocked(entry))["call"]
+
+        def without(settled: Column) -> Column:
+            return F.transform(blocked, lambda entry: waiting(entry["call"], F.array_except(entry["needs"], settled)))
 
-        ready = F.filter(state["waiting"], lambda call: ~is_blocked(call))
-        return F.struct(
-            F.concat(state["done"], ready).alias("done"), F.filter(state["waiting"], is_blocked).alias("waiting")
-        )
+        # Passing the settled ids through a one-element array evaluates them once.
+        left = F.transform(F.array(F.array_except(ready["id"], blocked["call"]["id"])), without)[0]
+        return F.struct(F.concat(state["done"], ready).alias("done"), left.alias("waiting"))
 
-    return F.aggregate(calls, F.struct(F.slice(calls, 1, 0).alias("done"), calls.alias("waiting")), next_wave)
+    everyone = F.transform(calls, lambda call: waiting(call, F.array_intersect(calls["id"], call["depends_on"])))
+    return F.aggregate(calls, F.struct(F.slice(calls, 1, 0).alias("done"), everyone.alias("waiting")), next_wave)
 
 
 def _argument_problems(call: Column, tools: Mapping[str, Mapping]) -> Column:

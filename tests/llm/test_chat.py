@@ -1,6 +1,7 @@
 """All chat turns here are made up for the tests."""
 
 import json
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -61,6 +62,29 @@ def test_calls_are_sorted_results_follow_them_and_the_json_is_canonical(spark):
     assert (formatted.n_messages, formatted.n_calls, formatted.valid) == (6, 3, True)
 
 
+def _in_waves(calls):
+    ready = [call for call in calls if not any(other["id"] in call["depends_on"] for other in calls)]
+    return ready + _in_waves([call for call in calls if call not in ready]) if ready else calls
+
+
+def test_any_graph_of_calls_is_sorted_as_by_brute_force(spark):
+    choose = random.Random(0)
+
+    def call(number):
+        return _call(choose.choice("abcdefgh"), *choose.sample("abcdefgh", number % 3), arguments={"number": number})
+
+    graphs = [[call(number) for number in choose.sample(range(9), choose.randint(1, 9))] for _ in range(200)]
+    for calls, formatted in zip(graphs, _format(spark, *([_calls(*calls)] for calls in graphs)), strict=True):
+        written = json.loads(formatted.transcript)["messages"][0]["tool_calls"]
+        assert [call["arguments"] for call in written] == [call["arguments"] for call in _in_waves(calls)]
+
+
+def test_a_long_chain_of_calls_is_sorted(spark):
+    [formatted] = _format(spark, [_calls(*(_call(str(n), str(n + 1)) for n in range(2_000)))])
+    written = json.loads(formatted.transcript)["messages"][0]["tool_calls"]
+    assert [int(call["id"]) for call in written] == list(range(2_000))[::-1]
+
+
 def test_every_fault_is_reported_and_no_message_is_lost(spark):
     cases = [
         ([], [("tool_call", json.dumps(_call("a"))), _result("a"), _calls(_call("b", "a")), _result("b")]),
