@@ -16,15 +16,17 @@ The text of an ordinary turn is shuffled once, into its transcript. Repeated row
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimtally.llm.tool_schemas import violations
+from claimtally.operators.ordered import GroupOrder, sum_before
 from claimtally.operators.skew import join_summary
 from claimtally.sources.scratch import materialize
 
 _CALL = "struct<id: string, name: string, arguments: variant, depends_on: array<string>>"
 _MESSAGES_PER_CROWDED_TURN = 64
+_ORDER = ("place", "message", "logged_at")
 
 
 def format_chats(turns: DataFrame, tools: Mapping[str, Mapping], turns_per_part: int = 512) -> DataFrame:
@@ -33,8 +35,10 @@ def format_chats(turns: DataFrame, tools: Mapping[str, Mapping], turns_per_part:
 
     A transcript is ``{"messages": [...]}`` with sorted keys and no optional white space, so equal conversations give
     equal bytes. It holds whole texts of any length, but no more than ``turns_per_part`` turn numbers: a longer
-    conversation goes on in the next ``part``. ``piece`` is 0 unless dozens of messages crowd one turn, which are then
-    dealt over several rows.
+    conversation goes on in the next ``part``. ``piece`` is 0 unless dozens of messages crowd one turn, which is then
+    cut into consecutive runs: read by ``part`` and ``piece``, the rows give the whole conversation in order. No cut is
+    made before a call's only result, so a valid row holds each of its calls together with the result. A fault in the
+    use of a call's id is reported on every row that makes or answers that call.
 
     Repeated rows count once. Different rows with one turn number are ordered by a hash of role and text. Turns without
     a number form a part without one, and those without a ``conv_id`` a conversation. A null text is empty, and a null
@@ -42,24 +46,28 @@ def format_chats(turns: DataFrame, tools: Mapping[str, Mapping], turns_per_part:
     empty table gives an empty result.
     """
     read = materialize(_read(turns.select("conv_id", "turn", "role", "text"), tools))
-    ledger = materialize(_ledger(read))
+    ledger = materialize(_with_faults(_ledger(read)))
 
     # The hashed side has one row per identifier. Adaptive execution splits one that very many results answer.
     same_call = ["conversation", "call_id"]
-    made = ledger.select(*same_call, "made_at").hint("shuffle_hash")
+    made = ledger.select(*same_call, "made_at", "answered_again", "faults").hint("shuffle_hash")
     results = read.where("call_id IS NOT NULL").join(made, same_call)
-    messages = read.where("call_id IS NULL").unionByName(
-        results.withColumn("place", F.coalesce("made_at", "place")).drop("made_at")
+    placed = results.select(
+        "conversation",
+        F.coalesce("made_at", "place").alias("place"),
+        "logged_at",
+        "message",
+        F.concat("problems", "faults").alias("problems"),
+        (F.col("made_at").isNotNull() & ~F.col("answered_again")).alias("attached"),
     )
-    entries = messages.unionByName(_link_problems(ledger), allowMissingColumns=True)
-    return _transcripts(_with_pieces(entries), turns_per_part)
+    others = read.where("call_id IS NULL").drop("call_id").withColumn("attached", F.lit(False))
+    messages = _with_pieces(others.unionByName(placed, allowMissingColumns=True), turns_per_part)
+    return _transcripts(messages.unionByName(_call_problems(messages, ledger), allowMissingColumns=True))
 
 
-def _transcripts(entries: DataFrame, turns_per_part: int) -> DataFrame:
-    entry = F.struct("place", "message", "logged_at", F.coalesce(F.array_size("calls"), F.lit(0)).alias("n_calls"))
-    gathered = entries.groupBy(
-        F.col("conversation.conv_id").alias("conv_id"), F.floor(F.col("turn") / turns_per_part).alias("part"), "piece"
-    ).agg(
+def _transcripts(entries: DataFrame) -> DataFrame:
+    entry = F.struct(*_ORDER, F.coalesce(F.array_size("calls"), F.lit(0)).alias("n_calls"))
+    gathered = entries.groupBy(F.col("conversation.conv_id").alias("conv_id"), "part", "piece").agg(
         F.sort_array(F.collect_set(F.when(F.col("message").isNotNull(), entry))).alias("entries"),
         F.sort_array(F.array_distinct(F.flatten(F.collect_set("problems")))).alias("problems"),
     )
@@ -173,6 +181,11 @@ def _argument_problems(call: Column, tools: Mapping[str, Mapping]) -> Column:
     return F.coalesce(*checks, F.array(F.lit("unknown_tool")))
 
 
+def _needed_elsewhere() -> Column:
+    """The ids that a message's calls depend on, and that the message does not make itself."""
+    return F.array_except(F.flatten(F.array_compact("calls.depends_on")), "calls.id")
+
+
 def _ledger(read: DataFrame) -> DataFrame:
     """One row per conversation and ``call_id``: where it was first made, answered and needed, and whether it was made
     or answered again in another place."""
@@ -182,8 +195,7 @@ def _ledger(read: DataFrame) -> DataFrame:
 
     place, kind = F.col("place"), F.col("kind")
     made = F.transform("calls", lambda call, n: mention("made", call["id"], place.withField("step", n + 1)))
-    elsewhere = F.array_except(F.flatten(F.array_compact("calls.depends_on")), "calls.id")
-    needed = F.transform(elsewhere, lambda call_id: mention("needed", call_id, place))
+    needed = F.transform(_needed_elsewhere(), lambda call_id: mention("needed", call_id, place))
     answered = F.when(F.col("call_id").isNotNull(), F.array(mention("answered", F.col("call_id"), place)))
     mentions = read.select("conversation", F.inline(F.coalesce(F.concat(made, needed), answered)))
     places = {name: F.when(kind == name, place) for name in ("made", "answered", "needed")}
@@ -193,29 +205,67 @@ def _ledger(read: DataFrame) -> DataFrame:
     )
 
 
-def _link_problems(ledger: DataFrame) -> DataFrame:
-    """What is wrong with each identifier. The results of one that was given to several calls cannot be told apart."""
+def _with_faults(ledger: DataFrame) -> DataFrame:
+    """Add each identifier's ``faults``. The results of one that was given to several calls cannot be told apart."""
     made_at, answered_at = F.col("made_at"), F.col("answered_at")
-    problems = _flags(
+    faults = _flags(
         missing_result=made_at.isNotNull() & answered_at.isNull(),
         orphan_result=made_at.isNull() & answered_at.isNotNull(),
         repeated_call_id=F.col("made_again"),
         repeated_result=F.col("answered_again") & ~F.col("made_again").eqNullSafe(True),
         result_before_call=answered_at["turn"] < made_at["turn"],
     )
-    unmet = _flags(unmet_dependency=F.col("needed_at").isNotNull() & ~(made_at < F.col("needed_at")).eqNullSafe(True))
-    reports = F.array(
-        F.struct(F.coalesce(made_at, answered_at).alias("place"), problems.alias("problems")),
-        F.struct(F.col("needed_at").alias("place"), unmet.alias("problems")),
-    )
-    return ledger.select("conversation", F.inline(reports)).where(F.size("problems") > 0)
+    return ledger.withColumn("faults", faults)
+
+
+def _call_problems(messages: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The ``problems`` that each ``part`` and ``piece`` has from the calls that it makes or depends on."""
+
+    def is_unmet(at: str) -> Column:
+        return F.col(at).isNotNull() & ~(F.col("made_at") < F.col(at)).eqNullSafe(True)
+
+    def uses(ids: Column, makes: bool) -> Column:
+        return F.transform(ids, lambda call_id: F.struct(call_id.alias("call_id"), F.lit(makes).alias("makes")))
+
+    same_call = ["conversation", "call_id"]
+    faulty = ledger.where((F.size("faults") > 0) | is_unmet("needed_at")).select(*same_call, "made_at", "faults")
+    used = F.inline(F.concat(uses(F.col("calls.id"), True), uses(_needed_elsewhere(), False)))
+    mentions = messages.where("calls IS NOT NULL").select("conversation", "part", "piece", "logged_at", used)
+    problems = F.when(F.col("makes"), F.col("faults")).otherwise(_flags(unmet_dependency=is_unmet("logged_at")))
+    reported = join_summary(faulty, mentions, same_call, ["logged_at"])
+    return reported.select("conversation", "part", "piece", problems.alias("problems"))
 
 
-def _with_pieces(entries: DataFrame) -> DataFrame:
-    """Add ``turn`` and ``piece``, so that no number of messages in one turn can make a transcript unbounded."""
-    keyed = entries.withColumn("turn", F.col("place.turn")).withColumn("key", F.struct("conversation", "turn"))
-    pieces = F.ceil(F.count_distinct("logged_at") / _MESSAGES_PER_CROWDED_TURN)
-    crowded = keyed.groupBy("key").agg(pieces.alias("pieces")).where("pieces > 1")
-    dealt = F.when(F.col("message").isNotNull(), F.pmod(F.xxhash64("logged_at"), "pieces"))
-    marked = join_summary(crowded, keyed, ["key"], ["logged_at"], "right")
-    return marked.withColumn("piece", F.coalesce(dealt, F.lit(0)))
+def _with_pieces(messages: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add ``part`` and ``piece``, the number of cuts that the part has up to the message.
+
+    A crowded turn is cut into equal runs. An ``attached`` result does not count, and stays with the message before it.
+    """
+    turn, counted = F.col("place.turn"), (~F.col("attached")).cast("int")
+
+    def cuts_among(count: Column) -> Column:
+        return F.floor((count - 1) / _MESSAGES_PER_CROWDED_TURN)
+
+    keyed = messages.withColumn("part", F.floor(turn / turns_per_part)).withColumns(
+        {"part_key": F.struct("conversation", "part"), "turn_key": F.struct("conversation", turn)}
+    )
+    columns = [*messages.columns, "part"]
+    sizes = keyed.where("NOT attached").groupBy("turn_key").agg(F.count_distinct("logged_at").alias("size"))
+    its_part = F.struct("turn_key.conversation", F.floor(F.col("turn_key.turn") / turns_per_part).alias("part"))
+    crowded = sizes.where(cuts_among(F.col("size")) > 0).select(its_part.alias("part_key"), F.lit(True).alias("cut"))
+    crowded = materialize(crowded.distinct())
+    if crowded.isEmpty():
+        return keyed.select(*columns, F.lit(0).cast("long").alias("piece"))
+
+    marked = join_summary(crowded, keyed, ["part_key"], ["logged_at"], "right")
+    whole = marked.where("cut IS NULL").select(*columns, F.lit(0).alias("piece"))
+    to_cut = materialize(marked.where("cut").distinct())
+    order = GroupOrder(to_cut, ["turn_key"], _ORDER, ["conversation", "logged_at"])
+    ranked = order.annotate(to_cut, before=sum_before(counted))
+    runs = materialize(ranked.withColumn("run", cuts_among(F.col("before") + counted)))
+
+    earlier_turns = Window.partitionBy("part_key").orderBy("turn_key").rowsBetween(Window.unboundedPreceding, -1)
+    cuts = runs.groupBy("part_key", "turn_key").agg(F.max("run").alias("cuts"))
+    starts = cuts.select("turn_key", F.coalesce(F.sum("cuts").over(earlier_turns), F.lit(0)).alias("start"))
+    numbered = join_summary(starts, runs, ["turn_key"], ["logged_at"])
+    return whole.unionByName(numbered.select(*columns, (F.col("start") + F.col("run")).alias("piece")))

@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from claimtally.llm import chat
 from claimtally.llm.chat import format_chats
 from claimtally.llm.tool_schemas import violations
 from tests.llm.corpus import with_columns
@@ -159,6 +160,45 @@ def test_a_huge_conversation_is_split_and_stays_whole(spark, turn):
     assert sum(sizes) == 20_000 and max(sizes) <= 512
 
 
+def _pieces(spark, table):
+    return format_chats(_table(spark, table), TOOLS).orderBy("conv_id", "part", "piece").collect()
+
+
+def _messages(*pieces):
+    return [message for piece in pieces for message in json.loads(piece.transcript)["messages"]]
+
+
+def test_hundreds_of_answered_calls_keep_their_results(spark):
+    ids = [str(n) for n in range(200)]
+    chain = [_call(call_id, *ids[n + 1 : n + 2]) for n, call_id in enumerate(ids)]
+    turns = [("user", "Go."), _calls(*chain), *map(_result, ids), ("assistant", "Done.")]
+    [formatted] = _format(spark, turns)
+    assert [message.get("tool_call_id") for message in _messages(formatted)] == [None, None, *ids[::-1], None]
+    assert formatted.valid
+
+
+def test_pieces_of_crowded_turns_join_up_and_each_reports_its_faults(spark, monkeypatch):
+    table = [(1, 0, "user", "Apart."), *((None, turn, "user", "Between.") for turn in (0, 3, 6, 9, 600))]
+    for n in range(150):
+        table += [(None, 1, *_calls(_call(f"own{n}"))), (None, 2, *_result(f"own{n}"))]
+        table += [(None, 4, *_calls(_call("same", arguments={"n": n})))]
+        table += [(None, 7, *_calls(_call(f"needy{n}", "nothing"))), (None, 8, *_result(f"needy{n}"))]
+    table += [(None, 5, *_result("same", n)) for n in range(3_000)]
+    pieces = _pieces(spark, table * 2)
+    monkeypatch.setattr(chat, "_MESSAGES_PER_CROWDED_TURN", len(table))
+    uncut = _pieces(spark, table)
+    assert len(uncut) == 3 and max(piece.n_messages for piece in pieces) < 200
+    assert _messages(*pieces) == _messages(*uncut)
+
+    faults = {"same": "repeated_call_id", "needy": "unmet_dependency"}
+    for piece in pieces:
+        made = [call["id"] for message in _messages(piece) for call in message.get("tool_calls", ())]
+        answered = [message["tool_call_id"] for message in _messages(piece) if message["role"] == "tool"]
+        assert piece.problems == [faults[kind] for kind in faults if kind in " ".join(made + answered)]
+        assert made == answered or not piece.valid
+    assert any(piece.valid and piece.n_calls for piece in pieces)
+
+
 def test_the_samples_survive_a_round_trip_without_python(spark, samples):
     turns = spark.read.parquet(str(samples / "sf0.01" / "conversations.parquet"))
     formatted = format_chats(turns, TOOLS)
