@@ -111,13 +111,11 @@ class ToxicityModel:
         return float(sigmoid(np.dot(self.curve, inputs))), terms
 
 
-def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame, toxic: str, sample_size: int = 40_000, max_terms: int = 5_000
-) -> ToxicityModel:
+def train_toxicity_model(docs: DataFrame, labels: DataFrame, toxic: str, sample_size: int = 40_000) -> ToxicityModel:
     """Learn from the column ``toxic`` (0 or 1) of ``labels``, which names documents by ``doc_id``.
 
-    At most ``sample_size`` labelled documents are read, and the model holds the ``max_terms`` surest terms and twenty
-    times as many harmless words at most. Null labels teach nothing, and without a toxic example no term is learned.
+    At most ``sample_size`` labelled documents are read, and the model holds every term, stem and harmless word that
+    they teach. Null labels teach nothing, and without a toxic example no term is learned.
     """
     sample = materialize(labelled_sample(docs, labels, toxic, sample_size))
 
@@ -126,9 +124,9 @@ def train_toxicity_model(
     usage = materialize(_word_usage(sample.withColumn("spare", is_spare)))
     count, toxic_count = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     base_rate = (toxic_count + 1) / (count + 2)
-    trial = _learn_lexicon(usage.where("NOT spare"), base_rate, max_terms)
+    trial = _learn_lexicon(usage.where("NOT spare"), base_rate)
     whole = usage.groupBy("word").agg(F.sum("abusive").alias("abusive"), F.sum("clean").alias("clean"))
-    return replace(_learn_lexicon(whole, base_rate, max_terms), curve=_fit_curve(trial, sample.where(is_spare)))
+    return replace(_learn_lexicon(whole, base_rate), curve=_fit_curve(trial, sample.where(is_spare)))
 
 
 def _word_usage(sample: DataFrame) -> DataFrame:
@@ -162,7 +160,7 @@ def _word_usage(sample: DataFrame) -> DataFrame:
     return abusive.join(clean, ["word", "spare"], "full").dropna(subset="word").fillna(0)
 
 
-def _learn_lexicon(usage: DataFrame, base_rate: float, max_terms: int) -> ToxicityModel:
+def _learn_lexicon(usage: DataFrame, base_rate: float) -> ToxicityModel:
     """Weigh each word by the probability that it is a term, times the share of its documents that are toxic.
 
     A term is taken to appear in clean documents a tenth as often as chance would have it. The prior odds shrink as the
@@ -172,13 +170,13 @@ def _learn_lexicon(usage: DataFrame, base_rate: float, max_terms: int) -> Toxici
     prior = math.log(_EXPECTED_TERMS / (usage.count() + 10 * _EXPECTED_TERMS))
     log_odds = prior + abusive * math.log((0.9 + 0.1 * base_rate) / base_rate) + clean * math.log(0.1)
     weighed = usage.select("word", ((abusive + 1) / (abusive + clean + 2) / (1 + F.exp(-log_odds))).alias("weight"))
-    surest = weighed.where("weight >= 0.1").orderBy(F.desc("weight"), "word").limit(max_terms).collect()
-    terms = {word: weight for word, weight in surest if not word.endswith("*")}
-    stems = {word[:-1]: weight for word, weight in surest if word.endswith("*")}
+    learned = sorted(weighed.where("weight >= 0.1").collect())
+    terms = {word: weight for word, weight in learned if not word.endswith("*")}
+    stems = {word[:-1]: weight for word, weight in learned if word.endswith("*")}
 
     nearest = per_text(usage.sparkSession, _fuzzy(terms).nearest, "edits int, term string", text="word")
     near = usage.where("clean > 0 AND word NOT LIKE '%*'").withColumn("nearest", nearest).where("nearest.edits > 0")
-    lookalikes = near.orderBy(F.desc("clean"), "word").limit(20 * max_terms).select("word", "nearest.term").collect()
+    lookalikes = near.select("word", "nearest.term").collect()
     doubt = {term: count / (count + 10) for term, count in Counter(term for _, term in lookalikes).items()}
     return ToxicityModel(terms, stems, frozenset(word for word, _ in lookalikes), doubt)
 

@@ -1,6 +1,8 @@
 """The insults here are made up for the tests, and aimed at nobody."""
 
+import random
 from functools import cache
+from itertools import product
 
 import pytest
 from hypothesis import given
@@ -75,6 +77,16 @@ def test_rare_forms_of_one_stem_teach_its_unseen_forms(spark):
     assert model.assess(f"{prose(9000)} blockheaded blockheads")[0] > 0.5 > 0.3 > model.assess(prose(9000))[0]
 
 
+def test_a_large_lexicon_keeps_every_term_and_lookalike(spark):
+    terms = ["".join(letters) for letters in product("bcdfghjkl", repeat=4)]
+    lookalikes = [term + ending for term in terms for ending in "0123456789qrvwxz"]
+    abusive = [" ".join(random.Random(n).sample(terms, len(terms))) for n in range(8)]
+    docs = documents(spark, abusive + [" ".join(lookalikes[n::80]) for n in range(80)])
+    model = train_toxicity_model(docs, _labels(spark, [1] * 8 + [0] * 80), "toxic")
+    assert (len(model.terms), len(model.harmless)) == (6_561, 104_976)
+    assert model.assess(f"{terms[-1]} {lookalikes[-1]}")[1] == [terms[-1]]
+
+
 def test_odd_rows(spark):
     texts = [None, "", "fine", f"{prose(1, 200_000)} you nitwit, you oaf", "oaf", "oaf"]
     scored = rows(score_toxicity(with_columns(documents(spark, texts), "score", "terms"), GIVEN).drop("text"))
