@@ -1,8 +1,8 @@
 """Find the paragraphs that state a licence, with built-in Spark functions only.
 
-A multinomial logistic regression over sparse word unigrams and bigrams names a paragraph's licence family. Its class
-``unknown`` is learned from the corpus itself, and calibrated on held-out examples. A prediction is then confirmed by
-comparing the paragraph with the family's notices, which serve as templates.
+A multinomial logistic regression over sparse word unigrams and bigrams scores a paragraph's licence families. Its
+class ``unknown`` is learned from the corpus itself, and calibrated on held-out examples. Each family that outscores it
+is then confirmed by comparing the paragraph with the family's notices, which serve as templates.
 """
 
 import json
@@ -13,7 +13,7 @@ from itertools import groupby, product
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimtally.llm.license_notices import UNKNOWN, Notice, standard_notices
@@ -72,12 +72,13 @@ def _softmax(scores: Column, of: Column) -> Column:
 
 
 def _closest(templates: Column, grams: Column) -> Column:
-    """The ``template`` with the greatest share of its n-grams among ``grams``, and that ``similarity``."""
+    """The ``template`` with the greatest share of its n-grams among ``grams``, that ``similarity``, and its n-grams."""
 
     def compared(template: Column) -> Column:
         shared = F.size(F.array_intersect(template["grams"], grams))
         similarity = F.try_divide(shared, F.size(template["grams"]))
-        return F.struct(similarity.alias("similarity"), shared.alias("shared"), template["text"].alias("template"))
+        wording = template["text"].alias("template"), template["grams"].alias("grams")
+        return F.struct(similarity.alias("similarity"), shared.alias("shared"), *wording)
 
     return F.array_max(F.transform(templates, compared))
 
@@ -174,11 +175,14 @@ def _calibration(predicted: DataFrame) -> tuple[float, float]:
 
 
 def license_paragraphs(docs: DataFrame, model: LicenseModel, min_similarity: float = _MIN_SIMILARITY) -> DataFrame:
-    """The paragraphs whose most likely family is not ``unknown``: ``doc_id``, ``paragraph`` from 0, ``family``, its
+    """A row per paragraph and family that outscores ``unknown``: ``doc_id``, ``paragraph`` from 0, ``family``, its
     ``probability``, the closest ``template``, its ``similarity``, and whether that leaves the family ``confirmed``.
 
-    Every paragraph of a text of any length is classified. Null and empty texts have none. A tie goes to ``unknown`` and
-    then to the first family in the alphabet. Repeated rows are reported once, and other columns are ignored.
+    Related licences are worded alike, so a family is left out if it only echoes another that the paragraph states. The
+    families of one paragraph share its probability.
+
+    Every paragraph of a text of any length is classified. Null and empty texts have none. A tie with ``unknown`` goes
+    to ``unknown``. Repeated rows are reported once, and other columns are ignored.
     """
     paragraphs = docs.select("doc_id", F.posexplode(F.split("text", _PARAGRAPH_BREAK)).alias("paragraph", "text"))
 
@@ -198,14 +202,40 @@ def license_paragraphs(docs: DataFrame, model: LicenseModel, min_similarity: flo
         .groupBy("doc_id", "paragraph", "wording")
         .agg(F.collect_list("gram").alias("grams"), F.array(*sums).alias("scores"))
     )
-    best = F.array_max("scores")
-    family = F.element_at(F.lit(model.families), F.array_position("scores", best).cast("int"))
-    return (
-        scored.withColumns({"family": family, "probability": _softmax(F.col("scores"), best)})
+    scores, score = F.col("scores"), F.col("score")
+    candidates = (
+        scored.select("*", F.posexplode(scores).alias("label", "score"))
+        .where(score > scores[0])
+        .withColumn("family", F.get(F.lit(model.families), "label"))
+        .withColumns({"probability": _softmax(scores, score), "likeliest": score == F.array_max(scores)})
         .join(F.broadcast(model.templates), "family")
         .withColumn("closest", _closest(F.col("templates"), F.col("grams")))
-        .select("doc_id", "paragraph", "family", "probability", "closest.template", "closest.similarity")
-        .withColumn("confirmed", F.col("similarity") >= min_similarity)
+    )
+    return _without_echoes(candidates, min_similarity).select(
+        "doc_id", "paragraph", "family", "probability", "closest.template", "closest.similarity", "confirmed"
+    )
+
+
+def _without_echoes(candidates: DataFrame, min_similarity: float) -> DataFrame:
+    """The candidates with n-grams that no stronger family of their paragraph explains, and which are ``confirmed``.
+
+    Families whose template matches in full are the strongest, then the likeliest, then the others by similarity. If a
+    family other than the likeliest is similar enough only with the n-grams of stronger ones, its template has to match
+    in all those that set it apart from them.
+    """
+    grams, similarity, wanted = F.col("grams"), F.col("closest.similarity"), F.col("closest.grams")
+    strength = (similarity == 1).desc(), *map(F.desc, ("likeliest", "closest.similarity", "closest.shared", "score"))
+    by_strength = Window.partitionBy("doc_id", "paragraph", "wording").orderBy(*strength, "family")
+    explained = F.flatten(F.collect_list("evidence").over(by_strength.rowsBetween(Window.unboundedPreceding, -1)))
+    apart = F.array_except(wanted, "explained")
+    found = F.size(F.array_intersect(apart, grams))
+    stands_alone = F.try_divide(found, F.size(wanted)) >= min_similarity
+    is_told_apart = F.col("likeliest") | ((found > 0) & (found == F.size(apart)))
+    return (
+        candidates.withColumn("evidence", F.array_intersect(F.flatten("templates.grams"), grams))
+        .withColumn("explained", explained)
+        .where(F.size(F.array_except("evidence", "explained")) > 0)
+        .withColumn("confirmed", stands_alone | (is_told_apart & (similarity >= min_similarity)))
     )
 
 

@@ -55,6 +55,27 @@ def test_each_paragraph_is_judged_alone(spark, model):
     assert rows(scan_licenses(docs, model), "families") == [(["mit", "proprietary"],)]
 
 
+def test_every_licence_of_a_paragraph_is_reported(spark, model):
+    gpl, lgpl = (f"Licensed under the GNU {name} Public License." for name in ("General", "Lesser General"))
+    stated = {
+        "All rights reserved. Licensed under the Apache License, Version 2.0.": ["apache", "proprietary"],
+        "SPDX-License-Identifier: MIT\nSPDX-License-Identifier: Apache-2.0": ["apache", "mit"],
+        f"{prose(1)} {MIT} {prose(2)} {lgpl} All rights reserved.": ["lgpl", "mit", "proprietary"],
+        f"{gpl} {lgpl}": ["gpl", "lgpl"],
+        "Released under the CC BY-ND. Distributed under the terms of the GNU General Public License.": [
+            "cc-by-nd",
+            "gpl",
+        ],
+    }
+    assert column(scan_licenses(documents(spark, list(stated)), model), "families") == list(stated.values())
+
+
+def test_a_notice_does_not_confirm_the_families_that_are_worded_like_it(spark, model):
+    stated = {notice.text: notice.family for notice in standard_notices()} | HELD_OUT
+    found = column(scan_licenses(documents(spark, list(stated)), model), "families")
+    assert found == [[] if family == UNKNOWN else [family] for family in stated.values()]
+
+
 def test_pairs_of_words_reach_over_stop_words_but_not_over_other_words(spark, model):
     texts = ["ALL, of the rights -- reserved", "All rights zebra reserved", "Tall rights reserved", "rights " * 50_000]
     found = license_paragraphs(documents(spark, texts), model).where("confirmed")
