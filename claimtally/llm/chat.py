@@ -8,8 +8,9 @@ A turn has a ``conv_id``, a ``turn`` number, a ``role`` and a ``text``. Two role
 ``tool``
     A result, which may have been logged at any later turn: ``{"tool_call_id", "content"}``.
 
-Calls made together are put in topological order. Results are joined to their calls by identifier and moved up to follow
-them in that order. Arguments are validated against their tool's schema. Nothing is dropped: faults are reported.
+Calls made together are put in topological order, and a message that was logged before a call that it depends on is
+moved down behind that call. Results are joined to their calls by identifier and moved to follow them in that order.
+Arguments are validated against their tool's schema. Nothing is dropped: faults are reported, even if a move mends them.
 
 The text of an ordinary turn is shuffled once, into its transcript. Repeated rows fall away in that same aggregate.
 """
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimtally.llm.tool_schemas import violations
-from claimtally.operators.ordered import GroupOrder, sum_before
+from claimtally.operators.ordered import GroupOrder, max_before, sum_before
 from claimtally.operators.skew import join_summary
 from claimtally.sources.scratch import materialize
 
@@ -61,7 +62,8 @@ def format_chats(turns: DataFrame, tools: Mapping[str, Mapping], turns_per_part:
         (F.col("made_at").isNotNull() & ~F.col("answered_again")).alias("attached"),
     )
     others = read.where("call_id IS NULL").drop("call_id").withColumn("attached", F.lit(False))
-    messages = _with_pieces(others.unionByName(placed, allowMissingColumns=True), turns_per_part)
+    ordered = _after_dependencies(others.unionByName(placed, allowMissingColumns=True), ledger)
+    messages = _with_pieces(ordered, turns_per_part)
     return _transcripts(messages.unionByName(_call_problems(messages, ledger), allowMissingColumns=True))
 
 
@@ -120,7 +122,7 @@ def _read(turns: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
         dependency_cycle=F.size("sorted.waiting") > 0,
     )
     argument_problems = F.flatten(F.transform(calls, lambda call: _argument_problems(call, tools)))
-    place = F.struct("turn", F.xxhash64(role, "text").alias("tie"), F.lit(0).alias("step"))
+    place = F.struct("turn", F.xxhash64(role, "text").alias("tie"), F.lit(0).alias("delay"), F.lit(0).alias("step"))
     return parsed.select(
         F.struct("conv_id").alias("conversation"),
         place.alias("place"),
@@ -218,6 +220,91 @@ def _with_faults(ledger: DataFrame) -> DataFrame:
     return ledger.withColumn("faults", faults)
 
 
+def _after_dependencies(messages: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Move each message, with its results, behind the calls that it depends on, and report cycles across messages."""
+    disordered = ledger.where("made_at > needed_at").select("conversation")
+    if disordered.isEmpty():
+        return messages
+
+    dependent = messages.where(F.col("calls").isNotNull() & (F.size(_needed_elsewhere()) > 0))
+    dependent = join_summary(disordered.distinct(), dependent, ["conversation"], ["logged_at"])
+    moves = _moves(_with_stretches(materialize(_dependencies(dependent, ledger))))
+    keyed = messages.withColumn("origin", _its_message(F.col("place")))
+    place = F.coalesce(F.col("target").withField("step", F.col("place.step")), "place")
+    problems = F.concat("problems", _flags(dependency_cycle=F.col("cyclic")))
+    moved = join_summary(moves, keyed, ["conversation", "origin"], ["logged_at"], "right")
+    return moved.withColumns({"place": place, "problems": problems}).select(messages.columns)
+
+
+def _its_message(place: Column) -> Column:
+    return place.withField("step", F.lit(0))
+
+
+def _dependencies(messages: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Each message, and each of its ``calls``, as an ``id`` and what it ``depends_on``. Places serve as identifiers."""
+    place = F.col("place")
+    calls = messages.select("conversation", place, F.col("calls.id").alias("ids"), F.posexplode("calls"))
+    needs = calls.withColumn("call_id", F.explode("col.depends_on")).select(
+        "conversation", place, "pos", "call_id", F.array_position("ids", F.col("call_id")).cast("int").alias("own_step")
+    )
+    made = ledger.where("made_at IS NOT NULL AND needed_at IS NOT NULL").select("conversation", "call_id", "made_at")
+    needed = F.when(F.col("own_step") > 0, place.withField("step", F.col("own_step"))).otherwise(F.col("made_at"))
+    call = F.struct(place.withField("step", F.col("pos") + 1).alias("id"), "depends_on")
+    awaited = F.transform(F.flatten("calls.depends_on"), _its_message)
+    return (
+        join_summary(made, needs, ["conversation", "call_id"], ["place", "pos"], "right")
+        .groupBy("conversation", "place", "pos")
+        .agg(F.collect_set(needed).alias("depends_on"))
+        .groupBy("conversation", place.alias("id"))
+        .agg(F.collect_list(call).alias("calls"))
+        .withColumn("depends_on", F.array_except(awaited, F.array("id")))
+    )
+
+
+def _with_stretches(graph: DataFrame) -> DataFrame:
+    """Add ``stretch``, which rises wherever no earlier message depends on this or a later one.
+
+    Neither a move nor a cycle can cross such a point, so each stretch of a conversation is sorted on its own.
+    """
+    order = GroupOrder(graph, ["conversation"], ["id"])
+    reached = materialize(order.annotate(graph, reach=max_before(F.array_max("depends_on"))))
+    starts = F.coalesce(F.col("reach") < F.col("id"), F.lit(True)).cast("int")
+    return order.annotate(reached, before=sum_before(starts)).withColumn("stretch", F.col("before") + starts)
+
+
+def _moves(graph: DataFrame) -> DataFrame:
+    """The ``origin`` of each message that has to move to a ``target``, or that is ``cyclic``: it waits on a cycle.
+
+    A message goes behind the last one that it depends on, directly or not. Messages that wait for each other keep their
+    order, since calls made together are never parted, but only a cycle among their calls counts as one.
+    """
+
+    def anchored(message: Column, anchor: Column) -> Column:
+        return F.struct(message["id"].alias("origin"), anchor.alias("anchor"))
+
+    def with_next(done: Column, message: Column) -> Column:
+        inherited = F.filter(done, lambda other: F.array_contains(message["depends_on"], other["origin"]))["anchor"]
+        settled = F.array_except(message["depends_on"], "messages.id")
+        last = F.array_max(F.concat(F.array(message["id"]), settled, inherited))
+        return F.concat(done, F.array(anchored(message, last)))
+
+    stretches = graph.groupBy("conversation", "stretch").agg(
+        F.sort_array(F.collect_list(F.struct("id", "depends_on"))).alias("messages"),
+        F.flatten(F.collect_list("calls")).alias("calls"),
+    )
+    none = F.transform(F.slice("messages", 1, 0), lambda message: anchored(message, message["id"]))
+    anchors = F.aggregate(F.concat("sorted.done", "sorted.waiting.call"), none, with_next)
+    stuck = F.transform(_topological(F.col("calls"))["waiting"], lambda entry: _its_message(entry["call"]["id"]))
+    origin, anchor = F.col("col.origin"), F.col("col.anchor")
+    target = F.when(anchor != origin, anchor.withField("delay", F.col("pos") + 1))
+    return (
+        stretches.withColumns({"sorted": _topological(F.col("messages")), "stuck": stuck})
+        .select("conversation", "stuck", F.posexplode_outer(anchors))
+        .select("conversation", origin, target.alias("target"), F.array_contains("stuck", origin).alias("cyclic"))
+        .where("target IS NOT NULL OR cyclic")
+    )
+
+
 def _call_problems(messages: DataFrame, ledger: DataFrame) -> DataFrame:
     """The ``problems`` that each ``part`` and ``piece`` has from the calls that it makes or depends on."""
 

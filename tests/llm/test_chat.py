@@ -2,6 +2,7 @@
 
 import json
 import random
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -199,6 +200,39 @@ def test_pieces_of_crowded_turns_join_up_and_each_reports_its_faults(spark, monk
     assert any(piece.valid and piece.n_calls for piece in pieces)
 
 
+def _answered(*messages):
+    return [turn for calls in messages for turn in (_calls(*calls), *(_result(call["id"]) for call in calls))]
+
+
+def _made(*pieces):
+    return [call["id"] for message in _messages(*pieces) for call in message.get("tool_calls", ())]
+
+
+def test_calls_are_sorted_and_cycles_named_across_messages(spark):
+    late = [*_answered([_call("a", "b")], [_call("c", "a")], [_call("x")], [_call("b")]), ("assistant", "Done.")]
+    cycle = _answered([_call("a", "b")], [_call("b", "c")], [_call("c", "a")])
+    entwined = _answered([_call("a"), _call("c", "b")], [_call("b", "a")])
+    chain = _answered(*([_call(str(n), str(n + 1))] for n in range(300)), [_call("300")])
+    choose, ids = random.Random(0), "abcdefgh"
+    graphs = [{ids[n]: choose.sample(ids[:n], min(n, choose.randint(0, 2))) for n in range(8)} for _ in range(100)]
+    shuffled = [_answered(*([_call(each, *graph[each])] for each in choose.sample(ids, 8))) for graph in graphs]
+    logs = [late, cycle, entwined, chain, *shuffled]
+    pieces = _pieces(spark, [(number, n, *turn) for number, log in enumerate(logs) for n, turn in enumerate(log)] * 2)
+    [late], [cycle], [entwined], chain, *shuffled = (list(own) for _, own in groupby(pieces, lambda row: row.conv_id))
+
+    assert (_made(late), late.problems) == (list("xbac"), ["unmet_dependency"])
+    assert _messages(late)[-1]["content"] == "Done."
+    assert (_made(cycle), cycle.problems) == (list("abc"), ["dependency_cycle", "unmet_dependency"])
+    assert (_made(entwined), entwined.problems) == (list("acb"), ["unmet_dependency"])
+    assert _made(*chain) == [str(n) for n in range(300, -1, -1)]
+    for graph, [piece] in zip(graphs, shuffled, strict=True):
+        made = _made(piece)
+        assert sorted(made) == list(ids) and "dependency_cycle" not in piece.problems
+        assert all(made.index(needed) < made.index(each) for each in graph for needed in graph[each])
+    for piece in pieces:
+        assert _made(piece) == [each["tool_call_id"] for each in _messages(piece) if each["role"] == "tool"]
+
+
 def test_the_samples_survive_a_round_trip_without_python(spark, samples):
     turns = spark.read.parquet(str(samples / "sf0.01" / "conversations.parquet"))
     formatted = format_chats(turns, TOOLS)
