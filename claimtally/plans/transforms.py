@@ -1,6 +1,6 @@
 """The transform of each silver and gold table, looked up by the table's name."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -12,12 +12,16 @@ from claimtally.plans.definitions import TableDefinition
 
 @dataclass(frozen=True)
 class Inputs:
-    """What a transform is given. ``inputs[name]`` is a stream for a silver table and a batch for a gold table."""
+    """What a transform is given. ``inputs[name]`` is a stream for a silver table and a batch for a gold table.
+
+    ``stored`` says that the inputs come from files, and so are cheap to read more than once.
+    """
 
     spark: SparkSession
     definition: TableDefinition
     tables: Mapping[str, DataFrame]
     as_of: date | None = None
+    stored: bool = False
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.tables[name]
@@ -26,6 +30,17 @@ class Inputs:
 Transform = Callable[[Inputs], DataFrame]
 
 
+@dataclass(frozen=True)
+class InRanges:
+    """A gold transform whose rows, given stored inputs, come sorted in ranges of ``columns`` and need no clustering."""
+
+    transform: Transform
+    columns: Sequence[str]
+
+    def __call__(self, inputs: Inputs) -> DataFrame:
+        return self.transform(inputs)
+
+
 def typed_records(inputs: Inputs) -> DataFrame:
     """The usual silver transform: the source's records that have their keys, in the declared types."""
     return silver.typed_versions(inputs[inputs.definition.source], inputs.definition)
@@ -36,12 +51,20 @@ def provider_sightings(inputs: Inputs) -> DataFrame:
     return inputs["bronze_claims"].select("provider_npi", "provider_organization", "_source_ts")
 
 
+def _variances(inputs: Inputs) -> DataFrame:
+    return gold.eob_variances(inputs["gold_claims"], inputs["silver_eobs"], in_ranges=inputs.stored)
+
+
+def _exceptions(inputs: Inputs) -> DataFrame:
+    return gold.recon_exceptions(inputs["gold_claims"], inputs["silver_eobs"], inputs.as_of, in_ranges=inputs.stored)
+
+
 TRANSFORMS: Mapping[str, Transform] = {
     "silver_claims": typed_records,
     "silver_eobs": typed_records,
     "silver_providers": provider_sightings,
     "gold_claims": lambda inputs: gold.with_fiscal_period(inputs["silver_claims"]),
-    "gold_eobs": lambda inputs: gold.eob_variances(inputs["gold_claims"], inputs["silver_eobs"]),
-    "gold_exceptions": lambda inputs: gold.recon_exceptions(inputs["gold_claims"], inputs["silver_eobs"], inputs.as_of),
+    "gold_eobs": InRanges(_variances, gold.EOB_KEY),
+    "gold_exceptions": InRanges(_exceptions, ["claim_id"]),
     "gold_calendar": lambda inputs: gold.fiscal_calendar(inputs.spark),
 }

@@ -19,7 +19,7 @@ from claimtally.plans.definitions import (
     standard_definitions,
 )
 from claimtally.plans.publishing import create_namespace, publish_table
-from claimtally.plans.transforms import TRANSFORMS, Inputs, Transform
+from claimtally.plans.transforms import TRANSFORMS, Inputs, InRanges, Transform
 from claimtally.session import run_together
 from claimtally.sources.folders import Folder
 from claimtally.sources.landing import Landing
@@ -189,6 +189,7 @@ class Warehouse:
         self._table(generation, table.name).follow(versions)
 
     def _replace_gold(self, generation: Folder, name: str, as_of: date | None) -> None:
-        table = self.definitions[name]
+        table, transform = self.definitions[name], self._transforms[name]
         tables = {source: self._table(generation, source).read() for source in table.reads}
-        self._table(generation, name).replace(self._transforms[name](Inputs(self._spark, table, tables, as_of)))
+        rows = transform(Inputs(self._spark, table, tables, as_of, stored=True))
+        self._table(generation, name).replace(rows, ranges=transform.columns if isinstance(transform, InRanges) else ())
