@@ -1,5 +1,7 @@
 """Silver: one typed, validated row per key, kept current batch by batch."""
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from claimtally.operators.latest import latest_with_counts
 from claimtally.plans.definitions import SilverDefinition
 from claimtally.plans.silver import conform, require_values
 from claimtally.sources.folders import Folder
+from claimtally.sources.scratch import briefly_materialized
 from claimtally.sources.stored import AppendedTable, KeyedTable
 from claimtally.streaming.triggers import for_each_batch
 
@@ -55,9 +58,12 @@ class SilverTable:
         def observed(winners: DataFrame) -> DataFrame:
             return require_values(winners.observe(observation, *totals).where("_has_winner"), table)
 
-        # Rows are dropped before the merge, so a newer but invalid version never displaces a valid one.
-        winners = latest_with_counts(versions, table.keys, table.sequence_by, quality.keeps(), counted)
-        self.rows.deliver(winners, observed)
+        # Finding ranges takes a pass of its own. A Parquet copy to read it from is far smaller than a second shuffle.
+        ranges = self.rows.merge_ranges
+        with briefly_materialized(versions, self._folder) if ranges else nullcontext(versions) as batch:
+            # Rows are dropped before the merge, so a newer but invalid version never displaces a valid one.
+            winners = latest_with_counts(batch, table.keys, table.sequence_by, quality.keeps(), counted, ranges)
+            self.rows.deliver(winners, observed, ranges)
         counts = F.lit([observation.get[str(number)] or 0 for number in range(len(counted))]).cast("array<bigint>")
         one_row = self._folder.spark.range(1, numPartitions=1)
         self._record(quality.tally_of(one_row.withColumn("counts", counts)), batch_id)

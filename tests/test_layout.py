@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from claimtally.operators.skew import join_one_to_many
 from claimtally.plans.books import YEAR_END, Books
 from claimtally.plans.warehouse import Deliveries, Warehouse
-from tests.support import assert_same_rows, claim, deliver, eob, rows, settings, work_done
+from claimtally.streaming.silver import SilverTable
+from tests.support import assert_same_rows, claim, day, deliver, eob, rows, settings, work_done
 
 _CLAIMS = 1_000
 
@@ -60,3 +61,29 @@ def test_gold_pairs_are_clustered_by_the_shuffle_that_joins_them(spark, folder,
     _assert_in_ranges(warehouse.read("gold_exceptions"), "claim_id")
     for source, name in [("gold_claims", "claim_id"), ("gold_claims", "payer_name"), ("silver_eobs", "payer_id")]:
         assert warehouse.read("gold_eobs").schema[name].metadata == warehouse.read(source).schema[name].metadata
+
+
+def test_silver_is_merged_and_clustered_in_one_shuffle(spark, folder, deliveries, tmp_path):
+    claims = Books(spark, str(tmp_path)).claims
+    table = SilverTable(folder, claims.silver)
+    (_, first), (_, with_compaction) = (work_done(spark, lambda: table.merge(claims.typed)) for _delivery in range(2))
+    assert [edition.label for edition in table.rows.editions()] == ["snapshot", "delivery", "snapshot"]
+    assert first < 1.2 * _CLAIMS and with_compaction < 3.2 * _CLAIMS
+    assert_same_rows(table.read(), claims.current())
+    assert [child.name for child in folder.children()] == ["rows", "rule_counts"]
+
+
+def test_a_busy_claim_is_clustered_by_the_dates_of_its_newest_versions(spark, folder, tmp_path):
+    records = [
+        eob("busy" if number % 5 else f"C{number}", f"E{number}", sent, payment_date=f"{day(number * sent % 97):%F}")
+        for number in range(3_000)
+        for sent in (1, 2)
+    ]
+    eobs = Books(spark, deliver(tmp_path, raw_eobs=records)).eobs
+    table = SilverTable(folder, eobs.silver)
+    for _delivery in range(2):
+        table.merge(eobs.typed)
+        assert_same_rows(table.read(), eobs.current())
+        _assert_in_ranges(table.read(), "claim_id", "payment_date")
+        assert all(field.metadata["comment"] for field in table.read().schema)
+    assert set(rows(table.rule_counts.read(), "passed_count", "failed_count")) == {(len(records), 0)}
