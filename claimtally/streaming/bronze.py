@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from claimtally.functions.json_text import TYPED_FIELDS, numbers_as_written, typed_fields, verbatim
 from claimtally.operators.inference import combine_fields, field_occurrences
 from claimtally.plans.definitions import DEFAULT_NAMESPACE, BronzeDefinition
-from claimtally.sources.folders import Folder
+from claimtally.sources.folders import COMPRESSION, Folder
 from claimtally.sources.inputs import as_pattern, file_stream, stream_parquet
 from claimtally.sources.landing import Landing, files_below, records, stream_folder_lines, with_file, without_files
 from claimtally.sources.stored import ReplacedTable
@@ -67,7 +67,8 @@ class BronzeTable:
         rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), streams)
         if NEW_FIELDS not in rows.columns:
             rows = rows.withColumn(NEW_FIELDS, F.lit(None).cast(TYPED_FIELDS))
-        run_available(rows.writeStream.format("parquet").option("path", self._rows.path), self._folder / "checkpoint")
+        writer = rows.writeStream.format("parquet").options(path=self._rows.path, compression=COMPRESSION)
+        run_available(writer, self._folder / "checkpoint")
 
     def location(self) -> Folder:
         """A Parquet table that holds just these rows."""

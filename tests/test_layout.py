@@ -87,3 +87,10 @@ def test_a_busy_claim_is_clustered_by_the_dates_of_its_newest_versions(spark, fo
         _assert_in_ranges(table.read(), "claim_id", "payment_date")
         assert all(field.metadata["comment"] for field in table.read().schema)
     assert set(rows(table.rule_counts.read(), "passed_count", "failed_count")) == {(len(records), 0)}
+
+
+def test_every_layer_is_stored_tightly_compressed(folder, deliveries):
+    warehouse = Warehouse(folder)
+    warehouse.full_refresh(deliveries, YEAR_END)
+    footers = [pq.read_metadata(path) for name in warehouse.definitions for path in _paths(warehouse.read(name))]
+    assert {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows} == {"ZSTD"}
