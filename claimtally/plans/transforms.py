@@ -32,10 +32,14 @@ Transform = Callable[[Inputs], DataFrame]
 
 @dataclass(frozen=True)
 class InRanges:
-    """A gold transform whose rows, given stored inputs, come sorted in ranges of ``columns`` and need no clustering."""
+    """A gold transform whose rows, given stored inputs, come sorted in ranges of ``columns`` and need no clustering.
+
+    One that works row by row on a table names it as ``following``. It then has these ranges while that table has.
+    """
 
     transform: Transform
     columns: Sequence[str]
+    following: str | None = None
 
     def __call__(self, inputs: Inputs) -> DataFrame:
         return self.transform(inputs)
@@ -51,6 +55,10 @@ def provider_sightings(inputs: Inputs) -> DataFrame:
     return inputs["bronze_claims"].select("provider_npi", "provider_organization", "_source_ts")
 
 
+def _fiscal_claims(inputs: Inputs) -> DataFrame:
+    return gold.with_fiscal_period(inputs["silver_claims"])
+
+
 def _variances(inputs: Inputs) -> DataFrame:
     return gold.eob_variances(inputs["gold_claims"], inputs["silver_eobs"], in_ranges=inputs.stored)
 
@@ -63,7 +71,7 @@ TRANSFORMS: Mapping[str, Transform] = {
     "silver_claims": typed_records,
     "silver_eobs": typed_records,
     "silver_providers": provider_sightings,
-    "gold_claims": lambda inputs: gold.with_fiscal_period(inputs["silver_claims"]),
+    "gold_claims": InRanges(_fiscal_claims, ["claim_id"], following="silver_claims"),
     "gold_eobs": InRanges(_variances, gold.EOB_KEY),
     "gold_exceptions": InRanges(_exceptions, ["claim_id"]),
     "gold_calendar": lambda inputs: gold.fiscal_calendar(inputs.spark),

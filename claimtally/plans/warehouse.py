@@ -1,6 +1,6 @@
 """The stored bronze, silver and gold tables, and the two jobs that bring them up to date."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 from functools import partial, reduce
@@ -23,7 +23,7 @@ from claimtally.plans.transforms import TRANSFORMS, Inputs, InRanges, Transform
 from claimtally.session import run_together
 from claimtally.sources.folders import Folder
 from claimtally.sources.landing import Landing
-from claimtally.sources.stored import Published, ReplacedTable
+from claimtally.sources.stored import Published, ReplacedTable, files_apart
 from claimtally.streaming.bronze import BronzeTable
 from claimtally.streaming.silver import SilverTable
 
@@ -172,9 +172,10 @@ class Warehouse:
         feeds = self._layer(BronzeDefinition).values()
         run_together(self._spark, [partial(self._advance_feed, generation, table, deliveries) for table in feeds])
         order = self._gold_order()
-        while ready := order.get_ready():
-            run_together(self._spark, [partial(self._replace_gold, generation, name, as_of) for name in ready])
-            order.done(*ready)
+        with files_apart(self._spark):
+            while ready := order.get_ready():
+                run_together(self._spark, [partial(self._replace_gold, generation, name, as_of) for name in ready])
+                order.done(*ready)
 
     def _advance_feed(self, generation: Folder, definition: BronzeDefinition, deliveries: Deliveries) -> None:
         bronze = self._table(generation, definition.name)
@@ -192,4 +193,14 @@ class Warehouse:
         table, transform = self.definitions[name], self._transforms[name]
         tables = {source: self._table(generation, source).read() for source in table.reads}
         rows = transform(Inputs(self._spark, table, tables, as_of, stored=True))
-        self._table(generation, name).replace(rows, ranges=transform.columns if isinstance(transform, InRanges) else ())
+        self._table(generation, name).replace(rows, ranges=self._ranges(generation, transform))
+
+    def _ranges(self, generation: Folder, transform: Transform) -> Sequence[str]:
+        """The columns by whose ranges a transform's rows are partitioned, given how its input is stored now."""
+        if not isinstance(transform, InRanges):
+            return ()
+        if not transform.following:
+            return transform.columns
+        source = self._table(generation, transform.following)
+        stored = [] if isinstance(source, BronzeTable) else source.ranges()
+        return transform.columns if stored[: len(transform.columns)] == list(transform.columns) else ()

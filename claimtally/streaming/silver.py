@@ -38,6 +38,10 @@ class SilverTable:
         """The current rows; none before the first merge."""
         return self.rows.read() if self.rows.exists() else conform(self._folder.spark.range(0), self.definition)
 
+    def ranges(self) -> list[str]:
+        """As :meth:`KeyedTable.ranges`; none before the first merge."""
+        return self.rows.ranges() if self.rows.exists() else []
+
     def location(self) -> Folder:
         """A Parquet table that holds just the current rows, for which pending deliveries are folded in."""
         self.rows.compact()

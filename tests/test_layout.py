@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from claimtally.operators.skew import join_one_to_many
 from claimtally.plans.books import YEAR_END, Books
+from claimtally.plans.definitions import standard_definitions
 from claimtally.plans.warehouse import Deliveries, Warehouse
 from claimtally.streaming.silver import SilverTable
 from tests.support import assert_same_rows, claim, day, deliver, eob, rows, settings, work_done
@@ -94,3 +95,18 @@ def test_every_layer_is_stored_tightly_compressed(folder, deliveries):
     warehouse.full_refresh(deliveries, YEAR_END)
     footers = [pq.read_metadata(path) for name in warehouse.definitions for path in _paths(warehouse.read(name))]
     assert {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows} == {"ZSTD"}
+
+
+def test_gold_claims_take_over_the_ranges_of_silver_while_it_has_them(spark, folder, deliveries, tmp_path):
+    warehouse = Warehouse(folder, {name: table for name, table in standard_definitions().items() if "claims" in name})
+    with settings(spark, {"spark.sql.files.openCostInBytes": "1", "spark.sql.shuffle.partitions": "40"}):
+        _read, shuffled = work_done(spark, lambda: warehouse.update(deliveries))
+        assert spark.conf.get("spark.sql.files.openCostInBytes") == "1"
+    assert shuffled < 1.2 * _CLAIMS
+    _assert_in_ranges(warehouse.read("gold_claims"), "claim_id")
+
+    deliver(tmp_path, raw_claims=[claim("C5", sent=1), claim("C55a")])
+    warehouse.update(deliveries)
+    assert warehouse.table("silver_claims").rows.newest().label == "delivery"
+    assert warehouse.read("gold_claims").count() == _CLAIMS + 1
+    _assert_in_ranges(warehouse.read("gold_claims"), "claim_id")
