@@ -3,6 +3,7 @@
 import re
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial, reduce
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,9 @@ _ROLL_UP = {"sum": F.sum, "count": lambda name: F.coalesce(F.sum(name), F.lit(0)
 
 _COUNT_OF_ROWS = re.compile(r"count\(\s*\*\s*\)")
 _ALL_COLUMNS = re.compile(r"([(,.]|distinct)\s*\*")
+_DISTINCT_COUNT = re.compile(
+    r"count\(\s*DISTINCT\s+(?P<column>[\w.]+)\s*\)(?P<filter>\s*FILTER\s*\((?:[^()]|\([^()]*\))*\)|)", re.IGNORECASE
+)
 
 
 @dataclass(frozen=True)
@@ -97,7 +101,9 @@ def answer_from_source(view: MetricView, question: Question, rows: DataFrame) ->
     aggregated = [name for name, measure in view.measures.items() if not measure.inputs]
     needed = _measures_needed(view, question, aggregated)
     aggregates = {name: _value(view.measures[name]) for name in needed if name in aggregated}
-    return _answer(view, question, rows, dimensions, aggregates)
+    matches = {name: _DISTINCT_COUNT.fullmatch(view.measures[name].sql.strip()) for name in aggregates}
+    distinct = {name: match for name, match in matches.items() if match and not view.measures[name].per}
+    return _answer(view, question, rows, dimensions, aggregates, distinct if question.subtotals else {})
 
 
 def can_answer(view: MetricView, question: Question, stored: Preaggregate) -> bool:
@@ -113,7 +119,7 @@ def answer_from_preaggregate(view: MetricView, question: Question, stored: Preag
     needed = [name for name in _measures_needed(view, question, usable) if name in usable]
     # A measure without a rule is usable only where each group is a single stored row, which any aggregate returns.
     aggregates = {name: _ROLL_UP[view.measures[name].rolls_up_by or "max"](name) for name in needed}
-    return _answer(view, question, rows, {name: F.col(name) for name in question.dimensions_used}, aggregates)
+    return _answer(view, question, rows, {name: F.col(name) for name in question.dimensions_used}, aggregates, {})
 
 
 def _usable_measures(view: MetricView, question: Question, stored: Preaggregate) -> list[str]:
@@ -138,8 +144,32 @@ def _value(measure: Measure) -> Column:
     return rounded_quotient(value, expression(measure.per), measure.decimals) if measure.per else value
 
 
+def _distinct_by_level(rows: DataFrame, by: list[str], subtotals: str, count: re.Match) -> DataFrame:
+    """The ``_distinct`` count of each ``_group`` of a cube or rollup, which is a struct of ``rolled_up`` and ``by``.
+
+    Inside a cube, a task would hold each of its values once per level, with all other measures beside it. Here the
+    rows are reduced once to the values of the finest groups, and each level counts those in tasks of its own.
+    """
+    occurrences = F.expr(f"count({count['column']}){count['filter']}").alias("_rows")
+    values = rows.groupBy(*by, F.expr(count["column"]).alias("_value")).agg(occurrences).where("_rows > 0")
+
+    def level(rolled_up: int) -> DataFrame:
+        kept = [name for bit, name in enumerate(reversed(by)) if not rolled_up >> bit & 1]
+        counts = values.groupBy(*kept).agg(F.count_distinct("_value").alias("_distinct"))
+        return counts.withColumn("rolled_up", F.lit(rolled_up))
+
+    levels = range(2 ** len(by)) if subtotals == "cube" else [2**left_out - 1 for left_out in range(len(by) + 1)]
+    groups = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(level, levels))
+    return groups.select(F.struct("rolled_up", *by).alias("_group"), "_distinct")
+
+
 def _answer(
-    view: MetricView, question: Question, rows: DataFrame, dimensions: dict[str, Column], aggregates: dict[str, Column]
+    view: MetricView,
+    question: Question,
+    rows: DataFrame,
+    dimensions: dict[str, Column],
+    aggregates: dict[str, Column],
+    counted_by_level: dict[str, re.Match],
 ) -> DataFrame:
     def typed(name: str, value: Column) -> Column:
         return value.cast(view.measures[name].type) if view.measures[name].type else value
@@ -151,9 +181,14 @@ def _answer(
 
     by = list(dict.fromkeys(question.dimensions))
     group = {None: rows.groupBy, "cube": rows.cube, "rollup": rows.rollup}[question.subtotals]
-    columns = {name: typed(name, value) for name, value in aggregates.items()}
+    columns = {name: typed(name, value) for name, value in aggregates.items() if name not in counted_by_level}
     level = {"rolled_up": F.grouping_id().cast("int")} if question.subtotals else {}
-    result = group(*(f"_by_{name}" for name in by)).agg(*(value.alias(n) for n, value in (level | columns).items()))
+    keys = [f"_by_{name}" for name in by]
+    result = group(*keys).agg(*(value.alias(name) for name, value in (level | columns).items()))
+    for name, count in counted_by_level.items():
+        counts = _distinct_by_level(rows, keys, question.subtotals, count)
+        joined = result.join(counts, F.struct("rolled_up", *keys) == F.col("_group"), "left")
+        result = joined.withColumn(name, typed(name, F.coalesce("_distinct", F.lit(0)))).drop("_group", "_distinct")
 
     for name in _measures_needed(view, question, aggregates):
         if name not in aggregates:

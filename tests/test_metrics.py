@@ -4,6 +4,7 @@ from functools import cache
 
 import pytest
 import yaml
+from pyspark.sql import functions as F
 
 from claimtally.metrics import queries
 from claimtally.metrics.dashboard import answer_requests
@@ -15,7 +16,7 @@ from claimtally.plans.books import YEAR_END, Books
 from claimtally.sources.folders import Folder
 from claimtally.sources.inputs import read_table
 from claimtally.sources.scratch import materialize
-from tests.support import assert_same_rows, claim, deliver, eob, rows, work_done
+from tests.support import assert_same_rows, claim, deliver, eob, rows, task_metrics, work_done
 
 VARIANCE, AGING = "claim_payment_variance", "recon_exception_aging"
 _AGING_GRAIN = ["ar_aging_bucket", "payer_name", "fiscal_year"]
@@ -197,3 +198,21 @@ def test_a_request_that_fails_stops_no_other(spark, folder, tmp_path):
     layer = MetricLayer(folder, tables=lambda _name: spark.range(4))
     dashboard = answer_requests(layer, read_table(spark, str(tmp_path), "metric_requests"))
     assert rows(dashboard.answers) == [(0, "", "fine", 4)] and sorted(dashboard.rejected) == [1, 2]
+
+
+@pytest.mark.parametrize("subtotals", ["cube", "rollup"])
+def test_no_task_holds_a_distinct_value_once_for_every_level_of_subtotals(spark, folder, tmp_path, subtotals):
+    by = ["ward", "shift", "kind"]
+    columns = ("nullif(id % 3, 0) AS ward", "id % 5 AS shift", "id % 2 AS kind", "nullif(id % 1499, 0) AS patient")
+    visits = spark.range(2_000, numPartitions=1).selectExpr("id", *columns)
+    measures = {
+        "patients": "count(DISTINCT patient)",
+        "early_patients": "count(DISTINCT patient) FILTER (WHERE shift IN (0, 1))",
+        "total": "sum(id)",
+    }
+    layer, found = MetricLayer(folder, tables=lambda _name: visits), []
+    layer.deploy(_define(tmp_path, dimensions=dict.fromkeys(by), measures={n: {"sql": s} for n, s in measures.items()}))
+    answer = layer.ask("visits", Question(by, list(measures), subtotals=subtotals))
+    tasks = task_metrics(spark, lambda: found.extend(rows(answer, *by, "rolled_up", *measures)))
+    assert found == rows(getattr(visits, subtotals)(*by).agg(F.grouping_id(), *map(F.expr, measures.values())))
+    assert max(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks) <= 2_000
